@@ -18,7 +18,7 @@ from shelfcast.operators.ordering import top_rows
 from shelfcast.operators.pricing import price_moments
 from shelfcast.schemas import LABELS, SERIES
 from shelfcast.settings import HORIZON_DAYS
-from shelfcast.workspace import materialize
+from shelfcast.workspace import materialize, run_together
 
 # The evidence that weighs as much as the next wider group's estimate: a sum of squared log prices
 # for the elasticity, and a number of promoted days for the display lift.
@@ -89,44 +89,49 @@ def _with_pooled_ratio(products: DataFrame, name: str, total: Column, evidence:
 def promotion_plan(
     sales: DataFrame,
     products: DataFrame,
-    discounts_pct: Sequence[int] = (5, 10, 15, 20, 25),
-    gross_margin: float = 0.5,
+    slots_per_store: int = 3,
+    discounts_pct: Sequence[int] = (5, 10, 15, 20, 25, 30),
+    gross_margin: float = 0.4,
     horizon_days: int = HORIZON_DAYS,
 ) -> DataFrame:
-    """For each selling series that gains from a promotion, the date and discount that add most margin.
+    """Fill each store's promotion slots with the products, dates and discounts that add most revenue.
 
-    Sales carry no costs, so a unit is taken to earn ``gross_margin`` of its regular price.
+    A promotion must not cost margin. Sales carry no costs, so a unit is taken to earn
+    ``gross_margin`` of its regular price. ``priority`` orders a store's promotions, best first.
     """
-    fit = fit_pooled(sales, origins=1, horizon_days=horizon_days)
+    fit, response = run_together(
+        sales.sparkSession, lambda: fit_pooled(sales, 1, horizon_days), lambda: price_response(sales, products)
+    )
     dates = fit.over_horizon(fit.levels).select(
-        *SERIES, F.col("forecast_date").alias("promotion_date"), (F.col("level_middle") * F.col("pattern")).alias("base_units")
+        *SERIES,
+        F.col("forecast_date").alias("promotion_date"),
+        (F.col("level_middle") * F.col("pattern")).alias("base_units"),
     )
-    # A promotion multiplies demand, so the busiest date is the best at any discount.
+    # A promotion multiplies demand, so the busiest date is the best at any discount, and the best
+    # discount is the same in every store.
     best_dates = top_rows(dates, SERIES, [F.desc("base_units"), "promotion_date"], 1).drop("position")
-
-    price_share = 1 - F.col("discount_pct") / 100
+    price_share, lift = 1 - F.col("discount_pct") / 100, F.col("lift")
     offers = (
-        price_response(sales, products)
-        .withColumn("discount_pct", F.explode(F.lit(list(discounts_pct))))
+        response.withColumn("discount_pct", F.explode(F.lit(list(discounts_pct))))
         .withColumn("lift", F.col("display_lift") * F.pow(price_share, "elasticity"))
-        .withColumn("margin_gain", F.col("lift") * (price_share - (1 - gross_margin)) - gross_margin)
+        .withColumn("revenue_gain", lift * price_share - 1)
+        .withColumn("margin_gain", lift * (price_share - (1 - gross_margin)) - gross_margin)
+        .where(F.col("margin_gain") >= 0)
     )
-    best_offers = top_rows(offers, ["product_id"], [F.desc("margin_gain"), "discount_pct"], 1)
+    best_offers = top_rows(offers, ["product_id"], [F.desc("revenue_gain"), "discount_pct"], 1)
     base_revenue = F.col("base_units") * F.col("regular_price_inr")
-    return (
-        join_lookup(best_dates, best_offers, "product_id")
-        .where(base_revenue * F.col("margin_gain") > 0)
-        .select(
-            *SERIES,
-            *LABELS,
-            "promotion_date",
-            "discount_pct",
-            "regular_price_inr",
-            (F.col("regular_price_inr") * price_share).cast("decimal(10,2)").alias("promotion_price_inr"),
-            "elasticity",
-            "base_units",
-            (F.col("base_units") * F.col("lift")).alias("promoted_units"),
-            (base_revenue * (F.col("lift") * price_share - 1)).alias("extra_revenue_inr"),
-            (base_revenue * F.col("margin_gain")).alias("extra_margin_inr"),
-        )
+    promotions = join_lookup(best_dates, best_offers, "product_id").select(
+        *SERIES,
+        *LABELS,
+        "promotion_date",
+        "discount_pct",
+        "regular_price_inr",
+        (F.col("regular_price_inr") * price_share).cast("decimal(10,2)").alias("promotion_price_inr"),
+        "elasticity",
+        "base_units",
+        (F.col("base_units") * lift).alias("promoted_units"),
+        (base_revenue * F.col("revenue_gain")).alias("extra_revenue_inr"),
+        (base_revenue * F.col("margin_gain")).alias("extra_margin_inr"),
     )
+    worthwhile = promotions.where(F.col("extra_revenue_inr") > 0)
+    return top_rows(worthwhile, ["store_id"], [F.desc("extra_revenue_inr"), "product_id"], slots_per_store, "priority")

@@ -15,7 +15,7 @@ from shelfcast.models.ridge import grouped_ridge
 from shelfcast.operators.balance import join_lookup
 from shelfcast.operators.ordering import with_position_within
 from shelfcast.schemas import SERIES
-from shelfcast.workspace import materialize
+from shelfcast.workspace import stash
 
 
 @dataclass(frozen=True)
@@ -53,7 +53,7 @@ def learn_embeddings(
     levels: DataFrame, size: int = 2, sweeps: int = 5, offset_penalty: float = 1.0, vector_penalty: float = 3.0
 ) -> Embeddings:
     """Learn vectors of ``size`` numbers. The penalties keep thinly sold stores and products near average."""
-    levels = materialize(levels.select(*SERIES, "level").hint("rebalance"))
+    levels = stash(levels.select(*SERIES, "level"))
     mean_level = levels.agg(or_zero(F.avg("level"))).first()[0]
 
     def refit(own_id: str, other_id: str, others: DataFrame) -> DataFrame:
@@ -75,6 +75,6 @@ def learn_embeddings(
         .withColumns({"offset": F.lit(0.0), "vector": F.array(*map(scattered, range(size)))})
     )
     for _ in range(sweeps):
-        stores = materialize(refit("store_id", "product_id", products))
+        stores = stash(refit("store_id", "product_id", products))
         products = refit("product_id", "store_id", stores)
-    return Embeddings(mean_level, stores, materialize(products))
+    return Embeddings(mean_level, stores, stash(products))

@@ -1,126 +1,169 @@
 """Demand as store strength x product base demand x date effect.
 
 Totals alone would call a store weak because it carries slow products or opened after the festive
-season. Iterative proportional fitting separates the three: each factor in turn is scaled until the
-fitted units of every store, product and date add up to its actual units.
+season. Iterative proportional fitting separates the three: a *sweep* scales the product, store and
+date factors in turn so that their members' fitted units add up to the actual ones.
 
-The sales are read once, into one row per series that lists its dates. Store and product factors stay
-DataFrames. Only the date factors, one number per calendar day, are held as a plain array.
+Plain sweeps crawl when a few series hold much of the demand. Each sweep therefore starts from the
+mix of the last few results whose steps cancel best (Anderson acceleration; Walker and Ni, 2011). A
+mix that lowers the Poisson likelihood is discarded, which keeps the plain method's guarantee.
+
+The sales are read once, into one row per series. Store and product factors stay DataFrames. Only
+the date factors, one number per calendar day, are held as a plain array.
 """
 
 import json
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.operators.balance import join_lookup
-from shelfcast.schemas import SERIES, UNITS_TOTAL
-from shelfcast.workspace import materialize
+from shelfcast.schemas import DOUBLE, LONG, SERIES, TEXT, UNITS_TOTAL, schema
+from shelfcast.workspace import run_together, stash
+
+FACTORS = schema(dimension=TEXT, member=TEXT, days=LONG, actual_units=UNITS_TOTAL, factor=DOUBLE)
+
+# How many sweeps are mixed, and how far a mix may lead a log factor away from the last result.
+MEMORY = 5
+MAX_LEAP = 2.0
 
-# Stores and products pull against each other, and overshooting each step by this power saves about a
-# third of the sweeps. Only plain steps are sure to converge, so later sweeps take those.
-OVERSHOOT, OVERSHOOT_SWEEPS = 1.3, 30
 
+@dataclass(frozen=True)
+class _Sweeps:
+    """The last few sweeps, newest first: their log factors (``logs``) and how far each moved (``steps``).
+
+    ``stores`` has both as array columns. ``overlaps`` holds the dot products of the sweeps' steps.
+    """
+
+    stores: DataFrame
+    date_logs: np.ndarray
+    date_steps: np.ndarray
+    overlaps: np.ndarray
+    products: DataFrame | None = None
+    likelihood: float = -np.inf
+    worst_miss: float = np.inf
 
-def demand_factors(days: DataFrame, tolerance: float = 0.0009, max_sweeps: int = 1000) -> DataFrame:
+
+def demand_factors(days: DataFrame, tolerance: float = 0.00095, max_sweeps: int = 200) -> DataFrame:
     """The ``factor`` of every store, product and date, from the series days with positive units.
 
     Store factors average 1, and so do date factors. Fitted and actual units of every member agree
     to within ``tolerance``.
     """
-    days = materialize(days.where(F.col("units") > 0).select(*SERIES, F.unix_date("sale_date").alias("day"), "units"))
-    dates = materialize(days.groupBy("day").agg(F.count("*").alias("days"), F.sum("units").alias("units")))
-    date_units = dict(dates.select("day", F.col("units").cast("double")).collect())
-    first_day = min(date_units, default=0)
-    series = materialize(
-        days.groupBy(*SERIES).agg(
-            F.count("*").alias("days"),
-            F.sum("units").alias("units"),
-            F.collect_list(F.col("day") - first_day).alias("dates"),
-        )
+    sale = F.struct(F.unix_date("sale_date").alias("day"), "units")
+    series = stash(
+        days.where(F.col("units") > 0)
+        .groupBy(*SERIES)
+        .agg(F.count("*").alias("days"), F.sum("units").alias("units"), F.collect_list(sale).alias("sold"))
     )
-    actual_by_date = _by_offset({day - first_day: units for day, units in date_units.items()})
-    stores, products, date_factors = _rake(series, actual_by_date, tolerance, max_sweeps)
+    dates = stash(series.select(F.inline("sold")).groupBy("day").agg(F.count("*").alias("days"), F.sum("units").alias("units")))
+    calendar = _Calendar(dict(dates.select("day", F.col("units").cast("double")).collect()))
+    if not calendar.days:
+        return days.sparkSession.createDataFrame([], FACTORS)
+
+    fit = _rake(series, calendar, tolerance, max_sweeps)
+    store_factor, date_factors = F.exp(F.col("logs")[0]), np.exp(fit.date_logs[0])
+    store_mean, date_mean = fit.stores.agg(F.avg(store_factor)).scalar(), float(date_factors.mean())
+
+    def members(rows: DataFrame, dimension: str, member: Column, factor: Column) -> DataFrame:
+        found = rows.select(F.lit(dimension), member.cast("string"), "days", F.col("units").cast(UNITS_TOTAL), factor)
+        return found.toDF(*FACTORS.fieldNames())
 
-    date_mean = date_factors[actual_by_date > 0].mean() if date_units else 1.0
-    store_mean = stores.agg(F.avg("store_factor")).scalar()
     return (
-        _members(stores, "store", F.col("store_id"), F.col("store_factor") / store_mean)
-        .unionByName(_members(products, "product", F.col("product_id"), F.col("product_factor") * store_mean * float(date_mean)))
-        .unionByName(
-            _members(dates, "date", F.date_from_unix_date("day"), _literal(date_factors / date_mean)[F.col("day") - first_day])
-        )
+        members(fit.stores, "store", F.col("store_id"), store_factor / store_mean)
+        .union(members(fit.products, "product", F.col("product_id"), F.col("factor") * store_mean * date_mean))
+        .union(members(dates, "date", F.date_from_unix_date("day"), calendar.look_up(date_factors / date_mean, F.col("day"))))
     )
 
 
-def _rake(
-    series: DataFrame, actual_by_date: np.ndarray, tolerance: float, max_sweeps: int
-) -> tuple[DataFrame, DataFrame, np.ndarray]:
-    """Scale product, store and date factors in turn until no member's total is off by ``tolerance``."""
-    stores = series.select("store_id").distinct().withColumn("store_factor", F.lit(1.0))
-    products = series.select("product_id").distinct().withColumn("product_factor", F.lit(1.0))
-    date_factors, has_sales = np.ones(len(actual_by_date)), actual_by_date > 0
-    for sweep in range(max_sweeps):
-        power = OVERSHOOT if 0 < sweep < OVERSHOOT_SWEEPS else 1.0
-        products = materialize(_rescale(_fitted(series, stores, products, date_factors), "product", power))
-        stores = materialize(_rescale(_fitted(series, stores, products, date_factors), "store", power))
-        scale_by_date, worst_miss = _check(_fitted(series, stores, products, date_factors))
-        correction = actual_by_date[has_sales] / (scale_by_date * date_factors)[has_sales]
-        if np.abs(1 / correction - 1).max(initial=worst_miss) <= tolerance:
-            return stores, products, date_factors
-        date_factors[has_sales] *= correction
-    raise RuntimeError(f"the factors were still more than {tolerance} off after {max_sweeps} sweeps")
-
+class _Calendar:
+    """The dates that have sales, in order, and their units."""
 
-def _fitted(series: DataFrame, stores: DataFrame, products: DataFrame, date_factors: np.ndarray) -> DataFrame:
-    """Each series with ``scale``, its store's factor times its product's, and its ``fitted`` units."""
-    by_date = _literal(date_factors)
-    exposure = F.aggregate("dates", F.lit(0.0), lambda total, day: total + by_date[day])
-    known = join_lookup(series, stores.select("store_id", "store_factor"), "store_id")
-    known = join_lookup(known, products.select("product_id", "product_factor"), "product_id")
-    return known.withColumn("scale", F.col("store_factor") * F.col("product_factor")).withColumn(
-        "fitted", F.col("scale") * exposure
-    )
+    def __init__(self, units_by_day: dict[int, float]):
+        self.days = sorted(units_by_day)
+        self.units = self.in_order(units_by_day)
 
+    def in_order(self, by_day: dict[int, float]) -> np.ndarray:
+        return np.array([by_day[day] for day in self.days])
 
-def _rescale(fitted: DataFrame, dimension: str, power: float) -> DataFrame:
-    correction = F.pow(F.sum("units") / F.sum("fitted"), power)
-    return fitted.groupBy(f"{dimension}_id").agg(
-        F.sum("days").alias("days"),
-        F.sum("units").alias("units"),
-        (F.max(f"{dimension}_factor") * correction).alias(f"{dimension}_factor"),
-    )
+    def look_up(self, values: np.ndarray, day: Column) -> Column:
+        """The value for ``day``, from an array constant that is sent in one piece."""
+        dense = np.zeros(self.days[-1] - self.days[0] + 1)
+        dense[np.subtract(self.days, self.days[0])] = values
+        return F.from_json(F.lit(json.dumps(dense.tolist())), "array<double>")[day - self.days[0]]
 
 
-def _check(fitted: DataFrame) -> tuple[np.ndarray, float]:
-    """The summed ``scale`` of every date, and the largest relative miss of any store or product."""
-    by_date = fitted.select(F.explode("dates").alias("day"), "scale").groupBy("day").agg(F.sum("scale"))
-    worst = (
-        fitted.select(F.posexplode(F.array(*SERIES)).alias("dimension", "member"), "units", "fitted")
-        .groupBy("dimension", "member")
-        .agg(F.abs(F.sum("fitted") / F.sum("units") - 1).alias("miss"))
-        .agg(F.lit(None).cast("int"), F.max("miss"))
-    )
-    found = dict(by_date.union(worst).collect())
-    worst_miss = found.pop(None) or 0.0
-    return _by_offset(found), worst_miss
+def _rake(series: DataFrame, calendar: _Calendar, tolerance: float, max_sweeps: int) -> _Sweeps:
+    stores = series.select("store_id").distinct().withColumns(dict.fromkeys(["logs", "steps"], F.lit([0.0])))
+    nothing = np.zeros((1, len(calendar.days)))
+    fit = _Sweeps(stores, nothing, nothing, np.zeros((0, 0)))
+    for _ in range(max_sweeps):
+        attempt = _sweep(series, calendar, fit)
+        if attempt.worst_miss <= tolerance:
+            return attempt
+        was_mixed = len(fit.overlaps) > 1
+        fit = replace(fit, overlaps=fit.overlaps[:1, :1]) if was_mixed and attempt.likelihood < fit.likelihood else attempt
+    raise RuntimeError(f"the factors were still more than {tolerance} off after {max_sweeps} sweeps")
 
 
-def _by_offset(values: dict[int, float]) -> np.ndarray:
-    return np.array([values.get(offset, 0.0) for offset in range(max(values, default=-1) + 1)])
+def _starting_point(fit: _Sweeps) -> tuple[Column, np.ndarray]:
+    """The store and date log factors of the mix of remembered sweeps whose steps cancel best."""
+    weights = np.ones(1)
+    if len(fit.overlaps) > 1:
+        weights = np.linalg.solve(fit.overlaps + 1e-10 * np.diag(fit.overlaps.diagonal()), np.ones(len(fit.overlaps)))
+    weights /= weights.sum()
+    logs = F.col("logs")
+    store_leap = sum(logs[age] * weight for age, weight in enumerate(weights.tolist())) - logs[0]
+    date_leap = weights @ fit.date_logs[: len(weights)] - fit.date_logs[0]
+    return (
+        logs[0] + F.greatest(F.least(store_leap, F.lit(MAX_LEAP)), F.lit(-MAX_LEAP)),
+        fit.date_logs[0] + date_leap.clip(-MAX_LEAP, MAX_LEAP),
+    )
 
 
-def _literal(values: np.ndarray) -> Column:
-    """An array constant, sent in one piece rather than element by element."""
-    return F.from_json(F.lit(json.dumps(values.tolist())), "array<double>")
+def _sweep(series: DataFrame, calendar: _Calendar, fit: _Sweeps) -> _Sweeps:
+    store_start, date_start = _starting_point(fit)
+    started = fit.stores.select("store_id", "logs", "steps", store_start.alias("start"))
+    exposure = F.aggregate("sold.day", F.lit(0.0), lambda total, day: total + calendar.look_up(np.exp(date_start), day))
 
+    def scaled(others: DataFrame, other_id: str, other_factor: Column, own_id: str) -> DataFrame:
+        """Per member, the factor that makes its fitted units add up, given the other two factors."""
+        return (
+            series.join(others.select(other_id, other_factor.alias("other")), other_id)
+            .groupBy(own_id)
+            .agg(F.sum("days").alias("days"), F.sum("units").alias("units"), F.sum(exposure * F.col("other")).alias("rest"))
+            .withColumn("factor", F.col("units") / F.col("rest"))
+        )
 
-def _members(rows: DataFrame, dimension: str, member: Column, factor: Column) -> DataFrame:
-    return rows.select(
-        F.lit(dimension).alias("dimension"),
-        member.cast("string").alias("member"),
-        "days",
-        F.col("units").cast(UNITS_TOTAL).alias("actual_units"),
-        factor.alias("factor"),
+    kept, log_factor, steps = min(len(fit.overlaps), MEMORY - 1), F.log("factor"), F.col("steps")
+    products = stash(scaled(started, "store_id", F.exp("start"), "product_id"))
+    stores = stash(
+        scaled(products, "product_id", F.col("factor"), "store_id")
+        .join(started, "store_id")
+        .withColumn("logs", F.array_prepend(F.slice("logs", 1, kept), log_factor))
+        .withColumn("steps", F.array_prepend(F.slice("steps", 1, kept), log_factor - F.col("start")))
+    )
+    rest_by_day = (
+        series.join(stores.select("store_id", F.col("factor").alias("store_factor")), "store_id")
+        .join(products.select("product_id", "factor"), "product_id")
+        .withColumn("day", F.explode("sold.day"))
+        .groupBy("day")
+        .agg(F.sum(F.col("store_factor") * F.col("factor")))
+    )
+    support = F.sum(F.col("units") * log_factor)
+    summary = stores.agg(
+        F.max(F.abs(steps[0])),
+        support + products.agg(support).scalar(),
+        F.array(*(F.sum(F.col("units") * steps[0] * steps[age]) for age in range(kept + 1))),
     )
+    rest, (largest_store_step, likelihood, store_overlaps) = run_together(series.sparkSession, rest_by_day.collect, summary.first)
+
+    date_log = np.log(calendar.units / calendar.in_order(dict(rest)))
+    date_steps = np.vstack([date_log - date_start, fit.date_steps[:kept]])
+    overlaps = np.pad(fit.overlaps[:kept, :kept], (1, 0))
+    overlaps[0] = overlaps[:, 0] = store_overlaps + date_steps @ (calendar.units * date_steps[0])
+    # The products added up until the stores and dates moved, so these two steps bound every miss.
+    worst_miss = np.expm1(largest_store_step + np.abs(date_steps[0]).max())
+    date_logs = np.vstack([date_log, fit.date_logs[:kept]])
+    return _Sweeps(stores, date_logs, date_steps, overlaps, products, likelihood + calendar.units @ date_log, worst_miss)

@@ -82,7 +82,7 @@ def forecast_results(
     held_out = predictions.where(F.col("split") == VALIDATION).select(
         *SERIES,
         F.col("units_sold").cast("decimal(18,2)").alias("actual"),
-        F.col("prediction").cast("decimal(24,8)").alias("predicted"),
+        F.col("prediction").cast("decimal(28,12)").alias("predicted"),
     )
     forecast = _as_forecast(predictions).to(MODEL_FORECAST)
     return ForecastResults(forecast, forecast_accuracy(held_out).drop("pairs"), reorder_recommendations(forecast, policy))

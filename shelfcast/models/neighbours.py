@@ -141,9 +141,11 @@ def _search(queries: DataFrame, index: _Index, depth: int, count: int) -> DataFr
     copies = probes.groupBy("block").agg(F.ceil(F.count("*") / index.block_size).alias("copies"))
     asking = join_lookup(probes, copies, "block").withColumn("copy", F.pmod(F.xxhash64("product_id"), "copies"))
     answering = index.members.join(copies, "block").withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
+    # Both sides stem from the same patterns, and cogroup needs columns that it can tell apart.
     candidates = (
-        asking.groupBy("block", "copy")
-        .cogroup(answering.groupBy("block", "copy"))
+        asking.toDF(*asking.columns)
+        .groupBy("block", "copy")
+        .cogroup(answering.toDF(*answering.columns).groupBy("block", "copy"))
         .applyInPandas(best_in_block, schema(product_id=TEXT, depth=INT, neighbour_id=TEXT, correlation=DOUBLE))
         .where(F.col("product_id") != F.col("neighbour_id"))
     )

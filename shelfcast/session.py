@@ -1,8 +1,14 @@
 """The Spark session that the command line runs in."""
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
+# Settings that cannot be changed once Spark has started.
+STARTUP_SETTINGS = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python line of every column expression triples the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -15,8 +21,8 @@ RECOMMENDED_SETTINGS = {
 
 def start_session(name: str, settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session with ``settings``, and the recommended ones wherever the site names none."""
-    spark = SparkSession.builder.appName(name).config(map=settings or {}).getOrCreate()
-    chosen: SparkConf = spark.sparkContext.getConf()
+    spark = SparkSession.builder.appName(name).config(map=STARTUP_SETTINGS | (settings or {})).getOrCreate()
+    chosen = spark.sparkContext.getConf()
     for key, value in RECOMMENDED_SETTINGS.items():
         if not chosen.contains(key):
             spark.conf.set(key, value)

@@ -47,6 +47,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stash(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as a Parquet table, whose size the planner knows.
+
+    A checkpoint keeps the estimate of the plan behind it. In a loop of joins those estimates multiply
+    until planning itself stalls.
+    """
+    folder = new_run_folder(rows.sparkSession, "stash")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Run independent Spark actions side by side, so that one's last tasks do not idle the cluster."""
     with ThreadPoolExecutor(len(actions)) as pool:
