@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 # Reader and writer options for RFC 4180: quotes are doubled and white space is data.
 CSV_OPTIONS = {
     "escape": '"',
+    # Left unset, this is the NUL character, which the parser would then swallow.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }

@@ -6,43 +6,43 @@ from pyspark.sql.types import StructType
 from shelfcast import schemas
 
 
+def read(spark: SparkSession, path: str, columns: StructType) -> DataFrame:
+    return spark.read.schema(columns).parquet(path)
+
+
 def save(rows: DataFrame, folder: str) -> DataFrame:
     """Overwrite ``folder`` with ``rows``, and continue from the stored copy."""
     rows.write.parquet(folder, mode="overwrite")
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return read(rows.sparkSession, folder, rows.schema)
 
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def _read(spark: SparkSession, data_dir: str, name: str, columns: StructType) -> DataFrame:
-    return spark.read.schema(columns).parquet(table_path(data_dir, name))
-
-
 def sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales facts: meant as one row per store, product and day, which nothing enforces."""
-    return _read(spark, data_dir, "retail_sales", schemas.SALES)
+    return read(spark, table_path(data_dir, "retail_sales"), schemas.SALES)
 
 
 def delivered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stores' CSV files, one row per line of text."""
-    return _read(spark, data_dir, "sales_csv_lines", schemas.CSV_LINES)
+    return read(spark, table_path(data_dir, "sales_csv_lines"), schemas.CSV_LINES)
 
 
 def corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Late, restated and voided sales, each giving the whole new content of a series and date."""
-    return _read(spark, data_dir, "sales_corrections", schemas.CORRECTIONS)
+    return read(spark, table_path(data_dir, "sales_corrections"), schemas.CORRECTIONS)
 
 
 def planner_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The planners' hand-made forecasts, issue by issue."""
-    return _read(spark, data_dir, "planner_forecasts", schemas.ISSUED_FORECAST)
+    return read(spark, table_path(data_dir, "planner_forecasts"), schemas.ISSUED_FORECAST)
 
 
 def stores(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _read(spark, data_dir, "store_master", schemas.STORE_MASTER)
+    return read(spark, table_path(data_dir, "store_master"), schemas.STORE_MASTER)
 
 
 def products(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _read(spark, data_dir, "product_master", schemas.PRODUCT_MASTER)
+    return read(spark, table_path(data_dir, "product_master"), schemas.PRODUCT_MASTER)

@@ -138,3 +138,11 @@ def assert_same_rows(actual, expected):
     doubles_last = sorted(actual[0], key=lambda name: any(isinstance(row[name], float) for row in actual))
     for got, wanted in zip(*(sorted(([row[name] for name in doubles_last] for row in rows), key=_sort_key) for rows in (actual, expected))):
         assert all(map(_is_same, got, wanted)), f"{doubles_last}:\n{got} instead of\n{wanted}"
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+def stop(*_, **__):
+    raise Stopped
