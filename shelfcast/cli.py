@@ -22,7 +22,7 @@ from shelfcast.session import start_session
 from shelfcast.settings import BoostingSettings, ForecastSettings, ReorderPolicy
 from shelfcast.sources import tables
 from shelfcast.sources.result_csv import read_results
-from shelfcast.sources.sales_csv import read_deliveries
+from shelfcast.sources.sales_csv import read_deliveries, read_sales_csv
 from shelfcast.sources.stored_table import StoredTable
 from shelfcast.streaming import alerts, demand, forecasts, ingest, store_figures
 from shelfcast.streaming.runner import Feed
@@ -155,7 +155,7 @@ def _sales(spark: SparkSession, args: Arguments) -> DataFrame:
     if args.sales_table:
         return spark.table(args.sales_table)
     if args.sales_csv:
-        return sales_table.clean_sales_csv(spark, args.sales_csv)
+        return read_sales_csv(spark, args.sales_csv)
     if args.sales_parquet:
         return tables.read(spark, args.sales_parquet, SALES)
     raise SystemExit("name the sales with --sales-table, --sales-csv or --sales-parquet")

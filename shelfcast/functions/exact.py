@@ -43,6 +43,14 @@ def rounded_ratio(numerator: Column, denominator: Column, places: int) -> Column
     return F.bround(whole + fraction) * F.lit(Decimal(1).scaleb(-places))
 
 
+def rounded_mean(total: Column, count: Column, places: int) -> Column:
+    """``rounded_ratio`` in a single division, for a total with up to four places and an integer count.
+
+    Such a quotient is either a tie or further from one than the division's own rounding reaches.
+    """
+    return F.bround(total.cast(DecimalType(24, 4)) / count.cast("int"), places)
+
+
 def sum_of_means(total: Column, count: Column, max_count: int) -> Column:
     """Aggregate: the sum of ``total / count`` over a group, for counts from 1 to ``max_count``.
 

@@ -1,8 +1 @@
 """Forecasts and other results that are learned from the sales history."""
-
-from pyspark import cloudpickle
-
-import shelfcast
-
-# Task functions travel with their code, so executors need no copy of this package.
-cloudpickle.register_pickle_by_value(shelfcast)

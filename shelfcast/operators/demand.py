@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.exact import or_zero
 from shelfcast.functions.windows import series_window
 from shelfcast.operators import view_sql
-from shelfcast.schemas import DAILY_KEY, LABELS, SERIES, SERIES_DAY
+from shelfcast.schemas import DAILY_KEY, SERIES, SERIES_DAY
 from shelfcast.settings import VELOCITY_DAYS
 
 
@@ -37,10 +37,20 @@ def recent_sales(sales: DataFrame, days: int = VELOCITY_DAYS) -> DataFrame:
 
 
 def daily_demand(sales: DataFrame) -> DataFrame:
-    """Daily rows: units, revenue and 0/1 flags per date, series and spelling. Also takes a stream."""
+    """Daily rows: units, revenue and 0/1 flags per date, series and spelling."""
     return sales.sparkSession.sql(view_sql.daily_demand("{sales}"), sales=sales)
 
 
+def daily_measures() -> list[Column]:
+    """The daily view's four aggregates, for grouping sales in other ways."""
+    return [
+        F.sum("units_sold").alias("total_units"),
+        F.sum("revenue_inr").alias("total_revenue"),
+        F.bool_or("on_promotion").cast("int").alias("had_promotion"),
+        F.bool_or("stockout_flag").cast("int").alias("had_stockout"),
+    ]
+
+
 def weekly_demand(sales: DataFrame) -> DataFrame:
     """Units and revenue per series, spelling and week. Partial weeks are kept."""
     return sales.sparkSession.sql(view_sql.weekly_demand("{sales}"), sales=sales)
@@ -116,14 +126,8 @@ def series_calendar(
         sales = sales.where(F.col("sale_date") >= start)
     if end is not None:
         sales = sales.where(F.col("sale_date") <= end)
-    observed = sales.groupBy(*SERIES_DAY).agg(
-        F.sum("units_sold").alias("total_units"),
-        F.sum("revenue_inr").alias("total_revenue"),
-        F.bool_or("on_promotion").cast("int").alias("had_promotion"),
-        F.bool_or("stockout_flag").cast("int").alias("had_stockout"),
-    )
     filled = fill_gaps(
-        observed,
+        sales.groupBy(*SERIES_DAY).agg(*daily_measures()),
         start=first_sale_date(sales) if start is None else F.lit(start),
         end=last_sale_date(sales) if end is None else F.lit(end),
     )

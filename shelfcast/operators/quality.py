@@ -33,7 +33,9 @@ def revenue_audit(sales: DataFrame) -> DataFrame:
 
 def sales_consolidate(sales: DataFrame) -> DataFrame:
     """One row per series and date: exact copies count once and the remaining rows are summed."""
-    labels = F.struct("store_name", "region", *LABELS)
+    # A 64-bit digest keeps the text out of the second shuffle. The hash skips nulls, so they are flagged.
+    names = ["store_name", "region", *LABELS]
+    labels = F.xxhash64(*names, *map(F.isnull, names))
     return (
         sales.groupBy(*SALES_COLUMNS)
         .agg(F.count("*").alias("copies"))

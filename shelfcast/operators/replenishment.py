@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from shelfcast.functions.exact import or_zero, ratio, rounded_ratio
+from shelfcast.functions.exact import or_zero, ratio, rounded_mean
 from shelfcast.operators.ordering import top_rows, with_position
 from shelfcast.schemas import LABELS, PLAN_KEY, SERIES
 from shelfcast.settings import ReorderPolicy
@@ -77,7 +77,7 @@ def with_lead_time(plans: DataFrame, lead_days: Column) -> DataFrame:
 def reorder_quantity(safety_days: Column) -> Column:
     """Lead-time demand plus ``safety_days`` times the plan's mean, rounded half to even."""
     known = F.col("known_steps")
-    return rounded_ratio(F.col("lead_time_units") * known + F.col("total_units") * safety_days, known, 0).cast("long")
+    return rounded_mean(F.col("lead_time_units") * known + F.col("total_units") * safety_days, known, 0).cast("long")
 
 
 def with_reorder_point(plans: DataFrame, policy: ReorderPolicy = ReorderPolicy()) -> DataFrame:
@@ -117,7 +117,7 @@ def reorder_recommendations(forecast: DataFrame, policy: ReorderPolicy = Reorder
     return plans.select(
         *plan_key(forecast),
         *(F.col("steps")[0][label].alias(label) for label in LABELS),
-        rounded_ratio(F.col("total_units"), F.col("known_steps"), 1).cast("double").alias("avg_forecast_daily_units"),
+        rounded_mean(F.col("total_units"), F.col("known_steps"), 1).cast("double").alias("avg_forecast_daily_units"),
         "recommended_reorder_qty",
         "peak_demand_date",
         "peak_demand_units",

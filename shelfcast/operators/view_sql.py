@@ -76,8 +76,10 @@ def product_velocity(sales: str, days: int = VELOCITY_DAYS) -> str:
 def trailing_average(daily: str, rule: AnomalyRule = AnomalyRule()) -> str:
     """Every daily row with the mean of the rows before it and its ``kind``: spike, drop or null.
 
-    The comparison multiplies instead of dividing, so it is exact on the thresholds.
+    The comparison multiplies instead of dividing, so it is exact on the thresholds. The frame is the
+    difference of two running totals, which Spark does not have to add up again for every row.
     """
+    series = "PARTITION BY store_id, product_id ORDER BY sale_date, product_name, category"
     return f"""
         SELECT * EXCEPT (earlier_units, earlier_rows),
                try_divide(double(earlier_units), earlier_rows) AS trailing_14d_avg,
@@ -85,10 +87,11 @@ def trailing_average(daily: str, rule: AnomalyRule = AnomalyRule()) -> str:
                     WHEN total_units * earlier_rows < {rule.low} * earlier_units THEN 'drop'
                END AS kind
         FROM (
-            SELECT *, sum(total_units) OVER recent AS earlier_units, count(total_units) OVER recent AS earlier_rows
+            SELECT *, sum(total_units) OVER past - coalesce(sum(total_units) OVER distant, 0) AS earlier_units,
+                   count(total_units) OVER past - count(total_units) OVER distant AS earlier_rows
             FROM {daily}
-            WINDOW recent AS (PARTITION BY store_id, product_id ORDER BY sale_date, product_name, category
-                              ROWS BETWEEN {rule.rows:d} PRECEDING AND 1 PRECEDING)
+            WINDOW past AS ({series} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+                   distant AS ({series} ROWS BETWEEN UNBOUNDED PRECEDING AND {rule.rows + 1:d} PRECEDING)
         )"""
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from shelfcast.schemas import DATE, FORECAST_UNITS, SERIES, SERIES_IDS, schema
-from shelfcast.sources.stored_table import StoredTable
+from shelfcast.sources.stored_table import NEW, StoredTable
 
 KEY = ["forecast_date", *SERIES]
 # A date keeps the few issues that forecast it, newest first. That is what tells a repeated issue
@@ -28,12 +28,13 @@ def merge_issues(table: StoredTable, forecast: DataFrame) -> None:
         .groupBy(*KEY)
         .agg(F.collect_set(F.struct("issue_date", "forecast_units")).alias("incoming"))
     )
+    stored = table.read(F.col("forecast_date") >= forecast.agg(F.min("forecast_date")).scalar())
     merged = F.sort_array(F.coalesce(F.array_union("issued", "incoming"), "incoming"), asc=False)
     table.upsert(
-        incoming.join(table.read(), KEY, "left")
+        incoming.join(stored, KEY, "left")
         .withColumn("merged", merged)
         .where(~F.col("merged").eqNullSafe(F.col("issued")))
-        .select(*KEY, F.col("merged").alias("issued"))
+        .select(*KEY, F.col("issued").isNull().alias(NEW), F.col("merged").alias("issued"))
     )
 
 

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.exact import or_zero
 from shelfcast.operators.balance import use_all_cores
-from shelfcast.operators.validation import bad_records, good_sales, is_record, split_records
+from shelfcast.operators.validation import bad_records, good_sales, is_record, judge_lines
 from shelfcast.schemas import INT, LONG, SALES, TEXT, schema
-from shelfcast.sources.stored_table import StoredTable
-from shelfcast.workspace import cached, run_together
+from shelfcast.sources.stored_table import DELETED, StoredTable
+from shelfcast.workspace import cached, materialize, run_together
 
 LINE_KEY = schema(file_id=LONG, line_no=INT)
 LOADED_RECORDS = schema(LINE_KEY, SALES)
@@ -16,32 +16,37 @@ QUARANTINED_RECORDS = schema(LINE_KEY, file_path=TEXT, line=TEXT, reason=TEXT)
 
 
 def loaded_table(spark: SparkSession, folder: str) -> StoredTable:
-    return StoredTable(spark, f"{folder}/sales", LOADED_RECORDS, LINE_KEY.fieldNames())
+    return StoredTable(spark, f"{folder}/sales", LOADED_RECORDS, ["file_id"])
 
 
 def quarantine_table(spark: SparkSession, folder: str) -> StoredTable:
-    return StoredTable(spark, f"{folder}/quarantine", QUARANTINED_RECORDS, LINE_KEY.fieldNames())
+    return StoredTable(spark, f"{folder}/quarantine", QUARANTINED_RECORDS, ["file_id"])
 
 
 def load_with_quarantine(lines: DataFrame, folder: str) -> DataFrame:
     """Add delivered lines to the two tables under ``folder``, and reconcile the counts per file.
 
-    Both tables are keyed by file and line, so loading a file again duplicates nothing.
+    Both tables are keyed by file, so loading a file again replaces all that they held of it.
     """
     spark = lines.sparkSession
     loaded, quarantine = loaded_table(spark, folder), quarantine_table(spark, folder)
-    with cached(split_records(use_all_cores(lines))) as records:
+    files = materialize(lines.groupBy("file_id").agg(F.count_if(is_record()).alias("records")))
+
+    def replace_files(table: StoredTable, rows: DataFrame) -> None:
+        marks = files.select("file_id", F.lit(True).alias(DELETED))
+        table.upsert(rows.unionByName(marks, allowMissingColumns=True))
+
+    with cached(judge_lines(use_all_cores(lines))) as records:
         run_together(
             spark,
-            lambda: loaded.upsert(good_sales(records, *LINE_KEY.fieldNames())),
-            lambda: quarantine.upsert(bad_records(records).to(QUARANTINED_RECORDS)),
+            lambda: replace_files(loaded, good_sales(records, *LINE_KEY.fieldNames())),
+            lambda: replace_files(quarantine, bad_records(records)),
         )
-    return reconcile(lines, loaded.read(), quarantine.read())
+    return _reconcile(files, loaded.read(), quarantine.read())
 
 
-def reconcile(lines: DataFrame, loaded: DataFrame, quarantined: DataFrame) -> DataFrame:
+def _reconcile(delivered: DataFrame, loaded: DataFrame, quarantined: DataFrame) -> DataFrame:
     """Per delivered file: its records as counted in the input, against what the two outputs hold of it."""
-    delivered = lines.groupBy("file_id").agg(F.count_if(is_record()).alias("records"))
     stored = loaded.groupBy("file_id").agg(
         F.count("*").alias("loaded"),
         F.min("sale_date").alias("first_date"),

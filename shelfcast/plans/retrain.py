@@ -6,14 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.models.forecaster import demand_forecast
-from shelfcast.operators.balance import join_lookup
-from shelfcast.operators.corrections import corrected_sales
+from shelfcast.operators.corrections import corrected_days
 from shelfcast.operators.demand import series_days
 from shelfcast.operators.features import day_history
 from shelfcast.schemas import DATE, DOUBLE, LONG, SERIES, SERIES_IDS, schema
 from shelfcast.settings import ForecastSettings
 from shelfcast.sources.stored_table import DELETED, StoredTable
-from shelfcast.workspace import materialize
+from shelfcast.workspace import stash
 
 # ``revision`` identifies the set of corrections that a series' forecast has seen, and is null for none.
 STORED_FORECASTS = schema(SERIES_IDS, forecast_date=DATE, forecast_units=DOUBLE, revision=LONG)
@@ -31,7 +30,7 @@ def forecast_new_series(
 ) -> int:
     """Store forecasts for the series of ``sales`` that the table has never seen, and return their number."""
     unseen = sales.select(*SERIES).distinct().join(table.read(deleted=True), list(SERIES), "left_anti")
-    return _refit(table, unseen.withColumn("revision", F.lit(None).cast(LONG)), sales, None, settings, wave_size)
+    return _refit(table, unseen.withColumn("revision", F.lit(None).cast(LONG)), series_days(sales), settings, wave_size)
 
 
 def retrain_corrected_series(
@@ -49,27 +48,21 @@ def retrain_corrected_series(
         .agg(F.bit_xor(F.xxhash64("correction_id")).alias("revision"))
     )
     outdated = revisions.join(table.read(deleted=True), [*SERIES, "revision"], "left_anti")
-    return _refit(table, outdated, sales, corrections, settings, wave_size)
+    return _refit(table, outdated, corrected_days(series_days(sales), corrections), settings, wave_size)
 
 
 def _refit(
-    table: StoredTable,
-    pending: DataFrame,
-    sales: DataFrame,
-    corrections: DataFrame | None,
-    settings: ForecastSettings,
-    wave_size: int | None,
+    table: StoredTable, pending: DataFrame, days: DataFrame, settings: ForecastSettings, wave_size: int | None
 ) -> int:
     """Replace the stored rows of the ``pending`` series, a wave at a time, so that a stop loses one wave."""
-    pending = materialize(pending)
+    pending = stash(pending)
     count = pending.count()
     waves = math.ceil(count / (wave_size or WAVE_SERIES_PER_CORE * table.spark.sparkContext.defaultParallelism))
     for wave in range(waves):
         series = pending.where(F.pmod(F.xxhash64(*SERIES), F.lit(waves)) == wave)
-        rows = join_lookup(sales, series, list(SERIES), "left_semi")
-        if corrections is not None:
-            rows = corrected_sales(rows, join_lookup(corrections, series, list(SERIES), "left_semi"))
-        forecast = demand_forecast(day_history(series_days(rows)), settings)
+        # If the wave is small enough to broadcast, Spark moves this filter ahead of the daily sums.
+        forecast = demand_forecast(day_history(days.join(series, list(SERIES), "left_semi")), settings)
         # A series without a forecast is no longer eligible, and its mark records that it was looked at.
-        table.upsert(series.join(forecast, list(SERIES), "left").withColumn(DELETED, F.col("forecast_date").isNull()))
+        refitted = series.hint("merge").join(forecast, list(SERIES), "left")
+        table.upsert(refitted.withColumn(DELETED, F.col("forecast_date").isNull()))
     return count

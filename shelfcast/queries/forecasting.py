@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.models import diagnostics, forecaster, pooled_forecasts, smoothing
 from shelfcast.operators import accuracy
+from shelfcast.operators.balance import use_all_cores
 from shelfcast.operators.demand import last_sale_date, series_days
 from shelfcast.operators.features import model_input
 from shelfcast.plans import retrain, saved_models
@@ -37,7 +38,7 @@ def forecast_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def end_to_end_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the sales as CSV, run everything from those files, and give each store's figures."""
     folder = new_run_folder(spark, "end_to_end")
-    write_sales_csv(tables.sales(spark, data_dir), f"{folder}/csv")
+    write_sales_csv(use_all_cores(tables.sales(spark, data_dir)), f"{folder}/csv")
     run = run_end_to_end(spark, f"{folder}/csv", f"{folder}/output", new_table_name(), home=f"{folder}/catalog")
     return run.store_summary()
 

@@ -46,7 +46,7 @@ def sales_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_conform(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the good delivered records into typed sales rows without storing them."""
-    return validation.good_sales(_records(spark, data_dir), "file_id", "line_no")
+    return validation.good_sales(validation.judge(_records(spark, data_dir)), "file_id", "line_no")
 
 
 def sales_violations(spark: SparkSession, data_dir: str) -> DataFrame:

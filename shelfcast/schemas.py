@@ -1,5 +1,7 @@
 """Keys and declared schemas. Nothing in the library infers a schema from data."""
 
+from collections.abc import Iterable
+
 from pyspark.sql.types import (
     BooleanType,
     DataType,
@@ -31,7 +33,7 @@ REVENUE_TOTAL = DecimalType(24, 2)
 FORECAST_UNITS = DecimalType(10, 1)
 
 
-def schema(*parts: StructType, **columns: DataType) -> StructType:
+def schema(*parts: Iterable[StructField], **columns: DataType) -> StructType:
     """The fields of ``parts`` followed by the named ``columns``."""
     inherited = [field for part in parts for field in part]
     return StructType(inherited + [StructField(name, kind) for name, kind in columns.items()])

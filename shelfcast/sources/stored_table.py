@@ -1,7 +1,7 @@
 """Parquet tables that are replaced or updated by key, all at once or not at all.
 
 Parquet cannot be changed in place, and rewriting a large table for every batch of changes is too
-dear. A table is therefore a base folder plus one folder per later batch, and a journal entry that
+dear. A table is therefore a base folder plus folders of later changes, and a journal entry that
 lists them. A write costs as much as its batch; a read drops the rows that a later batch restates.
 
 Superseded folders are never deleted here, because a reader may still be scanning them.
@@ -19,23 +19,25 @@ from shelfcast.operators.balance import clustered_by, join_lookup, same_key
 from shelfcast.schemas import FLAG, schema
 from shelfcast.sources.files import Folder, Journal
 
-DELETED = "is_deleted"
+# Optional flags on a batch's rows. A deleted row only marks that its key is gone. A new row promises
+# that the table never had its key, which spares every later read from looking for it.
+DELETED, NEW = "is_deleted", "is_new"
 
 
 class StoredTable:
     """A table in ``folder`` whose rows are replaced by ``keys``. A key may have several rows, and nulls.
 
-    One job writes to a table at a time; a second one fails rather than lose the first one's rows.
-    After ``max_batches`` batches of changes, the next one folds them into the base.
+    One job writes to a table at a time. So that a long stream does not leave a folder per batch,
+    every ``merge_width`` change folders of equal age are merged into one.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, columns: StructType, keys: Sequence[str], max_batches: int = 48
+        self, spark: SparkSession, folder: str, columns: StructType, keys: Sequence[str], merge_width: int = 12
     ):
-        self.spark, self.columns, self.keys, self.max_batches = spark, columns, list(keys), max_batches
+        self.spark, self.columns, self.keys, self.merge_width = spark, columns, list(keys), merge_width
+        self.change_columns = schema(columns, **{DELETED: FLAG, NEW: FLAG})
         self.folder = Folder(spark, folder).uri
         self._journal = Journal(spark, f"{self.folder}/journal")
-        self.change_columns = schema(columns, **{DELETED: FLAG})
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> "StoredTable":
@@ -48,9 +50,9 @@ class StoredTable:
     def exists(self) -> bool:
         return self._journal.latest() is not None
 
-    def has_batch(self, batch_id: int) -> bool:
+    def has_batch(self, batch_id: int | None) -> bool:
         """Whether a stream's batch is already in the table. Spark repeats a batch that a stop interrupted."""
-        return batch_id <= self._state()["batch_id"]
+        return batch_id is not None and batch_id <= self._state()["batch_id"]
 
     def read(self, where: Column | None = None, deleted: bool = False) -> DataFrame:
         """The current rows; with ``deleted`` also the marks of deleted keys, and the column that flags them.
@@ -58,54 +60,56 @@ class StoredTable:
         ``where`` may only use key columns, and is pushed down to every file.
         """
         state = self._state()
-        wanted = F.lit(True) if where is None else where
-        base = self._scan(state["base"], self.columns).where(wanted).withColumn(DELETED, F.lit(False))
-        batches = [self._scan(name, self.change_columns).where(wanted) for name in state["changes"]]
-        layers = [base, *batches] if state["base"] or not batches else batches
-        rows = self._newest(layers)
+        layers = [self._scan(change["folder"], self.change_columns) for change in state["changes"]]
+        if state["base"] or not layers:
+            layers.insert(0, self._flagged(self._scan(state["base"], self.columns)))
+        rows = self._newest([layer if where is None else layer.where(where) for layer in layers]).drop(NEW)
         return rows if deleted else rows.where(~F.col(DELETED)).drop(DELETED)
 
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Make ``rows`` the table's whole content."""
-        if batch_id is None or not self.has_batch(batch_id):
+        if not self.has_batch(batch_id):
             self._commit(self._state(), batch_id, base=self._write(rows, self.columns), changes=[], is_compact=True)
 
     def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Replace all rows of the keys in ``rows``. A row with a true ``is_deleted`` column deletes its key."""
-        if batch_id is not None and self.has_batch(batch_id):
+        """Replace all rows of the keys that occur in ``rows``."""
+        if self.has_batch(batch_id):
             return
-        if len(self._state()["changes"]) >= self.max_batches:
-            self.compact()
         state = self._state()
-        flagged = rows if DELETED in rows.columns else rows.withColumn(DELETED, F.lit(False))
-        changes = [*state["changes"], self._write(flagged, self.change_columns)]
+        changes = [*state["changes"], {"folder": self._write(self._flagged(rows), self.change_columns), "age": 0}]
+        while len(changes) >= self.merge_width and changes[-self.merge_width]["age"] == changes[-1]["age"]:
+            changes, alike = changes[: -self.merge_width], changes[-self.merge_width :]
+            merged = self._newest([self._scan(change["folder"], self.change_columns) for change in alike])
+            changes.append({"folder": self._write(merged, self.change_columns), "age": alike[0]["age"] + 1})
         self._commit(state, batch_id, changes=changes, is_compact=False)
 
     def compact(self) -> str:
-        """Fold the changes into the base, and return that plain Parquet folder of the current rows.
+        """Fold all changes into the base, and return that plain Parquet folder of the current rows.
 
         The marks of deleted keys are kept beside it, so that a late change can still be seen to be late.
         """
         state = self._state()
         if not state["is_compact"]:
-            rows = self.read(deleted=True)
+            rows = self._flagged(self.read(deleted=True))
             base = self._write(clustered_by(rows.where(~F.col(DELETED)), self.keys[0]), self.columns)
-            marks = self._write(rows.where(DELETED), self.change_columns)
-            self._commit(state, None, base=base, changes=[marks], is_compact=True)
+            # The new base has no rows for the marks to hide.
+            marks = self._write(rows.where(DELETED).withColumn(NEW, F.lit(True)), self.change_columns)
+            self._commit(state, None, base=base, changes=[{"folder": marks, "age": 0}], is_compact=True)
         return f"{self.folder}/{self._state()['base']}"
 
     def folders_in_use(self) -> list[str]:
         """The data folders of the current content. Others may be removed once no reader needs them."""
         state = self._state()
-        return [f"{self.folder}/{name}" for name in (state["base"], *state["changes"]) if name]
+        names = [state["base"], *(change["folder"] for change in state["changes"])]
+        return [f"{self.folder}/{name}" for name in names if name]
 
     def _newest(self, layers: list[DataFrame]) -> DataFrame:
-        """The rows whose key no later layer has. The last layer needs no check, and the first checks nothing."""
+        """The rows whose key no later layer restates. The last layer needs no check, and the first checks nothing."""
         if len(layers) == 1:
             return layers[0]
         numbered = [layer.withColumn("_layer", F.lit(number)) for number, layer in enumerate(layers)]
-        older = reduce(DataFrame.unionByName, numbered[:-1])
-        restated = reduce(DataFrame.unionByName, numbered[1:]).groupBy(*self.keys).agg(F.max("_layer").alias("_newest"))
+        older, later = reduce(DataFrame.unionByName, numbered[:-1]), reduce(DataFrame.unionByName, numbered[1:])
+        restated = later.where(~F.col(NEW)).groupBy(*self.keys).agg(F.max("_layer").alias("_newest"))
         is_superseded = same_key("older", "restated", self.keys) & (F.col("_layer") < F.col("_newest"))
         standing = join_lookup(older.alias("older"), restated.alias("restated"), is_superseded, "left_anti")
         return standing.drop("_layer").unionByName(layers[-1])
@@ -113,6 +117,12 @@ class StoredTable:
     def _state(self) -> dict:
         return self._journal.latest() or {"base": None, "changes": [], "is_compact": False, "batch_id": -1}
 
+    @staticmethod
+    def _flagged(rows: DataFrame) -> DataFrame:
+        return rows.withColumns(
+            {flag: F.col(flag).eqNullSafe(True) if flag in rows.columns else F.lit(False) for flag in (DELETED, NEW)}
+        )
+
     def _scan(self, name: str | None, columns: StructType) -> DataFrame:
         if name is None:
             return self.spark.createDataFrame([], columns).limit(0)
@@ -120,7 +130,7 @@ class StoredTable:
 
     def _write(self, rows: DataFrame, columns: StructType) -> str:
         name = f"data/{uuid.uuid4().hex}"
-        rows.select(*(F.col(field.name).cast(field.dataType) for field in columns)).write.parquet(f"{self.folder}/{name}")
+        rows.to(columns).write.parquet(f"{self.folder}/{name}")
         return name
 
     def _commit(self, state: dict, batch_id: int | None, **content) -> None:

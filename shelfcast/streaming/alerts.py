@@ -1,21 +1,51 @@
-"""Spike and drop alerts, raised as sales arrive and withdrawn when late rows disprove them."""
+"""Spike and drop alerts, raised as sales arrive and withdrawn when late rows disprove them.
 
+A late row can change the verdict on any day of its series, so a series' daily sums are its state: a
+few kilobytes, bounded by the calendar. A batch costs as much as the series it touches and never
+reads a stored table. The rule is that of ``operators.anomalies``, in whole hundredths of a unit.
+"""
+
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-
-from shelfcast.operators.anomalies import trailing_average
-from shelfcast.operators.balance import same_key
-from shelfcast.operators.demand import daily_demand
-from shelfcast.schemas import DAILY_KEY, DATE, DOUBLE, LABELLED_SERIES, SALES, SERIES, TEXT, UNITS_TOTAL, schema
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import ArrayType, BinaryType
+
+from shelfcast.schemas import (
+    DAILY_KEY,
+    DATE,
+    DOUBLE,
+    INT,
+    LABELLED_SERIES,
+    LABELS,
+    LONG,
+    SALES,
+    SERIES,
+    TEXT,
+    UNITS_TOTAL,
+    schema,
+)
 from shelfcast.settings import AnomalyRule
 from shelfcast.sources.stored_table import DELETED, StoredTable
 from shelfcast.streaming.runner import Feed, append_batch, start
-from shelfcast.workspace import cached, materialize
+from shelfcast.workspace import cached
+
+RAISED, WITHDRAWN, REVISED = "raised", "withdrawn", "revised"
+ALERTS = schema(schema(sale_date=DATE), LABELLED_SERIES, total_units=UNITS_TOTAL, trailing_14d_avg=DOUBLE, kind=TEXT)
+
+_SUMS = schema(LABELLED_SERIES, day=INT, hundredths=LONG)
+_EVENTS = schema(_SUMS, trailing_14d_avg=DOUBLE, kind=TEXT, event=TEXT)
+# A series' state: its spellings of name and category, and its daily rows in order, packed as _ROW.
+_STATE = schema(spellings=ArrayType(ArrayType(TEXT)), rows=BinaryType())
+_ROW = np.dtype([("day", "<i4"), ("spelling", "<i4"), ("hundredths", "<i8"), ("is_known", "?")])
 
-DAILY_UNITS = schema(schema(sale_date=DATE), LABELLED_SERIES, total_units=UNITS_TOTAL)
-ALERTS = schema(DAILY_UNITS, trailing_14d_avg=DOUBLE, kind=TEXT)
-_FINDING = ("total_units", "trailing_14d_avg", "kind")
+Spelling = tuple[str | None, str | None]
 
 
 def standing_alerts(spark: SparkSession, folder: str) -> StoredTable:
@@ -30,45 +60,83 @@ def outbox(spark: SparkSession, folder: str) -> DataFrame:
 def keep_anomaly_alerts(
     feed: Feed, folder: str, interval: str | None = None, rule: AnomalyRule = AnomalyRule()
 ) -> StreamingQuery:
-    """After each batch, judge again the rows from each series' earliest changed date on.
-
-    The outbox is written before the standing alerts, so a repeated batch finds the same differences.
-    """
-    daily = StoredTable(feed.spark, f"{folder}/daily", DAILY_UNITS, DAILY_KEY)
+    """Keep the standing alerts and the outbox. An alert whose figures alone change is not announced again."""
     standing = standing_alerts(feed.spark, folder)
 
-    def on_batch(changed_days: DataFrame, batch_id: int) -> None:
-        with cached(changed_days):
-            touched = materialize(changed_days.groupBy(*SERIES).agg(F.min("sale_date").alias("since")))
-            daily.upsert(changed_days, batch_id)
-        if standing.has_batch(batch_id):
-            return
-        is_affected = F.col("sale_date") >= F.col("since")
-        found = trailing_average(daily.read().join(touched, list(SERIES)), rule).where(F.col("kind").isNotNull())
-        stood = standing.read().join(touched, list(SERIES))
-        differences = materialize(_differences(stood.where(is_affected), found.where(is_affected)))
-        append_batch(_events(differences), f"{folder}/outbox", batch_id)
-        standing.upsert(differences.select(*DAILY_KEY, "new.*", F.col("new").isNull().alias(DELETED)), batch_id)
-
-    return start(daily_demand(feed.rows(SALES)).select(*DAILY_UNITS.fieldNames()), on_batch, folder, interval)
-
-
-def _differences(stood: DataFrame, found: DataFrame) -> DataFrame:
-    """The daily rows whose alert differs, with the ``old`` and ``new`` finding; null where there is none."""
-    before = stood.select(*DAILY_KEY, F.struct(*_FINDING).alias("old")).alias("before")
-    after = found.select(*DAILY_KEY, F.struct(*_FINDING).alias("new")).alias("after")
-    return (
-        before.join(after, same_key("before", "after", DAILY_KEY), "full")
-        .where(~F.col("old").eqNullSafe(F.col("new")))
-        .select(*(F.coalesce(f"before.{key}", f"after.{key}").alias(key) for key in DAILY_KEY), "old", "new")
-    )
-
-
-def _events(differences: DataFrame) -> DataFrame:
-    """An alert whose figures change but whose kind stands is not announced again."""
-    news = differences.where(~F.col("old.kind").eqNullSafe(F.col("new.kind")))
-    withdrawn, raised = (
-        news.where(F.col(side).isNotNull()).select(*DAILY_KEY, f"{side}.*", F.lit(event).alias("event"))
-        for side, event in (("old", "withdrawn"), ("new", "raised"))
+    def on_batch(events: DataFrame, batch_id: int) -> None:
+        with cached(events):
+            append_batch(events.where(F.col("event") != REVISED), f"{folder}/outbox", batch_id)
+            standing.upsert(events.withColumn(DELETED, F.col("event") == WITHDRAWN), batch_id)
+
+    hundredths = (100 * F.col("units_sold")).cast("long")
+    events = (
+        feed.rows(SALES)
+        .select(*SERIES, *LABELS, F.unix_date("sale_date").alias("day"), hundredths.alias("hundredths"))
+        .mapInArrow(_sum_before_shuffle, _SUMS)
+        .groupBy(*SERIES)
+        .applyInPandasWithState(partial(_follow_series, rule), _EVENTS, _STATE, "update", GroupStateTimeout.NoTimeout)
+        .withColumn("sale_date", F.date_from_unix_date("day"))
+        .withColumn("total_units", (F.col("hundredths").cast("decimal(20,0)") / 100).cast(UNITS_TOTAL))
+        .select(*ALERTS.fieldNames(), "event")
     )
-    return withdrawn.unionByName(raised)
+    return start(events, on_batch, folder, interval)
+
+
+def _sum_before_shuffle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Spark allows no aggregation ahead of custom state, so a mass of repeated rows is folded here."""
+    *key, units = _SUMS.fieldNames()
+    for batch in batches:
+        sums = pa.table(batch).group_by(key, use_threads=False).aggregate([(units, "sum")])
+        yield from sums.rename_columns([*key, units]).to_batches()
+
+
+def _follow_series(
+    rule: AnomalyRule, series: tuple[str, str], frames: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    """Add arrived rows to a series, and report how its alerts differ from those it had."""
+    spellings, packed = state.getOption or ([], b"")
+    numbers = {tuple(spelling): number for number, spelling in enumerate(spellings)}
+    rows = np.frombuffer(packed, _ROW)
+    before = _alerts(rows, rule)
+    for frame in frames:
+        spelling = [numbers.setdefault(labels, len(numbers)) for labels in zip(*(frame[name] for name in LABELS))]
+        units = frame["hundredths"].to_numpy(float)
+        arrived = np.rec.fromarrays([frame["day"], spelling, np.nan_to_num(units), ~np.isnan(units)], _ROW)
+        rows = _daily_rows(np.concatenate([rows, arrived]), list(numbers))
+    spellings, after = list(numbers), _alerts(rows, rule)
+    state.update((spellings, rows.tobytes()))
+
+    changes = [(alert, figures, WITHDRAWN) for alert, figures in before.items() if alert not in after]
+    changes += [(alert, figures, REVISED if alert in before else RAISED) for alert, figures in after.items() - before.items()]
+    if changes:
+        yield pd.DataFrame(
+            [(*series, *spellings[spelling], day, *figures, kind, event) for (day, spelling, kind), figures, event in changes],
+            columns=_EVENTS.fieldNames(),
+        )
+
+
+def _daily_rows(rows: np.ndarray, spellings: list[Spelling]) -> np.ndarray:
+    """One summed row per day and spelling, by date and then by labels with nulls first."""
+    by_labels = sorted(range(len(spellings)), key=lambda at: [(label is not None, label) for label in spellings[at]])
+    place = rows["day"].astype(np.int64) * len(spellings) + np.argsort(by_labels)[rows["spelling"]]
+    _, first, slot = np.unique(place, return_index=True, return_inverse=True)
+    daily = rows[first]
+    daily["hundredths"] = 0
+    np.add.at(daily["hundredths"], slot, rows["hundredths"])
+    daily["is_known"][slot[rows["is_known"]]] = True
+    return daily
+
+
+def _alerts(rows: np.ndarray, rule: AnomalyRule) -> dict[tuple[int, int, str], tuple[int, float]]:
+    """The units and trailing mean of each abnormal row, by its day, spelling and kind."""
+
+    def trailing(values: np.ndarray) -> np.ndarray:
+        earlier = np.cumsum(values) - values
+        return earlier - earlier[np.maximum(np.arange(len(values)) - rule.rows, 0)]
+
+    units, total, count = rows["hundredths"], trailing(rows["hundredths"]), trailing(rows["is_known"])
+    (high, per_high), (low, per_low) = rule.high.as_integer_ratio(), rule.low.as_integer_ratio()
+    is_spike, is_drop = units * count * per_high > high * total, units * count * per_low < low * total
+    at = rows["is_known"] & (is_spike | is_drop)
+    alerts = zip(rows["day"][at].tolist(), rows["spelling"][at].tolist(), np.where(is_spike[at], "spike", "drop").tolist())
+    return dict(zip(alerts, zip(units[at].tolist(), (total[at] / 100 / count[at]).tolist())))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfcast.functions.calendar import week_start
-from shelfcast.operators.demand import daily_demand, recent_sales
+from shelfcast.operators.demand import daily_measures, recent_sales
 from shelfcast.operators.velocity import product_velocity
 from shelfcast.schemas import (
     DAILY_KEY,
@@ -24,7 +24,7 @@ from shelfcast.schemas import (
 )
 from shelfcast.settings import VELOCITY_DAYS
 from shelfcast.sources.stored_table import StoredTable
-from shelfcast.streaming.runner import Feed, start
+from shelfcast.streaming.runner import Feed, first_seen_now, start, with_batch_time
 
 _PRODUCT = schema(product_id=TEXT, product_name=TEXT, category=TEXT)
 
@@ -36,7 +36,8 @@ def daily_table(spark: SparkSession, folder: str) -> StoredTable:
 
 def keep_daily_demand(feed: Feed, folder: str, interval: str | None = None) -> StreamingQuery:
     """Upsert each day that a batch changes. Repeated rows count, and no row is too late."""
-    return start(daily_demand(feed.rows(SALES)), daily_table(feed.spark, folder).upsert, folder, interval)
+    days = with_batch_time(feed.rows(SALES)).groupBy(*DAILY_KEY).agg(*daily_measures(), first_seen_now())
+    return start(days, daily_table(feed.spark, folder).upsert, folder, interval)
 
 
 def weekly_table(spark: SparkSession, folder: str) -> StoredTable:
@@ -47,13 +48,13 @@ def weekly_table(spark: SparkSession, folder: str) -> StoredTable:
 def keep_weekly_demand(feed: Feed, folder: str, interval: str | None = None) -> StreamingQuery:
     """Upsert each week that a batch changes. A row that is delivered again, however much later, counts once."""
     weeks = (
-        feed.rows(SALES)
-        .dropDuplicates()
+        with_batch_time(feed.rows(SALES).dropDuplicates())
         .groupBy(*SERIES, week_start("sale_date").alias("week_start"))
         .agg(
             F.count("*").alias("distinct_rows"),
             F.sum("units_sold").alias("weekly_units"),
             F.sum("revenue_inr").alias("weekly_revenue"),
+            first_seen_now(),
         )
     )
     return start(weeks, weekly_table(feed.spark, folder).upsert, folder, interval)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfcast.operators.validation import bad_records, good_sales, split_records
+from shelfcast.operators.validation import bad_records, good_sales, judge_lines
 from shelfcast.plans.quarantine import LINE_KEY, LOADED_RECORDS, QUARANTINED_RECORDS
 from shelfcast.schemas import CSV_LINES
 from shelfcast.sources.sales_csv import number_lines, with_file_details
@@ -31,7 +31,7 @@ def ingest_csv_files(feed: Feed, folder: str, interval: str | None = None) -> St
 
 
 def _store(lines: DataFrame, folder: str, batch_id: int) -> None:
-    with cached(split_records(lines)) as records:
+    with cached(judge_lines(lines)) as records:
         run_together(
             lines.sparkSession,
             lambda: append_batch(good_sales(records, *LINE_KEY.fieldNames()), f"{folder}/sales", batch_id),

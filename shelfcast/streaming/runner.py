@@ -14,6 +14,7 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
 from shelfcast.sources.files import Folder
+from shelfcast.sources.stored_table import NEW
 
 # No row is ever too late to count, so state outgrows memory and belongs on disk.
 STATE_SETTINGS = {
@@ -77,6 +78,16 @@ def start(
             settings.unset(key)
 
 
+def with_batch_time(rows: DataFrame) -> DataFrame:
+    """Stamp a stream's rows with their batch's start, for ``first_seen_now``. A repeated batch keeps its time."""
+    return rows.withColumn("batch_time", F.current_timestamp())
+
+
+def first_seen_now() -> Column:
+    """Aggregate: flags a changed group as new to its stored table if all its rows came in one batch."""
+    return (F.min("batch_time") == F.max("batch_time")).alias(NEW)
+
+
 def append_batch(rows: DataFrame, folder: str, batch_id: int) -> None:
     """Add ``rows`` to an append-only Parquet folder as its partition ``batch=N``, unless that is already whole."""
     target = f"{folder}/batch={batch_id}"

@@ -1,7 +1,8 @@
 """Each store's headline figures, kept right while corrections and voids arrive in any order.
 
-A second table holds what every series and date contributes and which correction said so. A batch
-looks up only its own dates there, and moves the figures by the difference.
+The figures move by the difference that each correction makes. A second table holds the correction
+that currently stands for each corrected day; a day that is corrected for the first time is looked up
+in the opening sales. A batch reads both only on its own dates.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,27 +10,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfcast.functions.exact import or_zero
+from shelfcast.operators.balance import join_lookup
 from shelfcast.operators.corrections import winning_corrections
-from shelfcast.operators.reports import sales_totals
-from shelfcast.schemas import (
-    CORRECTIONS,
-    DATE,
-    INSTANT,
-    LONG,
-    REVENUE_TOTAL,
-    SERIES_DAY,
-    SERIES_IDS,
-    TEXT,
-    UNITS_TOTAL,
-    schema,
-)
-from shelfcast.sources.stored_table import DELETED, StoredTable
+from shelfcast.schemas import CORRECTIONS, LONG, REVENUE_TOTAL, SERIES_DAY, TEXT, UNITS_TOTAL, schema
+from shelfcast.sources.stored_table import NEW, StoredTable
 from shelfcast.streaming.runner import Feed, on_dates_of, start
 from shelfcast.workspace import materialize
 
 FIGURES = schema(sales_rows=LONG, total_units=UNITS_TOTAL, total_revenue=REVENUE_TOTAL, stockout_days=LONG)
-_STAMP = schema(corrected_at=INSTANT, correction_id=LONG)
-_CONTRIBUTIONS = schema(SERIES_IDS, FIGURES, _STAMP, sale_date=DATE)
+_STAMP = ("corrected_at", "correction_id")
+_CONTENT = ("is_void", "units_sold", "revenue_inr", "stockout_flag")
+_STANDING = schema([CORRECTIONS[name] for name in (*SERIES_DAY, *_STAMP, *_CONTENT)])
 
 
 def store_figures(spark: SparkSession, folder: str) -> StoredTable:
@@ -37,38 +28,50 @@ def store_figures(spark: SparkSession, folder: str) -> StoredTable:
 
 
 def keep_store_figures(sales: DataFrame, feed: Feed, folder: str, interval: str | None = None) -> StreamingQuery:
-    """Start from ``sales``, which are only read the first time, and follow a feed of corrections."""
-    figures, names = store_figures(feed.spark, folder), FIGURES.fieldNames()
-    contributions = StoredTable(feed.spark, f"{folder}/contributions", _CONTRIBUTIONS, SERIES_DAY)
-    sums = [or_zero(F.sum(name)).alias(name) for name in names]
+    """Follow a feed of corrections to the opening ``sales``, which must be the same on every restart."""
+    figures = store_figures(feed.spark, folder)
+    standing = StoredTable(feed.spark, f"{folder}/corrections", _STANDING, SERIES_DAY)
     if not figures.exists():
-        contributions.replace(sales_totals(sales, *SERIES_DAY).sortWithinPartitions("sale_date").to(_CONTRIBUTIONS))
-        figures.replace(contributions.read().groupBy("store_id").agg(*sums))
+        figures.replace(_by_store(_contributions(sales, 1)))
 
     def on_batch(corrections: DataFrame, batch_id: int) -> None:
-        if contributions.has_batch(batch_id):
+        if standing.has_batch(batch_id):
             return
-        accepted = materialize(_newer_than_stored(contributions.read(on_dates_of(corrections)), corrections))
-        moves = accepted.select("store_id", *((or_zero(name) - or_zero(f"old.{name}")).alias(name) for name in names))
-        moved = figures.read().join(moves.select("store_id").distinct(), "store_id").unionByName(moves)
-        # The figures go first: were the job to stop in between, the same moves would be found and skipped.
-        figures.upsert(moved.groupBy("store_id").agg(*sums).withColumn(DELETED, F.col("sales_rows") == 0), batch_id)
-        contributions.upsert(accepted, batch_id)
-
-    return start(feed.rows(CORRECTIONS), on_batch, folder, interval)
-
-
-def _newer_than_stored(stored: DataFrame, corrections: DataFrame) -> DataFrame:
-    """The batch's winning corrections as contributions, with the ``old`` one that each replaces."""
-    stands = ~F.col("is_void")
-    incoming = winning_corrections(corrections).select(
-        *SERIES_DAY,
-        *_STAMP.fieldNames(),
-        stands.cast("long").alias("sales_rows"),
-        F.when(stands, F.col("units_sold")).alias("total_units"),
-        F.when(stands, F.col("revenue_inr")).alias("total_revenue"),
-        (stands & F.col("stockout_flag")).cast("long").alias("stockout_days"),
+        on_its_dates = on_dates_of(corrections)
+        accepted = materialize(_newer_than(standing.read(on_its_dates), corrections))
+        originals = join_lookup(sales.where(on_its_dates), accepted.where(NEW), list(SERIES_DAY), "left_semi")
+        replaced = accepted.select("store_id", "replaced.*")
+        moved = _by_store(
+            figures.read()
+            .unionByName(_contributions(originals, -1))
+            .unionByName(_contributions(replaced.where(~F.col("is_void")), -1))
+            .unionByName(_contributions(accepted.where(~F.col("is_void")), 1))
+        )
+        # The figures go first: were the job to stop in between, the same batch would find them done.
+        figures.replace(moved.where(F.col("sales_rows") > 0), batch_id)
+        standing.upsert(accepted, batch_id)
+
+    return start(feed.rows(CORRECTIONS).select(*_STANDING.fieldNames()), on_batch, folder, interval)
+
+
+def _newer_than(standing: DataFrame, corrections: DataFrame) -> DataFrame:
+    """The winning corrections that outdo the standing one, whose content is given as ``replaced``."""
+    stamp, is_first = F.struct(*_STAMP), F.col("stamp").isNull()
+    known = standing.select(*SERIES_DAY, stamp.alias("stamp"), F.struct(*_CONTENT).alias("replaced"))
+    compared = winning_corrections(corrections).join(known, list(SERIES_DAY), "left")
+    return compared.where(is_first | (stamp > F.col("stamp"))).withColumn(NEW, is_first)
+
+
+def _contributions(rows: DataFrame, sign: int) -> DataFrame:
+    """What each sales row adds to its store's figures or, with a ``sign`` of -1, takes from them."""
+    return rows.select(
+        "store_id",
+        F.lit(sign).alias("sales_rows"),
+        (sign * F.col("units_sold")).alias("total_units"),
+        (sign * F.col("revenue_inr")).alias("total_revenue"),
+        (sign * F.col("stockout_flag").cast("int")).alias("stockout_days"),
     )
-    old = stored.select(*SERIES_DAY, F.struct(*FIGURES.fieldNames()).alias("old"), F.struct(*_STAMP.fieldNames()).alias("applied"))
-    is_newer = F.col("applied").isNull() | (F.struct(*_STAMP.fieldNames()) > F.col("applied"))
-    return old.join(incoming, list(SERIES_DAY), "right").where(is_newer)
+
+
+def _by_store(contributions: DataFrame) -> DataFrame:
+    return contributions.groupBy("store_id").agg(*(or_zero(F.sum(name)).alias(name) for name in FIGURES.fieldNames()))

@@ -8,6 +8,7 @@ import logging
 from itertools import permutations
 
 import pytest
+from pyspark.errors import PySparkException
 
 from shelfcast.operators import corrections, demand
 from shelfcast.plans import current_forecasts, end_to_end, exports, quarantine, sales_table, weekly_refresh
@@ -16,7 +17,7 @@ from shelfcast.plans.forecast_run import read_history, run_forecast
 from shelfcast.schemas import CORRECTIONS, CSV_LINES, INT, ISSUED_FORECAST, TEXT, schema
 from shelfcast.settings import ReorderPolicy
 from shelfcast.sources import result_csv
-from shelfcast.sources.sales_csv import HEADER, write_sales_csv
+from shelfcast.sources.sales_csv import HEADER, read_sales_csv, write_sales_csv
 from shelfcast.sources.stored_table import StoredTable
 from shelfcast.workspace import new_table_name
 from tests.support import Stopped, assert_same_rows, correction, day, delivery, frame, plan, record, sale, series, stop, values
@@ -70,6 +71,9 @@ def test_loading_a_file_again_duplicates_nothing(spark, tmp_path):
     set_aside = quarantine.quarantine_table(spark, str(tmp_path)).read()
     assert values(set_aside, "file_id", "line_no", "line", "reason") == [(1, 4, "trailer", "record: shape")]
 
+    mended = quarantine.load_with_quarantine(frame(spark, delivery(1, [record()]), CSV_LINES), str(tmp_path))
+    assert values(mended, "file_id", "records", "loaded", "quarantined") == [(1, 1, 1, 0)]
+
 
 def test_a_resent_file_wins_whenever_it_is_merged(spark, tmp_path):
     table = stored_sales(spark, tmp_path, [sale(0, 1), sale(0, 1), sale(5, 2)])
@@ -126,7 +130,7 @@ def test_exported_files_run_in_order_and_load_again(spark, tmp_path, session_set
     files = csv_files(tmp_path)
     assert len(files) > 1 and all(file[0] == list(HEADER) for file in files)
     assert [row for file in files for row in file[1:]] == list(csv.reader(line for _, line in values(lines, "position", "line")))
-    assert_same_rows(sales_table.clean_sales_csv(spark, str(tmp_path)), rows)
+    assert_same_rows(read_sales_csv(spark, str(tmp_path)), rows)
     assert "exported 80 rows" in caplog.text
 
     exports.export_sales(frame(spark, []), str(tmp_path))
@@ -197,7 +201,7 @@ def test_an_end_to_end_run_resumes_and_publishes_only_when_whole(spark, tmp_path
 
     assert end_to_end.published_run(spark, output) is None
     run("1")
-    with pytest.raises(sales_table.BadRecordsError, match="74 bad records"):
+    with pytest.raises(PySparkException, match="units_sold: malformed"):
         run("many")
     assert set(values(spark.table(name), "units_sold")) == {1}
 
@@ -206,7 +210,7 @@ def test_an_end_to_end_run_resumes_and_publishes_only_when_whole(spark, tmp_path
         run("2")
     assert published() == [(74, 8)]
 
-    monkeypatch.setattr(end_to_end, "clean_sales_csv", stop)
+    monkeypatch.setattr(end_to_end, "read_sales_csv", stop)
     monkeypatch.setattr(end_to_end, "run_forecast", stop)
     run("2")
     assert published() == [(148, 16)]

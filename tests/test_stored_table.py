@@ -13,7 +13,7 @@ COLUMNS = schema(key=TEXT, value=INT)
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return StoredTable(spark, str(tmp_path / "a table"), COLUMNS, ["key"], max_batches=2)
+    return StoredTable(spark, str(tmp_path / "a table"), COLUMNS, ["key"], merge_width=2)
 
 
 def rows(spark, *pairs):
@@ -45,6 +45,14 @@ def test_changes_replace_whole_keys_before_and_after_they_are_folded_in(spark, t
     assert values(table.read(deleted=True).where("is_deleted"), "key") == [None, "never there"]
 
 
+def test_many_batches_leave_few_folders(spark, table):
+    for batch in range(8):
+        added = rows(spark, (f"own {batch}", batch)).withColumn("is_new", F.lit(True))
+        table.upsert(added.unionByName(rows(spark, ("shared", batch)), allowMissingColumns=True))
+    assert content(table) == [*((f"own {batch}", batch) for batch in range(8)), ("shared", 7)]
+    assert len(table.folders_in_use()) == 1
+
+
 def test_a_failed_write_changes_nothing(spark, table):
     table.replace(rows(spark, ("a", 1)))
     failing = spark.range(8, numPartitions=4).select(F.lit("a").alias("key"), (1 / (F.col("id") - 7)).alias("value"))
