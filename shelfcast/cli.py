@@ -190,7 +190,9 @@ def _options() -> tuple[argparse.ArgumentParser, ...]:
     }
     for flag, default in defaults.items():
         rules.add_argument(flag, type=int, default=default, help="default: %(default)s")
-    output.add_argument("--output", help=f"a new folder for the whole result as Parquet; else {SHOWN_ROWS} rows are shown")
+    output.add_argument(
+        "--output", help=f"a new folder for the whole result as Parquet; else {SHOWN_ROWS} rows are shown"
+    )
     return sales, rules, output
 
 

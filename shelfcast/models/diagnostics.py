@@ -132,7 +132,9 @@ def promotion_timing(
         .withColumn("promoted_days", F.sum("on_promotion").over(whole(series_window())))
         .where(F.col("promoted_days") >= min_promoted_days)
     )
-    options = map_series(rows, ask_model, schema(SERIES_IDS, forecast_date=DATE, base_units=DOUBLE, promoted_units=DOUBLE))
+    options = map_series(
+        rows, ask_model, schema(SERIES_IDS, forecast_date=DATE, base_units=DOUBLE, promoted_units=DOUBLE)
+    )
     best_first = series_window([(F.col("promoted_units") - F.col("base_units")).desc(), "forecast_date"])
     return options.withColumn("is_best", F.row_number().over(best_first) == 1)
 

@@ -51,7 +51,10 @@ def price_response(sales: DataFrame, products: DataFrame) -> DataFrame:
         )
         .groupBy("product_id")
         .agg(
-            *(F.sum(name).alias(name) for name in ("price_spread", "co_spread", "contrast_days", "units_gap", "price_gap")),
+            *(
+                F.sum(name).alias(name)
+                for name in ("price_spread", "co_spread", "contrast_days", "units_gap", "price_gap")
+            ),
             F.exp(F.avg("log_price")).alias("typical_price"),
         )
         .join(products, "product_id", "left")

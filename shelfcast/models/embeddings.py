@@ -64,7 +64,9 @@ def learn_embeddings(
             F.col("level") - mean_level - F.col("offset"),
             [offset_penalty] + [vector_penalty] * size,
         )
-        return fitted.select(own_id, F.col("coefficients")[0].alias("offset"), F.slice("coefficients", 2, size).alias("vector"))
+        return fitted.select(
+            own_id, F.col("coefficients")[0].alias("offset"), F.slice("coefficients", 2, size).alias("vector")
+        )
 
     def scattered(index: int) -> Column:
         return F.hash("product_id", F.lit(index)) / 2.0**31

@@ -57,7 +57,9 @@ def demand_factors(days: DataFrame, tolerance: float = 0.00095, max_sweeps: int
         .groupBy(*SERIES)
         .agg(F.count("*").alias("days"), F.sum("units").alias("units"), F.collect_list(sale).alias("sold"))
     )
-    dates = stash(series.select(F.inline("sold")).groupBy("day").agg(F.count("*").alias("days"), F.sum("units").alias("units")))
+    dates = stash(
+        series.select(F.inline("sold")).groupBy("day").agg(F.count("*").alias("days"), F.sum("units").alias("units"))
+    )
     calendar = _Calendar(dict(dates.select("day", F.col("units").cast("double")).collect()))
     if not calendar.days:
         return days.sparkSession.createDataFrame([], FACTORS)
@@ -70,10 +72,11 @@ def demand_factors(days: DataFrame, tolerance: float = 0.00095, max_sweeps: int
         found = rows.select(F.lit(dimension), member.cast("string"), "days", F.col("units").cast(UNITS_TOTAL), factor)
         return found.toDF(*FACTORS.fieldNames())
 
+    date_factor = calendar.look_up(date_factors / date_mean, F.col("day"))
     return (
         members(fit.stores, "store", F.col("store_id"), store_factor / store_mean)
         .union(members(fit.products, "product", F.col("product_id"), F.col("factor") * store_mean * date_mean))
-        .union(members(dates, "date", F.date_from_unix_date("day"), calendar.look_up(date_factors / date_mean, F.col("day"))))
+        .union(members(dates, "date", F.date_from_unix_date("day"), date_factor))
     )
 
 
@@ -102,8 +105,8 @@ def _rake(series: DataFrame, calendar: _Calendar, tolerance: float, max_sweeps:
         attempt = _sweep(series, calendar, fit)
         if attempt.worst_miss <= tolerance:
             return attempt
-        was_mixed = len(fit.overlaps) > 1
-        fit = replace(fit, overlaps=fit.overlaps[:1, :1]) if was_mixed and attempt.likelihood < fit.likelihood else attempt
+        mix_failed = len(fit.overlaps) > 1 and attempt.likelihood < fit.likelihood
+        fit = replace(fit, overlaps=fit.overlaps[:1, :1]) if mix_failed else attempt
     raise RuntimeError(f"the factors were still more than {tolerance} off after {max_sweeps} sweeps")
 
 
@@ -132,7 +135,11 @@ def _sweep(series: DataFrame, calendar: _Calendar, fit: _Sweeps) -> _Sweeps:
         return (
             series.join(others.select(other_id, other_factor.alias("other")), other_id)
             .groupBy(own_id)
-            .agg(F.sum("days").alias("days"), F.sum("units").alias("units"), F.sum(exposure * F.col("other")).alias("rest"))
+            .agg(
+                F.sum("days").alias("days"),
+                F.sum("units").alias("units"),
+                F.sum(exposure * F.col("other")).alias("rest"),
+            )
             .withColumn("factor", F.col("units") / F.col("rest"))
         )
 
@@ -157,7 +164,9 @@ def _sweep(series: DataFrame, calendar: _Calendar, fit: _Sweeps) -> _Sweeps:
         support + products.agg(support).scalar(),
         F.array(*(F.sum(F.col("units") * steps[0] * steps[age]) for age in range(kept + 1))),
     )
-    rest, (largest_store_step, likelihood, store_overlaps) = run_together(series.sparkSession, rest_by_day.collect, summary.first)
+    rest, (largest_store_step, likelihood, store_overlaps) = run_together(
+        series.sparkSession, rest_by_day.collect, summary.first
+    )
 
     date_log = np.log(calendar.units / calendar.in_order(dict(rest)))
     date_steps = np.vstack([date_log - date_start, fit.date_steps[:kept]])
@@ -166,4 +175,6 @@ def _sweep(series: DataFrame, calendar: _Calendar, fit: _Sweeps) -> _Sweeps:
     # The products added up until the stores and dates moved, so these two steps bound every miss.
     worst_miss = np.expm1(largest_store_step + np.abs(date_steps[0]).max())
     date_logs = np.vstack([date_log, fit.date_logs[:kept]])
-    return _Sweeps(stores, date_logs, date_steps, overlaps, products, likelihood + calendar.units @ date_log, worst_miss)
+    return _Sweeps(
+        stores, date_logs, date_steps, overlaps, products, likelihood + calendar.units @ date_log, worst_miss
+    )

@@ -67,6 +67,16 @@ def holdout_predictions(history: DataFrame, settings: ForecastSettings = Forecas
     return _predictions(history, settings, [VALIDATION]).drop("split")
 
 
+def validation_metrics(held_out: DataFrame) -> DataFrame:
+    """Each series' ``mae``, ``avg_daily_units`` and ``mae_pct`` over its holdout predictions."""
+    pairs = held_out.select(
+        *SERIES,
+        F.col("units_sold").cast("decimal(18,2)").alias("actual"),
+        F.col("prediction").cast("decimal(28,12)").alias("predicted"),
+    )
+    return forecast_accuracy(pairs).drop("pairs")
+
+
 def demand_forecast(history: DataFrame, settings: ForecastSettings = ForecastSettings()) -> DataFrame:
     """Each series' ``forecast_units``, to one place, for the days after its own last date."""
     return _as_forecast(_predictions(history, settings, [FORECAST]))
@@ -79,10 +89,6 @@ def forecast_results(
     if policy.lead_days > settings.horizon_days:
         raise ValueError(f"{policy.lead_days} lead days do not fit a forecast of {settings.horizon_days} days")
     predictions = materialize(_predictions(history, settings, [VALIDATION, FORECAST]))
-    held_out = predictions.where(F.col("split") == VALIDATION).select(
-        *SERIES,
-        F.col("units_sold").cast("decimal(18,2)").alias("actual"),
-        F.col("prediction").cast("decimal(28,12)").alias("predicted"),
-    )
     forecast = _as_forecast(predictions).to(MODEL_FORECAST)
-    return ForecastResults(forecast, forecast_accuracy(held_out).drop("pairs"), reorder_recommendations(forecast, policy))
+    metrics = validation_metrics(predictions.where(F.col("split") == VALIDATION))
+    return ForecastResults(forecast, metrics, reorder_recommendations(forecast, policy))

@@ -46,7 +46,9 @@ def score_new_days(days: DataFrame, models: DataFrame) -> DataFrame:
 
     def score(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         def predict(row) -> np.ndarray:
-            model = BoostedTrees(np.array([row.base]), *(getattr(row, name).reshape(1, row.trees, -1) for name in parts))
+            model = BoostedTrees(
+                np.array([row.base]), *(getattr(row, name).reshape(1, row.trees, -1) for name in parts)
+            )
             features = row.features.reshape(-1, len(FEATURES))
             return model.predict(features, np.zeros(len(features), int))
 

@@ -94,7 +94,9 @@ def _build_index(patterns: DataFrame, products: int, block_size: int) -> _Index:
     model = KMeans(k=groups, predictionCol="group", initMode="random", maxIter=5, seed=42).fit(vectors)
     centres = np.array(model.clusterCenters())
     block_counts = np.ceil(np.array(model.summary.clusterSizes[: len(centres)]) / block_size).astype(int)
-    first_block, blocks = (F.lit(by_group.tolist())[F.col("group")] for by_group in (_starts(block_counts), block_counts))
+    first_block, blocks = (
+        F.lit(by_group.tolist())[F.col("group")] for by_group in (_starts(block_counts), block_counts)
+    )
     members = model.transform(vectors).select(
         "product_id", "pattern", (first_block + _scatter() % blocks).cast("int").alias("block")
     )
@@ -140,7 +142,9 @@ def _search(queries: DataFrame, index: _Index, depth: int, count: int) -> DataFr
     # A block that many products ask is copied, so that no task answers much more than a block's worth.
     copies = probes.groupBy("block").agg(F.ceil(F.count("*") / index.block_size).alias("copies"))
     asking = join_lookup(probes, copies, "block").withColumn("copy", F.pmod(F.xxhash64("product_id"), "copies"))
-    answering = index.members.join(copies, "block").withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
+    answering = index.members.join(copies, "block").withColumn(
+        "copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1))
+    )
     # Both sides stem from the same patterns, and cogroup needs columns that it can tell apart.
     candidates = (
         asking.toDF(*asking.columns)

@@ -4,7 +4,7 @@ Each is made twice: *live* from the latest date, and as a *trial* from one horiz
 ``actual_units`` shows how well it does. None assumes a promotion.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.exact import or_zero, ratio
@@ -26,7 +26,7 @@ QUANTILES = {"p10": (0.1, -1.2816), "p50": (0.5, 0.0), "p90": (0.9, 1.2816)}
 VOLUME_BANDS = (0.5, 2.0, 8.0)
 
 
-def _is_served():
+def _is_served() -> Column:
     return F.col("periods_back") < SERVED_ORIGINS
 
 
@@ -103,14 +103,15 @@ def forecast_intervals(
         )
     )
     # On a grid the errors have at most 2,001 values, which keeps the exact percentile's state small.
-    error = F.round(F.greatest(F.least((F.col("actual_units") - F.col("centre")) / F.col("spread"), F.lit(10)), F.lit(-10)), 2)
+    miss = (F.col("actual_units") - F.col("centre")) / F.col("spread")
+    error = F.round(F.greatest(F.least(miss, F.lit(10)), F.lit(-10)), 2)
     learned = (
         serving_origins(rows.where(F.col("spread") > 0), SERVED_ORIGINS, lessons)
         .groupBy("periods_back", "band")
         .agg(F.count("*").alias("errors"), F.percentile(error, [q for q, _ in QUANTILES.values()]).alias("offsets"))
     )
 
-    def quantile(index: int, normal: float):
+    def quantile(index: int, normal: float) -> Column:
         offset = shrink(or_zero(F.col("offsets")[index]), or_zero("errors"), F.lit(normal), prior_evidence=20)
         return F.greatest(F.col("centre") + offset * F.col("spread"), F.lit(0.0))
 
@@ -145,7 +146,8 @@ def cold_start_forecast(
         .agg((F.sum(F.col("size") - F.col("product_size")) / (F.count("*") + 1)).alias("store_strength"))
     )
     young = fit.levels.where(F.col("history_days") <= max_days)
-    young = join_lookup(join_lookup(young, products, ["origin", "product_id"], "left"), stores, ["origin", "store_id"], "left")
+    young = join_lookup(young, products, ["origin", "product_id"], "left")
+    young = join_lookup(young, stores, ["origin", "store_id"], "left")
     own = F.log1p("level_middle")
     suggested = F.coalesce(F.col("product_size") + or_zero("store_strength"), own)
     level = F.greatest(F.expm1(shrink(own, F.col("evidence_middle"), suggested, peer_days)), F.lit(0.0))

@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def grouped_ridge(rows: DataFrame, group: str, features: Sequence[Column], label: Column, penalties: Sequence[float]) -> DataFrame:
+def grouped_ridge(
+    rows: DataFrame, group: str, features: Sequence[Column], label: Column, penalties: Sequence[float]
+) -> DataFrame:
     """Per ``group``, the ``coefficients`` that minimise squared error plus each one's square times its penalty.
 
     Spark sums the normal equations, starting in the tasks that hold the rows, so a hot group is a

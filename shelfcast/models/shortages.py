@@ -35,7 +35,12 @@ def stockout_cases(sales: DataFrame) -> DataFrame:
     ]
     return (
         series_dates(sales)
-        .select(*SERIES_DAY, F.col("stockout").alias("had_stockout"), F.array(*signals).alias("signals"), past_days.alias("past"))
+        .select(
+            *SERIES_DAY,
+            F.col("stockout").alias("had_stockout"),
+            F.array(*signals).alias("signals"),
+            past_days.alias("past"),
+        )
         .where(F.col("past") > 0)
         .drop("past")
     )

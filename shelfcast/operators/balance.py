@@ -8,14 +8,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, on: str | list[str] | Column, how: str = "inner") -> DataFrame:
-    """Join ``rows``, whose key may be hot, with a ``lookup`` that was aggregated by that key.
+def as_lookup(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Prepare rows that were aggregated by ``keys`` for a join with rows in which a key may be hot.
 
     Adaptive execution cannot split a hot partition while the other side of the join still sits in
-    the partitions of its aggregation. Rebalancing frees it, and also measures it: a small lookup is
-    then broadcast, and a large one is joined with the hot key split over many tasks.
+    the partitions of its aggregation. Moving that side frees it, and also measures it: a small
+    lookup is then broadcast, and a large one is joined with the hot key split over many tasks.
     """
-    return rows.join(lookup.hint("rebalance"), on, how)
+    return rows.repartition(F.xxhash64(*keys))
+
+
+def join_lookup(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+    """Join ``rows``, whose key may be hot, with a ``lookup`` that was aggregated by that key."""
+    keys = [on] if isinstance(on, str) else list(on)
+    return rows.join(as_lookup(lookup, keys), keys, how)
 
 
 def same_key(left: str, right: str, keys: Sequence[str]) -> Column:

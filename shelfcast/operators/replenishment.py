@@ -45,7 +45,9 @@ def gather_plans(forecast: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
 def with_plan_totals(plans: DataFrame) -> DataFrame:
     """Add ``known_steps``, which counts a plan's rows with units, and ``total_units``, which sums them."""
     steps = F.col("steps")
-    return plans.withColumns({"total_units": _total_units(steps), "known_steps": F.size(F.array_compact(steps["units"]))})
+    return plans.withColumns(
+        {"total_units": _total_units(steps), "known_steps": F.size(F.array_compact(steps["units"]))}
+    )
 
 
 def forecast_plans(forecast: DataFrame, carry: Sequence[str] = ()) -> DataFrame:

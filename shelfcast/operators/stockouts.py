@@ -9,35 +9,36 @@ from shelfcast.operators.demand import series_dates
 from shelfcast.schemas import SERIES, SERIES_DAY
 
 
-def stockout_lost_sales(sales: DataFrame, rows: int = 14) -> DataFrame:
-    """Units and revenue lost on each stockout day, against the last ``rows`` days with stock.
-
-    The loss is valued at the last price known on that day.
-    """
+def with_lost_units(dates: DataFrame, rows: int = 14) -> DataFrame:
+    """Give stockout days ``expected_units``, the mean of the last ``rows`` days with stock, and ``lost_units``."""
     units = F.col("units")
-    until_today = so_far(series_window())
     among_alike = Window.partitionBy(*SERIES, "in_stock").orderBy("sale_date")
     usual_demand = F.struct(
         (units + trailing_sum(units, among_alike, rows - 1)).alias("total"),
         (1 + trailing_count(units, among_alike, rows - 1)).alias("days"),
     )
-    stockouts = (
-        series_dates(sales)
-        .withColumn("unit_price_inr", F.last("price", ignorenulls=True).over(until_today))
-        .withColumn("in_stock", units.isNotNull() & ~F.col("stockout"))
+    last_usual = F.last("usual", ignorenulls=True).over(so_far(series_window()))
+    total, days = F.col("usual.total"), F.col("usual.days")
+    return (
+        dates.withColumn("in_stock", units.isNotNull() & ~F.col("stockout"))
         .withColumn("usual", F.when(F.col("in_stock"), usual_demand))
-        .withColumn("usual", F.last("usual", ignorenulls=True).over(until_today))
-        .where(F.col("stockout") & units.isNotNull())
+        .withColumn("usual", F.when(F.col("stockout"), last_usual))
+        .select(
+            *dates.columns,
+            ratio(total, days).alias("expected_units"),
+            ratio(F.greatest(total - units * days, F.lit(0)), days).alias("lost_units"),
+        )
     )
-    total, days = F.col("usual.total"), F.col("usual.days")
-    lost_units = ratio(F.greatest(total - units * days, F.lit(0)), days)
-    return stockouts.select(
-        *SERIES_DAY,
-        "units",
-        ratio(total, days).alias("expected_units"),
-        lost_units.alias("lost_units"),
-        "unit_price_inr",
-        (lost_units * F.col("unit_price_inr")).alias("lost_revenue"),
+
+
+def stockout_lost_sales(sales: DataFrame, rows: int = 14) -> DataFrame:
+    """Units and revenue lost on each stockout day, valued at the last price known on that day."""
+    last_price = F.last("price", ignorenulls=True).over(so_far(series_window()))
+    return (
+        with_lost_units(series_dates(sales).withColumn("unit_price_inr", last_price), rows)
+        .where(F.col("stockout") & F.col("units").isNotNull())
+        .select(*SERIES_DAY, "units", "expected_units", "lost_units", "unit_price_inr")
+        .withColumn("lost_revenue", F.col("lost_units") * F.col("unit_price_inr"))
     )
 
 

@@ -13,7 +13,9 @@ def model_table(spark: SparkSession, folder: str) -> StoredTable:
     return StoredTable(spark, folder, MODELS, SERIES)
 
 
-def train_and_save(sales: DataFrame, cutoff: Column, folder: str, settings: ForecastSettings = ForecastSettings()) -> None:
+def train_and_save(
+    sales: DataFrame, cutoff: Column, folder: str, settings: ForecastSettings = ForecastSettings()
+) -> None:
     """Replace the store's models with ones fitted on the sales up to ``cutoff``."""
     model_table(sales.sparkSession, folder).replace(train_models(series_days(sales), cutoff, settings))
 

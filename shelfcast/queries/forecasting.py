@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.models import diagnostics, forecaster, pooled_forecasts, smoothing
+from shelfcast.models import combined, diagnostics, forecaster, pooled_forecasts, smoothing
 from shelfcast.operators import accuracy
 from shelfcast.operators.balance import use_all_cores
 from shelfcast.operators.demand import last_sale_date, series_days
@@ -48,6 +48,11 @@ def holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecaster.holdout_predictions(_history(spark, data_dir))
 
 
+def accuracy_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank the series by their boosted model's validation error, best first."""
+    return accuracy.accuracy_ranking(forecaster.validation_metrics(holdout_predictions(spark, data_dir)))
+
+
 def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast 14 days per series with its boosted model, and write the forecast CSV."""
     forecast = materialize(forecaster.demand_forecast(_history(spark, data_dir)))
@@ -115,6 +120,21 @@ def cold_start_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return pooled_forecasts.cold_start_forecast(tables.sales(spark, data_dir))
 
 
+def forecast_value_added(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show for each series whether the boosted model or the planners forecast the same days better."""
+    return combined.forecast_value_added(tables.sales(spark, data_dir), tables.planner_forecasts(spark, data_dir))
+
+
+def unconstrained_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast 14 days of demand per series, after putting back the sales that stockouts lost."""
+    return combined.unconstrained_forecast(_days(spark, data_dir))
+
+
+def whole_range_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Advise an order for every series that still sells, young ones included."""
+    return combined.whole_range_orders(tables.sales(spark, data_dir))
+
+
 def recursive_baseline_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast 14 days for any series without training, feeding each prediction back."""
     return smoothing.recursive_baseline_forecast(_days(spark, data_dir))

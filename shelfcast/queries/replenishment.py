@@ -37,7 +37,9 @@ def reorder_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lead_time_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum the units that each plan expects before a delivery can arrive, and give that deadline."""
-    return replenishment.with_reorder_point(_plans(spark, data_dir)).select(*PLAN_KEY, "lead_time_units", "reorder_before")
+    return replenishment.with_reorder_point(_plans(spark, data_dir)).select(
+        *PLAN_KEY, "lead_time_units", "reorder_before"
+    )
 
 
 def reorder_point(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +68,9 @@ def recommendation_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 def regional_purchase_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add up the stores' current orders per region and product, and write each region its own order."""
     orders = replenishment.current_orders(tables.planner_forecasts(spark, data_dir))
-    lines = replenishment.regional_purchase_plan(orders, tables.stores(spark, data_dir), tables.products(spark, data_dir))
+    lines = replenishment.regional_purchase_plan(
+        orders, tables.stores(spark, data_dir), tables.products(spark, data_dir)
+    )
     return exports.export_purchase_orders(lines, new_run_folder(spark, "purchase_orders"))
 
 

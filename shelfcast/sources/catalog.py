@@ -30,8 +30,8 @@ def publish_sales_table(spark: SparkSession, table_name: str, parquet_folder: st
     Changing the location is one catalog update, so a reader gets the old rows or the new ones.
     ``home`` is the location of a new namespace, by default in the warehouse.
     """
-    location = _quoted(parquet_folder)
-    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace_of(table_name)}" + (f" LOCATION {_quoted(home)}" if home else ""))
+    location, at_home = _quoted(parquet_folder), f"LOCATION {_quoted(home)}" if home else ""
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace_of(table_name)} {at_home}")
     spark.sql(f"CREATE TABLE IF NOT EXISTS {table_name} ({SALES.toDDL()}) USING parquet LOCATION {location}")
     spark.sql(f"ALTER TABLE {table_name} SET LOCATION {location}")
     spark.catalog.refreshTable(table_name)

@@ -29,7 +29,9 @@ class Folder:
     def fingerprint(self) -> list[int]:
         """File count, bytes and modification time: these change when files are added or replaced."""
         summary = self._files.getContentSummary(self._path)
-        return [summary.getFileCount(), summary.getLength(), self._files.getFileStatus(self._path).getModificationTime()]
+        return [
+            summary.getFileCount(), summary.getLength(), self._files.getFileStatus(self._path).getModificationTime()
+        ]
 
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._hadoop_path(self._path, name))

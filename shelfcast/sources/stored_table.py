@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfcast.operators.balance import clustered_by, join_lookup, same_key
+from shelfcast.operators.balance import as_lookup, clustered_by, same_key
 from shelfcast.schemas import FLAG, schema
 from shelfcast.sources.files import Folder, Journal
 
@@ -110,8 +110,8 @@ class StoredTable:
         numbered = [layer.withColumn("_layer", F.lit(number)) for number, layer in enumerate(layers)]
         older, later = reduce(DataFrame.unionByName, numbered[:-1]), reduce(DataFrame.unionByName, numbered[1:])
         restated = later.where(~F.col(NEW)).groupBy(*self.keys).agg(F.max("_layer").alias("_newest"))
-        is_superseded = same_key("older", "restated", self.keys) & (F.col("_layer") < F.col("_newest"))
-        standing = join_lookup(older.alias("older"), restated.alias("restated"), is_superseded, "left_anti")
+        is_superseded = same_key("older", "later", self.keys) & (F.col("_layer") < F.col("_newest"))
+        standing = older.alias("older").join(as_lookup(restated, self.keys).alias("later"), is_superseded, "left_anti")
         return standing.drop("_layer").unionByName(layers[-1])
 
     def _state(self) -> dict:

@@ -107,10 +107,15 @@ def _follow_series(
     state.update((spellings, rows.tobytes()))
 
     changes = [(alert, figures, WITHDRAWN) for alert, figures in before.items() if alert not in after]
-    changes += [(alert, figures, REVISED if alert in before else RAISED) for alert, figures in after.items() - before.items()]
+    changes += [
+        (alert, figures, REVISED if alert in before else RAISED) for alert, figures in after.items() - before.items()
+    ]
     if changes:
         yield pd.DataFrame(
-            [(*series, *spellings[spelling], day, *figures, kind, event) for (day, spelling, kind), figures, event in changes],
+            [
+                (*series, *spellings[spelling], day, *figures, kind, event)
+                for (day, spelling, kind), figures, event in changes
+            ],
             columns=_EVENTS.fieldNames(),
         )
 
@@ -138,5 +143,7 @@ def _alerts(rows: np.ndarray, rule: AnomalyRule) -> dict[tuple[int, int, str], t
     (high, per_high), (low, per_low) = rule.high.as_integer_ratio(), rule.low.as_integer_ratio()
     is_spike, is_drop = units * count * per_high > high * total, units * count * per_low < low * total
     at = rows["is_known"] & (is_spike | is_drop)
-    alerts = zip(rows["day"][at].tolist(), rows["spelling"][at].tolist(), np.where(is_spike[at], "spike", "drop").tolist())
+    alerts = zip(
+        rows["day"][at].tolist(), rows["spelling"][at].tolist(), np.where(is_spike[at], "spike", "drop").tolist()
+    )
     return dict(zip(alerts, zip(units[at].tolist(), (total[at] / 100 / count[at]).tolist())))

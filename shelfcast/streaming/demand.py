@@ -41,7 +41,9 @@ def keep_daily_demand(feed: Feed, folder: str, interval: str | None = None) -> S
 
 
 def weekly_table(spark: SparkSession, folder: str) -> StoredTable:
-    columns = schema(SERIES_IDS, week_start=DATE, distinct_rows=LONG, weekly_units=UNITS_TOTAL, weekly_revenue=REVENUE_TOTAL)
+    columns = schema(
+        SERIES_IDS, week_start=DATE, distinct_rows=LONG, weekly_units=UNITS_TOTAL, weekly_revenue=REVENUE_TOTAL
+    )
     return StoredTable(spark, f"{folder}/weekly", columns, ["week_start", *SERIES])
 
 

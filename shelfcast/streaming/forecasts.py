@@ -53,7 +53,9 @@ def keep_forecast_monitor(
         )
     )
     actual, forecast = F.col("actual_units"), F.col("forecast_units")
-    status = F.when(actual > forecast * rule.high, "above").when(actual < forecast * rule.low, "below").otherwise("on_track")
+    status = (
+        F.when(actual > forecast * rule.high, "above").when(actual < forecast * rule.low, "below").otherwise("on_track")
+    )
     verdicts = days.where(actual.isNotNull() & forecast.isNotNull()).withColumn("status", status)
     return start(verdicts, monitor_table(sales_feed.spark, folder).upsert, folder, interval)
 

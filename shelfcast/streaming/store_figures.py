@@ -39,7 +39,7 @@ def keep_store_figures(sales: DataFrame, feed: Feed, folder: str, interval: str
             return
         on_its_dates = on_dates_of(corrections)
         accepted = materialize(_newer_than(standing.read(on_its_dates), corrections))
-        originals = join_lookup(sales.where(on_its_dates), accepted.where(NEW), list(SERIES_DAY), "left_semi")
+        originals = join_lookup(sales.where(on_its_dates), accepted.where(NEW), SERIES_DAY, "left_semi")
         replaced = accepted.select("store_id", "replaced.*")
         moved = _by_store(
             figures.read()

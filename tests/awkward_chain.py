@@ -29,8 +29,14 @@ ODD_RECORDS = [
     record(store_id="🍵" * 10, product_name="é" * 100, category=" " * 50),
     record(store_id="x" * 11, product_name='"' + '""' * 4000 + '"', region="é" * 51),
     record(store_name="back\\", region='"back\\"', product_name="#1", category="null"),
-    *(record(sale_date=text) for text in ["2025-02-29", "2024-02-29", "2026-1-5", "05/01/2026", "0000-01-01", " 2026-01-05", '"2026-01-06"']),
-    *(record(units_sold=text) for text in ["1.", ".5", "1.234", "+1", "1e3", "१", " 1", '"1,204"', "-0", '"7"', "NaN", "0" * 50 + "1.5"]),
+    *(
+        record(sale_date=text)
+        for text in ["2025-02-29", "2024-02-29", "2026-1-5", "05/01/2026", "0000-01-01", " 2026-01-05", '"2026-01-06"']
+    ),
+    *(
+        record(units_sold=text)
+        for text in ["1.", ".5", "1.234", "+1", "1e3", "१", " 1", '"1,204"', "-0", '"7"', "NaN", "0" * 50 + "1.5"]
+    ),
     *(record(unit_price_inr=text) for text in ["99999999.99", "100000000", "-100000000.00"]),
     *(record(revenue_inr=text) for text in ["-999999999999.99", "1000000000000", ""]),
     *(record(on_promotion=text) for text in ["", "true", "01", "2", '"1"']),
@@ -65,7 +71,10 @@ def _dirty(dice, row):
     """Now and then, spoil a value that may be anything."""
     spoilt = dict.fromkeys(["store_name", "region", "product_name", "category"], LABELS)
     spoilt |= dict.fromkeys(["units_sold", "on_promotion", "stockout_flag", "unit_price_inr", "revenue_inr"], [None])
-    return {name: dice.choice(spoilt[name]) if name in spoilt and dice.random() < 0.015 else value for name, value in row.items()}
+    return {
+        name: dice.choice(spoilt[name]) if name in spoilt and dice.random() < 0.015 else value
+        for name, value in row.items()
+    }
 
 
 def _any_sale(dice, offset, store, product):
@@ -97,9 +106,19 @@ def _sales(dice):
 
 def _deliveries(dice):
     def good(count):
-        return [record(dice.randrange(20), product_id=dice.choice(PRODUCTS), units_sold=str(dice.randrange(9))) for _ in range(count)]
-
-    files = [good(40), good(40), [*good(5), "", record(), record()], [], [*ODD_RECORDS, *good(20)], *([text] for text in ODD_RECORDS)]
+        return [
+            record(dice.randrange(20), product_id=dice.choice(PRODUCTS), units_sold=str(dice.randrange(9)))
+            for _ in range(count)
+        ]
+
+    files = [
+        good(40),
+        good(40),
+        [*good(5), "", record(), record()],
+        [],
+        [*ODD_RECORDS, *good(20)],
+        *([text] for text in ODD_RECORDS),
+    ]
     return [line for number, records in enumerate(files) for line in delivery(number, records, hour=dice.randrange(3))]
 
 
@@ -117,7 +136,9 @@ def _corrections(dice, sales):
 
 def _plans(dice):
     rows = []
-    for store, product in [*((store, product) for store in STORES for product in PRODUCTS), ("zero", "P1"), ("returns", "back")]:
+    for store, product in [
+        *((store, product) for store in STORES for product in PRODUCTS), ("zero", "P1"), ("returns", "back")
+    ]:
         for issue in range(LAST_DAY - 35, LAST_DAY + 1, 7):
             choices = dice.choice([[None], [2.5], [0, 0.5, 1, 2.5, 5, -1, None], [1.5, 2.5, 12.5]])
             units = [dice.choice(choices) for _ in range(dice.choice([1, 4, 5, 6, 14, 14]))]

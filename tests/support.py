@@ -64,7 +64,9 @@ def correction(identifier, hour, row, void=False):
 
 def plan(units, issue=0, store="S1", product="P1", **others):
     """One forecast row a day after the issue date."""
-    labels = {"issue_date": day(issue), "store_id": store, "product_id": product, "product_name": "Tea", "category": "Drinks"}
+    labels = {
+        "issue_date": day(issue), "store_id": store, "product_id": product, "product_name": "Tea", "category": "Drinks"
+    }
     return [
         {**labels, "forecast_date": day(issue + step), "forecast_units": number(value), **others}
         for step, value in enumerate(units, 1)
@@ -74,7 +76,10 @@ def plan(units, issue=0, store="S1", product="P1", **others):
 def delivery(file_id, records, hour=0):
     """The lines of one delivered file, header included."""
     lines = ["date," + ",".join(schemas.SALES_COLUMNS[1:]), *records]
-    return [{"file_id": file_id, "line_no": n, "received_at": instant(hour), "line": line} for n, line in enumerate(lines, 1)]
+    return [
+        {"file_id": file_id, "line_no": n, "received_at": instant(hour), "line": line}
+        for n, line in enumerate(lines, 1)
+    ]
 
 
 def record(offset=0, **fields):
@@ -136,7 +141,11 @@ def assert_same_rows(actual, expected):
         return
     assert list(actual[0]) == list(expected[0]), f"columns {list(actual[0])} instead of {list(expected[0])}"
     doubles_last = sorted(actual[0], key=lambda name: any(isinstance(row[name], float) for row in actual))
-    for got, wanted in zip(*(sorted(([row[name] for name in doubles_last] for row in rows), key=_sort_key) for rows in (actual, expected))):
+
+    def in_order(rows):
+        return sorted(([row[name] for name in doubles_last] for row in rows), key=_sort_key)
+
+    for got, wanted in zip(in_order(actual), in_order(expected)):
         assert all(map(_is_same, got, wanted)), f"{doubles_last}:\n{got} instead of\n{wanted}"
 
 

@@ -48,7 +48,9 @@ def test_a_series_gets_the_same_model_in_any_company():
     together, _ = fit(*map(np.concatenate, zip(*parts)), series, BoostingSettings())
     for number, (features, labels) in enumerate(parts):
         alone, _ = fit(features, labels, one_series(labels), BoostingSettings())
-        assert np.array_equal(alone.predict(features, one_series(labels)), together.predict(features, one_series(labels) + number))
+        assert np.array_equal(
+            alone.predict(features, one_series(labels)), together.predict(features, one_series(labels) + number)
+        )
 
 
 def test_constant_labels_predict_exactly_that_constant():

@@ -20,7 +20,20 @@ from shelfcast.sources import result_csv
 from shelfcast.sources.sales_csv import HEADER, read_sales_csv, write_sales_csv
 from shelfcast.sources.stored_table import StoredTable
 from shelfcast.workspace import new_table_name
-from tests.support import Stopped, assert_same_rows, correction, day, delivery, frame, plan, record, sale, series, stop, values
+from tests.support import (
+    Stopped,
+    assert_same_rows,
+    correction,
+    day,
+    delivery,
+    frame,
+    plan,
+    record,
+    sale,
+    series,
+    stop,
+    values,
+)
 
 
 def write_files(folder, **files):
@@ -40,7 +53,9 @@ def stored_sales(spark, folder, rows):
 
 def test_a_load_refuses_bad_files_and_replaces_the_table_behind_its_views(spark, tmp_path, monkeypatch):
     name = new_table_name()
-    first = write_files(tmp_path / "first", good=[record(0), record(1, units_sold="5")], bad=[record(2), record(units_sold="x")])
+    first = write_files(
+        tmp_path / "first", good=[record(0), record(1, units_sold="5")], bad=[record(2), record(units_sold="x")]
+    )
     report = sales_table.load_sales(spark, first, name)
     assert report.row_count == 2 and spark.table(name).dtypes == frame(spark, []).dtypes
     ((path, line_no, reason),) = values(report.refused_files, "file_path", "first_bad_line", "first_reason")
@@ -106,7 +121,9 @@ def test_a_weekly_refresh_equals_a_rebuild_and_then_rests(spark, tmp_path):
     weekly_refresh.rebuild_weekly_demand(table, sales)
     current = corrections.corrected_sales(sales, feed)
     changed = weekly_refresh.refresh_weekly_demand(table, current, feed)
-    assert values(changed, "change", "old_units", "new_units") == [("delete", 3, None), ("insert", None, 3), ("update", 3, 11)]
+    assert values(changed, "change", "old_units", "new_units") == [
+        ("delete", 3, None), ("insert", None, 3), ("update", 3, 11)
+    ]
     assert weekly_refresh.refresh_weekly_demand(table, current, feed).isEmpty()
     assert_same_rows(table.read(), demand.weekly_demand(current))
 
@@ -119,7 +136,8 @@ def test_issues_merge_to_one_table_in_any_order(spark, tmp_path):
         batch = [{**row, "store_id": f"order {number}"} for number, order in enumerate(orders) for row in order[turn]]
         current_forecasts.merge_issues(table, frame(spark, batch, ISSUED_FORECAST))
     merged = current_forecasts.current_forecasts(table)
-    assert values(merged, "issue_date", "forecast_units", "previous_units", "issues") == [(day(2), 3, 2, 3)] * len(orders)
+    found = values(merged, "issue_date", "forecast_units", "previous_units", "issues")
+    assert found == [(day(2), 3, 2, 3)] * len(orders)
 
 
 def test_exported_files_run_in_order_and_load_again(spark, tmp_path, session_settings, caplog):
@@ -129,7 +147,9 @@ def test_exported_files_run_in_order_and_load_again(spark, tmp_path, session_set
         lines = exports.export_sales(frame(spark, rows), str(tmp_path))
     files = csv_files(tmp_path)
     assert len(files) > 1 and all(file[0] == list(HEADER) for file in files)
-    assert [row for file in files for row in file[1:]] == list(csv.reader(line for _, line in values(lines, "position", "line")))
+    assert [row for file in files for row in file[1:]] == list(
+        csv.reader(line for _, line in values(lines, "position", "line"))
+    )
     assert_same_rows(read_sales_csv(spark, str(tmp_path)), rows)
     assert "exported 80 rows" in caplog.text
 
@@ -139,7 +159,9 @@ def test_exported_files_run_in_order_and_load_again(spark, tmp_path, session_set
 
 def test_each_region_gets_a_folder_and_earlier_ones_go(spark, tmp_path):
     for regions in ["closed since"], [None, "", "North", "NORTH", "../Î" * 12]:
-        lines = frame(spark, [{"region": region, "quantity": 1} for region in regions], schema(region=TEXT, quantity=INT))
+        lines = frame(
+            spark, [{"region": region, "quantity": 1} for region in regions], schema(region=TEXT, quantity=INT)
+        )
         assert_same_rows(exports.export_purchase_orders(lines, str(tmp_path)), lines)
         assert len(list(tmp_path.glob("order=*"))) == len(regions)
 

@@ -48,9 +48,13 @@ class Chain:
         frames = []
         for origin in self.last_date, self.last_date - 14 * DAY:
             latest = self.days[self.days["sale_date"] <= origin].groupby(SERIES).tail(1)
-            active = latest[latest["number"].between(fewest_days, most_days) & (latest["sale_date"] > origin - 14 * DAY)]
+            active = latest[
+                latest["number"].between(fewest_days, most_days) & (latest["sale_date"] > origin - 14 * DAY)
+            ]
             frames.append(next_fortnight(active.assign(origin=origin), "origin"))
-        actuals = self.days[[*SERIES, "sale_date", "units"]].set_axis([*SERIES, "forecast_date", "actual_units"], axis=1)
+        actuals = self.days[[*SERIES, "sale_date", "units"]].set_axis(
+            [*SERIES, "forecast_date", "actual_units"], axis=1
+        )
         return pd.concat(frames).merge(actuals, how="left")
 
 
@@ -100,7 +104,9 @@ def test_demand_forecast(chain):
     assert_usable(found["forecast_units"])
     assert found["forecast_units"].equals(found["forecast_units"].round(1))
     if chain.is_realistic:
-        assert found["forecast_units"].sum() == pytest.approx(rows.query("split == 'validation'")["units_sold"].sum(), rel=0.25)
+        assert found["forecast_units"].sum() == pytest.approx(
+            rows.query("split == 'validation'")["units_sold"].sum(), rel=0.25
+        )
 
 
 def test_forecast_run_agrees_with_its_parts(chain):
@@ -121,6 +127,11 @@ def test_forecast_run_agrees_with_its_parts(chain):
     assert list(found["reorder_before"]) == list(forecast.groupby(SERIES)["forecast_date"].min() + 4 * DAY)
 
 
+def test_accuracy_ranking(chain):
+    found, expected = chain.query("accuracy_ranking"), chain.query("forecast_run").sort_values(["mae_pct", *SERIES])
+    assert_same(found, expected.assign(position=range(1, len(expected) + 1)), *found.columns)
+
+
 def test_end_to_end_run(chain):
     found = chain.query("end_to_end_run")
     sold = chain.sql(
@@ -129,7 +140,8 @@ def test_end_to_end_run(chain):
            FROM retail_sales GROUP BY 1"""
     )
     assert_same(found, sold, *sold.columns)
-    after_csv = "(SELECT * REPLACE (nullif(product_name, '') AS product_name, nullif(category, '') AS category) FROM retail_sales)"
+    after_csv = """(SELECT * REPLACE (nullif(product_name, '') AS product_name, nullif(category, '') AS category)
+                    FROM retail_sales)"""
     eligible = chain.sql(statement("series_eligibility").replace("retail_sales", after_csv))
     counted = eligible.groupby("store_id", as_index=False).agg(forecast_series=("is_eligible", "sum"))
     assert_same(found, counted, "store_id", "forecast_series")
@@ -142,7 +154,8 @@ def test_recursive_backtest(chain):
     found, days, frames = chain.query("recursive_backtest"), chain.days, []
     for origin in chain.last_date - 14 * DAY, chain.last_date - 28 * DAY:
         starters = days[(days["sale_date"] == origin) & (days["number"] >= 74)][[*SERIES, "number"]]
-        ahead = days[days["sale_date"].between(origin + DAY, origin + 14 * DAY)][[*SERIES, "sale_date", "units"]].merge(starters)
+        in_horizon = days["sale_date"].between(origin + DAY, origin + 14 * DAY)
+        ahead = days.loc[in_horizon, [*SERIES, "sale_date", "units"]].merge(starters)
         repeated = ahead["number"] - 6 + ((ahead["sale_date"] - origin).dt.days - 1) % 7
         frames.append(ahead.assign(origin=origin, number=repeated).rename(columns={"units": "actual_units"}))
     expected = pd.concat(frames).merge(days[[*SERIES, "number", "units"]])
@@ -154,7 +167,9 @@ def test_recursive_backtest(chain):
 
 def test_saved_model_scoring(chain):
     found, is_new = chain.query("saved_model_scoring"), chain.days["sale_date"] > chain.last_date - 14 * DAY
-    trained = chain.days[~is_new].groupby(SERIES, as_index=False).size().query("size >= 74").eval("training_rows = size - 14")
+    trained = chain.days[~is_new].groupby(SERIES, as_index=False).size().query("size >= 74").eval(
+        "training_rows = size - 14"
+    )
     expected = chain.days[is_new].merge(trained).rename(columns={"units": "actual_units"})
     assert_same(found, expected, *found.columns.drop("prediction"))
     assert np.isfinite(found["prediction"]).all()
@@ -202,7 +217,8 @@ def test_promotion_timing(chain):
     days = days[(days["total_days"] >= 74) & (days.groupby(SERIES)["promoted"].transform("sum") >= 5)]
     assert_same(found, next_fortnight(days.groupby(SERIES).tail(1)), *SERIES, "forecast_date")
     assert_usable(found[["base_units", "promoted_units"]])
-    best = found.eval("loss = base_units - promoted_units").sort_values(["loss", "forecast_date"]).drop_duplicates(SERIES)
+    losses = found.eval("loss = base_units - promoted_units")
+    best = losses.sort_values(["loss", "forecast_date"]).drop_duplicates(SERIES)
     assert_same(found.query("is_best"), best, *found.columns)
     if chain.is_realistic:
         means = days.groupby(["promoted", *SERIES])["units"].mean()
@@ -228,7 +244,8 @@ def test_global_model_forecast(chain):
     assert_usable(found["forecast_units"])
     if chain.is_realistic:
         past = chain.days[chain.days["sale_date"] <= chain.last_date - 14 * DAY]
-        latest = past.groupby([*SERIES, past["sale_date"].dt.dayofweek.rename("weekday")])["units"].last().rename("naive")
+        weekday = past["sale_date"].dt.dayofweek.rename("weekday")
+        latest = past.groupby([*SERIES, weekday])["units"].last().rename("naive")
         naive = expected.assign(weekday=expected["forecast_date"].dt.dayofweek).join(latest, on=[*SERIES, "weekday"])
         assert total_error(found, "forecast_units") < total_error(naive.fillna({"naive": 0}), "naive")
 
@@ -252,18 +269,49 @@ def test_forecast_intervals(chain):
 
 
 def test_cold_start_forecast(chain):
-    found, expected = chain.query("cold_start_forecast"), chain.horizons(1, 73).rename(columns={"number": "history_days"})
+    found, expected = chain.query("cold_start_forecast"), chain.horizons(1, 73).rename(
+        columns={"number": "history_days"}
+    )
     assert_same(found, expected, *found.columns.drop("forecast_units"))
     assert_usable(found["forecast_units"])
     if chain.is_realistic:
         assert total_error(found, "forecast_units") < total_error(expected, "units")
 
 
+def test_forecast_value_added(chain):
+    planned = chain.sql(
+        """SELECT DISTINCT store_id, product_id, issue_date AS origin, forecast_date AS sale_date,
+                  forecast_units::DOUBLE AS planned
+           FROM planner_forecasts WHERE forecast_units IS NOT NULL"""
+    )
+    both = chain.query("recursive_backtest").merge(planned)
+    misses = both.eval("model = abs(forecast_units - actual_units)").eval("planner = abs(planned - actual_units)")
+    expected = misses.groupby(SERIES, as_index=False).agg(
+        days=("model", "size"), model_mae=("model", "mean"), planner_mae=("planner", "mean")
+    )
+    assert_same(chain.query("forecast_value_added"), expected, *expected.columns)
+
+
+def test_unconstrained_forecast(chain):
+    found = chain.query("unconstrained_forecast")
+    assert_same(found, next_fortnight(chain.days.query("74 <= number == total_days")), *SERIES, "forecast_date")
+    assert_usable(found["forecast_units"])
+
+
+def test_whole_range_orders(chain):
+    found, selling = chain.query("whole_range_orders"), chain.horizons(1).drop_duplicates(["origin", *SERIES])
+    selling = selling[selling["origin"] == chain.last_date]
+    expected = selling.assign(method=np.where(selling["number"] >= 74, "boosted", "cold_start"))
+    assert_same(found, expected, *SERIES, "method")
+    assert_usable(found["recommended_reorder_qty"])
+
+
 def test_stockout_risk(chain):
     found = chain.query("stockout_risk")
     cases = chain.sql(
         """SELECT sale_date, store_id, product_id, coalesce(bool_or(stockout_flag), false) AS had_stockout
-           FROM retail_sales GROUP BY 1, 2, 3 QUALIFY sale_date > min(sale_date) OVER (PARTITION BY store_id, product_id)"""
+           FROM retail_sales GROUP BY 1, 2, 3
+           QUALIFY sale_date > min(sale_date) OVER (PARTITION BY store_id, product_id)"""
     )
     is_scored = cases["sale_date"] > chain.last_date - 28 * DAY
     assert_same(found, cases[is_scored], *cases.columns)
@@ -281,7 +329,9 @@ def test_demand_factors(chain):
     members = {"store": days["store_id"], "product": days["product_id"], "date": days["sale_date"].dt.strftime("%F")}
     fitted = np.prod([member.map(found.loc[dimension, "factor"]) for dimension, member in members.items()], axis=0)
     for dimension, member in members.items():
-        totals = days.assign(fitted=fitted).groupby(member).agg(days=("units", "size"), units=("units", "sum"), fitted=("fitted", "sum"))
+        totals = days.assign(fitted=fitted).groupby(member).agg(
+            days=("units", "size"), units=("units", "sum"), fitted=("fitted", "sum")
+        )
         assert found.loc[dimension, "days"].to_dict() == totals["days"].to_dict()
         np.testing.assert_allclose(found.loc[dimension, "actual_units"].astype(float), totals["units"])
         np.testing.assert_allclose(totals["fitted"], totals["units"], rtol=0.001)
@@ -364,7 +414,8 @@ def test_approx_demand_profile(chain):
 
 
 def test_approx_demand_quantiles(chain):
-    found, pools = chain.query("approx_demand_quantiles").set_index("product_id"), chain.days.groupby("product_id")["units"]
+    found = chain.query("approx_demand_quantiles").set_index("product_id")
+    pools = chain.days.groupby("product_id")["units"]
     assert len(found) == pools.ngroups
     for product, units in pools:
         row = found.loc[product]

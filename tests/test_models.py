@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from shelfcast.models import diagnostics, embeddings, forecaster, neighbours, pooled_forecasts, shortages
+from shelfcast.models import combined, diagnostics, embeddings, forecaster, neighbours, pooled_forecasts, shortages
 from shelfcast.models.recursion import walk_forward
 from shelfcast.operators.corrections import corrected_sales
 from shelfcast.operators.demand import daily_demand, last_sale_date, series_days
@@ -39,7 +39,9 @@ def weekly_sales(length, products=("P1", "P2", "P3"), start=0):
 
 
 def with_other_units(rows, after):
-    return [{**row, "units_sold": number(500), "stockout_flag": True} if row["sale_date"] > after else row for row in rows]
+    return [
+        {**row, "units_sold": number(500), "stockout_flag": True} if row["sale_date"] > after else row for row in rows
+    ]
 
 
 def test_predictions_are_fed_back_floored_but_unrounded():
@@ -54,7 +56,9 @@ def test_the_walk_starts_from_the_next_step_features_and_fills_their_gaps(spark,
     units = [*range(60), *ending]
     (expected,) = values(next_step_features(model_input(daily_demand(frame(spark, series(units))))), *FEATURES)
     overall_mean = np.nanmean(np.array(units, float))
-    assert list(walk(units).features[0]) == pytest.approx([overall_mean if value is None else value for value in expected])
+    assert list(walk(units).features[0]) == pytest.approx(
+        [overall_mean if value is None else value for value in expected]
+    )
 
 
 def test_forecasts_do_not_depend_on_row_order_or_partitioning(spark, session_settings):
@@ -79,7 +83,12 @@ def backtest(sales):
 
 @pytest.mark.parametrize(
     "forecast",
-    [backtest, pooled_forecasts.global_model_forecast, pooled_forecasts.forecast_intervals, pooled_forecasts.cold_start_forecast],
+    [
+        backtest,
+        pooled_forecasts.global_model_forecast,
+        pooled_forecasts.forecast_intervals,
+        pooled_forecasts.cold_start_forecast,
+    ],
 )
 def test_nothing_after_an_origin_informs_its_forecast(spark, forecast):
     rows, origin = weekly_sales(140) + weekly_sales(20, ["young"], start=120), day(125)
@@ -94,7 +103,9 @@ def test_nothing_after_an_origin_informs_its_forecast(spark, forecast):
 def test_a_days_own_stockout_does_not_reach_its_risk(spark):
     rows = [{**row, "stockout_flag": index % 11 < 3} for index, row in enumerate(weekly_sales(100))]
     plain, changed = (
-        shortages.stockout_risk(frame(spark, sales)).drop("had_stockout") for sales in (rows, with_other_units(rows, day(98)))
+        shortages.stockout_risk(frame(spark, sales)).drop("had_stockout") for sales in (
+            rows, with_other_units(rows, day(98))
+        )
     )
     assert_same_rows(plain, changed)
 
@@ -105,6 +116,12 @@ def test_a_freak_day_is_an_anomaly_and_weekends_are_not(spark):
     assert day(150) in values(flagged, "sale_date") and flagged.count() <= 3
 
 
+def test_stockouts_do_not_drag_the_unconstrained_forecast_down(spark):
+    days = series_days(frame(spark, series([10] * 90) + series([1] * 12, start=90, stockout_flag=True)))
+    assert values(combined.unconstrained_forecast(days), "forecast_units") == [10] * 14
+    assert max(values(forecaster.demand_forecast(day_history(days)), "forecast_units")) < 5
+
+
 def test_loaded_models_predict_exactly_what_fresh_ones_do(spark, tmp_path):
     sales = frame(spark, weekly_sales(100))
     saved_models.train_and_save(sales, F.lit(day(85)), str(tmp_path))
@@ -112,7 +129,8 @@ def test_loaded_models_predict_exactly_what_fresh_ones_do(spark, tmp_path):
     loaded = saved_models.score_with_saved(sales, str(tmp_path))
     assert values(loaded, *SERIES_DAY, "prediction") == values(fresh, *SERIES_DAY, "prediction")
     stored = saved_models.model_table(spark, str(tmp_path)).read()
-    assert values(stored, "cutoff", "training_rows", "trees", "depth", "learning_rate") == [(day(85), 72, 200, 3, 0.05)] * 3
+    described = values(stored, "cutoff", "training_rows", "trees", "depth", "learning_rate")
+    assert described == [(day(85), 72, 200, 3, 0.05)] * 3
 
 
 def test_retraining_resumes_refits_only_touched_series_and_equals_a_full_run(spark, tmp_path, monkeypatch):
@@ -158,7 +176,9 @@ def test_the_neighbour_search_keeps_its_recall_with_many_products_and_a_crowd_of
     patterns -= patterns.mean(axis=1, keepdims=True)
     patterns /= np.linalg.norm(patterns, axis=1, keepdims=True)
     rows = [{"product_id": str(index), "pattern": list(pattern)} for index, pattern in enumerate(patterns)]
-    found = neighbours.similar_products(frame(spark, rows, schema(product_id=TEXT, pattern=ArrayType(DOUBLE))), block_size=100)
+    found = neighbours.similar_products(
+        frame(spark, rows, schema(product_id=TEXT, pattern=ArrayType(DOUBLE))), block_size=100
+    )
 
     found = pd.DataFrame(dicts(found)).astype({"product_id": int, "neighbour_id": int})
     correlations = patterns @ patterns.T - 9 * np.eye(1500)

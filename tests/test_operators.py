@@ -33,14 +33,18 @@ def test_rounded_ratio_is_half_even_on_the_exact_quotient(spark):
     dice = random.Random(1)
     cases = [(Decimal(dice.randint(-999, 999)) / 100, Decimal(dice.choice([1, 2, 3, 4, 8, 20]))) for _ in range(300)]
     cases.append((Decimal("250000000000000.01"), Decimal(10**15)))
-    rows = frame(spark, [{"top": top, "bottom": bottom} for top, bottom in cases], schema(top=UNITS_TOTAL, bottom=UNITS_TOTAL))
+    rows = frame(
+        spark, [{"top": top, "bottom": bottom} for top, bottom in cases], schema(top=UNITS_TOTAL, bottom=UNITS_TOTAL)
+    )
     for row in dicts(rows.withColumn("ratio", rounded_ratio(F.col("top"), F.col("bottom"), 1))):
         assert row["ratio"] == round(Fraction(row["top"]) / Fraction(row["bottom"]), 1)
 
 
 def test_daily_demand_sums_a_day_and_keeps_unknowns(spark):
     rows = [sale(0, 3, on_promotion=True), sale(0, 4), sale(1, None, category=None, on_promotion=None)]
-    assert values(daily(spark, rows), "category", "total_units", "had_promotion") == [(None, None, None), ("Drinks", 7, 1)]
+    assert values(daily(spark, rows), "category", "total_units", "had_promotion") == [
+        (None, None, None), ("Drinks", 7, 1)
+    ]
 
 
 def test_weeks_start_on_monday_across_the_new_year(spark):
@@ -50,8 +54,11 @@ def test_weeks_start_on_monday_across_the_new_year(spark):
 
 def test_velocity_covers_31_dates_and_ties_share_a_rank(spark):
     totals = {"a": 9, "b": 9, "c": 5, "d": 0, "e": -0.01, "f": None, "g": None}
-    rows = [sale(30 * (name == "a"), units, product=name) for name, units in totals.items()] + [sale(-1, 99, product="old")]
-    assert values(product_velocity(frame(spark, rows)), "product_id", "demand_rank") == list(zip(totals, [1, 1, 3, 4, 5, 6, 6]))
+    rows = [sale(30 * (name == "a"), units, product=name) for name, units in totals.items()]
+    rows += [sale(-1, 99, product="old")]
+    assert values(product_velocity(frame(spark, rows)), "product_id", "demand_rank") == list(
+        zip(totals, [1, 1, 3, 4, 5, 6, 6])
+    )
 
 
 def test_anomaly_thresholds_are_strict(spark):
@@ -76,7 +83,9 @@ def test_features_count_rows_not_dates(spark):
 def test_units_never_reach_their_own_or_earlier_features(spark):
     before, after = ([*range(20), changed, *range(5)] for changed in (1, 500))
     known = [
-        values(feature_table(spark, series(units)).where(F.col("sale_date") <= day(20)), "sale_date", *features.FEATURES)
+        values(
+            feature_table(spark, series(units)).where(F.col("sale_date") <= day(20)), "sale_date", *features.FEATURES
+        )
         for units in (before, after)
     ]
     assert known[0] == known[1]
@@ -85,7 +94,9 @@ def test_units_never_reach_their_own_or_earlier_features(spark):
 def test_74_rows_pass_the_history_gate_and_73_do_not(spark):
     split = features.holdout_split(feature_table(spark, series([1] * 73, product="short") + series([1] * 74)))
     spans = split.groupBy("product_id", "split").agg(F.count("*").alias("rows"), F.max("sale_date").alias("end"))
-    assert values(spans, "product_id", "split", "rows", "end") == [("P1", "train", 46, day(59)), ("P1", "validation", 14, day(73))]
+    assert values(spans, "product_id", "split", "rows", "end") == [
+        ("P1", "train", 46, day(59)), ("P1", "validation", 14, day(73))
+    ]
 
 
 def test_the_calendar_can_be_given_its_own_period(spark):
@@ -120,7 +131,11 @@ def test_elasticity_ignores_a_stores_size_and_price_level(spark):
         for store, size, dearness in [("small", 1, 1), ("large", 30, 7)]
         for offset, price in enumerate([1, 2, 4, 5])
     ]
-    rows += [sale(0, 3, product="steady", price=1), sale(1, 3, product="steady", price=2), *series([1, 2], product="one price")]
+    rows += [
+        sale(0, 3, product="steady", price=1),
+        sale(1, 3, product="steady", price=2),
+        *series([1, 2], product="one price"),
+    ]
     found = dict(values(pricing.price_elasticity(frame(spark, rows)), "product_id", "elasticity"))
     assert found == {"P1": pytest.approx(-2), "steady": 0.0, "one price": None}
 
@@ -133,9 +148,15 @@ def test_reorder_quantities(spark):
         "holes": ([None, 4, None, None, None, 8], 22),
         "short": ([1, 2], 8),
     }
-    rows = [row for name, (units, _) in plans.items() for row in 2 * plan(units, product=name)] + plan([None], product="blank")
-    advice = {row["product_id"]: row for row in dicts(replenishment.reorder_recommendations(frame(spark, rows, ISSUED_FORECAST)))}
-    assert {name: row["recommended_reorder_qty"] for name, row in advice.items()} == {name: qty for name, (_, qty) in plans.items()}
+    rows = [row for name, (units, _) in plans.items() for row in 2 * plan(units, product=name)]
+    rows += plan([None], product="blank")
+    advice = {
+        row["product_id"]: row
+        for row in dicts(replenishment.reorder_recommendations(frame(spark, rows, ISSUED_FORECAST)))
+    }
+    assert {name: row["recommended_reorder_qty"] for name, row in advice.items()} == {
+        name: qty for name, (_, qty) in plans.items()
+    }
     assert advice["flat"]["peak_demand_date"] == day(1)
     assert advice["flat"]["action"] == "Reorder ~80 units before 2026-01-10 to cover lead time + safety stock."
     assert advice["short"]["action"] is None
@@ -149,20 +170,32 @@ def test_lead_and_safety_days_can_be_set(spark):
 def test_the_error_percentage_is_a_ratio_of_means_with_a_floor(spark):
     pairs = [("sold", 10, 12), ("sold", 30, 26), ("unsold", 0, 1)]
     rows = [{"store_id": "S1", "product_id": name, "actual": number(a), "predicted": number(p)} for name, a, p in pairs]
-    scores = accuracy.forecast_accuracy(frame(spark, rows, schema(SERIES_IDS, actual=UNITS_TOTAL, predicted=UNITS_TOTAL)))
+    scores = accuracy.forecast_accuracy(
+        frame(spark, rows, schema(SERIES_IDS, actual=UNITS_TOTAL, predicted=UNITS_TOTAL))
+    )
     assert values(scores, "mae", "avg_daily_units", "mae_pct") == [(1, 0, 100_000_000), (3, 20, 15)]
 
 
 def test_headline_labels_round_half_to_even(spark):
-    rows = [sale(0, 1234.5, revenue_inr=Decimal(25_000), stockout_flag=True), sale(0, None, product="P2", stockout_flag=True)]
+    rows = [
+        sale(0, 1234.5, revenue_inr=Decimal(25_000), stockout_flag=True),
+        sale(0, None, product="P2", stockout_flag=True),
+    ]
     metrics = frame(spark, [{"mae_pct": 16.4}, {"mae_pct": 16.5}], METRICS)
     labelled = reports.kpi_labels(reports.sales_kpis(reports.sales_totals(frame(spark, rows)), metrics))
-    assert values(labelled, "revenue_label", "units_label", "error_label", "stockout_label") == [("₹0.2L", "1,234", "16.4%", "2")]
+    assert values(labelled, "revenue_label", "units_label", "error_label", "stockout_label") == [
+        ("₹0.2L", "1,234", "16.4%", "2")
+    ]
 
 
 @pytest.mark.parametrize(
     ("kind", "setting"),
-    [(ReorderPolicy, {"lead_days": 0}), (AnomalyRule, {"rows": 0}), (BoostingSettings, {"bins": 1}), (ForecastSettings, {"holdout_rows": 60})],
+    [
+        (ReorderPolicy, {"lead_days": 0}),
+        (AnomalyRule, {"rows": 0}),
+        (BoostingSettings, {"bins": 1}),
+        (ForecastSettings, {"holdout_rows": 60}),
+    ],
 )
 def test_senseless_settings_are_refused(kind, setting):
     with pytest.raises(ValueError):

@@ -17,7 +17,10 @@ def rows(spark, session_settings):
     session_settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     dice = random.Random(3)
     stores = ["hot"] * 1000 + [f"S{dice.randrange(40)}" for _ in range(1000)]
-    made = [{"store": store, "item": item, "amount": dice.choice([0, dice.randrange(99)])} for item, store in enumerate(stores)]
+    made = [
+        {"store": store, "item": item, "amount": dice.choice([0, dice.randrange(99)])}
+        for item, store in enumerate(stores)
+    ]
     return frame(spark, made, schema(store=TEXT, item=LONG, amount=LONG)).repartition(8, "item")
 
 
@@ -38,7 +41,9 @@ def test_running_totals_carry_over_between_blocks(rows):
     for _, group in groupby(values(rows, "store", "item", "amount"), key=lambda row: row[0]):
         _, items, amounts = zip(*group)
         expected += zip(items, accumulate(amounts))
-    assert values(with_running_total(rows, "store", ["item"], F.col("amount"), "total"), "item", "total") == sorted(expected)
+    assert values(
+        with_running_total(rows, "store", ["item"], F.col("amount"), "total"), "item", "total"
+    ) == sorted(expected)
 
 
 def test_ranks_hold_within_and_across_bands(spark):

@@ -1,5 +1,7 @@
 """Properties of the physical plans that small data would never reveal as slowness."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -65,8 +67,8 @@ def test_a_hot_key_is_split_in_a_lookup(spark, session_settings):
     store = F.when(F.col("id") % 4 > 0, -1).otherwise(F.col("id"))
     rows = spark.range(40_000, numPartitions=16).withColumn("store", store)
     joined = join_lookup(rows, rows.groupBy("store").count(), "store")
-    per_task = joined.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("count") == 30_000).alias("hot_rows"))
-    hot_rows = values(per_task, "hot_rows")
+    placed = values(joined.withColumn("task", F.spark_partition_id()), "store", "task")
+    hot_rows = Counter(task for store, task in placed if store == -1).values()
     assert sum(hot_rows) == 30_000 and max(hot_rows) < 5_000
 
 

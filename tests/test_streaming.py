@@ -14,7 +14,18 @@ from shelfcast.sources.sales_csv import HEADER
 from shelfcast.streaming import alerts, demand, forecasts, ingest, store_figures
 from shelfcast.streaming.runner import Feed
 from tests import awkward_chain
-from tests.support import TABLE_SCHEMAS, Stopped, arrow_table, assert_same_rows, day, record, run_sql, sale, series, values
+from tests.support import (
+    TABLE_SCHEMAS,
+    Stopped,
+    arrow_table,
+    assert_same_rows,
+    day,
+    record,
+    run_sql,
+    sale,
+    series,
+    values,
+)
 
 # Per query: the tables that it streams, the job, and the table that the job keeps.
 JOBS = {
@@ -23,7 +34,9 @@ JOBS = {
     "stream_product_velocity": (["retail_sales"], demand.keep_product_velocity, demand.ranking_table),
     "stream_anomaly_alerts": (["retail_sales"], alerts.keep_anomaly_alerts, alerts.standing_alerts),
     "stream_corrected_kpis": (["sales_corrections"], store_figures.keep_store_figures, store_figures.store_figures),
-    "stream_forecast_monitor": (["retail_sales", "planner_forecasts"], forecasts.keep_forecast_monitor, forecasts.monitor_table),
+    "stream_forecast_monitor": (
+        ["retail_sales", "planner_forecasts"], forecasts.keep_forecast_monitor, forecasts.monitor_table
+    ),
     "stream_reorder_advice": (["planner_forecasts"], forecasts.keep_reorder_advice, forecasts.advice_table),
 }
 
@@ -57,7 +70,9 @@ def run_to_the_end(start):
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_a_job_that_is_stopped_and_resumed_equals_the_batch_answer(spark, tmp_path, awkward_dir, stop_after_each_write, name):
+def test_a_job_that_is_stopped_and_resumed_equals_the_batch_answer(
+    spark, tmp_path, awkward_dir, stop_after_each_write, name
+):
     streamed, job, kept_table = JOBS[name]
     inputs = [Feed(spark, str(tmp_path / table)) for table in streamed]
     if job is store_figures.keep_store_figures:
@@ -105,5 +120,9 @@ def test_csv_files_are_ingested_once_as_they_land(spark, tmp_path, monkeypatch):
     for name, records in {"a": [record(0), "", "trailer", record(1)], "b": [record(0)]}.items():
         (landing / f"{name}.csv").write_text("\n".join([",".join(HEADER), *records]))
         run_to_the_end(lambda: ingest.ingest_csv_files(Feed(spark, str(landing)), output))
-    assert values(ingest.ingested_sales(spark, output), "line_no", "sale_date") == [(2, day(0)), (2, day(0)), (5, day(1))]
-    assert values(ingest.quarantined_records(spark, output), "line_no", "line", "reason") == [(4, "trailer", "record: shape")]
+    assert values(ingest.ingested_sales(spark, output), "line_no", "sale_date") == [
+        (2, day(0)), (2, day(0)), (5, day(1))
+    ]
+    assert values(ingest.quarantined_records(spark, output), "line_no", "line", "reason") == [
+        (4, "trailer", "record: shape")
+    ]
