@@ -106,8 +106,9 @@ def _bin_features(features: np.ndarray, sizes: np.ndarray, bins: int) -> tuple[n
     return codes, edges
 
 
-def _unpack(tallies: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return (tallies >> _COUNT_BITS).astype(float), (tallies & (2**_COUNT_BITS - 1)).astype(float)
+def _unpack(tallies: np.ndarray, kind: type = float) -> tuple[np.ndarray, np.ndarray]:
+    """The sums and the row counts."""
+    return (tallies >> _COUNT_BITS).astype(kind), (tallies.astype(np.int32) & (2**_COUNT_BITS - 1)).astype(kind)
 
 
 def _running_totals(cells: np.ndarray, tallies: np.ndarray, shape: tuple[int, int, int]) -> np.ndarray:
@@ -139,11 +140,14 @@ def _best_splits(totals: np.ndarray, min_leaf_rows: int) -> tuple[np.ndarray, np
     Of equally good splits the lowest bin wins, then the first feature.
     """
     bins, width, nodes = totals.shape
-    left_sums, left_rows = _unpack(totals[:-1].reshape(-1, nodes))
-    sums, rows = _unpack(totals[-1, 0])
+    scores, left_rows = _unpack(totals[:-1].reshape(-1, nodes), np.float32)
+    sums, rows = _unpack(totals[-1, 0], np.float32)
     balance = left_rows * (rows - left_rows)
-    is_allowed = balance >= min_leaf_rows * np.maximum(rows - min_leaf_rows, min_leaf_rows)
-    scores = np.square(left_sums - left_rows * (sums / np.maximum(rows, 1))) * is_allowed / np.maximum(balance, 1)
+    # The hottest lines of a fit, so they work in place: (left sum - its share of the mean)² / balance.
+    scores -= left_rows * (sums / np.maximum(rows, 1))
+    scores *= scores
+    scores *= balance >= min_leaf_rows * np.maximum(rows - min_leaf_rows, min_leaf_rows)
+    scores /= np.maximum(balance, 1, out=balance)
     best = scores.argmax(axis=0)
     gain = rows * scores[best, np.arange(nodes)]
     return best % width, np.where(gain > 0, best // width, bins - 1), gain

@@ -8,6 +8,7 @@ from shelfcast.models.diagnostics import recursive_backtest
 from shelfcast.models.forecaster import demand_forecast
 from shelfcast.models.pooled_forecasts import cold_start_forecast
 from shelfcast.models.series_batches import by_series
+from shelfcast.operators.balance import join_facts
 from shelfcast.operators.demand import last_sale_date, series_days
 from shelfcast.operators.features import day_history
 from shelfcast.operators.replenishment import forecast_plans, with_reorder_point
@@ -30,7 +31,7 @@ def forecast_value_added(sales: DataFrame, issued: DataFrame, origins: int = 2)
     )
     replayed = recursive_backtest(series_days(sales), last_sale_date(sales), origins)
     return (
-        replayed.join(planned, ["origin", *SERIES_DAY])
+        join_facts(replayed, planned, ["origin", *SERIES_DAY])
         .groupBy(*SERIES)
         .agg(
             F.count("*").alias("days"),

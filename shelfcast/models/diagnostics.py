@@ -145,15 +145,17 @@ def model_anomalies(
     """Score every day against what a model expects of it, so promotions and festivals raise no alert.
 
     A model that had seen a freak day would learn to expect it. Each series therefore gets two
-    models on alternate days, and a day is scored by the one that did not see it.
+    models on alternate days, and a day is scored by the one that did not see it. For the same reason
+    they learn from units that are held to the series' 99th percentile.
     """
     names, boosting = [*FEATURES, "is_festive"], replace(settings.boosting, min_leaf_rows=min_leaf_rows)
 
     def expect(batch: pd.DataFrame) -> pd.DataFrame:
-        is_odd = batch.groupby("series").cumcount().to_numpy() & 1 == 1
-        expected = np.empty(len(batch))
+        is_odd = (batch.groupby("series").cumcount().to_numpy() & 1).astype(bool)
+        ceiling = batch.groupby("series")["units_sold"].transform("quantile", 0.99, "lower")
+        training, expected = batch.assign(units_sold=np.minimum(batch["units_sold"], ceiling)), np.empty(len(batch))
         for scored in is_odd, ~is_odd:
-            model, _ = fit_rows(batch[~scored], boosting, names)
+            model, _ = fit_rows(training[~scored], boosting, names)
             expected[scored] = predict_rows(model, batch[scored], names)
         return batch.assign(units=batch["units_sold"], expected_units=np.maximum(expected, 0))
 

@@ -12,13 +12,13 @@ The sales are read once, into one row per series. Store and product factors stay
 the date factors, one number per calendar day, are held as a plain array.
 """
 
-import json
 from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.functions.literals import array_literal
 from shelfcast.schemas import DOUBLE, LONG, SERIES, TEXT, UNITS_TOTAL, schema
 from shelfcast.workspace import run_together, stash
 
@@ -91,10 +91,10 @@ class _Calendar:
         return np.array([by_day[day] for day in self.days])
 
     def look_up(self, values: np.ndarray, day: Column) -> Column:
-        """The value for ``day``, from an array constant that is sent in one piece."""
+        """The value for ``day``, of ``values`` that are in the calendar's order."""
         dense = np.zeros(self.days[-1] - self.days[0] + 1)
         dense[np.subtract(self.days, self.days[0])] = values
-        return F.from_json(F.lit(json.dumps(dense.tolist())), "array<double>")[day - self.days[0]]
+        return array_literal(dense.tolist(), "double")[day - self.days[0]]
 
 
 def _rake(series: DataFrame, calendar: _Calendar, tolerance: float, max_sweeps: int) -> _Sweeps:

@@ -16,6 +16,7 @@ from shelfcast.models.boosting import BoostedTrees
 from shelfcast.models.forecaster import modelled_rows
 from shelfcast.models.recursion import fit_rows
 from shelfcast.models.series_batches import map_series, repeat_series
+from shelfcast.operators.balance import join_facts
 from shelfcast.operators.features import FEATURES, complete_feature_rows, day_history, feature_table
 from shelfcast.schemas import DATE, DOUBLE, INT, LONG, SERIES, SERIES_DAY, SERIES_IDS, schema
 from shelfcast.settings import ForecastSettings
@@ -64,7 +65,7 @@ def score_new_days(days: DataFrame, models: DataFrame) -> DataFrame:
         .agg(F.collect_list(F.struct("sale_date", "units_sold", F.array(*FEATURES).alias("features"))).alias("days"))
     )
     requests = (
-        new_days.join(models.hint("merge"), list(SERIES))
+        join_facts(new_days, models, SERIES)
         .withColumn("days", F.filter("days", lambda day: day["sale_date"] > F.col("cutoff")))
         .where(F.size("days") > 0)
         .select(

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.calendar import week_start
 from shelfcast.functions.exact import or_zero
+from shelfcast.functions.literals import array_literal
 from shelfcast.operators.balance import join_lookup
 from shelfcast.operators.demand import last_sale_date
 from shelfcast.operators.ordering import top_rows
@@ -95,7 +96,7 @@ def _build_index(patterns: DataFrame, products: int, block_size: int) -> _Index:
     centres = np.array(model.clusterCenters())
     block_counts = np.ceil(np.array(model.summary.clusterSizes[: len(centres)]) / block_size).astype(int)
     first_block, blocks = (
-        F.lit(by_group.tolist())[F.col("group")] for by_group in (_starts(block_counts), block_counts)
+        array_literal(by_group.tolist(), "int")[F.col("group")] for by_group in (_starts(block_counts), block_counts)
     )
     members = model.transform(vectors).select(
         "product_id", "pattern", (first_block + _scatter() % blocks).cast("int").alias("block")

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.calendar import dates_after, is_festive
 from shelfcast.functions.exact import ratio
-from shelfcast.operators.balance import join_lookup
+from shelfcast.functions.windows import series_window
+from shelfcast.operators.balance import join_facts, join_lookup
 from shelfcast.operators.demand import last_sale_date, recent_sales, series_days
 from shelfcast.schemas import SERIES
 from shelfcast.settings import HORIZON_DAYS
@@ -28,6 +29,9 @@ HALF_LIVES = {"short": 4, "middle": 14, "long": 56}
 # The days of a store's or product's own data that weigh as much as the chain's effect.
 PRIOR_DAYS = 7
 MIN_EFFECT = 0.05
+# A day counts as at most this many of the series' typical sales, so that a bulk order or a mass of
+# repeated rows does not bend the effects that other series share.
+FREAK_FACTOR = 10
 ORDINARY, FESTIVE = "ordinary", "festive"
 
 SERIES_AT_ORIGIN = ("origin", *SERIES)
@@ -59,7 +63,7 @@ class PooledFit:
             {"weekday": F.weekday(day), "occasion": F.when(is_festive(day), FESTIVE).otherwise(ORDINARY)}
         )
         patterned = _with_pattern(dates, self.weekday_effects, self.occasion_effects)
-        return patterned.join(self.actuals, [*SERIES, "forecast_date"], "left")
+        return join_facts(patterned, self.actuals, ["forecast_date", *SERIES], "left")
 
 
 def fit_pooled(sales: DataFrame, origins: int, horizon_days: int = HORIZON_DAYS) -> PooledFit:
@@ -91,9 +95,21 @@ def serving_origins(rows: DataFrame, served: int, lessons: int) -> DataFrame:
     return rows.where(F.col("actual_units").isNotNull()).withColumn("periods_back", F.explode(learners))
 
 
+def _tamed(days: DataFrame, known_from: Column) -> DataFrame:
+    """Units as doubles from 0 up to ``FREAK_FACTOR`` times the geometric mean of the series' sales.
+
+    That mean covers the days up to a day itself or, if that is later, up to ``known_from``.
+    """
+    units = F.col("units").cast("double")
+    typical = F.exp(F.avg(F.log(F.when(units > 0, units))).over(series_window(["known_on"])))
+    return days.withColumn("known_on", F.greatest("sale_date", known_from)).withColumn(
+        "units", F.greatest(F.least(units, FREAK_FACTOR * typical), F.lit(0.0))
+    )
+
+
 def _cells(sales: DataFrame, origins: int, horizon_days: int) -> DataFrame:
     """The one pass over the history: sums per origin, series, weekday and occasion."""
-    day, units = F.col("sale_date"), F.greatest(F.col("units").cast("double"), F.lit(0.0))
+    day, today = F.col("sale_date"), last_sale_date(sales)
     occasion = (
         F.when(F.col("stockout"), "stockout")
         .when(F.col("promoted"), F.when(is_festive(day), "festive_promotion").otherwise("promotion"))
@@ -104,12 +120,11 @@ def _cells(sales: DataFrame, origins: int, horizon_days: int) -> DataFrame:
     series, is_ordinary = Window.partitionBy(*SERIES_AT_ORIGIN), F.col("occasion") == ORDINARY
     usual = ratio(*(F.sum(F.when(is_ordinary, F.col(name))).over(series) for name in ("units", "days")))
     return (
-        series_days(sales)
-        .select(*SERIES, day, units.alias("units"), F.weekday(day).alias("weekday"), occasion.alias("occasion"))
-        # Days are shuffled once, and only then copied for each origin.
-        .repartition(*SERIES)
+        # Days are shuffled by series here, once, and only then copied for each origin.
+        _tamed(series_days(sales), known_from=F.date_sub(today, (origins - 1) * horizon_days))
+        .select(*SERIES, day, "units", F.weekday(day).alias("weekday"), occasion.alias("occasion"))
         .withColumn("periods_back", F.explode(F.lit(list(range(origins)))))
-        .withColumn("origin", F.date_sub(last_sale_date(sales), F.col("periods_back") * horizon_days))
+        .withColumn("origin", F.date_sub(today, F.col("periods_back") * horizon_days))
         .where(day <= F.col("origin"))
         .withColumns(weights)
         .groupBy(*SERIES_AT_ORIGIN, "periods_back", "weekday", "occasion")

@@ -57,12 +57,14 @@ def global_model_forecast(
         middle * F.col("store_id_movement"),
         middle * F.col("product_id_movement"),
     ]
+    # No day counts as further above the level than a day without sales is below it, give or take a unit.
+    surprise = F.least(F.col("actual_units") / F.col("pattern") - middle, middle + 1)
     rows = materialize(fit.over_horizon(series))
     weights = grouped_ridge(
         serving_origins(rows.where("is_plain_day"), SERVED_ORIGINS, lessons),
         "periods_back",
         [signal * scale for signal in signals],
-        (F.col("actual_units") / F.col("pattern") - middle) * scale,
+        surprise * scale,
         penalties=[10.0] * len(signals),
     )
     correction = sum(signal * F.col("coefficients")[index] for index, signal in enumerate(signals))

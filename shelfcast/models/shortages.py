@@ -64,6 +64,8 @@ def stockout_risk(sales: DataFrame, scored_days: int = 28) -> DataFrame:
         # With nothing to tell apart, Laplace's rule of succession is all that can be said.
         risk = F.lit((outcomes.get(True, 0) + 1) / (sum(outcomes.values()) + 2))
     else:
-        model = LogisticRegression(weightCol="count", regParam=1e-5, tol=1e-5).fit(training.coalesce(1))
+        model = LogisticRegression(weightCol="count", regParam=1e-5, tol=1e-5).fit(
+            training.hint("rebalance", "signals")
+        )
         scored, risk = model.transform(scored), vector_to_array("probability")[1]
     return scored.select(*SERIES_DAY, "had_stockout", risk.alias("risk"))

@@ -24,6 +24,14 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how
     return rows.join(as_lookup(lookup, keys), keys, how)
 
 
+def join_facts(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join two tables that both grow with the sales and have few rows per key.
+
+    Neither is ever broadcast. Spark would go by file sizes, and these rows compress fifty-fold.
+    """
+    return left.hint("merge").join(right, list(keys), how)
+
+
 def same_key(left: str, right: str, keys: Sequence[str]) -> Column:
     """Join condition between two aliased DataFrames in which null equals null."""
     return reduce(and_, (F.col(f"{left}.{key}").eqNullSafe(F.col(f"{right}.{key}")) for key in keys))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.exact import or_zero, ratio
 from shelfcast.operators.accuracy import in_forecast_period
+from shelfcast.operators.balance import join_facts
 from shelfcast.operators.demand import last_sale_date, series_dates
 from shelfcast.operators.replenishment import forecast_plans, reorder_quantity, with_lead_time
 from shelfcast.schemas import PLAN_KEY, SERIES, UNITS_TOTAL
@@ -27,7 +28,7 @@ def lead_time_outcomes(sales: DataFrame, forecast: DataFrame, lead_days: Sequenc
         .groupBy(*SERIES)
         .agg(F.collect_list(F.struct("sale_date", "units", "stockout")).alias("sold"))
     )
-    plans = forecast_plans(forecast).join(sold, list(SERIES), "left")
+    plans = join_facts(forecast_plans(forecast), sold, SERIES, "left")
     plans = with_lead_time(plans.withColumn("lead_days", F.explode(F.lit(list(lead_days)))), F.col("lead_days"))
     first_date, deadline = F.col("steps")[0]["forecast_date"], F.col("reorder_before")
     during = F.filter("sold", lambda day: day["sale_date"].between(first_date, deadline))

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.exact import or_zero
+from shelfcast.functions.literals import array_literal
 from shelfcast.functions.windows import earlier, so_far
 from shelfcast.workspace import materialize
 
@@ -38,7 +39,7 @@ def with_position(rows: DataFrame, order: Order, name: str = "position") -> Data
     )
     sizes = dict(blocks.groupBy("_block").count().collect())
     starts = accumulate((sizes.get(block, 0) for block in range(max(sizes, default=0))), initial=1)
-    first_position = F.array(*(F.lit(start).cast("long") for start in starts))[F.col("_block")]
+    first_position = array_literal(list(starts), "long")[F.col("_block")]
     return blocks.select(*rows.columns, (first_position + F.col("_index")).alias(name))
 
 

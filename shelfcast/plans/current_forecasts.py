@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from shelfcast.operators.balance import join_facts
 from shelfcast.schemas import DATE, FORECAST_UNITS, SERIES, SERIES_IDS, schema
 from shelfcast.sources.stored_table import NEW, StoredTable
 
@@ -31,7 +32,7 @@ def merge_issues(table: StoredTable, forecast: DataFrame) -> None:
     stored = table.read(F.col("forecast_date") >= forecast.agg(F.min("forecast_date")).scalar())
     merged = F.sort_array(F.coalesce(F.array_union("issued", "incoming"), "incoming"), asc=False)
     table.upsert(
-        incoming.join(stored, KEY, "left")
+        join_facts(incoming, stored, KEY, "left")
         .withColumn("merged", merged)
         .where(~F.col("merged").eqNullSafe(F.col("issued")))
         .select(*KEY, F.col("issued").isNull().alias(NEW), F.col("merged").alias("issued"))

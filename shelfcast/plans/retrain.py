@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.models.forecaster import demand_forecast
+from shelfcast.operators.balance import join_facts
 from shelfcast.operators.corrections import corrected_days
 from shelfcast.operators.demand import series_days
 from shelfcast.operators.features import day_history
@@ -63,6 +64,6 @@ def _refit(
         # If the wave is small enough to broadcast, Spark moves this filter ahead of the daily sums.
         forecast = demand_forecast(day_history(days.join(series, list(SERIES), "left_semi")), settings)
         # A series without a forecast is no longer eligible, and its mark records that it was looked at.
-        refitted = series.hint("merge").join(forecast, list(SERIES), "left")
+        refitted = join_facts(series, forecast, SERIES, "left")
         table.upsert(refitted.withColumn(DELETED, F.col("forecast_date").isNull()))
     return count

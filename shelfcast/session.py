@@ -5,7 +5,9 @@ from pyspark.sql import SparkSession
 # Settings that cannot be changed once Spark has started.
 STARTUP_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording the Python line of every column expression triples the time it takes to build a plan.
+    # Loops and streams run the same stages again and again, and the default cache of 100 forgets them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python line of every column expression makes plans much slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

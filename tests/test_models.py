@@ -100,6 +100,16 @@ def test_nothing_after_an_origin_informs_its_forecast(spark, forecast):
     assert_same_rows(plain, changed)
 
 
+@pytest.mark.parametrize("freak_day", [0, 120])
+def test_a_freak_day_hardly_moves_the_shared_forecast(spark, freak_day):
+    rows = weekly_sales(140)
+    plain, shaken = (
+        sum(values(pooled_forecasts.global_model_forecast(frame(spark, sales)), "forecast_units"))
+        for sales in (rows, [*rows, sale(freak_day, 1_000_000)])
+    )
+    assert shaken == pytest.approx(plain, rel=0.15)
+
+
 def test_a_days_own_stockout_does_not_reach_its_risk(spark):
     rows = [{**row, "stockout_flag": index % 11 < 3} for index, row in enumerate(weekly_sales(100))]
     plain, changed = (
