@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast import queries
+from shelfcast.operators.demand import daily_demand
 from shelfcast.operators.reports import series_slice
 from shelfcast.plans import current_forecasts, retrain, sales_table, saved_models, weekly_refresh
 from shelfcast.plans.dashboard import refresh_dashboard
 from shelfcast.plans.end_to_end import run_end_to_end
 from shelfcast.plans.exports import export_sales
-from shelfcast.plans.forecast_run import read_history, run_forecast
+from shelfcast.plans.forecast_run import run_forecast
 from shelfcast.plans.quarantine import load_with_quarantine
 from shelfcast.schemas import CORRECTIONS, ISSUED_FORECAST, SALES
 from shelfcast.session import start_session
@@ -83,7 +84,8 @@ def export(spark: SparkSession, args: Arguments) -> None:
 
 def forecast(spark: SparkSession, args: Arguments) -> None:
     """Validate and fit a model per series, and write the forecast, its metrics and reorder recommendations."""
-    run_forecast(read_history(spark, args.view, args.sales_csv), args.folder, *_forecast_rules(args))
+    daily = spark.table(args.view) if args.view else daily_demand(_sales(spark, args))
+    run_forecast(daily, args.folder, *_forecast_rules(args))
 
 
 def dashboard(spark: SparkSession, args: Arguments) -> None:
@@ -154,11 +156,13 @@ def query(spark: SparkSession, args: Arguments) -> None:
 def _sales(spark: SparkSession, args: Arguments) -> DataFrame:
     if args.sales_table:
         return spark.table(args.sales_table)
+    if args.sales_folder:
+        return StoredTable.open(spark, args.sales_folder).read().to(SALES)
     if args.sales_csv:
         return read_sales_csv(spark, args.sales_csv)
     if args.sales_parquet:
         return tables.read(spark, args.sales_parquet, SALES)
-    raise SystemExit("name the sales with --sales-table, --sales-csv or --sales-parquet")
+    raise SystemExit("name the sales with --sales-table, --sales-folder, --sales-csv or --sales-parquet")
 
 
 def _forecast_rules(args: Arguments) -> tuple[ForecastSettings, ReorderPolicy]:
@@ -178,6 +182,7 @@ def _options() -> tuple[argparse.ArgumentParser, ...]:
     sales, rules, output = (argparse.ArgumentParser(add_help=False) for _ in range(3))
     source = sales.add_mutually_exclusive_group()
     source.add_argument("--sales-table", help="a catalog table, such as retail.sales")
+    source.add_argument("--sales-folder", help="the folder of a stored sales table; needs no metastore")
     source.add_argument("--sales-csv", help="sales CSV files, all of whose records must be good")
     source.add_argument("--sales-parquet", help="Parquet files with the sales columns")
     defaults = {
@@ -215,9 +220,9 @@ def build_parser() -> argparse.ArgumentParser:
     add(correct, "corrections", "folder").add_argument("--weekly", help="the folder of a stored weekly demand table")
     add(publish, "folder", "table")
     add(export, "folder", options=[sales])
-    history = add(forecast, "folder", options=[rules]).add_mutually_exclusive_group(required=True)
-    history.add_argument("--view", help="a daily demand view, such as retail.vw_daily_demand")
-    history.add_argument("--sales-csv", help="sales CSV files, all of whose records must be good")
+    add(forecast, "folder", options=[sales, rules]).add_argument(
+        "--view", help="a daily demand view to read instead of sales, such as retail.vw_daily_demand"
+    )
     add(dashboard, "results", "folder", options=[sales])
     add(run_all, "input", "folder", options=[rules]).add_argument("--table", default="retail.sales")
     add(show_series, "data_dir", "store", "product", options=[output])

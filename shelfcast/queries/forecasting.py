@@ -30,7 +30,7 @@ def _days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the forecaster to its three result folders, and give each series' error and reorder advice."""
-    _, metrics, advice = run_forecast(_history(spark, data_dir), new_run_folder(spark, "forecast_run"))
+    _, metrics, advice = run_forecast(daily_demand(spark, data_dir), new_run_folder(spark, "forecast_run"))
     columns = dict.fromkeys([*SERIES, *LABELS, *metrics.columns, *advice.columns])
     return metrics.join(advice, list(SERIES)).select(*columns)
 

@@ -7,9 +7,11 @@ WITH daily AS (
 ), runs AS (
     SELECT product_id, product_name, category, min(sale_date) AS valid_from
     FROM (SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY sale_date)
-                  - row_number() OVER (PARTITION BY product_id, product_name, category ORDER BY sale_date) AS run FROM daily)
+                  - row_number() OVER (PARTITION BY product_id, product_name, category ORDER BY sale_date) AS run
+                      FROM daily)
     GROUP BY product_id, product_name, category, run
 )
-SELECT product_id, (row_number() OVER w)::INT AS version, product_name, category, valid_from, lead(valid_from) OVER w - 1 AS valid_to
+SELECT product_id, (row_number() OVER w)::INT AS version, product_name, category, valid_from,
+       lead(valid_from) OVER w - 1 AS valid_to
 FROM runs
 WINDOW w AS (PARTITION BY product_id ORDER BY valid_from)

@@ -5,7 +5,8 @@ WITH fields AS (
     FROM retail_sales
 ), lines AS (
     SELECT *, array_to_string(list_transform(
-        f, lambda v: CASE WHEN regexp_matches(v, '[",\r\n]') THEN '"' || replace(v, '"', '""') || '"' ELSE coalesce(v, '') END
+        f, lambda v: CASE WHEN regexp_matches(v, '[",\r\n]') THEN '"' || replace(v, '"', '""') || '"'
+            ELSE coalesce(v, '') END
     ), ',') AS line
     FROM fields
 )

@@ -11,7 +11,8 @@ WITH records AS $sales_csv_scan, fields AS (
         WHEN column_name IN ('store_id', 'product_id') THEN CASE WHEN length(field) > 10 THEN 'too_long' END
         WHEN column_name IN ('store_name', 'product_name') THEN CASE WHEN length(field) > 100 THEN 'too_long' END
         WHEN column_name IN ('region', 'category') THEN CASE WHEN length(field) > 50 THEN 'too_long' END
-        WHEN column_name IN ('on_promotion', 'stockout_flag') THEN CASE WHEN field NOT IN ('0', '1') THEN 'malformed' END
+        WHEN column_name IN ('on_promotion', 'stockout_flag') THEN
+            CASE WHEN field NOT IN ('0', '1') THEN 'malformed' END
         WHEN NOT regexp_full_match(field, '-?[0-9]+(\.[0-9][0-9]?)?') THEN 'malformed'
         WHEN length(ltrim(split_part(field, '.', 1), '-0')) > if(column_name = 'revenue_inr', 12, 8) THEN 'out_of_range'
     END AS rule

@@ -9,7 +9,8 @@ WITH RECURSIVE days AS MATERIALIZED (
     GROUP BY 1, 2
     HAVING count(*) = 14
     UNION ALL
-    SELECT store_id, product_id, n, level + 0.2 * miss, list_transform(offsets, lambda o, i: if(i = weekday, o + 0.1 * miss, o))
+    SELECT store_id, product_id, n, level + 0.2 * miss,
+           list_transform(offsets, lambda o, i: if(i = weekday, o + 0.1 * miss, o))
     FROM (SELECT s.store_id, s.product_id, d.n, level, offsets, isodow(sale_date) AS weekday,
                  units::DOUBLE - level - offsets[isodow(sale_date)] AS miss
           FROM states s JOIN days d ON s.store_id = d.store_id AND s.product_id = d.product_id AND d.n = s.n + 1)

@@ -5,7 +5,8 @@ WITH series AS (
     FROM retail_sales
     GROUP BY 1, 2
 ), sides AS (
-    SELECT *, 'fast' AS side, row_number() OVER (PARTITION BY store_id ORDER BY units_last_30d DESC, product_id) AS place FROM series
+    SELECT *, 'fast' AS side, row_number() OVER (PARTITION BY store_id ORDER BY units_last_30d DESC, product_id) AS place
+    FROM series
     UNION ALL
     SELECT *, 'slow', row_number() OVER (PARTITION BY store_id ORDER BY units_last_30d, product_id) FROM series
 )

@@ -13,7 +13,7 @@ from pyspark.errors import PySparkException
 from shelfcast.operators import corrections, demand
 from shelfcast.plans import current_forecasts, end_to_end, exports, quarantine, sales_table, weekly_refresh
 from shelfcast.plans.dashboard import refresh_dashboard
-from shelfcast.plans.forecast_run import read_history, run_forecast
+from shelfcast.plans.forecast_run import run_forecast
 from shelfcast.schemas import CORRECTIONS, CSV_LINES, INT, ISSUED_FORECAST, TEXT, schema
 from shelfcast.settings import ReorderPolicy
 from shelfcast.sources import result_csv
@@ -166,15 +166,15 @@ def test_each_region_gets_a_folder_and_earlier_ones_go(spark, tmp_path):
         assert len(list(tmp_path.glob("order=*"))) == len(regions)
 
 
-def history_of(spark, folder, rows):
+def daily_via_csv(spark, folder, rows):
     write_sales_csv(frame(spark, rows), str(folder))
-    return read_history(spark, csv_path=str(folder))
+    return demand.daily_demand(read_sales_csv(spark, str(folder)))
 
 
 def test_a_forecast_run_writes_three_results_that_feed_the_dashboard(spark, tmp_path, caplog):
     rows = series([10] * 74) + series([20] * 74, product="P2") + series([1] * 73, store="young")
     with caplog.at_level(logging.INFO, "shelfcast"):
-        run_forecast(history_of(spark, tmp_path / "csv", rows), str(tmp_path / "results"))
+        run_forecast(daily_via_csv(spark, tmp_path / "csv", rows), str(tmp_path / "results"))
     assert "221 daily rows of 2 stores and 2 products" in caplog.text and "Reorder ~160 units" in caplog.text
     results = result_csv.read_results(spark, str(tmp_path / "results"))
     assert [result.count() for result in results] == [28, 2, 2]
@@ -189,7 +189,7 @@ def test_a_forecast_run_writes_three_results_that_feed_the_dashboard(spark, tmp_
 
 
 def test_a_run_without_eligible_series_writes_empty_results(spark, tmp_path):
-    run_forecast(history_of(spark, tmp_path / "csv", series([1] * 20)), str(tmp_path))
+    run_forecast(daily_via_csv(spark, tmp_path / "csv", series([1] * 20)), str(tmp_path))
     for name, result in result_csv.read_results(spark, str(tmp_path))._asdict().items():
         assert result.isEmpty() and csv_files(tmp_path / name) == [[result.columns]]
 
@@ -206,7 +206,9 @@ def test_half_written_results_are_not_read(spark, tmp_path, monkeypatch):
 
 def test_a_lead_time_beyond_the_horizon_is_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="lead days"):
-        run_forecast(history_of(spark, tmp_path / "csv", [sale()]), str(tmp_path), policy=ReorderPolicy(lead_days=15))
+        run_forecast(
+            daily_via_csv(spark, tmp_path / "csv", [sale()]), str(tmp_path), policy=ReorderPolicy(lead_days=15)
+        )
 
 
 def test_an_end_to_end_run_resumes_and_publishes_only_when_whole(spark, tmp_path, monkeypatch):
