@@ -241,7 +241,9 @@ def build_parser() -> argparse.ArgumentParser:
     streams.add_argument("--files-per-batch", type=int)
 
     ready_made = add(query, options=[output])
-    ready_made.add_argument("name", choices=sorted(queries.by_name()), metavar="name", help="one of: %(choices)s")
+    ready_made.formatter_class = argparse.RawDescriptionHelpFormatter
+    ready_made.epilog = "\n".join(f"{name:<29}{run.__doc__}" for name, run in sorted(queries.by_name().items()))
+    ready_made.add_argument("name", choices=sorted(queries.by_name()), metavar="name", help="one of the queries below")
     ready_made.add_argument("data_dir")
     return parser
 

@@ -19,9 +19,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.calendar import week_start
-from shelfcast.functions.exact import or_zero
+from shelfcast.functions.exact import or_zero, ratio
 from shelfcast.functions.literals import array_literal
-from shelfcast.operators.balance import join_lookup
+from shelfcast.operators.balance import join_lookup, use_all_cores
 from shelfcast.operators.demand import last_sale_date
 from shelfcast.operators.ordering import top_rows
 from shelfcast.schemas import DOUBLE, INT, TEXT, schema
@@ -45,22 +45,24 @@ class _Index:
 def weekly_patterns(sales: DataFrame, weeks: int = 52) -> DataFrame:
     """Each product's normalised units over the last full ``weeks``, unless they never vary."""
     weeks_back = F.floor((F.datediff(week_start(F.date_add(last_sale_date(sales), 1)), "sale_date") - 1) / 7)
+    spread = weeks * F.sum(F.col("units") * F.col("units")) - F.sum("units") * F.sum("units")
 
-    def total(values: Column) -> Column:
-        return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
+    def normalised(week: Column) -> Column:
+        return ratio(weeks * or_zero(F.col("sold")[week]) - F.col("total"), F.sqrt(weeks * F.col("spread")))
 
     return (
         sales.withColumn("week", weeks_back.cast("int"))
         .where(F.col("week").between(0, weeks - 1))
         .groupBy("product_id", "week")
-        .agg(F.sum("units_sold").cast("double").alias("units"))
+        .agg(F.sum("units_sold").alias("units"))
         .groupBy("product_id")
-        .agg(F.map_from_entries(F.collect_list(F.struct("week", "units"))).alias("sold"), F.sum("units").alias("units"))
-        .withColumn("weekly", F.transform(F.lit(list(range(weeks))), lambda week: or_zero(F.col("sold")[week])))
-        .where(F.array_min("weekly") < F.array_max("weekly"))
-        .withColumn("centred", F.transform("weekly", lambda units: units - F.col("units") / weeks))
-        .withColumn("length", F.explode(F.array(F.sqrt(total(F.transform("centred", lambda units: units * units))))))
-        .select("product_id", F.transform("centred", lambda units: units / F.col("length")).alias("pattern"))
+        .agg(
+            F.map_from_entries(F.collect_list(F.struct("week", "units"))).alias("sold"),
+            F.sum("units").alias("total"),
+            spread.cast("double").alias("spread"),
+        )
+        .where(F.col("spread") > 0)
+        .select("product_id", F.transform(F.sequence(F.lit(0), F.lit(weeks - 1)), normalised).alias("pattern"))
     )
 
 
@@ -75,7 +77,7 @@ def similar_products(patterns: DataFrame, count: int = 5, recall: float = 0.98,
     all_blocks = int(index.block_counts.sum())
 
     sample = patterns.orderBy(F.xxhash64("product_id"), "product_id").limit(SAMPLE_PRODUCTS)
-    found = materialize(_search(sample, index, all_blocks, count))
+    found = materialize(_search(use_all_cores(materialize(sample)), index, all_blocks, count))
     if products > SAMPLE_PRODUCTS:
         depth = 1 + found.agg(F.percentile_approx("depth", recall)).first()[0]
         # Products whose blocks hold too few others search again, twice as deep, until they have enough.

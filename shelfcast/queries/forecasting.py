@@ -17,7 +17,7 @@ from shelfcast.settings import HORIZON_DAYS
 from shelfcast.sources import tables
 from shelfcast.sources.result_csv import write_csv
 from shelfcast.sources.sales_csv import write_sales_csv
-from shelfcast.workspace import materialize, new_run_folder, new_table_name
+from shelfcast.workspace import materialize, new_run_folder, new_table_name, scratch_folder
 
 
 def _history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,8 +38,9 @@ def forecast_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def end_to_end_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the sales as CSV, run everything from those files, and give each store's figures."""
     folder = new_run_folder(spark, "end_to_end")
-    write_sales_csv(use_all_cores(tables.sales(spark, data_dir)), f"{folder}/csv")
-    run = run_end_to_end(spark, f"{folder}/csv", f"{folder}/output", new_table_name(), home=f"{folder}/catalog")
+    with scratch_folder(spark) as csv_folder:
+        write_sales_csv(use_all_cores(tables.sales(spark, data_dir)), csv_folder)
+        run = run_end_to_end(spark, csv_folder, folder, new_table_name(), home=f"{folder}/catalog")
     return run.store_summary()
 
 

@@ -1,73 +1,68 @@
 """The streaming jobs as backfills: each replays its stored input in batches and returns the table it keeps."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.sources import tables
 from shelfcast.streaming import alerts, demand, forecasts, ingest, store_figures
-from shelfcast.streaming.runner import replay
+from shelfcast.streaming.runner import backfill
 from shelfcast.workspace import new_run_folder
 
 
 def stream_sales_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the delivered lines, each record exactly once, setting bad records aside."""
     folder = new_run_folder(spark, "stream_ingest")
-    feed = replay(tables.delivered_lines(spark, data_dir), f"{folder}/landing")
-    ingest.ingest_lines(feed, folder).awaitTermination()
+    backfill(ingest.ingest_lines, [tables.delivered_lines(spark, data_dir)], folder)
     return ingest.ingested_sales(spark, folder)
 
 
 def stream_daily_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the daily demand table current as sales rows arrive, late ones included."""
     folder = new_run_folder(spark, "stream_daily")
-    feed = replay(tables.sales(spark, data_dir), f"{folder}/landing")
-    demand.keep_daily_demand(feed, folder).awaitTermination()
+    backfill(demand.keep_daily_demand, [tables.sales(spark, data_dir)], folder)
     return demand.daily_table(spark, folder).read()
 
 
 def stream_weekly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep weekly demand current from a feed that may deliver a row more than once."""
     folder = new_run_folder(spark, "stream_weekly")
-    feed = replay(tables.sales(spark, data_dir), f"{folder}/landing")
-    demand.keep_weekly_demand(feed, folder).awaitTermination()
+    backfill(demand.keep_weekly_demand, [tables.sales(spark, data_dir)], folder)
     return demand.weekly_table(spark, folder).read()
 
 
 def stream_product_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the 30-day product ranking current as the newest date moves forward."""
     folder = new_run_folder(spark, "stream_velocity")
-    feed = replay(tables.sales(spark, data_dir), f"{folder}/landing")
-    demand.keep_product_velocity(feed, folder).awaitTermination()
+    backfill(demand.keep_product_velocity, [tables.sales(spark, data_dir)], folder)
     return demand.ranking_table(spark, folder).read()
 
 
 def stream_anomaly_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise and withdraw spike and drop alerts as sales arrive, and give those that still stand."""
     folder = new_run_folder(spark, "stream_alerts")
-    feed = replay(tables.sales(spark, data_dir), f"{folder}/landing")
-    alerts.keep_anomaly_alerts(feed, folder).awaitTermination()
+    backfill(alerts.keep_anomaly_alerts, [tables.sales(spark, data_dir)], folder)
     return alerts.standing_alerts(spark, folder).read()
 
 
 def stream_corrected_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each store's headline figures right while corrections and voids arrive out of order."""
     folder = new_run_folder(spark, "stream_figures")
-    feed = replay(tables.corrections(spark, data_dir), f"{folder}/landing")
-    store_figures.keep_store_figures(tables.sales(spark, data_dir), feed, folder).awaitTermination()
+    job = partial(store_figures.keep_store_figures, tables.sales(spark, data_dir))
+    backfill(job, [tables.corrections(spark, data_dir)], folder)
     return store_figures.store_figures(spark, folder).read()
 
 
 def stream_forecast_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match arriving sales with arriving forecasts, and mark the days that run far off."""
     folder = new_run_folder(spark, "stream_monitor")
-    sales_feed = replay(tables.sales(spark, data_dir), f"{folder}/landing/sales")
-    forecast_feed = replay(tables.planner_forecasts(spark, data_dir), f"{folder}/landing/forecasts")
-    forecasts.keep_forecast_monitor(sales_feed, forecast_feed, folder).awaitTermination()
+    inputs = [tables.sales(spark, data_dir), tables.planner_forecasts(spark, data_dir)]
+    backfill(forecasts.keep_forecast_monitor, inputs, folder)
     return forecasts.monitor_table(spark, folder).read()
 
 
 def stream_reorder_advice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each series' reorder advice current as forecast rows arrive."""
     folder = new_run_folder(spark, "stream_advice")
-    feed = replay(tables.planner_forecasts(spark, data_dir), f"{folder}/landing")
-    forecasts.keep_reorder_advice(feed, folder).awaitTermination()
+    backfill(forecasts.keep_reorder_advice, [tables.planner_forecasts(spark, data_dir)], folder)
     return forecasts.advice_table(spark, folder).read()

@@ -2,6 +2,8 @@
 
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -22,16 +24,24 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._files.exists(self._hadoop_path(self._path, name))
 
+    @contextmanager
+    def temporarily(self) -> Iterator[None]:
+        """Create the folder, which must be new, and remove it with its content when the block ends."""
+        if self._files.exists(self._path) or not self._files.mkdirs(self._path):
+            raise FileExistsError(f"{self.uri} could not be made anew")
+        try:
+            yield
+        finally:
+            self._files.delete(self._path, True)
+
     def file_count(self) -> int:
         """The data files that Spark has written straight into the folder."""
         return len(self._files.globStatus(self._hadoop_path(self._path, "part-*")))
 
     def fingerprint(self) -> list[int]:
         """File count, bytes and modification time: these change when files are added or replaced."""
-        summary = self._files.getContentSummary(self._path)
-        return [
-            summary.getFileCount(), summary.getLength(), self._files.getFileStatus(self._path).getModificationTime()
-        ]
+        summary, status = self._files.getContentSummary(self._path), self._files.getFileStatus(self._path)
+        return [summary.getFileCount(), summary.getLength(), status.getModificationTime()]
 
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._hadoop_path(self._path, name))

@@ -5,7 +5,7 @@ records the batch that wrote it and ignores a repeat, so each input row takes ef
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from shelfcast.sources.files import Folder
 from shelfcast.sources.stored_table import NEW
+from shelfcast.workspace import scratch_folder
 
 # No row is ever too late to count, so state outgrows memory and belongs on disk.
 STATE_SETTINGS = {
@@ -44,8 +45,15 @@ class Feed:
         return self.reader().schema(columns).parquet(self.folder)
 
 
-def replay(table: DataFrame, folder: str, batches: int = 3) -> Feed:
-    """Land a stored table's rows in ``folder``, to backfill a streaming job in about ``batches`` batches."""
+def backfill(job: Callable[..., StreamingQuery], tables: Sequence[DataFrame], folder: str, batches: int = 3) -> None:
+    """Run a job to its end on stored ``tables``, one for each of its feeds, in about ``batches`` batches."""
+    with scratch_folder(tables[0].sparkSession) as landing:
+        feeds = [_land(table, f"{landing}/{number}", batches) for number, table in enumerate(tables)]
+        job(*feeds, folder).awaitTermination()
+
+
+def _land(table: DataFrame, folder: str, batches: int) -> Feed:
+    """Cut the rows, in their stored order, into enough files for every batch to keep all cores busy."""
     spark = table.sparkSession
     rows_per_file = math.ceil(table.count() / (batches * spark.sparkContext.defaultParallelism))
     table.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)

@@ -13,6 +13,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfcast.sources.files import Folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 Result = TypeVar("Result")
@@ -36,6 +38,14 @@ def new_run_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/shelfcast/{name}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """A new folder under the shared folder, which is removed again when the block ends."""
+    path = new_run_folder(spark, "scratch")
+    with Folder(spark, path).temporarily():
+        yield path
+
+
 def new_table_name() -> str:
     """A name for a sales table in a namespace that no other run uses."""
     return f"shelfcast_{uuid.uuid4().hex}.sales"

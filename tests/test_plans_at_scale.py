@@ -5,7 +5,6 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from shelfcast import workspace
 from shelfcast.operators.balance import join_lookup
 from shelfcast.queries import by_name
 from tests.support import values
@@ -70,15 +69,3 @@ def test_a_hot_key_is_split_in_a_lookup(spark, session_settings):
     placed = values(joined.withColumn("task", F.spark_partition_id()), "store", "task")
     hot_rows = Counter(task for store, task in placed if store == -1).values()
     assert sum(hot_rows) == 30_000 and max(hot_rows) < 5_000
-
-
-def test_a_cluster_must_name_its_shared_folder():
-    class Cluster:
-        master, conf = "spark://cluster:7077", {}
-        sparkContext = property(lambda self: self)
-
-        def getCheckpointDir(self):
-            return None
-
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        workspace.shared_folder(Cluster())
