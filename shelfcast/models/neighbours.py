@@ -67,7 +67,10 @@ def weekly_patterns(sales: DataFrame, weeks: int = 52) -> DataFrame:
 
 
 def similar_products(patterns: DataFrame, count: int = 5, recall: float = 0.98, block_size: int = 2000) -> DataFrame:
-    """The ``count`` best correlated other products of each, of which about ``recall`` are the true best."""
+    """The ``count`` best correlated other products of each, of which about ``recall`` are the true best.
+
+    A ``recall`` of 1 searches every block, which is exact.
+    """
     patterns = materialize(patterns)
     products = patterns.count()
     if products < 2:
@@ -79,7 +82,7 @@ def similar_products(patterns: DataFrame, count: int = 5, recall: float = 0.98,
     sample = patterns.orderBy(F.xxhash64("product_id"), "product_id").limit(SAMPLE_PRODUCTS)
     found = materialize(_search(use_all_cores(materialize(sample)), index, all_blocks, count))
     if products > SAMPLE_PRODUCTS:
-        depth = 1 + found.agg(F.percentile_approx("depth", recall)).first()[0]
+        depth = all_blocks if recall >= 1 else 1 + found.agg(F.percentile_approx("depth", recall)).first()[0]
         # Products whose blocks hold too few others search again, twice as deep, until they have enough.
         while not (waiting := materialize(patterns.join(found, "product_id", "left_anti"))).isEmpty():
             found = materialize(found.unionByName(_search(waiting, index, min(depth, all_blocks), count)))

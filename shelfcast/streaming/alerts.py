@@ -10,7 +10,6 @@ from functools import partial
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -33,14 +32,13 @@ from shelfcast.schemas import (
 )
 from shelfcast.settings import AnomalyRule
 from shelfcast.sources.stored_table import DELETED, StoredTable
-from shelfcast.streaming.runner import Feed, append_batch, start
+from shelfcast.streaming.runner import Feed, append_batch, fold_in_tasks, start
 from shelfcast.workspace import cached
 
 RAISED, WITHDRAWN, REVISED = "raised", "withdrawn", "revised"
 ALERTS = schema(schema(sale_date=DATE), LABELLED_SERIES, total_units=UNITS_TOTAL, trailing_14d_avg=DOUBLE, kind=TEXT)
 
-_SUMS = schema(LABELLED_SERIES, day=INT, hundredths=LONG)
-_EVENTS = schema(_SUMS, trailing_14d_avg=DOUBLE, kind=TEXT, event=TEXT)
+_EVENTS = schema(LABELLED_SERIES, day=INT, hundredths=LONG, trailing_14d_avg=DOUBLE, kind=TEXT, event=TEXT)
 # A series' state: its spellings of name and category, and its daily rows in order, packed as _ROW.
 _STATE = schema(spellings=ArrayType(ArrayType(TEXT)), rows=BinaryType())
 _ROW = np.dtype([("day", "<i4"), ("spelling", "<i4"), ("hundredths", "<i8"), ("is_known", "?")])
@@ -68,11 +66,10 @@ def keep_anomaly_alerts(
             append_batch(events.where(F.col("event") != REVISED), f"{folder}/outbox", batch_id)
             standing.upsert(events.withColumn(DELETED, F.col("event") == WITHDRAWN), batch_id)
 
-    hundredths = (100 * F.col("units_sold")).cast("long")
+    hundredths = (100 * F.col("units_sold")).cast("long").alias("hundredths")
+    sales = feed.rows(SALES).select(*SERIES, *LABELS, F.unix_date("sale_date").alias("day"), hundredths)
     events = (
-        feed.rows(SALES)
-        .select(*SERIES, *LABELS, F.unix_date("sale_date").alias("day"), hundredths.alias("hundredths"))
-        .mapInArrow(_sum_before_shuffle, _SUMS)
+        fold_in_tasks(sales, summed=["hundredths"])
         .groupBy(*SERIES)
         .applyInPandasWithState(partial(_follow_series, rule), _EVENTS, _STATE, "update", GroupStateTimeout.NoTimeout)
         .withColumn("sale_date", F.date_from_unix_date("day"))
@@ -82,14 +79,6 @@ def keep_anomaly_alerts(
     return start(events, on_batch, folder, interval)
 
 
-def _sum_before_shuffle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Spark allows no aggregation ahead of custom state, so a mass of repeated rows is folded here."""
-    *key, units = _SUMS.fieldNames()
-    for batch in batches:
-        sums = pa.table(batch).group_by(key, use_threads=False).aggregate([(units, "sum")])
-        yield from sums.rename_columns([*key, units]).to_batches()
-
-
 def _follow_series(
     rule: AnomalyRule, series: tuple[str, str], frames: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:

@@ -24,7 +24,7 @@ from shelfcast.schemas import (
 )
 from shelfcast.settings import VELOCITY_DAYS
 from shelfcast.sources.stored_table import StoredTable
-from shelfcast.streaming.runner import Feed, first_seen_now, start, with_batch_time
+from shelfcast.streaming.runner import Feed, first_seen_now, fold_in_tasks, start, with_batch_time
 
 _PRODUCT = schema(product_id=TEXT, product_name=TEXT, category=TEXT)
 
@@ -50,7 +50,7 @@ def weekly_table(spark: SparkSession, folder: str) -> StoredTable:
 def keep_weekly_demand(feed: Feed, folder: str, interval: str | None = None) -> StreamingQuery:
     """Upsert each week that a batch changes. A row that is delivered again, however much later, counts once."""
     weeks = (
-        with_batch_time(feed.rows(SALES).dropDuplicates())
+        with_batch_time(fold_in_tasks(feed.rows(SALES)).dropDuplicates())
         .groupBy(*SERIES, week_start("sale_date").alias("week_start"))
         .agg(
             F.count("*").alias("distinct_rows"),

@@ -5,9 +5,10 @@ records the batch that wrote it and ignores a repeat, so each input row takes ef
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
@@ -86,6 +87,22 @@ def start(
             settings.unset(key)
 
 
+def fold_in_tasks(rows: DataFrame, summed: Sequence[str] = ()) -> DataFrame:
+    """Merge nearby rows that are equal in all but the ``summed`` columns, without a shuffle.
+
+    Deduplication and custom state shuffle every row they are given, and Spark allows no aggregation
+    ahead of them. This keeps a mass of repeated rows from all travelling to one task.
+    """
+    key = [name for name in rows.columns if name not in summed]
+
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            merged = pa.table(batch).group_by(key, use_threads=False).aggregate([(name, "sum") for name in summed])
+            yield from merged.rename_columns([*key, *summed]).to_batches()
+
+    return rows.mapInArrow(fold, rows.select(*key, *summed).schema)
+
+
 def with_batch_time(rows: DataFrame) -> DataFrame:
     """Stamp a stream's rows with their batch's start, for ``first_seen_now``. A repeated batch keeps its time."""
     return rows.withColumn("batch_time", F.current_timestamp())
