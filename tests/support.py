@@ -1,8 +1,11 @@
 """Building small inputs and comparing results."""
 
 import math
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
+from functools import cache
 
 import duckdb
 import pyarrow as pa
@@ -10,6 +13,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from shelfcast import schemas
+from shelfcast.queries import by_name
 
 TABLE_SCHEMAS = {
     "retail_sales": schemas.SALES,
@@ -113,6 +117,20 @@ def run_sql(data_dir, sql):
         return [dict(zip(names, row)) for row in cursor.fetchall()]
 
 
+@contextmanager
+def query_results(spark, data_dir, upcoming):
+    """A function from a query's name to its Arrow table.
+
+    On small tables a query is mostly planning, so the ``upcoming`` ones start now, several at once.
+    """
+    with ThreadPoolExecutor(5) as pool:
+        started = cache(lambda name: pool.submit(lambda: by_name()[name](spark, data_dir).toArrow()))
+        for name in upcoming:
+            started(name)
+        yield lambda name: started(name).result()
+        pool.shutdown(cancel_futures=True)
+
+
 def dicts(rows):
     return rows if isinstance(rows, list) else rows.toArrow().to_pylist()
 

@@ -12,7 +12,7 @@ import pytest
 from shelfcast.operators.features import FEATURES
 from shelfcast.queries import by_name
 from shelfcast.queries.sql import statement
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, query_results, run_sql
 
 SERIES = ["store_id", "product_id"]
 DAY = pd.Timedelta(days=1)
@@ -21,8 +21,8 @@ DAY = pd.Timedelta(days=1)
 class Chain:
     """One data folder, with query results and SQL answers as pandas frames."""
 
-    def __init__(self, spark, data_dir, is_realistic):
-        self.spark, self.data_dir, self.is_realistic = spark, data_dir, is_realistic
+    def __init__(self, result_of, data_dir, is_realistic):
+        self.result_of, self.data_dir, self.is_realistic = result_of, data_dir, is_realistic
         self.query, self.sql = cache(self.query), cache(self.sql)
         days = self.stated("series_days").astype({"units": float}).sort_values([*SERIES, "sale_date"])
         units = days.groupby(SERIES)["units"]
@@ -35,7 +35,7 @@ class Chain:
         self.last_date = pd.Timestamp(self.stated("last_date").iloc[0, 0])
 
     def query(self, name):
-        return _with_timestamps(by_name()[name](self.spark, self.data_dir).toArrow().to_pandas())
+        return _with_timestamps(self.result_of(name).to_pandas())
 
     def sql(self, text):
         return _with_timestamps(pd.DataFrame(run_sql(self.data_dir, text)))
@@ -84,7 +84,10 @@ def total_error(rows, predicted, actual="actual_units"):
 
 @pytest.fixture(scope="module", params=["medium_dir", "awkward_dir"])
 def chain(spark, request):
-    return Chain(spark, request.getfixturevalue(request.param), is_realistic=request.param == "medium_dir")
+    data_dir = request.getfixturevalue(request.param)
+    selected = [test.originalname.removeprefix("test_") for test in request.session.items if test.path == request.path]
+    with query_results(spark, data_dir, [name for name in selected if name in by_name()]) as result_of:
+        yield Chain(result_of, data_dir, is_realistic=request.param == "medium_dir")
 
 
 def test_holdout_predictions(chain):
