@@ -1,5 +1,8 @@
 """The trading calendar: weeks start on Monday, and two festive seasons lift demand."""
 
+from datetime import date
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -16,6 +19,11 @@ class Season(NamedTuple):
     last: tuple[int, int]
     demand_factor: float
 
+    @property
+    def max_days(self) -> int:
+        leap_year = 2000
+        return (date(leap_year, *self.last) - date(leap_year, *self.first)).days + 1
+
     def start(self, day: Column) -> Column:
         """The season's first date in the year of ``day``."""
         return F.make_date(F.year(day), *map(F.lit, self.first))
@@ -45,7 +53,7 @@ def is_weekend(day: Column | str) -> Column:
 
 
 def is_festive(day: Column) -> Column:
-    return F.greatest(*(season.holds(day) for season in FESTIVE_SEASONS))
+    return reduce(or_, (season.holds(day) for season in FESTIVE_SEASONS))
 
 
 def festive_factor(day: Column) -> Column:

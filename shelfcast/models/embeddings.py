@@ -28,8 +28,8 @@ class Embeddings:
 
     def estimate(self, pairs: DataFrame) -> DataFrame:
         """Add ``predicted_level`` to store and product pairs. An unknown id counts as an average one."""
-        known = join_lookup(pairs, self.stores.toDF("store_id", "store_offset", "store_vector"), "store_id", "left")
-        known = join_lookup(known, self.products, "product_id", "left")
+        known = pairs.join(self.stores.toDF("store_id", "store_offset", "store_vector"), "store_id", "left")
+        known = known.join(self.products, "product_id", "left")
         affinity = F.aggregate(
             F.zip_with("store_vector", "vector", lambda a, b: a * b), F.lit(0.0), lambda total, term: total + term
         )

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.literals import array_literal
 from shelfcast.schemas import DOUBLE, LONG, SERIES, TEXT, UNITS_TOTAL, schema
-from shelfcast.workspace import run_together, stash
+from shelfcast.workspace import run_together, scratch_folder, stash
 
 FACTORS = schema(dimension=TEXT, member=TEXT, days=LONG, actual_units=UNITS_TOTAL, factor=DOUBLE)
 
@@ -29,6 +29,23 @@ MEMORY = 5
 MAX_LEAP = 2.0
 
 
+class _Calendar:
+    """The dates that have sales, in order, and their units."""
+
+    def __init__(self, units_by_day: dict[int, float]):
+        self.days = sorted(units_by_day)
+        self.units = self.in_order(units_by_day)
+
+    def in_order(self, by_day: dict[int, float]) -> np.ndarray:
+        return np.array([by_day[day] for day in self.days])
+
+    def look_up(self, values: np.ndarray, day: Column) -> Column:
+        """The value for ``day``, of ``values`` that are in the calendar's order."""
+        dense = np.zeros(self.days[-1] - self.days[0] + 1)
+        dense[np.subtract(self.days, self.days[0])] = values
+        return array_literal(dense.tolist(), "double")[day - self.days[0]]
+
+
 @dataclass(frozen=True)
 class _Sweeps:
     """The last few sweeps, newest first: their log factors (``logs``) and how far each moved (``steps``).
@@ -52,26 +69,26 @@ def demand_factors(days: DataFrame, tolerance: float = 0.00095, max_sweeps: int
     to within ``tolerance``.
     """
     sale = F.struct(F.unix_date("sale_date").alias("day"), "units")
-    series = stash(
-        days.where(F.col("units") > 0)
-        .groupBy(*SERIES)
-        .agg(F.count("*").alias("days"), F.sum("units").alias("units"), F.collect_list(sale).alias("sold"))
-    )
-    dates = stash(
-        series.select(F.inline("sold")).groupBy("day").agg(F.count("*").alias("days"), F.sum("units").alias("units"))
-    )
-    calendar = _Calendar(dict(dates.select("day", F.col("units").cast("double")).collect()))
-    if not calendar.days:
-        return days.sparkSession.createDataFrame([], FACTORS)
+    totals = F.count("*").alias("days"), F.sum("units").alias("units")
+    with scratch_folder(days.sparkSession) as scratch:
+        sold = days.where(F.col("units") > 0).groupBy(*SERIES).agg(*totals, F.collect_list(sale).alias("sold"))
+        series = stash(sold, scratch)
+        dates = stash(series.select(F.inline("sold")).groupBy("day").agg(*totals), scratch)
+        calendar = _Calendar(dict(dates.select("day", F.col("units").cast("double")).collect()))
+        if not calendar.days:
+            return days.sparkSession.createDataFrame([], FACTORS)
+        return stash(_normalised(_rake(series, calendar, scratch, tolerance, max_sweeps), dates, calendar))
 
-    fit = _rake(series, calendar, tolerance, max_sweeps)
-    store_factor, date_factors = F.exp(F.col("logs")[0]), np.exp(fit.date_logs[0])
-    store_mean, date_mean = fit.stores.agg(F.avg(store_factor)).scalar(), float(date_factors.mean())
+
+def _normalised(fit: _Sweeps, dates: DataFrame, calendar: _Calendar) -> DataFrame:
+    """All factors in one table, with the scale of the stores and the dates moved to the products."""
 
     def members(rows: DataFrame, dimension: str, member: Column, factor: Column) -> DataFrame:
         found = rows.select(F.lit(dimension), member.cast("string"), "days", F.col("units").cast(UNITS_TOTAL), factor)
         return found.toDF(*FACTORS.fieldNames())
 
+    store_factor, date_factors = F.col("factor"), np.exp(fit.date_logs[0])
+    store_mean, date_mean = fit.stores.agg(F.avg(store_factor)).scalar(), float(date_factors.mean())
     date_factor = calendar.look_up(date_factors / date_mean, F.col("day"))
     return (
         members(fit.stores, "store", F.col("store_id"), store_factor / store_mean)
@@ -80,29 +97,12 @@ def demand_factors(days: DataFrame, tolerance: float = 0.00095, max_sweeps: int
     )
 
 
-class _Calendar:
-    """The dates that have sales, in order, and their units."""
-
-    def __init__(self, units_by_day: dict[int, float]):
-        self.days = sorted(units_by_day)
-        self.units = self.in_order(units_by_day)
-
-    def in_order(self, by_day: dict[int, float]) -> np.ndarray:
-        return np.array([by_day[day] for day in self.days])
-
-    def look_up(self, values: np.ndarray, day: Column) -> Column:
-        """The value for ``day``, of ``values`` that are in the calendar's order."""
-        dense = np.zeros(self.days[-1] - self.days[0] + 1)
-        dense[np.subtract(self.days, self.days[0])] = values
-        return array_literal(dense.tolist(), "double")[day - self.days[0]]
-
-
-def _rake(series: DataFrame, calendar: _Calendar, tolerance: float, max_sweeps: int) -> _Sweeps:
+def _rake(series: DataFrame, calendar: _Calendar, scratch: str, tolerance: float, max_sweeps: int) -> _Sweeps:
     stores = series.select("store_id").distinct().withColumns(dict.fromkeys(["logs", "steps"], F.lit([0.0])))
     nothing = np.zeros((1, len(calendar.days)))
     fit = _Sweeps(stores, nothing, nothing, np.zeros((0, 0)))
     for _ in range(max_sweeps):
-        attempt = _sweep(series, calendar, fit)
+        attempt = _sweep(series, calendar, scratch, fit)
         if attempt.worst_miss <= tolerance:
             return attempt
         mix_failed = len(fit.overlaps) > 1 and attempt.likelihood < fit.likelihood
@@ -125,7 +125,7 @@ def _starting_point(fit: _Sweeps) -> tuple[Column, np.ndarray]:
     )
 
 
-def _sweep(series: DataFrame, calendar: _Calendar, fit: _Sweeps) -> _Sweeps:
+def _sweep(series: DataFrame, calendar: _Calendar, scratch: str, fit: _Sweeps) -> _Sweeps:
     store_start, date_start = _starting_point(fit)
     started = fit.stores.select("store_id", "logs", "steps", store_start.alias("start"))
     exposure = F.aggregate("sold.day", F.lit(0.0), lambda total, day: total + calendar.look_up(np.exp(date_start), day))
@@ -144,12 +144,13 @@ def _sweep(series: DataFrame, calendar: _Calendar, fit: _Sweeps) -> _Sweeps:
         )
 
     kept, log_factor, steps = min(len(fit.overlaps), MEMORY - 1), F.log("factor"), F.col("steps")
-    products = stash(scaled(started, "store_id", F.exp("start"), "product_id"))
+    products = stash(scaled(started, "store_id", F.exp("start"), "product_id"), scratch)
     stores = stash(
         scaled(products, "product_id", F.col("factor"), "store_id")
         .join(started, "store_id")
         .withColumn("logs", F.array_prepend(F.slice("logs", 1, kept), log_factor))
-        .withColumn("steps", F.array_prepend(F.slice("steps", 1, kept), log_factor - F.col("start")))
+        .withColumn("steps", F.array_prepend(F.slice("steps", 1, kept), log_factor - F.col("start"))),
+        scratch,
     )
     rest_by_day = (
         series.join(stores.select("store_id", F.col("factor").alias("store_factor")), "store_id")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.calendar import dates_after, is_festive
 from shelfcast.functions.exact import ratio
 from shelfcast.functions.windows import series_window
-from shelfcast.operators.balance import join_facts, join_lookup
+from shelfcast.operators.balance import join_facts
 from shelfcast.operators.demand import last_sale_date, recent_sales, series_days
 from shelfcast.schemas import SERIES
 from shelfcast.settings import HORIZON_DAYS
@@ -165,8 +165,8 @@ def shrink(estimate: Column, evidence: Column, prior: Column, prior_evidence: fl
 
 
 def _with_pattern(rows: DataFrame, weekday_effects: DataFrame, occasion_effects: DataFrame) -> DataFrame:
-    rows = join_lookup(rows, weekday_effects, ["origin", "store_id", "weekday"], "left")
-    rows = join_lookup(rows, occasion_effects, ["origin", "product_id", "occasion"], "left")
+    rows = rows.join(weekday_effects, ["origin", "store_id", "weekday"], "left")
+    rows = rows.join(occasion_effects, ["origin", "product_id", "occasion"], "left")
     weekday, occasion = (F.coalesce(name, F.lit(1.0)) for name in ("weekday_effect", "occasion_effect"))
     return rows.withColumn("pattern", weekday * occasion).drop("weekday_effect", "occasion_effect")
 

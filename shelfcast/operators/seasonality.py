@@ -5,7 +5,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.functions.calendar import FESTIVE_SEASONS, festive_factor, is_weekend, month_start
+from shelfcast.functions.calendar import FESTIVE_SEASONS, Season, festive_factor, is_weekend, month_start
 from shelfcast.functions.exact import positive_ratio, ratio, sum_of_means
 from shelfcast.functions.windows import series_window
 from shelfcast.schemas import SERIES, SERIES_DAY, UNITS_TOTAL
@@ -16,7 +16,7 @@ WEEKEND_FACTOR = 1.25
 YEARLY_WAVE_START = 260
 
 FESTIVE_BASE_DAYS = 28
-LONGEST_SEASON_DAYS = 32
+LONGEST_SEASON_DAYS = max(season.max_days for season in FESTIVE_SEASONS)
 # 52 weeks, so that a day is compared with the same weekday.
 RETAIL_YEAR_DAYS = 364
 
@@ -71,7 +71,7 @@ def festive_uplift(days: DataFrame, products: DataFrame) -> DataFrame:
     """
     day = F.col("sale_date")
 
-    def period_of(season) -> Column:
+    def period_of(season: Season) -> Column:
         in_base = F.datediff(season.start(day), day).between(1, FESTIVE_BASE_DAYS)
         period = F.struct(F.lit(season.name).alias("season"), in_base.alias("is_base"))
         return F.when(in_base | season.holds(day), period)

@@ -57,13 +57,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stash(rows: DataFrame) -> DataFrame:
+def stash(rows: DataFrame, within: str | None = None) -> DataFrame:
     """Like ``materialize``, but as a Parquet table, whose size the planner knows.
 
     A checkpoint keeps the estimate of the plan behind it. In a loop of joins those estimates multiply
-    until planning itself stalls.
+    until planning itself stalls. The table goes ``within`` a scratch folder, or else in the shared one.
     """
-    folder = new_run_folder(rows.sparkSession, "stash")
+    folder = f"{within}/{uuid.uuid4().hex}" if within else new_run_folder(rows.sparkSession, "stash")
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
