@@ -18,8 +18,8 @@ from shelfcast.settings import BoostingSettings
 
 # A tally is one integer: a row count in the low bits, and a fixed-point sum of residuals above them.
 # One addition keeps both, and sums are exact, so equally good splits tie exactly.
-_COUNT_BITS = 21
-_SUM_BITS = 61 - _COUNT_BITS
+_COUNT_BITS = 25
+_SUM_BITS = 62 - _COUNT_BITS
 
 
 @dataclass(frozen=True)
@@ -43,6 +43,27 @@ class BoostedTrees:
         return self.base[series] + self.leaf_values.take(tree * (splits + 1) + node - splits).sum(axis=1)
 
 
+class _BinnedRows:
+    """Feature rows as bin numbers (``codes``), with each bin's upper edge by series and feature (``edges``).
+
+    The remaining attributes are positions in flattened arrays that every tree would compute again.
+    """
+
+    def __init__(self, features: np.ndarray, series: np.ndarray, bins: int):
+        count, width = series[-1] + 1, features.shape[1]
+        self.series, self.shape = series, (bins, width, count)
+        self.codes = np.empty(features.shape, np.min_scalar_type(bins))
+        self.edges = np.full((count, width, bins), np.inf)
+        for edges, (start, end) in zip(self.edges, pairwise(np.searchsorted(series, np.arange(count + 1)))):
+            for feature, values in enumerate(features[start:end].T):
+                cuts = _cut_points(np.sort(values), bins)
+                edges[feature, : len(cuts)] = cuts
+                self.codes[start:end, feature] = np.searchsorted(cuts, values)
+        self.row_start = np.arange(len(series)) * width
+        self.cells = self.codes.astype(np.intp) * width + np.arange(width)
+        self.root_cells = self.cells * count + series[:, None]
+
+
 def fit(
     features: np.ndarray, labels: np.ndarray, series: np.ndarray, settings: BoostingSettings
 ) -> tuple[BoostedTrees, np.ndarray]:
@@ -50,13 +71,9 @@ def fit(
 
     Also returns, by series and feature, the squared error that the feature's splits removed.
     """
-    sizes = np.bincount(series)
+    sizes, binned = np.bincount(series), _BinnedRows(features, series, settings.bins)
     if sizes.max() >> _COUNT_BITS:
         raise ValueError(f"a series of {sizes.max()} rows is too long to be daily data")
-    count, width, bins, leaves = len(sizes), features.shape[1], settings.bins, 2**settings.depth
-    codes, edges = _bin_features(features, sizes, bins)
-    cells = codes.astype(np.intp) * width + np.arange(width)
-    root_cells, row_start = cells * count + series[:, None], np.arange(len(labels)) * width
 
     # Averaging differences from the first label gives a constant series exactly its constant.
     first = labels[np.cumsum(sizes) - sizes]
@@ -66,44 +83,48 @@ def fit(
     unit = np.sqrt(sizes * np.bincount(series, residuals**2)) / 2**_SUM_BITS
     tallies = (np.rint(residuals / np.where(unit > 0, unit, 1)[series]).astype(np.int64) << _COUNT_BITS) + 1
 
-    split_features, last_bins = np.zeros((2, settings.trees, count, leaves - 1), np.intp)
-    gains, steps = np.zeros(last_bins.shape), np.zeros((settings.trees, count * leaves), np.int64)
-    for tree in range(settings.trees):
-        node, totals = series, _running_totals(root_cells, tallies, (bins, width, count))
-        for level in range(settings.depth):
-            feature, last_bin, gain = _best_splits(totals, settings.min_leaf_rows)
-            for store, values in (split_features, feature), (last_bins, last_bin), (gains, gain):
-                store[tree, :, 2**level - 1 : 2 ** (level + 1) - 1] = values.reshape(count, -1)
-            left = totals[last_bin, feature, np.arange(len(feature))]
-            children = np.column_stack([left, totals[-1, 0] - left]).ravel()
-            node = node + node + (codes.take(row_start + feature.take(node)) > last_bin.astype(codes.dtype).take(node))
-            if level + 1 < settings.depth:
-                totals = _child_totals(totals, children, cells, node, tallies)
-        sums, rows = _unpack(children)
-        steps[tree] = np.rint(settings.learning_rate * sums / np.maximum(rows, 1))
-        tallies -= (steps[tree] << _COUNT_BITS).take(node)
-
-    owner = np.arange(count)[:, None]
-    by_tree = (split_features, edges[owner, split_features, last_bins], steps.reshape(-1, count, leaves) * unit[owner])
-    removed = np.zeros((count, width))
+    trees = []
+    for _ in range(settings.trees):
+        splits, leaf, leaf_tallies = _grow_tree(binned, tallies, settings)
+        sums, rows = _unpack(leaf_tallies)
+        step = np.rint(settings.learning_rate * sums / np.maximum(rows, 1)).astype(np.int64)
+        tallies -= (step << _COUNT_BITS).take(leaf)
+        trees.append((*splits, step.reshape(len(sizes), -1)))
+
+    split_features, last_bins, gains, steps = (np.stack(part, axis=1) for part in zip(*trees))
+    owner, removed = np.arange(len(sizes))[:, None, None], np.zeros((len(sizes), features.shape[1]))
     np.add.at(removed, (owner, split_features), gains * unit[owner] ** 2)
-    return BoostedTrees(base, *(np.ascontiguousarray(part.swapaxes(0, 1)) for part in by_tree)), removed
-
-
-def _bin_features(features: np.ndarray, sizes: np.ndarray, bins: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each value's bin, and each bin's upper edge by series and feature. Edges lie midway between values."""
-    codes = np.empty(features.shape, np.min_scalar_type(bins))
-    edges = np.full((len(sizes), features.shape[1], bins), np.inf)
-    for series, end in enumerate(np.cumsum(sizes)):
-        rows = slice(end - sizes[series], end)
-        for feature, values in enumerate(np.sort(features[rows].T)):
-            steps = np.flatnonzero(values[1:] > values[:-1])
-            if len(steps) >= bins:
-                quantiles = np.arange(1, bins) * len(values) // bins - 1
-                steps = np.unique(steps[np.minimum(np.searchsorted(steps, quantiles), len(steps) - 1)])
-            edges[series, feature, : len(steps)] = (values[steps] + values[steps + 1]) / 2
-            codes[rows, feature] = np.searchsorted(edges[series, feature], features[rows, feature])
-    return codes, edges
+    thresholds = binned.edges[owner, split_features, last_bins]
+    return BoostedTrees(base, split_features, thresholds, steps * unit[owner]), removed
+
+
+def _cut_points(values: np.ndarray, bins: int) -> np.ndarray:
+    """Midpoints between sorted ``values``: between all distinct ones if they are few, else at the quantiles."""
+    rises = np.flatnonzero(values[1:] > values[:-1])
+    if len(rises) >= bins:
+        quantiles = np.arange(1, bins) * len(values) // bins - 1
+        rises = np.unique(rises[np.minimum(np.searchsorted(rises, quantiles), len(rises) - 1)])
+    return (values[rises] + values[rises + 1]) / 2
+
+
+def _grow_tree(
+    binned: _BinnedRows, tallies: np.ndarray, settings: BoostingSettings
+) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+    """One tree for every series, level by level. Within a level, nodes are numbered across all series.
+
+    Returns the splits' features, last left bins and gains by series; each row's leaf; and each leaf's tally.
+    """
+    node, totals, levels = binned.series, _running_totals(binned.root_cells, tallies, binned.shape), []
+    for level in range(1, settings.depth + 1):
+        feature, last_bin, gain = _best_splits(totals, settings.min_leaf_rows)
+        levels.append([part.reshape(len(binned.edges), -1) for part in (feature, last_bin, gain)])
+        left = totals[last_bin, feature, np.arange(len(feature))]
+        children = np.column_stack([left, totals[-1, 0] - left]).ravel()
+        codes = binned.codes.take(binned.row_start + feature.take(node))
+        node = node + node + (codes > last_bin.astype(codes.dtype).take(node))
+        if level < settings.depth:
+            totals = _child_totals(totals, children, binned.cells, node, tallies)
+    return [np.hstack(part) for part in zip(*levels)], node, children
 
 
 def _unpack(tallies: np.ndarray, kind: type = float) -> tuple[np.ndarray, np.ndarray]:

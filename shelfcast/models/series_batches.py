@@ -55,13 +55,12 @@ def whole_series(frames: Iterator[pd.DataFrame], key: list[str], batch_rows: int
 
     waiting: list[pd.DataFrame] = []
     for frame in frames:
-        waiting.append(frame)
-        if sum(map(len, waiting)) >= batch_rows:
-            batch = numbered(waiting)
-            last_start = int(np.argmax(batch["series"].to_numpy()))
-            waiting = [batch.iloc[last_start:].drop(columns="series")]
-            if last_start:
-                yield batch.iloc[:last_start]
+        is_full = sum(map(len, waiting)) + len(frame) >= batch_rows
+        last_start = int(np.argmax(frame.groupby(key, sort=False).ngroup())) if is_full else 0
+        if last_start:
+            yield numbered([*waiting, frame.iloc[:last_start]])
+            waiting = []
+        waiting.append(frame.iloc[last_start:])
     if sum(map(len, waiting)):
         yield numbered(waiting)
 
