@@ -32,7 +32,7 @@ from shelfcast.schemas import (
 )
 from shelfcast.settings import AnomalyRule
 from shelfcast.sources.stored_table import DELETED, StoredTable
-from shelfcast.streaming.runner import Feed, append_batch, fold_in_tasks, start
+from shelfcast.streaming.runner import Feed, append_batch, fold_in_tasks, start, upsert_into
 from shelfcast.workspace import cached
 
 RAISED, WITHDRAWN, REVISED = "raised", "withdrawn", "revised"
@@ -59,12 +59,12 @@ def keep_anomaly_alerts(
     feed: Feed, folder: str, interval: str | None = None, rule: AnomalyRule = AnomalyRule()
 ) -> StreamingQuery:
     """Keep the standing alerts and the outbox. An alert whose figures alone change is not announced again."""
-    standing = standing_alerts(feed.spark, folder)
+    update_standing = upsert_into(standing_alerts(feed.spark, folder))
 
     def on_batch(events: DataFrame, batch_id: int) -> None:
         with cached(events):
             append_batch(events.where(F.col("event") != REVISED), f"{folder}/outbox", batch_id)
-            standing.upsert(events.withColumn(DELETED, F.col("event") == WITHDRAWN), batch_id)
+            update_standing(events.withColumn(DELETED, F.col("event") == WITHDRAWN), batch_id)
 
     hundredths = (100 * F.col("units_sold")).cast("long").alias("hundredths")
     sales = feed.rows(SALES).select(*SERIES, *LABELS, F.unix_date("sale_date").alias("day"), hundredths)

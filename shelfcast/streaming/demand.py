@@ -24,7 +24,7 @@ from shelfcast.schemas import (
 )
 from shelfcast.settings import VELOCITY_DAYS
 from shelfcast.sources.stored_table import StoredTable
-from shelfcast.streaming.runner import Feed, first_seen_now, fold_in_tasks, start, with_batch_time
+from shelfcast.streaming.runner import Feed, first_seen_now, fold_in_tasks, start, upsert_into, with_batch_time
 
 _PRODUCT = schema(product_id=TEXT, product_name=TEXT, category=TEXT)
 
@@ -37,7 +37,7 @@ def daily_table(spark: SparkSession, folder: str) -> StoredTable:
 def keep_daily_demand(feed: Feed, folder: str, interval: str | None = None) -> StreamingQuery:
     """Upsert each day that a batch changes. Repeated rows count, and no row is too late."""
     days = with_batch_time(feed.rows(SALES)).groupBy(*DAILY_KEY).agg(*daily_measures(), first_seen_now())
-    return start(days, daily_table(feed.spark, folder).upsert, folder, interval)
+    return start(days, upsert_into(daily_table(feed.spark, folder)), folder, interval)
 
 
 def weekly_table(spark: SparkSession, folder: str) -> StoredTable:
@@ -59,7 +59,7 @@ def keep_weekly_demand(feed: Feed, folder: str, interval: str | None = None) ->
             first_seen_now(),
         )
     )
-    return start(weeks, weekly_table(feed.spark, folder).upsert, folder, interval)
+    return start(weeks, upsert_into(weekly_table(feed.spark, folder)), folder, interval)
 
 
 def ranking_table(spark: SparkSession, folder: str) -> StoredTable:

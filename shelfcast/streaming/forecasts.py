@@ -21,7 +21,7 @@ from shelfcast.schemas import (
 )
 from shelfcast.settings import AnomalyRule, ReorderPolicy
 from shelfcast.sources.stored_table import StoredTable
-from shelfcast.streaming.runner import Feed, start
+from shelfcast.streaming.runner import Feed, start, upsert_into
 
 
 def monitor_table(spark: SparkSession, folder: str) -> StoredTable:
@@ -57,7 +57,7 @@ def keep_forecast_monitor(
         F.when(actual > forecast * rule.high, "above").when(actual < forecast * rule.low, "below").otherwise("on_track")
     )
     verdicts = days.where(actual.isNotNull() & forecast.isNotNull()).withColumn("status", status)
-    return start(verdicts, monitor_table(sales_feed.spark, folder).upsert, folder, interval)
+    return start(verdicts, upsert_into(monitor_table(sales_feed.spark, folder)), folder, interval)
 
 
 def advice_table(spark: SparkSession, folder: str) -> StoredTable:
@@ -71,10 +71,10 @@ def keep_reorder_advice(
     """Keep each series' order by its most recently issued plan, whose rows may come over many batches."""
     advice = advice_table(feed.spark, folder)
 
-    def on_batch(changed_plans: DataFrame, batch_id: int) -> None:
+    def newer_advice(changed_plans: DataFrame) -> DataFrame:
         orders = plan_orders(current_plans(with_plan_totals(changed_plans)), policy)
         advised = advice.read().select(*SERIES, F.col("issue_date").alias("advised_issue"))
         is_outdated = (F.col("issue_date") < F.col("advised_issue")).eqNullSafe(True)
-        advice.upsert(advised.join(orders, list(SERIES), "right").where(~is_outdated), batch_id)
+        return advised.join(orders, list(SERIES), "right").where(~is_outdated)
 
-    return start(gather_plans(feed.rows(ISSUED_FORECAST)), on_batch, folder, interval)
+    return start(gather_plans(feed.rows(ISSUED_FORECAST)), upsert_into(advice, newer_advice), folder, interval)

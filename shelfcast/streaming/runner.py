@@ -15,9 +15,11 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
 from shelfcast.sources.files import Folder
-from shelfcast.sources.stored_table import NEW
+from shelfcast.sources.stored_table import NEW, StoredTable
 from shelfcast.workspace import scratch_folder
 
+OnBatch = Callable[[DataFrame, int], None]
+
 # No row is ever too late to count, so state outgrows memory and belongs on disk.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -61,9 +63,7 @@ def _land(table: DataFrame, folder: str, batches: int) -> Feed:
     return Feed(spark, folder, math.ceil(Folder(spark, folder).file_count() / batches))
 
 
-def start(
-    rows: DataFrame, on_batch: Callable[[DataFrame, int], None], folder: str, interval: str | None = None
-) -> StreamingQuery:
+def start(rows: DataFrame, on_batch: OnBatch, folder: str, interval: str | None = None) -> StreamingQuery:
     """Pass the new or changed ``rows`` of each batch to ``on_batch``, saving progress under ``folder``.
 
     With an ``interval`` such as "1 minute" the query keeps running. Without one it takes what has
@@ -87,6 +87,19 @@ def start(
             settings.unset(key)
 
 
+def upsert_into(table: StoredTable, prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> OnBatch:
+    """A stateful stream's batch handler that upserts what ``prepare`` makes of each batch."""
+
+    def on_batch(rows: DataFrame, batch_id: int) -> None:
+        if table.has_batch(batch_id):
+            # The table needs nothing, but Spark only saves the state of a batch that is run.
+            rows.write.format("noop").mode("overwrite").save()
+        else:
+            table.upsert(prepare(rows), batch_id)
+
+    return on_batch
+
+
 def fold_in_tasks(rows: DataFrame, summed: Sequence[str] = ()) -> DataFrame:
     """Merge nearby rows that are equal in all but the ``summed`` columns, without a shuffle.
 

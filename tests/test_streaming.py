@@ -1,7 +1,6 @@
 """The streaming jobs under shuffled arrival, restarts and stops in the middle of a batch."""
 
 import random
-from contextlib import suppress
 
 import pyarrow.parquet as pq
 import pytest
@@ -44,7 +43,8 @@ JOBS = {
 def land(folder, table, rows):
     (folder / table).mkdir(exist_ok=True)
     number = len(list((folder / table).iterdir()))
-    pq.write_table(arrow_table(rows, TABLE_SCHEMAS[table]), folder / table / f"{number}.parquet")
+    pq.write_table(arrow_table(rows, TABLE_SCHEMAS[table]), folder / "arriving")
+    (folder / "arriving").rename(folder / table / f"{number}.parquet")
 
 
 @pytest.fixture
@@ -63,10 +63,13 @@ def stop_after_each_write(monkeypatch):
 
 
 def run_to_the_end(start):
-    for _ in range(4):
-        with suppress(StreamingQueryException):
+    """Restart a job whenever the test has stopped it. Any other failure counts."""
+    while True:
+        try:
             return start().awaitTermination()
-    start().awaitTermination()
+        except StreamingQueryException as failure:
+            if Stopped.__name__ not in str(failure):
+                raise
 
 
 @pytest.mark.parametrize("name", JOBS)
@@ -86,6 +89,18 @@ def test_a_job_that_is_stopped_and_resumed_equals_the_batch_answer(
     assert_same_rows(kept_table(spark, str(tmp_path / "out")).read(), run_sql(awkward_dir, statement(name)))
 
 
+def test_a_job_with_an_interval_keeps_taking_new_files(spark, tmp_path):
+    land(tmp_path, "retail_sales", [sale(0, 1)])
+    query = demand.keep_daily_demand(Feed(spark, str(tmp_path / "retail_sales")), str(tmp_path), "100 milliseconds")
+    try:
+        query.processAllAvailable()
+        land(tmp_path, "retail_sales", [sale(0, 2), sale(1, 5)])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert values(demand.daily_table(spark, str(tmp_path)).read(), "total_units") == [3, 5]
+
+
 def test_late_rows_raise_and_withdraw_each_alert_once(spark, tmp_path, stop_after_each_write):
     arrivals = [
         series([10, 10, 3]) + series([10, 30], product="P2"),
