@@ -40,6 +40,7 @@ class Feed:
     files_per_batch: int | None = None
 
     def reader(self) -> DataStreamReader:
+        # By default Spark ignores a file that is a week older than the newest one.
         reader = self.spark.readStream.option("maxFileAge", "36500d")
         return reader.option("maxFilesPerTrigger", self.files_per_batch) if self.files_per_batch else reader
 
