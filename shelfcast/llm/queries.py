@@ -2,19 +2,29 @@
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.llm import tables
 from shelfcast.llm.decontamination import find_contamination
+from shelfcast.llm.html_text import fit_extractor, main_text
+from shelfcast.llm.license_templates import standard_templates
+from shelfcast.llm.licenses import scan_licenses
 from shelfcast.llm.mixing import Curriculum, plan_mix
 from shelfcast.llm.near_duplicates import near_duplicate_groups
+from shelfcast.llm.quality import fit_quality, score_quality
 from shelfcast.llm.simhash import as_hex
 from shelfcast.llm.token_files import read_token_files, write_token_files
+from shelfcast.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
+from shelfcast.llm.training import THRESHOLD, in_fold
 from shelfcast.workspace import new_run_folder
 
 END_ID = 2
 
+# The fold that each classifier never learns from, and out of how many.
+QUALITY_HELD_OUT = (2, 4)
+TOXICITY_HELD_OUT = (1, 3)
+
 # Mean weights of 3, 1 and 2: the first kind of source leads early, the second late, the third in between.
 CURRICULUM = Curriculum(cycle=((4, 3, 2), (0.5, 1, 1.5), (1.5, 2.5, 1.5)), budget=1.5, max_epochs=2)
 
@@ -24,6 +34,41 @@ def tokenizer_file(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def standard_toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    labels = tables.labels(spark, data_dir).where(~in_fold(*TOXICITY_HELD_OUT))
+    return fit_toxicity(tables.documents(spark, data_dir), labels)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's calibrated chance of being toxic, and whether it was held out of training."""
+    scores = score_toxicity(tables.documents(spark, data_dir), standard_toxicity_model(spark, data_dir))
+    return _judged(scores, in_fold(*TOXICITY_HELD_OUT))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being good text, and whether it was held out of training."""
+    docs, held_out = tables.documents(spark, data_dir), in_fold(*QUALITY_HELD_OUT)
+    network = fit_quality(docs, tables.labels(spark, data_dir).where(~held_out))
+    return _judged(score_quality(docs, network), held_out)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = tables.pages(spark, data_dir)
+    texts = pages.select("page_id", "url", main_text("html", fit_extractor(pages)).alias("text"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document declares, comma-joined, and how fully the best one is quoted."""
+    return scan_licenses(tables.documents(spark, data_dir), standard_templates()).select(
+        "doc_id",
+        F.size("licenses").cast("long").alias("n_licenses"),
+        F.array_join("licenses", ",").alias("licenses"),
+        F.coalesce(F.array_max("containments"), F.lit(0.0)).alias("containment"),
+    )
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each document's words repeat ten words of a benchmark item, and of which items."""
     found = find_contamination(tables.documents(spark, data_dir), tables.benchmark(spark, data_dir))
@@ -62,3 +107,8 @@ def curriculum_mix(spark: SparkSession, data_dir: str) -> DataFrame:
         F.array_min("positions").alias("first_position"),
         F.array_max("positions").alias("last_position"),
     ).orderBy(F.asc_nulls_last("first_position"), "doc_id")
+
+
+def _judged(scores: DataFrame, held_out: Column) -> DataFrame:
+    predicted = (F.col("score") >= THRESHOLD).cast("int")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))

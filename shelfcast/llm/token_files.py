@@ -85,7 +85,7 @@ def read_token_files(spark: SparkSession, folder: str, with_ids: bool = True) ->
     """Read every record back through the index. Damage raises ``CorruptRecord``.
 
     The columns are ``doc_id``, ``start`` (ids in all records before), ``n_tokens``, ``ids_crc32`` (of the ids as
-    little-endian 32-bit integers), the ``shard`` and ``record`` number, and the ``ids`` if asked for.
+    little-endian 32-bit integers), the ``shard`` to open, the ``record`` number, and the ``ids`` if asked for.
     """
     uri = Folder(spark, folder).uri
     manifest = spark.read.schema(_MANIFEST).parquet(f"{uri}/manifest")
@@ -134,7 +134,8 @@ class _PartitionWriter:
 
 def _read_shards(uri: str, columns: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for entry in (entry for batch in batches for entry in batch.to_pylist()):
-        with ShardReader(f"{uri}/{entry['shard']}") as shard:
+        location = f"{uri}/{entry['shard']}"
+        with ShardReader(location) as shard:
             start = entry["start"]
             for first in range(0, len(shard), _RECORDS_AT_ONCE):
                 numbers = range(len(shard))[first : first + _RECORDS_AT_ONCE]
@@ -145,11 +146,11 @@ def _read_shards(uri: str, columns: pa.Schema, batches: Iterator[pa.RecordBatch]
                     "start": bounds[:-1],
                     "n_tokens": np.diff(bounds),
                     "ids_crc32": [zlib.crc32(ids.astype("<u4")) for ids in sequences],
-                    "shard": [entry["shard"]] * len(numbers),
+                    "shard": [location] * len(numbers),
                     "record": numbers,
                     "ids": sequences,
                 }
                 yield pa.RecordBatch.from_pydict(found, columns)
                 start = bounds[-1]
             if (len(shard), start - entry["start"]) != (entry["n_records"], entry["n_tokens"]):
-                raise CorruptRecord(f"shard {entry['shard']} does not hold what the manifest says")
+                raise CorruptRecord(f"{location} does not hold what the manifest says")
