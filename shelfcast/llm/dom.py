@@ -158,6 +158,10 @@ class Forest:
         by_depth = np.argsort(self.depths, kind="stable")
         self.levels = np.split(by_depth, np.cumsum(np.bincount(self.depths))[:-1])[1:]
 
+        # An element with the headline and most of the text frames the page, even if it is a form or says "sidebar".
+        chars, has_title = self.gathered(self.own_chars), self.gathered(self.hints & HINT_BIT["title"]) > 0
+        self.hints[has_title & (2 * chars > chars[self.roots])] &= ~CLUTTER
+
     def gathered(self, amounts: np.ndarray, combine: np.ufunc = np.add) -> np.ndarray:
         """The amounts combined over each node's subtree."""
         totals = amounts.copy()

@@ -39,7 +39,8 @@ def fit_extractor(
 def fit_on_pages(htmls: Sequence[str]) -> BoostedTrees:
     pages = list(map(Page, htmls))
     forest = Forest(pages)
-    is_main_text = np.concatenate([_marked(page) for page in pages]) & (forest.own_chars > 0)
+    in_clutter = np.split(forest.inherited(forest.hints, np.bitwise_or) & CLUTTER > 0, forest.bounds[1:-1])
+    is_main_text = np.concatenate(list(map(_marked, pages, in_clutter))) & (forest.own_chars > 0)
     labels = 1 * (forest.gathered(1 * is_main_text) > 0)
     return BoostedTrees.fit(forest.features(), labels, trees=40, depth=5, rate=0.35)
 
@@ -84,14 +85,12 @@ def decode(forest: Forest, log_odds: np.ndarray) -> np.ndarray:
     return forest.inherited(kept, np.logical_and)
 
 
-def _marked(page: Page) -> np.ndarray:
-    """Which nodes lie in main text: by the nearest mark, or on an unmarked page by the nearest landmark."""
-    is_annotated = any(MARK in attributes for attributes in page.attributes)
-    inside, cluttered = [False], [False]
-    for parent, tag, attributes, hints in list(zip(page.parents, page.tags, page.attributes, page.hints))[1:]:
-        cluttered.append(cluttered[parent] or bool(hints & CLUTTER))
-        if is_annotated:
-            inside.append(attributes[MARK] == "1" if MARK in attributes else inside[parent])
+def _marked(page: Page, in_clutter: np.ndarray) -> np.ndarray:
+    """Which nodes lie in main text: by the nearest mark, or on an unmarked page, in an article but not in clutter."""
+    is_annotated, inside = any(MARK in attributes for attributes in page.attributes), [False]
+    for parent, tag, attributes in zip(page.parents[1:], page.tags[1:], page.attributes[1:]):
+        if MARK in attributes:
+            inside.append(attributes[MARK] == "1")
         else:
-            inside.append((inside[parent] or tag == "article") and not cluttered[-1])
-    return np.array(inside)
+            inside.append(inside[parent] or (tag == "article" and not is_annotated))
+    return np.array(inside) & (is_annotated | ~in_clutter)
