@@ -166,7 +166,7 @@ def _sales(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def _forecast_rules(args: Arguments) -> tuple[ForecastSettings, ReorderPolicy]:
-    boosting = BoostingSettings(trees=args.trees, depth=args.depth, bins=args.bins)
+    boosting = BoostingSettings(trees=args.trees, depth=args.depth)
     return ForecastSettings(args.horizon_days, boosting=boosting), ReorderPolicy(args.lead_days, args.safety_days)
 
 
@@ -191,7 +191,6 @@ def _options() -> tuple[argparse.ArgumentParser, ...]:
         "--safety-days": ReorderPolicy.safety_days,
         "--trees": BoostingSettings.trees,
         "--depth": BoostingSettings.depth,
-        "--bins": BoostingSettings.bins,
     }
     for flag, default in defaults.items():
         rules.add_argument(flag, type=int, default=default, help="default: %(default)s")

@@ -3,7 +3,7 @@
 MLlib fits one model per Spark job, and a chain has millions of series of a few hundred rows each.
 Spark therefore spreads the series over tasks, and a task grows the same tree of all its series in
 one NumPy step. Nothing is random and no sum mixes two series, so a series gets the same model
-whichever others share its task.
+whichever others share its task. Splits are exact: every midpoint between two values is tried.
 
 Trees are complete and stored as heaps: node ``i`` has the children ``2i + 1`` and ``2i + 2``. A node
 that is not worth splitting has an infinite threshold, which sends every row to the left.
@@ -19,6 +19,7 @@ from shelfcast.settings import BoostingSettings
 # A tally is one integer: a row count in the low bits, and a fixed-point sum of residuals above them.
 # One addition keeps both, and sums are exact, so equally good splits tie exactly.
 _COUNT_BITS = 25
+_COUNT_MASK = 2**_COUNT_BITS - 1
 _SUM_BITS = 62 - _COUNT_BITS
 
 
@@ -43,25 +44,27 @@ class BoostedTrees:
         return self.base[series] + self.leaf_values.take(tree * (splits + 1) + node - splits).sum(axis=1)
 
 
-class _BinnedRows:
-    """Feature rows as bin numbers (``codes``), with each bin's upper edge by series and feature (``edges``).
+class _SortedRows:
+    """Every distinct value of every feature, sorted once: by series, then feature, then value.
 
-    The remaining attributes are positions in flattened arrays that every tree would compute again.
+    A *cut* is a position in that list, and sends the rows up to its value to the left. ``cuts`` has
+    each row's own position for every feature. A *run* is the stretch of one series and feature.
     """
 
-    def __init__(self, features: np.ndarray, series: np.ndarray, bins: int):
+    def __init__(self, features: np.ndarray, series: np.ndarray):
         count, width = series[-1] + 1, features.shape[1]
-        self.series, self.shape = series, (bins, width, count)
-        self.codes = np.empty(features.shape, np.min_scalar_type(bins))
-        self.edges = np.full((count, width, bins), np.inf)
-        for edges, (start, end) in zip(self.edges, pairwise(np.searchsorted(series, np.arange(count + 1)))):
-            for feature, values in enumerate(features[start:end].T):
-                cuts = _cut_points(np.sort(values), bins)
-                edges[feature, : len(cuts)] = cuts
-                self.codes[start:end, feature] = np.searchsorted(cuts, values)
-        self.row_start = np.arange(len(series)) * width
-        self.cells = self.codes.astype(np.intp) * width + np.arange(width)
-        self.root_cells = self.cells * count + series[:, None]
+        values, runs = features.ravel(), (series[:, None] * width + np.arange(width)).ravel()
+        order = np.lexsort([values, runs])
+        is_new = np.append(True, (np.diff(values[order]) != 0) | (np.diff(runs[order]) != 0))
+        self.cuts = np.empty(features.shape, np.intp)
+        self.cuts.put(order, np.cumsum(is_new) - 1)
+        self.values, runs = values[order[is_new]], runs[order[is_new]]
+        self.features, self.run_starts = runs % width, np.searchsorted(runs, np.arange(count * width + 1))
+        self.series, self.width, self.row_starts = series, width, np.arange(len(series)) * width
+        self.series_starts, self.series_cuts = self.run_starts[:-1:width], np.diff(self.run_starts[::width])
+
+    def by_cut(self, by_series: np.ndarray) -> np.ndarray:
+        return by_series.repeat(self.series_cuts)
 
 
 def fit(
@@ -71,12 +74,13 @@ def fit(
 
     Also returns, by series and feature, the squared error that the feature's splits removed.
     """
-    sizes, binned = np.bincount(series), _BinnedRows(features, series, settings.bins)
+    sizes, rows = np.bincount(series), _SortedRows(features, series)
     if sizes.max() >> _COUNT_BITS:
         raise ValueError(f"a series of {sizes.max()} rows is too long to be daily data")
 
     # Averaging differences from the first label gives a constant series exactly its constant.
-    first = labels[np.cumsum(sizes) - sizes]
+    first_rows = np.cumsum(sizes) - sizes
+    first = labels[first_rows]
     base = first + np.bincount(series, labels - first[series]) / sizes
     residuals = labels - base[series]
     # Boosting never raises the squared error, so no sum of residuals outgrows this scale.
@@ -85,90 +89,97 @@ def fit(
 
     trees = []
     for _ in range(settings.trees):
-        splits, leaf, leaf_tallies = _grow_tree(binned, tallies, settings)
-        sums, rows = _unpack(leaf_tallies)
-        step = np.rint(settings.learning_rate * sums / np.maximum(rows, 1)).astype(np.int64)
+        splits, leaf, leaf_tallies = _grow_tree(rows, tallies, np.add.reduceat(tallies, first_rows), settings)
+        sums, counts = _unpack(leaf_tallies)
+        step = np.rint(settings.learning_rate * sums / np.maximum(counts, 1)).astype(np.int64)
         tallies -= (step << _COUNT_BITS).take(leaf)
-        trees.append((*splits, step.reshape(len(sizes), -1)))
+        trees.append((*splits, step))
 
-    split_features, last_bins, gains, steps = (np.stack(part, axis=1) for part in zip(*trees))
+    split_features, thresholds, gains, steps = (np.stack(part, axis=1) for part in zip(*trees))
+    split_features = split_features.astype(np.intp)
     owner, removed = np.arange(len(sizes))[:, None, None], np.zeros((len(sizes), features.shape[1]))
     np.add.at(removed, (owner, split_features), gains * unit[owner] ** 2)
-    thresholds = binned.edges[owner, split_features, last_bins]
     return BoostedTrees(base, split_features, thresholds, steps * unit[owner]), removed
 
 
-def _cut_points(values: np.ndarray, bins: int) -> np.ndarray:
-    """Midpoints between sorted ``values``: between all distinct ones if they are few, else at the quantiles."""
-    rises = np.flatnonzero(values[1:] > values[:-1])
-    if len(rises) >= bins:
-        quantiles = np.arange(1, bins) * len(values) // bins - 1
-        rises = np.unique(rises[np.minimum(np.searchsorted(rises, quantiles), len(rises) - 1)])
-    return (values[rises] + values[rises + 1]) / 2
-
-
 def _grow_tree(
-    binned: _BinnedRows, tallies: np.ndarray, settings: BoostingSettings
-) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
-    """One tree for every series, level by level. Within a level, nodes are numbered across all series.
+    rows: _SortedRows, tallies: np.ndarray, root: np.ndarray, settings: BoostingSettings
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """One tree for every series, level by level.
 
-    Returns the splits' features, last left bins and gains by series; each row's leaf; and each leaf's tally.
+    A level's nodes sit in *slots*. The larger child keeps its parent's slot, so only the rows of the
+    smaller one are counted again, and ``heap`` remembers which node a slot holds in each series.
+    Returns the splits' features, thresholds and gains; each row's leaf; and each leaf's tally.
     """
-    node, totals, levels = binned.series, _running_totals(binned.root_cells, tallies, binned.shape), []
+    series, inner = np.arange(len(root)), 2**settings.depth - 1
+    splits, totals = np.empty((3, len(root), inner)), np.zeros((inner // 2 + 1, len(rows.values)), np.int64)
+    node, wholes, heap = rows.series.copy(), root[None], np.zeros((1, len(root)), np.intp)
+    _count(rows, totals[:1], rows.cuts, tallies, wholes)
     for level in range(1, settings.depth + 1):
-        feature, last_bin, gain = _best_splits(totals, settings.min_leaf_rows)
-        levels.append([part.reshape(len(binned.edges), -1) for part in (feature, last_bin, gain)])
-        left = totals[last_bin, feature, np.arange(len(feature))]
-        children = np.column_stack([left, totals[-1, 0] - left]).ravel()
-        codes = binned.codes.take(binned.row_start + feature.take(node))
-        node = node + node + (codes > last_bin.astype(codes.dtype).take(node))
+        slots = len(wholes)
+        best = [_best_splits(rows, *slot, settings.min_leaf_rows) for slot in zip(totals, wholes)]
+        cut, threshold, gain = map(np.array, zip(*best))
+        feature, left = rows.features[cut], totals[np.arange(slots)[:, None], cut]
+        splits[:, series, heap] = feature, threshold, gain
+
+        right_is_smaller = 2 * (left & _COUNT_MASK) > wholes & _COUNT_MASK
+        smaller = np.where(right_is_smaller, wholes - left, left)
+        goes_right = rows.cuts.take(rows.row_starts + feature.take(node)) > cut.take(node)
+        moved = np.flatnonzero(goes_right == right_is_smaller.take(node))
         if level < settings.depth:
-            totals = _child_totals(totals, children, binned.cells, node, tallies)
-    return [np.hstack(part) for part in zip(*levels)], node, children
+            cells = rows.cuts.take(moved, axis=0)
+            cells += (node.take(moved) // len(root) * len(rows.values))[:, None]
+            _count(rows, totals[slots : 2 * slots], cells, tallies.take(moved), smaller)
+            totals[:slots] -= totals[slots : 2 * slots]
+        node[moved] += wholes.size
+        wholes = np.concatenate([wholes - smaller, smaller])
+        heap = np.concatenate([2 * heap + 2 - right_is_smaller, 2 * heap + 1 + right_is_smaller])
 
-
-def _unpack(tallies: np.ndarray, kind: type = float) -> tuple[np.ndarray, np.ndarray]:
-    """The sums and the row counts."""
-    return (tallies >> _COUNT_BITS).astype(kind), (tallies.astype(np.int32) & (2**_COUNT_BITS - 1)).astype(kind)
+    leaves, leaf_tallies = series * (inner + 1) + heap - inner, np.empty((len(root), inner + 1), np.int64)
+    leaf_tallies.put(leaves, wholes)
+    return splits, leaves.take(node), leaf_tallies
 
 
-def _running_totals(cells: np.ndarray, tallies: np.ndarray, shape: tuple[int, int, int]) -> np.ndarray:
-    """By bin, feature and node: the tally of that bin and all lower ones. ``cells`` are flat positions."""
-    totals = np.zeros(shape, np.int64)
-    np.add.at(totals.reshape(-1), cells.ravel(), tallies.repeat(shape[1]))
-    for lower, upper in pairwise(totals):
-        upper += lower
-    return totals
+def _unpack(tallies: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sums and the row counts."""
+    return (tallies >> _COUNT_BITS).astype(float), (tallies.astype(np.int32) & _COUNT_MASK).astype(float)
 
 
-def _child_totals(
-    parents: np.ndarray, children: np.ndarray, cells: np.ndarray, node: np.ndarray, tallies: np.ndarray
-) -> np.ndarray:
-    """The next level's totals. Only the smaller child is counted; its sibling is the parent's rest."""
-    count, (_, sizes) = parents.shape[2], _unpack(children)
-    right_is_smaller = sizes[1::2] < sizes[::2]
-    is_smaller = np.column_stack([~right_is_smaller, right_is_smaller]).ravel()
-    rows = np.flatnonzero(is_smaller.take(node))
-    parent_cells = cells.take(rows, axis=0) * count + (node.take(rows) >> 1)[:, None]
-    counted = _running_totals(parent_cells, tallies.take(rows), parents.shape)
-    source = (np.arange(2 * count) >> 1) + ~is_smaller * count
-    return np.concatenate([counted, parents - counted], axis=2).take(source, axis=2)
+def _count(rows: _SortedRows, totals: np.ndarray, cells: np.ndarray, tallies: np.ndarray, wholes: np.ndarray) -> None:
+    """Fill the empty ``totals`` with the tally to the left of every cut, by slot. ``cells`` are flat positions."""
+    np.add.at(totals.reshape(-1), cells.ravel(), tallies.repeat(rows.width))
+    # Every run adds up to its node's whole, so taking that off starts the next run from nothing.
+    totals[:, rows.run_starts[1:-1]] -= wholes.repeat(rows.width, axis=1)[:, :-1]
+    np.cumsum(totals, axis=1, out=totals)
 
 
-def _best_splits(totals: np.ndarray, min_leaf_rows: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Per node: the feature and last left bin that remove the most squared error, and how much that is.
+def _best_splits(
+    rows: _SortedRows, totals: np.ndarray, whole: np.ndarray, min_leaf_rows: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For one node of every series: the cut that removes the most squared error, its threshold, and that gain.
 
-    Of equally good splits the lowest bin wins, then the first feature.
+    Of equally good cuts the first feature wins, then the lowest value.
     """
-    bins, width, nodes = totals.shape
-    scores, left_rows = _unpack(totals[:-1].reshape(-1, nodes), np.float32)
-    sums, rows = _unpack(totals[-1, 0], np.float32)
-    balance = left_rows * (rows - left_rows)
+    (scores, left_rows), (sums, counts) = _unpack(totals), _unpack(whole)
     # The hottest lines of a fit, so they work in place: (left sum - its share of the mean)² / balance.
-    scores -= left_rows * (sums / np.maximum(rows, 1))
+    balance = rows.by_cut(counts)
+    balance -= left_rows
+    balance *= left_rows
+    left_rows *= rows.by_cut(sums / np.maximum(counts, 1))
+    scores -= left_rows
     scores *= scores
-    scores *= balance >= min_leaf_rows * np.maximum(rows - min_leaf_rows, min_leaf_rows)
-    scores /= np.maximum(balance, 1, out=balance)
-    best = scores.argmax(axis=0)
-    gain = rows * scores[best, np.arange(nodes)]
-    return best % width, np.where(gain > 0, best // width, bins - 1), gain
+    if min_leaf_rows > 1:
+        scores *= balance >= rows.by_cut(min_leaf_rows * np.maximum(counts - min_leaf_rows, min_leaf_rows))
+    np.putmask(balance, balance == 0, np.inf)
+    scores /= balance
+
+    best = np.maximum.reduceat(scores, rows.series_starts)
+    is_split = best > 0
+    winners = np.flatnonzero(scores == rows.by_cut(np.where(is_split, best, -1)))
+    low = winners[winners.searchsorted(rows.series_starts[is_split])]
+    # Values that the node does not hold tie with the one below them. The threshold lies midway to the next it holds.
+    last_ties = winners[totals[winners] != totals[winners + 1]]
+    high = last_ties[last_ties.searchsorted(low)] + 1
+    cut, threshold = rows.series_starts + rows.series_cuts - 1, np.full(len(whole), np.inf)
+    cut[is_split], threshold[is_split] = low, (rows.values[low] + rows.values[high]) / 2
+    return cut, threshold, counts * best

@@ -23,7 +23,7 @@ from shelfcast.settings import ForecastSettings
 
 _TREES = schema(split_features=ArrayType(INT), thresholds=ArrayType(DOUBLE), leaf_values=ArrayType(DOUBLE))
 _FITTED = schema(SERIES_IDS, _TREES, base=DOUBLE, training_rows=LONG)
-_SETTINGS = schema(trees=INT, depth=INT, learning_rate=DOUBLE, bins=INT, min_leaf_rows=INT)
+_SETTINGS = schema(trees=INT, depth=INT, learning_rate=DOUBLE, min_leaf_rows=INT)
 MODELS = schema(_FITTED, _SETTINGS, cutoff=DATE)
 
 

@@ -37,21 +37,16 @@ class ReorderPolicy:
 
 @dataclass(frozen=True)
 class BoostingSettings:
-    """Shape of one series' boosted trees.
-
-    A feature with up to ``bins`` distinct values can be split between any two of them; one with
-    more is split at its quantiles. Fitting draws no random numbers, so it needs no seed.
-    """
+    """Shape of one series' boosted trees. Fitting draws no random numbers, so it needs no seed."""
 
     trees: int = 200
     depth: int = 3
     learning_rate: float = 0.05
-    bins: int = 16
     min_leaf_rows: int = 1
 
     def __post_init__(self):
-        if min(self.trees, self.depth, self.min_leaf_rows) < 1 or self.bins < 2 or not 0 < self.learning_rate <= 1:
-            raise ValueError(f"need positive sizes, at least two bins and a learning rate up to 1: {self}")
+        if min(self.trees, self.depth, self.min_leaf_rows) < 1 or not 0 < self.learning_rate <= 1:
+            raise ValueError(f"need positive sizes and a learning rate up to 1: {self}")
 
 
 @dataclass(frozen=True)

@@ -21,25 +21,33 @@ def noisy_rows(seed, count):
 
 def plain_tree(features, residuals, depth, min_leaf_rows):
     """The fitted values of the best greedy tree."""
-    splits = [column <= value for column in features.T for value in np.unique(column)]
-    splits = [left for left in splits if min_leaf_rows <= left.sum() <= len(left) - min_leaf_rows]
+    splits = np.array([column <= value for column in features.T for value in np.unique(column)])
+    splits = splits[np.minimum(splits.sum(axis=1), (~splits).sum(axis=1)) >= min_leaf_rows]
     fitted = np.full(len(residuals), residuals.mean())
-    if depth and splits:
-        left = min(splits, key=lambda left: sum(residuals[side].var() * side.sum() for side in (left, ~left)))
+    if depth and len(splits):
+        left = splits[sum((sides @ residuals) ** 2 / sides.sum(axis=1) for sides in (splits, ~splits)).argmax()]
         for side in left, ~left:
             fitted[side] = plain_tree(features[side], residuals[side], depth - 1, min_leaf_rows)
     return fitted
 
 
-@pytest.mark.parametrize(("depth", "min_leaf_rows"), [(1, 1), (3, 1), (4, 6)])
-def test_with_enough_bins_the_splits_are_exact(depth, min_leaf_rows):
-    features, labels = noisy_rows(depth, 60)
-    settings = BoostingSettings(trees=8, depth=depth, learning_rate=0.3, bins=60, min_leaf_rows=min_leaf_rows)
+@pytest.mark.parametrize(
+    "settings", [BoostingSettings(), BoostingSettings(8, 1, 0.3), BoostingSettings(8, 4, 0.3, min_leaf_rows=6)]
+)
+def test_the_splits_are_exact_among_hundreds_of_distinct_values(settings):
+    features, labels = noisy_rows(settings.depth, 400)
     expected = np.full(len(labels), labels.mean())
     for _ in range(settings.trees):
-        expected += settings.learning_rate * plain_tree(features, labels - expected, depth, min_leaf_rows)
+        tree = plain_tree(features, labels - expected, settings.depth, settings.min_leaf_rows)
+        expected += settings.learning_rate * tree
     model, _ = fit(features, labels, one_series(labels), settings)
-    np.testing.assert_allclose(model.predict(features, one_series(labels)), expected, atol=1e-8)
+    np.testing.assert_allclose(model.predict(features, one_series(labels)), expected, atol=1e-6)
+
+
+def test_a_threshold_lies_midway_between_the_values_of_its_own_node():
+    features = np.array([[0, 1], [0, 9], [1, 2], [1, 3], [1, 10]], float)
+    model, _ = fit(features, np.array([0, 4, 50, 50, 50.0]), one_series(features), BoostingSettings(1, 2, 1))
+    assert model.thresholds.tolist() == [[[0.5, 5, np.inf]]]
 
 
 def test_a_series_gets_the_same_model_in_any_company():

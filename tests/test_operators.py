@@ -193,7 +193,7 @@ def test_headline_labels_round_half_to_even(spark):
     [
         (ReorderPolicy, {"lead_days": 0}),
         (AnomalyRule, {"rows": 0}),
-        (BoostingSettings, {"bins": 1}),
+        (BoostingSettings, {"depth": 0}),
         (ForecastSettings, {"holdout_rows": 60}),
     ],
 )
