@@ -9,6 +9,7 @@ Both are sums that start in the scanning task, so a series with a mass of repeat
 the time it is shuffled.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.exact import or_zero
 from shelfcast.functions.windows import series_window
 from shelfcast.operators import view_sql
-from shelfcast.schemas import DAILY_KEY, SERIES, SERIES_DAY
+from shelfcast.schemas import DAILY_KEY, LABELS, SERIES, SERIES_DAY
 from shelfcast.settings import VELOCITY_DAYS
 
 
@@ -33,7 +34,8 @@ def last_sale_date(sales: DataFrame) -> Column:
 
 def recent_sales(sales: DataFrame, days: int = VELOCITY_DAYS) -> DataFrame:
     """The rows dated on or after the latest date minus ``days``."""
-    return sales.where(F.col("sale_date") >= F.date_sub(last_sale_date(sales), days))
+    # Spark hands a subquery's value to the Parquet reader only if nothing is computed from it first.
+    return sales.where(F.col("sale_date") >= sales.agg(F.date_sub(F.max("sale_date"), days)).scalar())
 
 
 def daily_demand(sales: DataFrame) -> DataFrame:
@@ -95,11 +97,11 @@ def demand_profile(sales: DataFrame) -> DataFrame:
     )
 
 
-def fill_gaps(observed: DataFrame, end: Column, start: Column | None = None) -> DataFrame:
+def fill_gaps(observed: DataFrame, end: Column, start: Column | None = None, carry: Sequence[str] = ()) -> DataFrame:
     """Give each series a row for every date up to ``end``, from ``start`` or else its own first date.
 
-    ``observed`` has one row per series and date, and numeric measures. On added dates these are 0
-    and ``is_observed`` is false. Each row generates the gap that follows it, so no join is needed.
+    ``observed`` has one row per series and date, columns to ``carry`` along, and numeric measures. On added
+    dates these are 0 and ``is_observed`` is false. Each row generates the gap that follows it, so no join is needed.
     """
     window = series_window()
     day = F.col("sale_date")
@@ -109,12 +111,12 @@ def fill_gaps(observed: DataFrame, end: Column, start: Column | None = None) ->
     measures = [
         F.when(is_observed, F.col(field.name)).otherwise(F.lit(0).cast(field.dataType)).alias(field.name)
         for field in observed.schema
-        if field.name not in SERIES_DAY
+        if field.name not in (*SERIES_DAY, *carry)
     ]
     return (
         observed.withColumns({"_opens": opens, "_closes": closes})
         .withColumn("_date", F.explode(F.sequence("_opens", "_closes")))
-        .select(F.col("_date").alias("sale_date"), *SERIES, *measures, is_observed.alias("is_observed"))
+        .select(F.col("_date").alias("sale_date"), *SERIES, *carry, *measures, is_observed.alias("is_observed"))
     )
 
 
@@ -126,11 +128,12 @@ def series_calendar(
         sales = sales.where(F.col("sale_date") >= start)
     if end is not None:
         sales = sales.where(F.col("sale_date") <= end)
+    # Only one row per series meets a hot product. Its days are then labelled where the gaps are filled.
+    labels = sales.select(*SERIES).distinct().join(products.select("product_id", *LABELS), "product_id", "left")
     filled = fill_gaps(
-        sales.groupBy(*SERIES_DAY).agg(*daily_measures()),
+        sales.groupBy(*SERIES_DAY).agg(*daily_measures()).join(labels, list(SERIES), "left"),
         start=first_sale_date(sales) if start is None else F.lit(start),
         end=last_sale_date(sales) if end is None else F.lit(end),
+        carry=LABELS,
     )
-    return filled.join(products, "product_id", "left").select(
-        *DAILY_KEY, "total_units", "total_revenue", "had_promotion", "had_stockout", "is_observed"
-    )
+    return filled.select(*DAILY_KEY, "total_units", "total_revenue", "had_promotion", "had_stockout", "is_observed")

@@ -61,13 +61,12 @@ def ranked_by_units(totals: str) -> str:
 
 
 def product_velocity(sales: str, days: int = VELOCITY_DAYS) -> str:
+    """One ranking needs no ``as_of``. Spark would merge a subquery for it with the filter's, and not push that."""
     return f"""
-        WITH dated AS (
-            SELECT *, (SELECT max(sale_date) FROM {sales}) AS as_of FROM {sales}
-        ), totals AS (
-            SELECT as_of, product_id, product_name, category, sum(units_sold) AS units_last_30d
-            FROM dated
-            WHERE sale_date >= date_sub(as_of, {days:d})
+        WITH totals AS (
+            SELECT date(NULL) AS as_of, product_id, product_name, category, sum(units_sold) AS units_last_30d
+            FROM {sales}
+            WHERE sale_date >= (SELECT date_sub(max(sale_date), {days:d}) FROM {sales})
             GROUP BY ALL
         )
         SELECT * EXCEPT (as_of) FROM ({ranked_by_units("totals")})"""
