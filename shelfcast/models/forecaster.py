@@ -4,23 +4,24 @@ Spark builds the features, gates and splits the series, and scores the result. O
 the day-by-day walk happen in Python, inside the task that holds the series.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfcast.models.recursion import fit_rows, predict_rows, walk_forward
 from shelfcast.models.series_batches import by_series, map_series, repeat_series
 from shelfcast.operators.accuracy import forecast_accuracy
-from shelfcast.operators.features import eligible_series, feature_table
+from shelfcast.operators.features import eligible_series, feature_table, with_split
 from shelfcast.operators.replenishment import reorder_recommendations
-from shelfcast.schemas import DAILY_KEY, DOUBLE, LABELS, MODEL_FORECAST, SERIES, TEXT, schema
+from shelfcast.schemas import DAILY_KEY, DOUBLE, LABELS, LONG, MODEL_FORECAST, SERIES, TEXT, schema
 from shelfcast.settings import ForecastSettings, ReorderPolicy
 from shelfcast.sources.result_csv import ForecastResults
 from shelfcast.workspace import materialize
 
-VALIDATION, FORECAST = "validation", "forecast"
+VALIDATION, FORECAST, SIZE = "validation", "forecast", "size"
 
 
 def modelled_rows(history: DataFrame, settings: ForecastSettings) -> DataFrame:
@@ -43,14 +44,14 @@ def forecast_batch(batch: pd.DataFrame, settings: ForecastSettings) -> pd.DataFr
     return ahead.assign(split=FORECAST, sale_date=walk.dates, units_sold=float("nan"), prediction=walk.units)
 
 
-def _predictions(history: DataFrame, settings: ForecastSettings, splits: Sequence[str]) -> DataFrame:
-    steps = [{VALIDATION: validate_batch, FORECAST: forecast_batch}[split] for split in splits]
+def _prediction_columns(history: DataFrame) -> StructType:
     keys = history.select(*(name for name in DAILY_KEY if name in history.columns)).schema
-    return map_series(
-        modelled_rows(history, settings),
-        lambda batch: pd.concat([step(batch, settings) for step in steps]),
-        schema(keys, split=TEXT, units_sold=DOUBLE, prediction=DOUBLE),
-    )
+    return schema(keys, split=TEXT, units_sold=DOUBLE, prediction=DOUBLE)
+
+
+def _predictions(history: DataFrame, settings: ForecastSettings, step: Callable[..., pd.DataFrame]) -> DataFrame:
+    rows = modelled_rows(history, settings)
+    return map_series(rows, lambda batch: step(batch, settings), _prediction_columns(history))
 
 
 def _as_forecast(predictions: DataFrame) -> DataFrame:
@@ -64,7 +65,7 @@ def _as_forecast(predictions: DataFrame) -> DataFrame:
 
 def holdout_predictions(history: DataFrame, settings: ForecastSettings = ForecastSettings()) -> DataFrame:
     """Each series' last complete rows with a ``prediction`` from true lags, neither floored nor rounded."""
-    return _predictions(history, settings, [VALIDATION]).drop("split")
+    return _predictions(history, settings, validate_batch).drop("split")
 
 
 def validation_metrics(held_out: DataFrame) -> DataFrame:
@@ -79,16 +80,34 @@ def validation_metrics(held_out: DataFrame) -> DataFrame:
 
 def demand_forecast(history: DataFrame, settings: ForecastSettings = ForecastSettings()) -> DataFrame:
     """Each series' ``forecast_units``, to one place, for the days after its own last date."""
-    return _as_forecast(_predictions(history, settings, [FORECAST]))
+    return _as_forecast(_predictions(history, settings, forecast_batch))
 
 
 def forecast_results(
     history: DataFrame, settings: ForecastSettings = ForecastSettings(), policy: ReorderPolicy = ReorderPolicy()
 ) -> ForecastResults:
     """Forecast, validation metrics and reorder advice from one pass over a labelled history."""
+    return results_and_sizes(history, settings, policy)[0]
+
+
+def results_and_sizes(
+    history: DataFrame, settings: ForecastSettings, policy: ReorderPolicy
+) -> tuple[ForecastResults, DataFrame]:
+    """The results, and from the same pass the ``daily_rows`` of every series, modelled or not."""
     if policy.lead_days > settings.horizon_days:
         raise ValueError(f"{policy.lead_days} lead days do not fit a forecast of {settings.horizon_days} days")
-    predictions = materialize(_predictions(history, settings, [VALIDATION, FORECAST]))
-    forecast = _as_forecast(predictions).to(MODEL_FORECAST)
-    metrics = validation_metrics(predictions.where(F.col("split") == VALIDATION))
-    return ForecastResults(forecast, metrics, reorder_recommendations(forecast, policy))
+
+    def count_and_fit(batch: pd.DataFrame) -> pd.DataFrame:
+        sizes = batch.groupby("series").size().to_numpy()
+        parts = [repeat_series(batch, 1).assign(split=SIZE, prediction=float("nan"), daily_rows=sizes)]
+        if len(batch := batch[batch["is_eligible"]]):
+            batch = batch.assign(series=batch.groupby("series").ngroup())
+            parts += [validate_batch(batch, settings), forecast_batch(batch, settings)]
+        return pd.concat(parts)
+
+    rows = with_split(feature_table(by_series(history)), settings)
+    output = materialize(map_series(rows, count_and_fit, schema(_prediction_columns(history), daily_rows=LONG)))
+    forecast = _as_forecast(output).to(MODEL_FORECAST)
+    metrics = validation_metrics(output.where(F.col("split") == VALIDATION))
+    sizes = output.where(F.col("split") == SIZE).select(*SERIES, "daily_rows")
+    return ForecastResults(forecast, metrics, reorder_recommendations(forecast, policy)), sizes

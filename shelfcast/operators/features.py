@@ -100,22 +100,22 @@ def series_eligibility(features: DataFrame, settings: ForecastSettings = Forecas
     )
 
 
-def eligible_series(features: DataFrame, settings: ForecastSettings = ForecastSettings()) -> DataFrame:
-    """All rows of the series that can be modelled, each with its ``split``.
+def with_split(features: DataFrame, settings: ForecastSettings = ForecastSettings()) -> DataFrame:
+    """Add whether a row's series ``is_eligible`` for a model, and the row's ``split``.
 
     A series' last complete rows are "validation" and its other complete rows "train". Incomplete
-    rows have no split, but stay because a forecast looks back on them.
+    rows have no split.
     """
-    window = series_window(history_order(features))
-    complete = F.when(is_complete(), 1)
-    counted = features.withColumns(
-        {"_complete": F.count(complete).over(whole(window)), "_number": F.count(complete).over(so_far(window))}
-    )
-    is_held_out = F.col("_number") > F.col("_complete") - settings.holdout_rows
+    window, complete = series_window(history_order(features)), F.when(is_complete(), 1)
+    all_complete, number = (F.count(complete).over(frame(window)) for frame in (whole, so_far))
+    is_held_out = number > all_complete - settings.holdout_rows
     split = F.when(is_complete(), F.when(is_held_out, "validation").otherwise("train"))
-    return counted.where(F.col("_complete") >= settings.min_complete_rows).select(
-        *features.columns, split.alias("split")
-    )
+    return features.withColumns({"split": split, "is_eligible": all_complete >= settings.min_complete_rows})
+
+
+def eligible_series(features: DataFrame, settings: ForecastSettings = ForecastSettings()) -> DataFrame:
+    """The series that can be modelled, with each row's ``split``. Incomplete rows stay, for a forecast looks back."""
+    return with_split(features, settings).where("is_eligible").drop("is_eligible")
 
 
 def holdout_split(features: DataFrame, settings: ForecastSettings = ForecastSettings()) -> DataFrame:
