@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.exact import or_zero, positive_ratio
-from shelfcast.models.diagnostics import recursive_backtest
-from shelfcast.models.forecaster import demand_forecast
+from shelfcast.functions.windows import series_window, whole
+from shelfcast.models.diagnostics import replay
+from shelfcast.models.forecaster import demand_forecast, modelled_rows
 from shelfcast.models.pooled_forecasts import cold_start_forecast
 from shelfcast.models.series_batches import by_series
 from shelfcast.operators.balance import join_facts
@@ -17,19 +18,27 @@ from shelfcast.schemas import SERIES, SERIES_DAY, UNITS_TOTAL
 from shelfcast.settings import HORIZON_DAYS, ForecastSettings, ReorderPolicy
 
 
-def forecast_value_added(sales: DataFrame, issued: DataFrame, origins: int = 2) -> DataFrame:
+def forecast_value_added(
+    sales: DataFrame, issued: DataFrame, settings: ForecastSettings = ForecastSettings()
+) -> DataFrame:
     """Per series, the error of the boosted forecast and of the ``issued`` one, on equal terms.
 
-    The model is replayed from past dates, and compared only on days that an issue of the same date
-    also forecast. ``error_saved`` is the share of the planners' error that the model avoids.
+    The model is replayed from the date of every issue by which the series had enough history, and
+    both are scored on all days of that plan that have sold since. ``error_saved`` is the share of
+    the planners' error that the model avoids.
     """
     planned = (
-        issued.where(F.col("forecast_units").isNotNull())
+        issued.where(F.col("forecast_units").isNotNull() & (F.col("forecast_date") > F.col("issue_date")))
         .select(*SERIES, "issue_date", "forecast_date", F.col("forecast_units").cast("double"))
         .toDF(*SERIES, "origin", "sale_date", "planned_units")
         .distinct()
     )
-    replayed = recursive_backtest(series_days(sales), last_sale_date(sales), origins)
+    spans = planned.groupBy(*SERIES, "origin").agg(F.max("sale_date").alias("plan_end"))
+    spans = spans.groupBy(*SERIES).agg(F.collect_list(F.struct("origin", "plan_end")).alias("spans"))
+    # The history is shuffled by series once, and only then copied for each issue.
+    rows = join_facts(modelled_rows(day_history(series_days(sales)), settings), spans, SERIES)
+    rows = rows.select("*", F.inline("spans")).where(F.col("sale_date") <= F.col("plan_end"))
+    replayed = replay(rows.drop("spans", "plan_end"), settings)
     return (
         join_facts(replayed, planned, ["origin", *SERIES_DAY])
         .groupBy(*SERIES)
@@ -55,9 +64,18 @@ def whole_range_orders(sales: DataFrame, policy: ReorderPolicy = ReorderPolicy()
     """An order for every series that still sells, with the ``method`` that forecast it.
 
     The forecaster alone leaves young series without any advice. Here they get the cold start forecast.
+    A series still sells if it has a day less than a horizon ago. Every plan covers the horizon after
+    today, so a series that has been silent for some days is first walked through them.
     """
     today, day = last_sale_date(sales), F.col("forecast_date")
-    established = demand_forecast(day_history(series_days(sales))).withColumn("method", F.lit("boosted"))
+    last_sold = F.max("sale_date").over(whole(series_window()))
+    selling = by_series(day_history(series_days(sales))).withColumn("silent_days", F.datediff(today, last_sold))
+    far_enough = ForecastSettings(horizon_days=2 * HORIZON_DAYS - 1)
+    established = (
+        demand_forecast(selling.where(F.col("silent_days") < HORIZON_DAYS), far_enough)
+        .where(F.datediff(day, today).between(1, HORIZON_DAYS))
+        .withColumn("method", F.lit("boosted"))
+    )
     young = (
         cold_start_forecast(sales)
         .where(F.col("origin") == today)
@@ -65,9 +83,7 @@ def whole_range_orders(sales: DataFrame, policy: ReorderPolicy = ReorderPolicy()
             *SERIES, day, F.bround("forecast_units", 1).alias("forecast_units"), F.lit("cold_start").alias("method")
         )
     )
-    first_step = F.col("steps")[0]
     plans = forecast_plans(established.unionByName(young), carry=["method"])
-    still_sells = F.datediff(today, F.date_sub(first_step["forecast_date"], 1)) < HORIZON_DAYS
-    return with_reorder_point(plans.where(still_sells), policy).select(
-        *SERIES, first_step["method"].alias("method"), "recommended_reorder_qty", "reorder_before"
+    return with_reorder_point(plans, policy).select(
+        *SERIES, F.col("steps")[0]["method"].alias("method"), "recommended_reorder_qty", "reorder_before"
     )

@@ -8,18 +8,18 @@ from dataclasses import replace
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfcast.functions.calendar import is_festive
 from shelfcast.functions.exact import ratio
 from shelfcast.functions.windows import series_window, whole
 from shelfcast.models.forecaster import VALIDATION, forecast_batch, modelled_rows
-from shelfcast.models.recursion import fit_rows, predict_rows, walk_forward
+from shelfcast.models.recursion import feature_matrix, fit_rows, predict_rows, walk_forward
 from shelfcast.models.series_batches import map_series, repeat_series
 from shelfcast.operators.features import FEATURES, complete_feature_rows, day_history, is_complete
 from shelfcast.schemas import DATE, DOUBLE, INT, LONG, SERIES, SERIES_DAY, SERIES_IDS, TEXT, UNITS_TOTAL, schema
-from shelfcast.settings import ForecastSettings
+from shelfcast.settings import BoostingSettings, ForecastSettings
 
 # A residual spread below this is rounding noise, against which no day is scored.
 MIN_RESIDUAL_SPREAD = 1e-6
@@ -34,27 +34,36 @@ def recursive_backtest(
     planner really gets. A series takes part where it has a day on the origin and enough history.
     """
     horizon, day, origin = settings.horizon_days, F.col("sale_date"), F.col("origin")
-    key = [*SERIES, "origin"]
-    replay = whole(Window.partitionBy(*key).orderBy("sale_date"))
-    training_rows = F.count_if(is_complete() & (day <= origin)).over(replay)
     rows = (
         modelled_rows(day_history(days), settings)
         .withColumn("periods_back", F.explode(F.sequence(F.lit(1), F.lit(origins))))
         .withColumn("origin", F.date_sub(last_date, F.col("periods_back") * horizon))
         .where(day <= F.date_add(origin, horizon))
-        .withColumn("takes_part", F.bool_or(day == origin).over(replay) & (training_rows >= settings.min_complete_rows))
-        .where("takes_part")
-        .withColumn("is_past", day <= origin)
-        .drop("periods_back", "takes_part")
+        .withColumn("sold_on_origin", F.bool_or(day == origin).over(_replay_window()))
+        .where("sold_on_origin")
     )
+    return replay(rows.drop("periods_back", "sold_on_origin"), settings)
+
+
+def _replay_window() -> WindowSpec:
+    return whole(Window.partitionBy(*SERIES, "origin").orderBy("sale_date"))
+
+
+def replay(rows: DataFrame, settings: ForecastSettings) -> DataFrame:
+    """For modelled rows with an ``origin``: fit on those up to it, if they are enough, and forecast all after it."""
+    is_past = F.col("sale_date") <= F.col("origin")
+    trained, scored = (F.count_if(kind).over(_replay_window()) for kind in (is_complete() & is_past, ~is_past))
+    rows = rows.withColumns({"is_past": is_past, "takes_part": (trained >= settings.min_complete_rows) & (scored > 0)})
 
     def replay_batch(batch: pd.DataFrame) -> pd.DataFrame:
-        forecast = forecast_batch(batch[batch["is_past"]], settings)[["series", "sale_date", "prediction"]]
-        scored = batch[~batch["is_past"]].merge(forecast, on=["series", "sale_date"])
-        return scored.rename(columns={"units_sold": "actual_units", "prediction": "forecast_units"})
+        past, future = batch[batch["is_past"]], batch[~batch["is_past"]]
+        starts, ends = (part.groupby("series")["sale_date"].last().to_numpy("datetime64[D]") for part in (past, future))
+        forecast = forecast_batch(past, replace(settings, horizon_days=(ends - starts).max().item().days))
+        matched = future.merge(forecast[["series", "sale_date", "prediction"]], on=["series", "sale_date"])
+        return matched.rename(columns={"units_sold": "actual_units", "prediction": "forecast_units"})
 
     columns = schema(schema(origin=DATE), SERIES_IDS, sale_date=DATE, actual_units=DOUBLE, forecast_units=DOUBLE)
-    return map_series(rows, replay_batch, columns, key)
+    return map_series(rows.where("takes_part"), replay_batch, columns, [*SERIES, "origin"])
 
 
 def model_tuning(
@@ -139,24 +148,43 @@ def promotion_timing(
     return options.withColumn("is_best", F.row_number().over(best_first) == 1)
 
 
+def _occasion_lift(batch: pd.DataFrame, learn_from: np.ndarray) -> np.ndarray:
+    """Each row's product of its series' weekend, promotion and festive lifts.
+
+    They are a ridge regression of the logarithm of the units moved, in which one freak day counts little.
+    """
+    occasions = feature_matrix(batch.assign(always=1), ["always", "is_weekend", "on_promotion", "is_festive"])
+    moved, series = batch["units_sold"].abs(), batch["series"].to_numpy()
+    # Days without sales need a logarithm too: the offset is a tenth of the typical units.
+    offset = 0.1 * (1 + moved[learn_from].groupby(series[learn_from]).median().to_numpy()[series])
+    known, starts = occasions * learn_from[:, None], np.searchsorted(series, np.unique(series))
+    gram = np.add.reduceat(known[:, :, None] * known[:, None, :], starts) + np.diag([0, 0.5, 0.5, 0.5])
+    moments = np.add.reduceat(known * np.log(moved.to_numpy() + offset)[:, None], starts)
+    log_lifts = np.linalg.solve(gram, moments[:, :, None])[series, 1:, 0]
+    return np.exp((occasions[:, 1:] * log_lifts).sum(axis=1))
+
+
 def model_anomalies(
-    days: DataFrame, threshold: float = 3.0, min_leaf_rows: int = 5, settings: ForecastSettings = ForecastSettings()
+    days: DataFrame,
+    threshold: float = 3.0,
+    settings: ForecastSettings = ForecastSettings(boosting=BoostingSettings(trees=60, min_leaf_rows=20)),
 ) -> DataFrame:
     """Score every day against what a model expects of it, so promotions and festivals raise no alert.
 
     A model that had seen a freak day would learn to expect it. Each series therefore gets two
-    models on alternate days, and a day is scored by the one that did not see it. For the same reason
-    they learn from units that are held to the series' 99th percentile.
+    models on alternate days, and a day is scored by the one that did not see it. Trees cannot learn
+    a day on which rare occasions coincide, so the occasions' lifts are multiplied out first. What is left
+    needs only a small model, and a large one would raise alerts with its own noise.
     """
-    names, boosting = [*FEATURES, "is_festive"], replace(settings.boosting, min_leaf_rows=min_leaf_rows)
+    names, boosting = [*FEATURES, "is_festive"], settings.boosting
 
     def expect(batch: pd.DataFrame) -> pd.DataFrame:
         is_odd = (batch.groupby("series").cumcount().to_numpy() & 1).astype(bool)
-        ceiling = batch.groupby("series")["units_sold"].transform("quantile", 0.99, "lower")
-        training, expected = batch.assign(units_sold=np.minimum(batch["units_sold"], ceiling)), np.empty(len(batch))
+        expected = np.empty(len(batch))
         for scored in is_odd, ~is_odd:
-            model, _ = fit_rows(training[~scored], boosting, names)
-            expected[scored] = predict_rows(model, batch[scored], names)
+            lift = _occasion_lift(batch, learn_from=~scored)
+            model, _ = fit_rows(batch.assign(units_sold=batch["units_sold"] / lift)[~scored], boosting, names)
+            expected[scored] = predict_rows(model, batch[scored], names) * lift[scored]
         return batch.assign(units=batch["units_sold"], expected_units=np.maximum(expected, 0))
 
     rows = complete_feature_rows(modelled_rows(day_history(days), settings)).withColumn(

@@ -282,17 +282,20 @@ def test_cold_start_forecast(chain):
 
 
 def test_forecast_value_added(chain):
+    found = chain.query("forecast_value_added")
     planned = chain.sql(
-        """SELECT DISTINCT store_id, product_id, issue_date AS origin, forecast_date AS sale_date,
+        """SELECT DISTINCT store_id, product_id, issue_date, forecast_date AS sale_date,
                   forecast_units::DOUBLE AS planned
-           FROM planner_forecasts WHERE forecast_units IS NOT NULL"""
+           FROM planner_forecasts WHERE forecast_units IS NOT NULL AND forecast_date > issue_date"""
     )
-    both = chain.query("recursive_backtest").merge(planned)
-    misses = both.eval("model = abs(forecast_units - actual_units)").eval("planner = abs(planned - actual_units)")
-    expected = misses.groupby(SERIES, as_index=False).agg(
-        days=("model", "size"), model_mae=("model", "mean"), planner_mae=("planner", "mean")
-    )
-    assert_same(chain.query("forecast_value_added"), expected, *expected.columns)
+    matured = chain.days.query("number == 74").set_index(SERIES)["sale_date"].rename("matured")
+    scored = planned.merge(chain.days).join(matured, on=SERIES).query("matured <= issue_date")
+    misses = scored.eval("miss = abs(planned - units)").groupby(SERIES, as_index=False)
+    expected = misses.agg(days=("miss", "size"), planner_mae=("miss", "mean"))
+    assert_same(found, expected, *expected.columns)
+    assert_usable(found["model_mae"])
+    if chain.is_realistic:
+        assert scored["issue_date"].nunique() >= 7
 
 
 def test_unconstrained_forecast(chain):
@@ -307,6 +310,7 @@ def test_whole_range_orders(chain):
     expected = selling.assign(method=np.where(selling["number"] >= 74, "boosted", "cold_start"))
     assert_same(found, expected, *SERIES, "method")
     assert_usable(found["recommended_reorder_qty"])
+    assert (found["reorder_before"] == chain.last_date + 5 * DAY).all()
 
 
 def test_stockout_risk(chain):
