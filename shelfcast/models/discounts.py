@@ -1,9 +1,10 @@
 """Which products each store should discount, when and how deeply.
 
 A promotion at discount ``d`` is expected to sell ``base x display lift x (1 - d) ^ elasticity``:
-the base is the shared model's forecast, the elasticity is the response to the price itself, and the
-display lift is what being promoted adds beyond the lower price. Both are learned per product and
-pulled toward the product's category, and the category toward the chain, where data is thin.
+the base is the shared model's forecast with the series' own weekday pattern, the elasticity is the
+response to the price itself, and the display lift is what being promoted adds beyond the lower price.
+Both are learned per product and pulled toward the product's category, and the category toward the
+chain, where data is thin.
 """
 
 from collections.abc import Sequence
@@ -105,7 +106,7 @@ def promotion_plan(
     fit, response = run_together(
         sales.sparkSession, lambda: fit_pooled(sales, 1, horizon_days), lambda: price_response(sales, products)
     )
-    dates = fit.over_horizon(fit.levels).select(
+    dates = fit.with_own_weekdays(fit.over_horizon(fit.levels)).select(
         *SERIES,
         F.col("forecast_date").alias("promotion_date"),
         (F.col("level_middle") * F.col("pattern")).alias("base_units"),

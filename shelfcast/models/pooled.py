@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.calendar import dates_after, is_festive
-from shelfcast.functions.exact import ratio
+from shelfcast.functions.exact import or_zero, ratio
 from shelfcast.functions.windows import series_window
 from shelfcast.operators.balance import join_facts
 from shelfcast.operators.demand import last_sale_date, recent_sales, series_days
@@ -28,9 +28,7 @@ from shelfcast.workspace import materialize, run_together
 HALF_LIVES = {"short": 4, "middle": 14, "long": 56}
 # The days of a store's or product's own data that weigh as much as the chain's effect.
 PRIOR_DAYS = 7
-MIN_EFFECT = 0.05
-# A day counts as at most this many of the series' typical sales, so that a bulk order or a mass of
-# repeated rows does not bend the effects that other series share.
+# A day at this many times the series' typical sales weighs half as much as a usual one.
 FREAK_FACTOR = 10
 ORDINARY, FESTIVE = "ordinary", "festive"
 
@@ -50,6 +48,7 @@ class PooledFit:
     occasion_effects: DataFrame
     levels: DataFrame
     actuals: DataFrame
+    cells: DataFrame
     horizon_days: int
 
     def over_horizon(self, series: DataFrame) -> DataFrame:
@@ -65,6 +64,16 @@ class PooledFit:
         patterned = _with_pattern(dates, self.weekday_effects, self.occasion_effects)
         return join_facts(patterned, self.actuals, ["forecast_date", *SERIES], "left")
 
+    def with_own_weekdays(self, dates: DataFrame) -> DataFrame:
+        """Rows of ``over_horizon``, with the series' own weekday effect, pulled toward its store's, in ``pattern``."""
+        own = _moved(self.cells.where(F.col("occasion") == ORDINARY), *SERIES, "weekday")
+        store = F.col("weekday_effect")
+        own = own.join(self.weekday_effects, ["origin", "store_id", "weekday"]).select(
+            *SERIES_AT_ORIGIN, "weekday", (_pulled_toward(store) / store).alias("own_effect")
+        )
+        dates = join_facts(dates, own, [*SERIES_AT_ORIGIN, "weekday"], "left")
+        return dates.withColumn("pattern", F.col("pattern") * F.coalesce("own_effect", F.lit(1.0))).drop("own_effect")
+
 
 def fit_pooled(sales: DataFrame, origins: int, horizon_days: int = HORIZON_DAYS) -> PooledFit:
     """Fit the shared model as of the latest date and the ``origins - 1`` horizons before it."""
@@ -82,7 +91,7 @@ def fit_pooled(sales: DataFrame, origins: int, horizon_days: int = HORIZON_DAYS)
         (~F.col("promoted") & ~F.col("stockout")).alias("is_plain_day"),
     )
     levels = materialize(_levels(_with_pattern(active, weekday_effects, occasion_effects)))
-    return PooledFit(weekday_effects, occasion_effects, levels, actuals, horizon_days)
+    return PooledFit(weekday_effects, occasion_effects, levels, actuals, cells, horizon_days)
 
 
 def serving_origins(rows: DataFrame, served: int, lessons: int) -> DataFrame:
@@ -95,16 +104,17 @@ def serving_origins(rows: DataFrame, served: int, lessons: int) -> DataFrame:
     return rows.where(F.col("actual_units").isNotNull()).withColumn("periods_back", F.explode(learners))
 
 
-def _tamed(days: DataFrame, known_from: Column) -> DataFrame:
-    """Units as doubles from 0 up to ``FREAK_FACTOR`` times the geometric mean of the series' sales.
+def _with_trust(days: DataFrame, known_from: Column) -> DataFrame:
+    """Units as doubles, and a weight ``trust`` that falls smoothly from 1 as they leave the series' typical sales.
 
-    That mean covers the days up to a day itself or, if that is later, up to ``known_from``.
+    No value is altered or dropped, but a bulk order or a mass of repeated rows cannot bend the effects
+    that other series share. Typical is the geometric mean up to the day itself or, if later, ``known_from``.
     """
     units = F.col("units").cast("double")
-    typical = F.exp(F.avg(F.log(F.when(units > 0, units))).over(series_window(["known_on"])))
-    return days.withColumn("known_on", F.greatest("sale_date", known_from)).withColumn(
-        "units", F.greatest(F.least(units, FREAK_FACTOR * typical), F.lit(0.0))
-    )
+    typical = F.exp(F.avg(F.log(F.when(units != 0, F.abs(units)))).over(series_window(["known_on"])))
+    trust = 1 / (1 + or_zero(units / (FREAK_FACTOR * typical)) ** 4)
+    dated = days.withColumn("known_on", F.greatest("sale_date", known_from))
+    return dated.withColumns({"units": units, "trust": trust})
 
 
 def _cells(sales: DataFrame, origins: int, horizon_days: int) -> DataFrame:
@@ -116,13 +126,14 @@ def _cells(sales: DataFrame, origins: int, horizon_days: int) -> DataFrame:
         .when(is_festive(day), FESTIVE)
         .otherwise(ORDINARY)
     )
-    weights = {name: F.pow(0.5, F.datediff("origin", day) / days) for name, days in HALF_LIVES.items()}
+    units, trust = F.col("units"), F.col("trust")
+    weights = {name: trust * F.pow(0.5, F.datediff("origin", day) / days) for name, days in HALF_LIVES.items()}
     series, is_ordinary = Window.partitionBy(*SERIES_AT_ORIGIN), F.col("occasion") == ORDINARY
-    usual = ratio(*(F.sum(F.when(is_ordinary, F.col(name))).over(series) for name in ("units", "days")))
+    usual = ratio(*(F.sum(F.when(is_ordinary, F.col(name))).over(series) for name in ("moved", "trust")))
     return (
         # Days are shuffled by series here, once, and only then copied for each origin.
-        _tamed(series_days(sales), known_from=F.date_sub(today, (origins - 1) * horizon_days))
-        .select(*SERIES, day, "units", F.weekday(day).alias("weekday"), occasion.alias("occasion"))
+        _with_trust(series_days(sales), known_from=F.date_sub(today, (origins - 1) * horizon_days))
+        .select(*SERIES, day, units, trust, F.weekday(day).alias("weekday"), occasion.alias("occasion"))
         .withColumn("periods_back", F.explode(F.lit(list(range(origins)))))
         .withColumn("origin", F.date_sub(today, F.col("periods_back") * horizon_days))
         .where(day <= F.col("origin"))
@@ -130,7 +141,8 @@ def _cells(sales: DataFrame, origins: int, horizon_days: int) -> DataFrame:
         .groupBy(*SERIES_AT_ORIGIN, "periods_back", "weekday", "occasion")
         .agg(
             F.count("*").alias("days"),
-            F.sum("units").alias("units"),
+            F.sum(trust).alias("trust"),
+            F.sum(trust * F.abs(units)).alias("moved"),
             F.max(day).alias("last_date"),
             *(F.sum(name).alias(f"days_{name}") for name in weights),
             *(F.sum(F.col(name) * F.col("units")).alias(f"units_{name}") for name in weights),
@@ -140,22 +152,25 @@ def _cells(sales: DataFrame, origins: int, horizon_days: int) -> DataFrame:
     )
 
 
+def _moved(cells: DataFrame, *by: str) -> DataFrame:
+    """The units that ``moved``, sold or returned, and the ``usual`` ones of as many ordinary days."""
+    usual = (F.col("trust") * F.col("usual_units")).alias("usual")
+    known = cells.where(F.col("usual_units") > 0).select("origin", *by, "trust", "moved", usual)
+    return known.groupBy("origin", *by).agg(*(F.sum(name).alias(name) for name in ("trust", "moved", "usual")))
+
+
+def _pulled_toward(prior: Column) -> Column:
+    return shrink(ratio(F.col("moved"), F.col("usual")), F.col("trust"), prior, PRIOR_DAYS)
+
+
 def _effects(cells: DataFrame, owner: str, slot: str) -> DataFrame:
-    """Units in a ``slot`` over what the same series sell on ordinary days, per store or product."""
-    own = (
-        cells.where(F.col("usual_units") > 0)
-        .groupBy("origin", owner, slot)
-        .agg(
-            F.sum("days").alias("days"),
-            F.sum("units").alias("units"),
-            F.sum(F.col("days") * F.col("usual_units")).alias("usual"),
-        )
-    )
+    """Units moved in a ``slot`` over the usual ones, per store or product. The priors keep it above 0."""
+    own = _moved(cells, owner, slot)
     # One row per origin and weekday or occasion.
-    chain = own.groupBy("origin", slot).agg(ratio(F.sum("units"), F.sum("usual")).alias("chain"))
-    effect = shrink(ratio(F.col("units"), F.col("usual")), F.col("days"), F.col("chain"), PRIOR_DAYS)
+    chain = own.groupBy("origin", slot).agg(*(F.sum(name).alias(name) for name in ("trust", "moved", "usual")))
+    chain = chain.select("origin", slot, _pulled_toward(F.lit(1.0)).alias("chain"))
     return own.join(F.broadcast(chain), ["origin", slot]).select(
-        "origin", owner, slot, F.greatest(effect, F.lit(MIN_EFFECT)).alias(f"{slot}_effect")
+        "origin", owner, slot, _pulled_toward(F.col("chain")).alias(f"{slot}_effect")
     )
 
 
@@ -176,7 +191,7 @@ def _levels(cells: DataFrame) -> DataFrame:
     scatter = F.sum(F.col("squares_long") - ratio(F.col("units_long") ** 2, F.col("days_long")))
     return cells.groupBy(*SERIES_AT_ORIGIN, "periods_back").agg(
         F.sum("days").alias("history_days"),
-        ratio(F.sqrt(F.greatest(scatter, F.lit(0.0)) * F.sum("days_long")), F.sum("units_long")).alias("noise"),
+        ratio(F.sqrt(F.abs(scatter) * F.sum("days_long")), F.abs(F.sum("units_long"))).alias("noise"),
         *(evidence[name].alias(f"evidence_{name}") for name in HALF_LIVES),
         *(ratio(F.sum(f"units_{name}"), evidence[name]).alias(f"level_{name}") for name in HALF_LIVES),
     )

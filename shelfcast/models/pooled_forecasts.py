@@ -30,6 +30,11 @@ def _is_served() -> Column:
     return F.col("periods_back") < SERVED_ORIGINS
 
 
+def _signed_log(level: Column) -> Column:
+    """A logarithmic size that is also defined for a series with more returns than sales."""
+    return F.signum(level) * F.log1p(F.abs(level))
+
+
 def global_model_forecast(
     sales: DataFrame, lessons: int = 3, min_days: int = 14, horizon_days: int = HORIZON_DAYS
 ) -> DataFrame:
@@ -47,8 +52,10 @@ def global_model_forecast(
         movements = fit.levels.groupBy("origin", owner).agg(movement.alias(f"{owner}_movement"))
         series = join_lookup(series, movements, ["origin", owner])
 
-    # Large and small series share coefficients, so each row is scaled to a like amount of noise.
-    scale = F.col("pattern") / F.sqrt(1 + middle)
+    # Large and small series share coefficients, so each row is scaled to a like amount of noise. Errors
+    # have heavy tails, so a row also weighs less the further it lies from the level, on either side.
+    surprise, size = F.col("actual_units") / F.col("pattern") - middle, 1 + F.abs(middle)
+    scale = F.col("pattern") / F.sqrt(size + surprise * surprise / size)
     distance = F.datediff("forecast_date", "origin") / horizon_days
     signals = [
         short - middle,
@@ -57,8 +64,6 @@ def global_model_forecast(
         middle * F.col("store_id_movement"),
         middle * F.col("product_id_movement"),
     ]
-    # No day counts as further above the level than a day without sales is below it, give or take a unit.
-    surprise = F.least(F.col("actual_units") / F.col("pattern") - middle, middle + 1)
     rows = materialize(fit.over_horizon(series))
     weights = grouped_ridge(
         serving_origins(rows.where("is_plain_day"), SERVED_ORIGINS, lessons),
@@ -100,17 +105,17 @@ def forecast_intervals(
             "forecast_date",
             "actual_units",
             centre.alias("centre"),
-            (centre * or_zero("noise")).alias("spread"),
+            (F.abs(centre) * or_zero("noise")).alias("spread"),
             sum((centre > edge).cast("int") for edge in VOLUME_BANDS).alias("band"),
         )
     )
-    # On a grid the errors have at most 2,001 values, which keeps the exact percentile's state small.
+    # The sketch takes in every error, and finds each quantile to within a ten-thousandth of their number.
     miss = (F.col("actual_units") - F.col("centre")) / F.col("spread")
-    error = F.round(F.greatest(F.least(miss, F.lit(10)), F.lit(-10)), 2)
+    offsets = F.percentile_approx(miss, [share for share, _ in QUANTILES.values()], 10_000)
     learned = (
         serving_origins(rows.where(F.col("spread") > 0), SERVED_ORIGINS, lessons)
         .groupBy("periods_back", "band")
-        .agg(F.count("*").alias("errors"), F.percentile(error, [q for q, _ in QUANTILES.values()]).alias("offsets"))
+        .agg(F.count("*").alias("errors"), offsets.alias("offsets"))
     )
 
     def quantile(index: int, normal: float) -> Column:
@@ -140,7 +145,8 @@ def cold_start_forecast(
     times the store's strength in its established products.
     """
     fit = fit_pooled(sales, SERVED_ORIGINS, horizon_days)
-    established = fit.levels.where(F.col("history_days") > max_days).withColumn("size", F.log1p("level_middle"))
+    own = _signed_log(F.col("level_middle"))
+    established = fit.levels.where(F.col("history_days") > max_days).withColumn("size", own)
     products = established.groupBy("origin", "product_id").agg(F.avg("size").alias("product_size"))
     stores = (
         join_lookup(established, products, ["origin", "product_id"])
@@ -150,7 +156,6 @@ def cold_start_forecast(
     young = fit.levels.where(F.col("history_days") <= max_days)
     young = join_lookup(young, products, ["origin", "product_id"], "left")
     young = join_lookup(young, stores, ["origin", "store_id"], "left")
-    own = F.log1p("level_middle")
     suggested = F.coalesce(F.col("product_size") + or_zero("store_strength"), own)
     level = F.greatest(F.expm1(shrink(own, F.col("evidence_middle"), suggested, peer_days)), F.lit(0.0))
     return fit.over_horizon(young.withColumn("level", level)).select(
