@@ -27,8 +27,6 @@ from shelfcast.operators.ordering import top_rows
 from shelfcast.schemas import DOUBLE, INT, TEXT, schema
 from shelfcast.workspace import materialize
 
-MAX_CENTRES = 4096
-SAMPLE_PRODUCTS = 500
 NEIGHBOURS = schema(product_id=TEXT, position=INT, neighbour_id=TEXT, correlation=DOUBLE)
 
 
@@ -66,10 +64,13 @@ def weekly_patterns(sales: DataFrame, weeks: int = 52) -> DataFrame:
     )
 
 
-def similar_products(patterns: DataFrame, count: int = 5, recall: float = 0.98, block_size: int = 2000) -> DataFrame:
+def similar_products(
+    patterns: DataFrame, count: int = 5, recall: float = 0.98, block_size: int = 2000, calibration_products: int = 500
+) -> DataFrame:
     """The ``count`` best correlated other products of each, of which about ``recall`` are the true best.
 
-    A ``recall`` of 1 searches every block, which is exact.
+    Every product is indexed and searched in the same way. At most ``calibration_products`` serve to
+    measure the depth. A ``recall`` of 1 searches every block, which is exact.
     """
     patterns = materialize(patterns)
     products = patterns.count()
@@ -79,14 +80,15 @@ def similar_products(patterns: DataFrame, count: int = 5, recall: float = 0.98,
     index = _build_index(patterns, products, block_size)
     all_blocks = int(index.block_counts.sum())
 
-    sample = patterns.orderBy(F.xxhash64("product_id"), "product_id").limit(SAMPLE_PRODUCTS)
-    found = materialize(_search(use_all_cores(materialize(sample)), index, all_blocks, count))
-    if products > SAMPLE_PRODUCTS:
-        depth = all_blocks if recall >= 1 else 1 + found.agg(F.percentile_approx("depth", recall)).first()[0]
-        # Products whose blocks hold too few others search again, twice as deep, until they have enough.
-        while not (waiting := materialize(patterns.join(found, "product_id", "left_anti"))).isEmpty():
-            found = materialize(found.unionByName(_search(waiting, index, min(depth, all_blocks), count)))
-            depth *= 2
+    sample = materialize(patterns.orderBy(F.xxhash64("product_id"), "product_id").limit(calibration_products))
+    true_neighbours = _search(use_all_cores(sample), index, all_blocks, count)
+    depth = all_blocks if recall >= 1 else 1 + true_neighbours.agg(F.percentile_approx("depth", recall)).first()[0]
+
+    found = materialize(_search(patterns, index, depth, count))
+    # Products whose blocks hold too few others search again, twice as deep, until they have enough.
+    while not (waiting := materialize(patterns.join(found, "product_id", "left_anti"))).isEmpty():
+        depth = min(2 * depth, all_blocks)
+        found = materialize(found.unionByName(_search(waiting, index, depth, count)))
     return found.select(*NEIGHBOURS.fieldNames())
 
 
@@ -96,7 +98,7 @@ def _scatter() -> Column:
 
 def _build_index(patterns: DataFrame, products: int, block_size: int) -> _Index:
     vectors = patterns.withColumn("features", array_to_vector("pattern"))
-    groups = max(2, min(math.isqrt(products), MAX_CENTRES))
+    groups = max(2, math.isqrt(products))
     model = KMeans(k=groups, predictionCol="group", initMode="random", maxIter=5, seed=42).fit(vectors)
     centres = np.array(model.clusterCenters())
     block_counts = np.ceil(np.array(model.summary.clusterSizes[: len(centres)]) / block_size).astype(int)
