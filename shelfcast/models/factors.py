@@ -19,8 +19,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.literals import array_literal
+from shelfcast.models.series_batches import by_series
 from shelfcast.schemas import DOUBLE, LONG, SERIES, TEXT, UNITS_TOTAL, schema
-from shelfcast.workspace import run_together, scratch_folder, stash
+from shelfcast.workspace import cached, run_together, scratch_folder, stash
 
 FACTORS = schema(dimension=TEXT, member=TEXT, days=LONG, actual_units=UNITS_TOTAL, factor=DOUBLE)
 
@@ -77,7 +78,9 @@ def demand_factors(days: DataFrame, tolerance: float = 0.00095, max_sweeps: int
         calendar = _Calendar(dict(dates.select("day", F.col("units").cast("double")).collect()))
         if not calendar.days:
             return days.sparkSession.createDataFrame([], FACTORS)
-        return stash(_normalised(_rake(series, calendar, scratch, tolerance, max_sweeps), dates, calendar))
+        # Held by series, so that the day lists stay in place while each sweep's factors come to them.
+        with cached(by_series(series.withColumn("sold", F.col("sold.day")))) as held:
+            return stash(_normalised(_rake(held, calendar, scratch, tolerance, max_sweeps), dates, calendar))
 
 
 def _normalised(fit: _Sweeps, dates: DataFrame, calendar: _Calendar) -> DataFrame:
@@ -128,17 +131,18 @@ def _starting_point(fit: _Sweeps) -> tuple[Column, np.ndarray]:
 def _sweep(series: DataFrame, calendar: _Calendar, scratch: str, fit: _Sweeps) -> _Sweeps:
     store_start, date_start = _starting_point(fit)
     started = fit.stores.select("store_id", "logs", "steps", store_start.alias("start"))
-    exposure = F.aggregate("sold.day", F.lit(0.0), lambda total, day: total + calendar.look_up(np.exp(date_start), day))
+    exposure = F.aggregate("sold", F.lit(0.0), lambda total, day: total + calendar.look_up(np.exp(date_start), day))
+    totals = series.select(*SERIES, "days", "units", exposure.alias("exposure"))
 
     def scaled(others: DataFrame, other_id: str, other_factor: Column, own_id: str) -> DataFrame:
         """Per member, the factor that makes its fitted units add up, given the other two factors."""
         return (
-            series.join(others.select(other_id, other_factor.alias("other")), other_id)
+            totals.join(others.select(other_id, other_factor.alias("other")), other_id)
             .groupBy(own_id)
             .agg(
                 F.sum("days").alias("days"),
                 F.sum("units").alias("units"),
-                F.sum(exposure * F.col("other")).alias("rest"),
+                F.sum(F.col("exposure") * F.col("other")).alias("rest"),
             )
             .withColumn("factor", F.col("units") / F.col("rest"))
         )
@@ -152,13 +156,7 @@ def _sweep(series: DataFrame, calendar: _Calendar, scratch: str, fit: _Sweeps) -
         .withColumn("steps", F.array_prepend(F.slice("steps", 1, kept), log_factor - F.col("start"))),
         scratch,
     )
-    rest_by_day = (
-        series.join(stores.select("store_id", F.col("factor").alias("store_factor")), "store_id")
-        .join(products.select("product_id", "factor"), "product_id")
-        .withColumn("day", F.explode("sold.day"))
-        .groupBy("day")
-        .agg(F.sum(F.col("store_factor") * F.col("factor")))
-    )
+    rest_by_day = _rest_by_day(series, stores, products)
     support = F.sum(F.col("units") * log_factor)
     summary = stores.agg(
         F.max(F.abs(steps[0])),
@@ -179,3 +177,14 @@ def _sweep(series: DataFrame, calendar: _Calendar, scratch: str, fit: _Sweeps) -
     return _Sweeps(
         stores, date_logs, date_steps, overlaps, products, likelihood + calendar.units @ date_log, worst_miss
     )
+
+
+def _rest_by_day(series: DataFrame, stores: DataFrame, products: DataFrame) -> DataFrame:
+    """Per day, the sum of store factor times product factor over the series that sold on it."""
+    weights = (
+        series.select(*SERIES)
+        .join(stores.select("store_id", F.col("factor").alias("store_factor")), "store_id")
+        .join(products.select("product_id", "factor"), "product_id")
+        .select(*SERIES, (F.col("store_factor") * F.col("factor")).alias("weight"))
+    )
+    return series.join(weights, list(SERIES)).withColumn("day", F.explode("sold")).groupBy("day").agg(F.sum("weight"))
