@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.operators.ordering import with_position
 from shelfcast.schemas import SERIES_DAY, TEXT, schema
+from shelfcast.sources.result_csv import ROWS_PER_FILE
 from shelfcast.sources.sales_csv import sales_line, write_sales_lines
 
 log = logging.getLogger(__name__)
@@ -14,15 +15,15 @@ log = logging.getLogger(__name__)
 PREVIEW_ROWS = 5
 
 
-def export_sales(sales: DataFrame, folder: str) -> DataFrame:
+def export_sales(sales: DataFrame, folder: str, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
     """Overwrite ``folder`` with sales CSV files that, in name order, run by date, store and product.
 
     Returns every ``line`` with its ``position``.
     """
     lines = with_position(sales.select(*SERIES_DAY, sales_line().alias("line")), [*SERIES_DAY, "line"])
-    write_sales_lines(lines, folder)
-    preview = F.when(F.col("position") <= PREVIEW_ROWS, F.struct("position", "line"))
-    count, first = lines.agg(F.count("*"), F.sort_array(F.collect_list(preview))["line"]).first()
+    write_sales_lines(lines, folder, rows_per_file)
+    # The lines lie in order, so these two read only the first and the last block.
+    first, count = [row.line for row in lines.take(PREVIEW_ROWS)], sum(row.position for row in lines.tail(1))
     log.info("exported %d rows to %s, starting with:\n%s", count, folder, "\n".join(first))
     return lines.select("position", "line")
 
