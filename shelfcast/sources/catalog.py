@@ -1,11 +1,15 @@
 """The sales table and the four demand views under names that SQL can query."""
 
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators import view_sql
 from shelfcast.schemas import SALES
+from shelfcast.sources.stored_table import MONTH
+
+WAREHOUSE_SETTING = "spark.sql.warehouse.dir"
 
 
 def namespace_of(table_name: str) -> str:
@@ -16,25 +20,34 @@ def namespace_of(table_name: str) -> str:
 
 
 def default_table_folder(spark: SparkSession, table_name: str) -> str:
-    """Where a table's files go if the caller names no folder: in the session's warehouse."""
-    return f"{spark.conf.get('spark.sql.warehouse.dir')}/{table_name}.files"
+    """Where a table's files go if the caller names no folder: in the warehouse, which a cluster must share."""
+    context = spark.sparkContext
+    if not context.master.startswith("local") and spark.conf.get(WAREHOUSE_SETTING).startswith("file:"):
+        raise RuntimeError(f"name a folder for {table_name}, or set {WAREHOUSE_SETTING} to a shared file system")
+    return f"{spark.conf.get(WAREHOUSE_SETTING)}/{table_name}.files"
 
 
 def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def publish_sales_table(spark: SparkSession, table_name: str, parquet_folder: str, home: str | None = None) -> None:
-    """Point the typed table at a finished folder, creating the namespace and the table if absent.
+def publish_sales_table(spark: SparkSession, table_name: str, months: dict[str, str], home: str | None = None) -> None:
+    """Show the finished folders of these ``months`` as ``table_name``, creating the namespace if absent.
 
-    Changing the location is one catalog update, so a reader gets the old rows or the new ones.
+    The folders become the partitions of a new typed table, and ``table_name`` is a view of it. Turning the
+    view is one catalog update, so a reader gets the old rows or the new ones however many months changed.
     ``home`` is the location of a new namespace, by default in the warehouse.
     """
-    location, at_home = _quoted(parquet_folder), f"LOCATION {_quoted(home)}" if home else ""
-    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace_of(table_name)} {at_home}")
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {table_name} ({SALES.toDDL()}) USING parquet LOCATION {location}")
-    spark.sql(f"ALTER TABLE {table_name} SET LOCATION {location}")
-    spark.catalog.refreshTable(table_name)
+    namespace, version = namespace_of(table_name), f"{table_name}_{uuid.uuid4().hex[:12]}"
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} {f'LOCATION {_quoted(home)}' if home else ''}")
+    # With a location of its own the table is external: dropping it, once it is superseded, removes no file.
+    location = _quoted(f"{spark.catalog.getDatabase(namespace).locationUri}/{version}")
+    columns = f"({SALES.toDDL()}, {MONTH} DATE)"
+    spark.sql(f"CREATE TABLE {version} {columns} USING parquet PARTITIONED BY ({MONTH}) LOCATION {location}")
+    if months:
+        partitions = (f"PARTITION ({MONTH} = '{month}') LOCATION {_quoted(path)}" for month, path in months.items())
+        spark.sql(f"ALTER TABLE {version} ADD {' '.join(partitions)}")
+    spark.sql(f"CREATE OR REPLACE VIEW {table_name} AS SELECT {', '.join(SALES.fieldNames())} FROM {version}")
 
 
 def publish_demand_views(spark: SparkSession, table_name: str) -> list[str]:

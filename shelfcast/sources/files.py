@@ -6,6 +6,14 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+
+
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """A digest of the path, size and modification time of every file under ``path``. No file is opened."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    count, digest = files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return f"{count} files, digest {digest}"
 
 
 class Folder:
@@ -34,15 +42,14 @@ class Folder:
         finally:
             self._files.delete(self._path, True)
 
+    def names(self, pattern: str) -> list[str]:
+        """The folder's own files and subfolders that match a glob pattern."""
+        return [found.getPath().getName() for found in self._files.globStatus(self._hadoop_path(self._path, pattern))]
+
     def file_count(self) -> int:
         """The data files that Spark has written straight into the folder."""
         return len(self._files.globStatus(self._hadoop_path(self._path, "part-*")))
 
-    def fingerprint(self) -> list[int]:
-        """File count, bytes and modification time: these change when files are added or replaced."""
-        summary, status = self._files.getContentSummary(self._path), self._files.getFileStatus(self._path)
-        return [summary.getFileCount(), summary.getLength(), status.getModificationTime()]
-
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._hadoop_path(self._path, name))
         try:

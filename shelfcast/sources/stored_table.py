@@ -16,36 +16,50 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfcast.operators.balance import as_lookup, clustered_by, same_key
-from shelfcast.schemas import FLAG, schema
+from shelfcast.schemas import DATE, FLAG, schema
 from shelfcast.sources.files import Folder, Journal
 
 # Optional flags on a batch's rows. A deleted row only marks that its key is gone. A new row promises
 # that the table never had its key, which spares every later read from looking for it.
 DELETED, NEW = "is_deleted", "is_new"
+MONTH = "stored_month"
+
+# Each part's name, which is the first day of its month, and its folder within the table's.
+Parts = dict[str, str]
 
 
 class StoredTable:
     """A table in ``folder`` whose rows are replaced by ``keys``. A key may have several rows, and nulls.
 
+    ``month_of`` names a date among the keys. The table is then kept in a *part* per month, and a change
+    is only ever joined with, or folded into, the months that it touches. Otherwise it has a single part.
+
     One job writes to a table at a time. So that a long stream does not leave a folder per batch,
     every ``merge_width`` change folders of equal age are merged into one.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, columns: StructType, keys: Sequence[str], merge_width: int = 12
+        self,
+        spark: SparkSession,
+        folder: str,
+        columns: StructType,
+        keys: Sequence[str],
+        merge_width: int = 12,
+        month_of: str | None = None,
     ):
-        self.spark, self.columns, self.keys, self.merge_width = spark, columns, list(keys), merge_width
+        self.spark, self.columns, self.keys = spark, columns, list(keys)
+        self.merge_width, self.month_of = merge_width, month_of
         self.change_columns = schema(columns, **{DELETED: FLAG, NEW: FLAG})
         self.folder = Folder(spark, folder).uri
         self._journal = Journal(spark, f"{self.folder}/journal")
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> "StoredTable":
-        """An existing table, with the columns and keys that it was written with."""
+        """An existing table, with the columns, keys and parts that it was written with."""
         entry = Journal(spark, f"{folder}/journal").latest()
         if entry is None:
             raise FileNotFoundError(f"no table has been written to {folder}")
-        return cls(spark, folder, StructType.fromJson(entry["columns"]), entry["keys"])
+        return cls(spark, folder, StructType.fromJson(entry["columns"]), entry["keys"], month_of=entry["month_of"])
 
     def exists(self) -> bool:
         return self._journal.latest() is not None
@@ -60,48 +74,69 @@ class StoredTable:
         ``where`` may only use key columns, and is pushed down to every file.
         """
         state = self._state()
-        layers = [self._scan(change["folder"], self.change_columns) for change in state["changes"]]
-        if state["base"] or not layers:
-            layers.insert(0, self._flagged(self._scan(state["base"], self.columns)))
-        rows = self._newest([layer if where is None else layer.where(where) for layer in layers]).drop(NEW)
+        touched, untouched = self._split_base(state)
+        rows = self._with_changes(touched, state["changes"], where)
+        if untouched:
+            rows = self._flagged(self._scan(untouched, self.columns, where)).unionByName(rows)
+        rows = rows.drop(NEW)
         return rows if deleted else rows.where(~F.col(DELETED)).drop(DELETED)
 
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Make ``rows`` the table's whole content."""
         if not self.has_batch(batch_id):
-            self._commit(self._state(), batch_id, base=self._write(rows, self.columns), changes=[], is_compact=True)
+            self._commit(self._state(), batch_id, base=self._write(rows, self.columns), changes=[], touched=[])
 
     def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Replace all rows of the keys that occur in ``rows``."""
         if self.has_batch(batch_id):
             return
         state = self._state()
-        changes = [*state["changes"], {"folder": self._write(self._flagged(rows), self.change_columns), "age": 0}]
+        parts = self._write(self._flagged(rows), self.change_columns)
+        changes = [*state["changes"], {"parts": parts, "age": 0}]
         while len(changes) >= self.merge_width and changes[-self.merge_width]["age"] == changes[-1]["age"]:
             changes, alike = changes[: -self.merge_width], changes[-self.merge_width :]
-            merged = self._newest([self._scan(change["folder"], self.change_columns) for change in alike])
-            changes.append({"folder": self._write(merged, self.change_columns), "age": alike[0]["age"] + 1})
-        self._commit(state, batch_id, changes=changes, is_compact=False)
+            merged = self._write(self._with_changes({}, alike), self.change_columns)
+            changes.append({"parts": merged, "age": alike[0]["age"] + 1})
+        self._commit(state, batch_id, changes=changes, touched=sorted({*state["touched"], *parts}))
 
-    def compact(self) -> str:
-        """Fold all changes into the base, and return that plain Parquet folder of the current rows.
+    def compact(self) -> dict[str, str]:
+        """Fold all changes into the parts they touch, and return each part's plain Parquet folder of current rows.
 
-        The marks of deleted keys are kept beside it, so that a late change can still be seen to be late.
+        The marks of deleted keys are kept beside them, so that a late change can still be seen to be late.
         """
         state = self._state()
-        if not state["is_compact"]:
-            rows = self._flagged(self.read(deleted=True))
-            base = self._write(clustered_by(rows.where(~F.col(DELETED)), self.keys[0]), self.columns)
+        if state["touched"]:
+            touched, untouched = self._split_base(state)
+            rows = self._with_changes(touched, state["changes"])
+            base = untouched | self._write(self.clustered(rows.where(~F.col(DELETED))), self.columns)
             # The new base has no rows for the marks to hide.
             marks = self._write(rows.where(DELETED).withColumn(NEW, F.lit(True)), self.change_columns)
-            self._commit(state, None, base=base, changes=[{"folder": marks, "age": 0}], is_compact=True)
-        return f"{self.folder}/{self._state()['base']}"
+            self._commit(state, None, base=base, changes=[{"parts": marks, "age": 0}], touched=[])
+        return {part: f"{self.folder}/{name}" for part, name in self._state()["base"].items()}
+
+    def clustered(self, rows: DataFrame) -> DataFrame:
+        """Lay rows out for writing: evenly sized files that a filter on the first key can mostly skip."""
+        if not self.month_of:
+            return clustered_by(rows, self.keys[0])
+        return self._with_month(rows).hint("rebalance", MONTH).sortWithinPartitions(MONTH, self.keys[0])
 
     def folders_in_use(self) -> list[str]:
         """The data folders of the current content. Others may be removed once no reader needs them."""
         state = self._state()
-        names = [state["base"], *(change["folder"] for change in state["changes"])]
-        return [f"{self.folder}/{name}" for name in names if name]
+        layers = [state["base"], *(change["parts"] for change in state["changes"])]
+        return [f"{self.folder}/{name}" for parts in layers for name in parts.values()]
+
+    @staticmethod
+    def _split_base(state: dict) -> tuple[Parts, Parts]:
+        """The base's parts that changes have touched since they were last folded in, and its others."""
+        touched = {part: name for part, name in state["base"].items() if part in state["touched"]}
+        return touched, {part: name for part, name in state["base"].items() if part not in touched}
+
+    def _with_changes(self, base: Parts, changes: list[dict], where: Column | None = None) -> DataFrame:
+        layers = [self._scan(change["parts"], self.change_columns, where) for change in changes]
+        if base or not layers:
+            layers.insert(0, self._flagged(self._scan(base, self.columns, where)))
+        return self._newest(layers)
 
     def _newest(self, layers: list[DataFrame]) -> DataFrame:
         """The rows whose key no later layer restates. The last layer needs no check, and the first checks nothing."""
@@ -115,7 +150,7 @@ class StoredTable:
         return standing.drop("_layer").unionByName(layers[-1])
 
     def _state(self) -> dict:
-        return self._journal.latest() or {"base": None, "changes": [], "is_compact": False, "batch_id": -1}
+        return self._journal.latest() or {"base": {}, "changes": [], "touched": [], "batch_id": -1}
 
     @staticmethod
     def _flagged(rows: DataFrame) -> DataFrame:
@@ -123,16 +158,26 @@ class StoredTable:
             {flag: F.col(flag).eqNullSafe(True) if flag in rows.columns else F.lit(False) for flag in (DELETED, NEW)}
         )
 
-    def _scan(self, name: str | None, columns: StructType) -> DataFrame:
-        if name is None:
+    def _scan(self, parts: Parts, columns: StructType, where: Column | None) -> DataFrame:
+        if not parts:
             return self.spark.createDataFrame([], columns).limit(0)
-        return self.spark.read.schema(columns).parquet(f"{self.folder}/{name}")
+        rows = self.spark.read.schema(columns).parquet(*(f"{self.folder}/{name}" for name in parts.values()))
+        return rows if where is None else rows.where(where)
+
+    def _with_month(self, rows: DataFrame) -> DataFrame:
+        return rows if MONTH in rows.columns else rows.withColumn(MONTH, F.trunc(self.month_of, "month"))
 
-    def _write(self, rows: DataFrame, columns: StructType) -> str:
+    def _write(self, rows: DataFrame, columns: StructType) -> Parts:
         name = f"data/{uuid.uuid4().hex}"
-        rows.to(columns).write.parquet(f"{self.folder}/{name}")
-        return name
+        if not self.month_of:
+            rows.to(columns).write.parquet(f"{self.folder}/{name}")
+            return {"all": name}
+        rows = self._with_month(rows).to(schema(columns, **{MONTH: DATE}))
+        rows.write.partitionBy(MONTH).parquet(f"{self.folder}/{name}")
+        written = Folder(self.spark, f"{self.folder}/{name}").names(f"{MONTH}=*")
+        return {child.removeprefix(f"{MONTH}="): f"{name}/{child}" for child in written}
 
     def _commit(self, state: dict, batch_id: int | None, **content) -> None:
         progress = {} if batch_id is None else {"batch_id": batch_id}
-        self._journal.append({**state, **content, **progress, "columns": self.columns.jsonValue(), "keys": self.keys})
+        layout = {"columns": self.columns.jsonValue(), "keys": self.keys, "month_of": self.month_of}
+        self._journal.append(state | content | progress | layout)

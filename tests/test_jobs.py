@@ -72,6 +72,26 @@ def test_a_load_refuses_bad_files_and_replaces_the_table_behind_its_views(spark,
     assert values(spark.table(report.views[0]), "total_units") == [7]
 
 
+def test_a_reordered_header_is_reported(spark, tmp_path):
+    folder = write_files(tmp_path / "files", usual=[record()])
+    swapped = ",".join(HEADER).replace("units_sold", "?").replace("unit_price_inr", "units_sold")
+    (tmp_path / "files" / "swapped.csv").write_text(f"{swapped.replace('?', 'unit_price_inr')}\n{record()}")
+    report = sales_table.load_sales(spark, folder, new_table_name())
+    assert [path.rpartition("/")[2] for path in values(report.unexpected_headers, "file_path")] == ["swapped.csv"]
+
+
+def test_publishing_a_correction_rewrites_only_its_month(spark, tmp_path):
+    table, name = stored_sales(spark, tmp_path, [sale(0, 1), sale(30, 2), sale(31, 3), sale(60, 4)]), new_table_name()
+    before = table.compact()
+    sales_table.apply_corrections(table, frame(spark, [correction(1, 0, sale(30, 9))], CORRECTIONS))
+    daily_view = sales_table.publish(table, name).views[0]
+    assert [month for month, folder in table.compact().items() if folder != before[month]] == ["2026-02-01"]
+    assert values(spark.table(daily_view), "total_units") == [1, 3, 4, 9]
+
+    sales_table.apply_corrections(table, frame(spark, [correction(2, 0, sale(0), void=True)], CORRECTIONS))
+    assert sales_table.publish(table, name).row_count == 3 and table.compact()["2026-03-01"] == before["2026-03-01"]
+
+
 def test_a_table_name_cannot_smuggle_sql(spark, tmp_path):
     with pytest.raises(ValueError, match="namespace.table"):
         sales_table.load_sales(spark, str(tmp_path), "retail.sales; SELECT 1")
@@ -144,9 +164,9 @@ def test_exported_files_run_in_order_and_load_again(spark, tmp_path, session_set
     session_settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rows = [sale(offset, store=store, product_name='a "b", c') for store in ("S2", "S1") for offset in range(40, 0, -1)]
     with caplog.at_level(logging.INFO, "shelfcast"):
-        lines = exports.export_sales(frame(spark, rows), str(tmp_path))
+        lines = exports.export_sales(frame(spark, rows), str(tmp_path), rows_per_file=4)
     files = csv_files(tmp_path)
-    assert len(files) > 1 and all(file[0] == list(HEADER) for file in files)
+    assert len(files) > 1 and all(file[0] == list(HEADER) and len(file) <= 5 for file in files)
     assert [row for file in files for row in file[1:]] == list(
         csv.reader(line for _, line in values(lines, "position", "line"))
     )
@@ -238,3 +258,15 @@ def test_an_end_to_end_run_resumes_and_publishes_only_when_whole(spark, tmp_path
     monkeypatch.setattr(end_to_end, "run_forecast", stop)
     run("2")
     assert published() == [(148, 16)]
+
+
+def test_a_run_does_not_resume_onto_a_file_that_was_edited_in_place(spark, tmp_path, monkeypatch):
+    def run(units):
+        folder = write_files(tmp_path / "input", sales=[record(offset, units_sold=units) for offset in range(3)])
+        return end_to_end.run_end_to_end(spark, folder, str(tmp_path / "output"), name)
+
+    name = new_table_name()
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(end_to_end, "run_forecast", stop)
+        run("1")
+    assert values(run("9").store_summary(), "total_units") == [27]

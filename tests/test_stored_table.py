@@ -41,7 +41,7 @@ def test_changes_replace_whole_keys_before_and_after_they_are_folded_in(spark, t
     table.upsert(rows(spark, ("b", 9), (None, None)))
     expected = [("a", 5), ("b", 9), ("c", 4), ("c", 4), ("d", 8)]
     assert content(table) == expected and len(table.folders_in_use()) == 3
-    assert values(spark.read.parquet(table.compact()), "key", "value") == expected
+    assert values(spark.read.parquet(*table.compact().values()), "key", "value") == expected
     assert values(table.read(deleted=True).where("is_deleted"), "key") == [None, "never there"]
 
 
