@@ -100,9 +100,12 @@ def run_all(spark: SparkSession, args: Arguments) -> None:
 
 
 def show_series(spark: SparkSession, args: Arguments) -> None:
-    """Fetch all sales and forecast rows of one store and product."""
-    sales, issued = tables.sales(spark, args.data_dir), tables.planner_forecasts(spark, args.data_dir)
-    _hand_over(series_slice(sales, issued, args.store, args.product), args)
+    """Fetch all sales rows of one store and product, with the planners' forecasts or those of a forecast run."""
+    if args.results:
+        expected = read_results(spark, args.results).forecast
+    else:
+        expected = tables.planner_forecasts(spark, args.data_dir)
+    _hand_over(series_slice(tables.sales(spark, args.data_dir), expected, args.store, args.product), args)
 
 
 def merge_forecasts(spark: SparkSession, args: Arguments) -> None:
@@ -123,10 +126,10 @@ def score(spark: SparkSession, args: Arguments) -> None:
 
 
 def refit(spark: SparkSession, args: Arguments) -> None:
-    """Keep a stored forecast current, fitting only new series and those with new corrections."""
+    """Keep a stored forecast current, fitting only the series with new sales or new corrections."""
     table, sales = retrain.forecast_table(spark, args.folder), _sales(spark, args)
     retrain.retrain_corrected_series(table, sales, tables.read(spark, args.corrections, CORRECTIONS))
-    retrain.forecast_new_series(table, sales)
+    retrain.forecast_new_sales(table, sales)
 
 
 def stream(spark: SparkSession, args: Arguments) -> None:
@@ -224,7 +227,9 @@ def build_parser() -> argparse.ArgumentParser:
     )
     add(dashboard, "results", "folder", options=[sales])
     add(run_all, "input", "folder", options=[rules]).add_argument("--table", default="retail.sales")
-    add(show_series, "data_dir", "store", "product", options=[output])
+    add(show_series, "data_dir", "store", "product", options=[output]).add_argument(
+        "--results", help="the folder of a forecast run, to show the model's forecast instead of the planners'"
+    )
     add(merge_forecasts, "forecasts", "folder", options=[output])
     add(train, "folder", options=[sales]).add_argument("--cutoff", type=date.fromisoformat, required=True)
     add(score, "folder", options=[sales, output])

@@ -1,4 +1,4 @@
-"""A stored forecast per series that follows corrections, refitting only the series they touch."""
+"""A stored forecast per series that follows new sales and corrections, refitting only the series they touch."""
 
 import math
 
@@ -12,26 +12,34 @@ from shelfcast.operators.demand import series_days
 from shelfcast.operators.features import day_history
 from shelfcast.schemas import DATE, DOUBLE, LONG, SERIES, SERIES_IDS, schema
 from shelfcast.settings import ForecastSettings
+from shelfcast.sources import tables
 from shelfcast.sources.stored_table import DELETED, StoredTable
-from shelfcast.workspace import stash
+from shelfcast.workspace import scratch_folder, stash
 
 # ``revision`` identifies the set of corrections that a series' forecast has seen, and is null for none.
-STORED_FORECASTS = schema(SERIES_IDS, forecast_date=DATE, forecast_units=DOUBLE, revision=LONG)
+# ``sales_state`` identifies its sales before those corrections.
+STORED_FORECASTS = schema(SERIES_IDS, forecast_date=DATE, forecast_units=DOUBLE, revision=LONG, sales_state=LONG)
 
-# About ten minutes of fitting for one core.
-WAVE_SERIES_PER_CORE = 50_000
+# About a minute of fitting for one core.
+WAVE_SERIES_PER_CORE = 2_000
 
 
 def forecast_table(spark: SparkSession, folder: str) -> StoredTable:
     return StoredTable(spark, folder, STORED_FORECASTS, SERIES)
 
 
-def forecast_new_series(
+def forecast_new_sales(
     table: StoredTable, sales: DataFrame, settings: ForecastSettings = ForecastSettings(), wave_size: int | None = None
 ) -> int:
-    """Store forecasts for the series of ``sales`` that the table has never seen, and return their number."""
-    unseen = sales.select(*SERIES).distinct().join(table.read(deleted=True), list(SERIES), "left_anti")
-    return _refit(table, unseen.withColumn("revision", F.lit(None).cast(LONG)), series_days(sales), settings, wave_size)
+    """Fit the series that are new or whose sales have changed since their forecast, and return their number.
+
+    Series that have been corrected are left to ``retrain_corrected_series``.
+    """
+    stored = table.read(deleted=True)
+    changed = _sales_states(sales).join(stored, [*SERIES, "sales_state"], "left_anti")
+    pending = changed.join(stored.where(F.col("revision").isNotNull()), list(SERIES), "left_anti")
+    pending = pending.withColumn("revision", F.lit(None).cast(LONG))
+    return _refit(table, pending, series_days(sales), settings, wave_size)
 
 
 def retrain_corrected_series(
@@ -41,29 +49,42 @@ def retrain_corrected_series(
     settings: ForecastSettings = ForecastSettings(),
     wave_size: int | None = None,
 ) -> int:
-    """Refit the series whose ``corrections``, all so far, their forecast has not seen; return their number."""
+    """Refit the series that ``corrections``, all so far, name, unless their forecast is current; return how many."""
     revisions = (
         corrections.select(*SERIES, "correction_id")
         .distinct()
         .groupBy(*SERIES)
         .agg(F.bit_xor(F.xxhash64("correction_id")).alias("revision"))
     )
-    outdated = revisions.join(table.read(deleted=True), [*SERIES, "revision"], "left_anti")
+    states = revisions.join(_sales_states(sales), list(SERIES), "left").fillna(0, "sales_state")
+    outdated = states.join(table.read(deleted=True), [*SERIES, "revision", "sales_state"], "left_anti")
     return _refit(table, outdated, corrected_days(series_days(sales), corrections), settings, wave_size)
 
 
+def _sales_states(sales: DataFrame) -> DataFrame:
+    """Per series, a digest of its last date, its number of rows, and all that a model reads of them."""
+    content = F.sum(F.hash("sale_date", "units_sold", "on_promotion"))
+    return sales.groupBy(*SERIES).agg(F.xxhash64(F.max("sale_date"), F.count("*"), content).alias("sales_state"))
+
+
 def _refit(
     table: StoredTable, pending: DataFrame, days: DataFrame, settings: ForecastSettings, wave_size: int | None
 ) -> int:
     """Replace the stored rows of the ``pending`` series, a wave at a time, so that a stop loses one wave."""
-    pending = stash(pending)
-    count = pending.count()
-    waves = math.ceil(count / (wave_size or WAVE_SERIES_PER_CORE * table.spark.sparkContext.defaultParallelism))
-    for wave in range(waves):
-        series = pending.where(F.pmod(F.xxhash64(*SERIES), F.lit(waves)) == wave)
-        # If the wave is small enough to broadcast, Spark moves this filter ahead of the daily sums.
-        forecast = demand_forecast(day_history(days.join(series, list(SERIES), "left_semi")), settings)
-        # A series without a forecast is no longer eligible, and its mark records that it was looked at.
-        refitted = join_facts(series, forecast, SERIES, "left")
-        table.upsert(refitted.withColumn(DELETED, F.col("forecast_date").isNull()))
+    with scratch_folder(table.spark) as scratch:
+        pending = stash(pending, scratch)
+        count = pending.count()
+        if not count:
+            return 0
+        waves = math.ceil(count / (wave_size or WAVE_SERIES_PER_CORE * table.spark.sparkContext.defaultParallelism))
+        wave = F.pmod(F.xxhash64(*SERIES), F.lit(waves))
+        # The sales are read once. If few series are pending, Spark moves this filter ahead of the daily sums.
+        history = day_history(days.join(pending, list(SERIES), "left_semi")).withColumn("wave", wave)
+        history.write.partitionBy("wave").parquet(f"{scratch}/history")
+        history = tables.read(table.spark, f"{scratch}/history", history.schema)
+        for number in range(waves):
+            forecast = demand_forecast(history.where(F.col("wave") == number).drop("wave"), settings)
+            # A series without a forecast is not eligible, and its mark records that it was looked at.
+            refitted = join_facts(pending.where(wave == number), forecast, SERIES, "left")
+            table.upsert(refitted.withColumn(DELETED, F.col("forecast_date").isNull()))
     return count

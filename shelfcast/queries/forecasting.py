@@ -77,9 +77,9 @@ def saved_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 def changed_series_retrain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a forecast of every series, then refit only those that the corrections touch."""
     sales, table = tables.sales(spark, data_dir), retrain.forecast_table(spark, new_run_folder(spark, "forecasts"))
-    retrain.forecast_new_series(table, sales)
+    retrain.forecast_new_sales(table, sales)
     retrain.retrain_corrected_series(table, sales, tables.corrections(spark, data_dir))
-    return table.read().withColumn("retrained", F.col("revision").isNotNull()).drop("revision")
+    return table.read().withColumn("retrained", F.col("revision").isNotNull()).drop("revision", "sales_state")
 
 
 def model_tuning(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,6 +36,9 @@ def test_from_files_to_dashboard(run, result):
     assert values(result("dashboard/headline"), "units_label") == ["890"]
     assert values(result("dashboard/recommendations"), "recommended_reorder_qty") == [30]
 
+    run("show-series @ S1 P1 --results @results --output @slice")
+    assert values(result("slice").where("source = 'forecast'"), "day") == [day(90 + step) for step in range(14)]
+
     run("merge-files @sales_csv_lines.parquet @sales")
     run("show-table @sales --output @merged")
     assert sum(values(result("merged"), "units_sold")) == 897

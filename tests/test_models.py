@@ -6,15 +6,34 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from shelfcast.models import combined, diagnostics, embeddings, forecaster, neighbours, pooled_forecasts, shortages
+from shelfcast.models import (
+    combined,
+    diagnostics,
+    discounts,
+    embeddings,
+    forecaster,
+    neighbours,
+    pooled_forecasts,
+    shortages,
+)
 from shelfcast.models.recursion import walk_forward
 from shelfcast.operators.corrections import corrected_sales
 from shelfcast.operators.demand import daily_demand, last_sale_date, series_days
 from shelfcast.operators.features import FEATURES, day_history, model_input, next_step_features
 from shelfcast.plans import retrain, saved_models
-from shelfcast.schemas import CORRECTIONS, DOUBLE, SERIES, SERIES_DAY, SERIES_IDS, TEXT, schema
+from shelfcast.schemas import (
+    CORRECTIONS,
+    DOUBLE,
+    ISSUED_FORECAST,
+    PRODUCT_MASTER,
+    SERIES,
+    SERIES_DAY,
+    SERIES_IDS,
+    TEXT,
+    schema,
+)
 from shelfcast.sources.stored_table import StoredTable
-from tests.support import Stopped, assert_same_rows, correction, day, dicts, frame, number, sale, series, values
+from tests.support import Stopped, assert_same_rows, correction, day, dicts, frame, number, plan, sale, series, values
 
 
 class LastWeekPlus:
@@ -126,6 +145,54 @@ def test_a_freak_day_is_an_anomaly_and_weekends_are_not(spark):
     assert day(150) in values(flagged, "sale_date") and flagged.count() <= 3
 
 
+def test_planted_promotion_and_festive_peaks_raise_no_alert(spark):
+    def is_festive(date):
+        return (10, 15) <= (date.month, date.day) <= (11, 15) or (date.month, date.day) >= (12, 25)
+
+    noise = np.random.default_rng(4).integers(-4, 5, 730)
+    units = [20 * (2 if n % 9 == 0 else 1) * (1.6 if is_festive(day(n)) else 1) + noise[n] for n in range(730)]
+    rows = [sale(n, sold, on_promotion=n % 9 == 0) for n, sold in enumerate(units)] + [sale(151, 44)]
+    flagged = diagnostics.model_anomalies(series_days(frame(spark, rows))).where("is_anomaly")
+    assert values(flagged, "sale_date") == [day(151)]
+
+
+@pytest.mark.parametrize("last_day", [99, 102])
+def test_every_issue_with_actuals_is_scored_whenever_the_sales_end(spark, last_day):
+    sales = [row for row in series([10] * (last_day + 1)) if row["sale_date"] != day(80)]
+    too_early, on_a_silent_day, long = plan([99], 72), plan([12, 12], 80), plan([None] * 19 + [4], 73)
+    issued = too_early + on_a_silent_day + long + plan([8], 97) + plan([50], last_day)
+    found = combined.forecast_value_added(frame(spark, sales), frame(spark, issued, ISSUED_FORECAST))
+    assert values(found, "days", "model_mae", "planner_mae", "error_saved") == [(4, 0, 3, 1)]
+
+
+def test_a_series_last_sold_ten_days_ago_is_ordered_from_today(spark):
+    sales = series([10] * 100) + series([5] * 90, product="silent") + series([5] * 86, product="gone")
+    orders = combined.whole_range_orders(frame(spark, sales))
+    found = values(orders, "product_id", "recommended_reorder_qty", "reorder_before")
+    assert found == [("P1", 80, day(104)), ("silent", 40, day(104))]
+
+
+def test_promotions_fall_on_each_products_own_peak_day_and_follow_its_elasticity(spark):
+    def sales_of(product, peak_weekday, elasticity):
+        for offset in range(280):
+            promoted = offset // 7 % 2 == 1
+            price = [10, 9, 8, 11, 12][offset // 14 % 5]
+            units = (30 if offset % 7 == peak_weekday else 10) * (1.5 if promoted else 1) * (price / 10) ** elasticity
+            yield sale(offset, round(units, 2), product=product, price=price, on_promotion=promoted)
+
+    sales = frame(spark, [*sales_of("keen", 1, -4), *sales_of("mild", 5, -0.2)])
+    products = frame(spark, [{"product_id": name, "category": name} for name in ("keen", "mild")], PRODUCT_MASTER)
+    found = values(discounts.promotion_plan(sales, products), "product_id", "promotion_date", "discount_pct")
+    assert found == [("keen", day(281), 30), ("mild", day(285), 5)]
+
+
+def test_a_stored_forecast_follows_a_series_that_matures_or_sells_on(spark, tmp_path):
+    table, others = retrain.forecast_table(spark, str(tmp_path)), series([3] * 80, product="other")
+    for length, fitted, first_dates in (70, 2, []), (120, 1, [day(120)]), (121, 1, [day(121)]), (121, 0, [day(121)]):
+        assert retrain.forecast_new_sales(table, frame(spark, series([10] * length) + others)) == fitted
+        assert values(table.read().where("product_id = 'P1'"), "forecast_date")[:1] == first_dates
+
+
 def test_stockouts_do_not_drag_the_unconstrained_forecast_down(spark):
     days = series_days(frame(spark, series([10] * 90) + series([1] * 12, start=90, stockout_flag=True)))
     assert values(combined.unconstrained_forecast(days), "forecast_units") == [10] * 14
@@ -152,7 +219,7 @@ def test_retraining_resumes_refits_only_touched_series_and_equals_a_full_run(spa
         correction(4, 0, sale(73, 9, product="grown")),
     ]
     feed, table = frame(spark, changes, CORRECTIONS), retrain.forecast_table(spark, str(tmp_path))
-    assert retrain.forecast_new_series(table, sales) == 5
+    assert retrain.forecast_new_sales(table, sales) == 5
 
     def upsert_and_stop(rows):
         StoredTable.upsert(table, rows)
@@ -163,9 +230,9 @@ def test_retraining_resumes_refits_only_touched_series_and_equals_a_full_run(spa
         retrain.retrain_corrected_series(table, sales, feed, wave_size=2)
     finished = table.read(deleted=True).where("revision IS NOT NULL").select(*SERIES).distinct().count()
     assert 0 < finished < 4 and retrain.retrain_corrected_series(table, sales, feed) == 4 - finished
-    assert retrain.retrain_corrected_series(table, sales, feed) == retrain.forecast_new_series(table, sales) == 0
+    assert retrain.retrain_corrected_series(table, sales, feed) == retrain.forecast_new_sales(table, sales) == 0
     full_run = forecaster.demand_forecast(day_history(series_days(corrected_sales(sales, feed))))
-    assert_same_rows(table.read().drop("revision"), full_run)
+    assert_same_rows(table.read().drop("revision", "sales_state"), full_run)
 
 
 def test_embeddings_estimate_pairs_that_were_never_sold(spark):

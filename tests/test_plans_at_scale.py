@@ -1,13 +1,25 @@
 """Properties of the physical plans that small data would never reveal as slowness."""
 
+import re
+import uuid
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from shelfcast.models import factors
 from shelfcast.operators.balance import join_lookup
+from shelfcast.operators.demand import daily_demand, recent_sales
+from shelfcast.operators.velocity import product_velocity
+from shelfcast.plans import retrain, sales_table
+from shelfcast.plans.exports import export_sales
+from shelfcast.plans.forecast_run import run_forecast
 from shelfcast.queries import by_name
-from tests.support import values
+from shelfcast.schemas import SALES
+from shelfcast.sources import tables
+from shelfcast.workspace import new_table_name
+from tests.support import Stopped, arrow_table, sale, values
 
 
 def plan_of(rows):
@@ -42,9 +54,76 @@ def test_series_work_shuffles_once_to_sum_days_and_once_by_series(plan, name):
 def test_filters_and_columns_reach_the_scan(plan):
     assert "EqualTo(store_id," in plan("series_slice") and "Exchange" not in plan("series_slice")
     assert "ReadSchema: struct<category:string,revenue_inr:decimal(14,2)>" in plan("category_revenue")
-    for name in "product_velocity", "reorder_coverage":
-        filters = [line.partition("DataFilters")[2] for line in plan(name).splitlines()]
-        assert any("sale_date" in line and ">=" in line for line in filters)
+    assert any("sale_date" in line and ">=" in line for line in re.findall("DataFilters.*", plan("reorder_coverage")))
+
+
+@pytest.fixture
+def rows_read(spark):
+    """The rows that an action takes from files or checkpoints, by Spark's own count."""
+    context = spark.sparkContext
+
+    def measure(action):
+        group = uuid.uuid4().hex
+        context.setJobGroup(group, "measured")
+        action()
+        context.setLocalProperty("spark.jobGroup.id", None)
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+        stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+        return sum(store.lastStageAttempt(stage).inputRecords() for stage in stages)
+
+    return measure
+
+
+@pytest.fixture
+def dated_sales(spark, tmp_path):
+    """30,000 sales of one series, a hundred a day, in date order and in row groups of ten days."""
+    rows = [sale(offset) for offset in range(300) for _ in range(100)]
+    pq.write_table(arrow_table(rows, SALES), tmp_path / "sales.parquet", row_group_size=1000)
+    return tables.read(spark, str(tmp_path / "sales.parquet"), SALES)
+
+
+def test_the_last_30_days_are_found_without_reading_the_others_again(spark, tmp_path, dated_sales, rows_read):
+    table = sales_table.replace_sales(sales_table.sales_table(spark, str(tmp_path / "table")), dated_sales)
+    view = spark.table(sales_table.publish(table, new_table_name()).views[2])
+    for recent in recent_sales(dated_sales), product_velocity(dated_sales), view:
+        # One pass over the dates finds the latest. A filter that Parquet never saw would double that.
+        assert 30_000 < rows_read(recent.collect) < 37_000
+
+
+def test_a_forecast_run_reads_the_sales_once(tmp_path, dated_sales, rows_read):
+    assert 30_000 <= rows_read(lambda: run_forecast(daily_demand(dated_sales), str(tmp_path / "out"))) < 31_000
+
+
+def test_a_refit_reads_the_sales_no_more_often_for_more_waves(spark, tmp_path, dated_sales, rows_read):
+    sales = dated_sales.withColumn("product_id", F.explode(F.lit(["P1", "P2", "P3"])))
+    table = retrain.forecast_table(spark, str(tmp_path / "out"))
+    assert rows_read(lambda: retrain.forecast_new_sales(table, sales, wave_size=1)) < 62_000
+
+
+def test_an_export_does_not_read_its_lines_again_to_count_them(tmp_path, dated_sales, rows_read, session_settings):
+    session_settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    # Sampling, sorting, sizing the blocks and writing them are a pass each.
+    assert rows_read(lambda: export_sales(dated_sales, str(tmp_path / "out"))) < 4.5 * 30_000
+
+
+def test_the_filled_calendar_is_never_shuffled(plan):
+    assert "Exchange" not in plan("series_calendar").partition("Generate explode")[0]
+
+
+def test_no_sweep_of_the_demand_factors_moves_the_day_lists(plan, monkeypatch):
+    rest_by_day, plans = factors._rest_by_day, []
+
+    def record_and_stop(*inputs):
+        rows = rest_by_day(*inputs)
+        plans.append(rows._sc._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted"))
+        raise Stopped
+
+    monkeypatch.setattr(factors, "_rest_by_day", record_and_stop)
+    with pytest.raises(Stopped):
+        plan("demand_factors")
+    shuffled = re.findall(r"Exchange\nInput (.*)\nArguments: .*ENSURE_REQUIREMENTS", plans[0])
+    assert shuffled and not any("sold" in columns for columns in shuffled)
 
 
 def test_a_stores_top_products_are_cut_before_the_shuffle(plan):
