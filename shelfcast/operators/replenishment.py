@@ -29,7 +29,7 @@ def _total_units(steps: Column) -> Column:
 
 
 def gather_plans(forecast: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
-    """One row per plan that has any units. Also takes a stream.
+    """One row per plan that has any units.
 
     ``steps`` lists its rows by date, as ``forecast_date``, ``units`` and the columns in ``carry``.
     Copies are dropped before the shuffle, so the list is no longer than the plan's horizon.

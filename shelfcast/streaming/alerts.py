@@ -85,14 +85,18 @@ def _follow_series(
     """Add arrived rows to a series, and report how its alerts differ from those it had."""
     spellings, packed = state.getOption or ([], b"")
     numbers = {tuple(spelling): number for number, spelling in enumerate(spellings)}
-    rows = np.frombuffer(packed, _ROW)
-    before = _alerts(rows, rule)
+    stored, arrived = np.frombuffer(packed, _ROW), np.empty(0, _ROW)
     for frame in frames:
         spelling = [numbers.setdefault(labels, len(numbers)) for labels in zip(*(frame[name] for name in LABELS))]
         units = frame["hundredths"].to_numpy(float)
-        arrived = np.rec.fromarrays([frame["day"], spelling, np.nan_to_num(units), ~np.isnan(units)], _ROW)
-        rows = _daily_rows(np.concatenate([rows, arrived]), list(numbers))
-    spellings, after = list(numbers), _alerts(rows, rule)
+        rows = np.rec.fromarrays([frame["day"], spelling, np.nan_to_num(units), ~np.isnan(units)], _ROW)
+        arrived = _daily_rows(np.concatenate([arrived, rows]), list(numbers))
+
+    # Only the span of the arrived days is summed again, and only it and the rows that look back on it are judged.
+    spellings, (low, high) = list(numbers), stored["day"].searchsorted([arrived["day"][0], arrived["day"][-1] + 1])
+    merged = _daily_rows(np.concatenate([stored[low:high], arrived]), spellings)
+    rows = np.concatenate([stored[:low], merged, stored[high:]])
+    before, after = _alerts(stored, low, high, rule), _alerts(rows, low, low + len(merged), rule)
     state.update((spellings, rows.tobytes()))
 
     changes = [(alert, figures, WITHDRAWN) for alert, figures in before.items() if alert not in after]
@@ -121,8 +125,10 @@ def _daily_rows(rows: np.ndarray, spellings: list[Spelling]) -> np.ndarray:
     return daily
 
 
-def _alerts(rows: np.ndarray, rule: AnomalyRule) -> dict[tuple[int, int, str], tuple[int, float]]:
-    """The units and trailing mean of each abnormal row, by its day, spelling and kind."""
+def _alerts(rows: np.ndarray, low: int, high: int, rule: AnomalyRule) -> dict[tuple[int, int, str], tuple[int, float]]:
+    """The units and trailing mean, by day, spelling and kind, of each abnormal row that ``rows[low:high]`` bear on."""
+    context = min(low, rule.rows)
+    rows = rows[low - context : high + rule.rows]
 
     def trailing(values: np.ndarray) -> np.ndarray:
         earlier = np.cumsum(values) - values
@@ -132,6 +138,7 @@ def _alerts(rows: np.ndarray, rule: AnomalyRule) -> dict[tuple[int, int, str], t
     (high, per_high), (low, per_low) = rule.high.as_integer_ratio(), rule.low.as_integer_ratio()
     is_spike, is_drop = units * count * per_high > high * total, units * count * per_low < low * total
     at = rows["is_known"] & (is_spike | is_drop)
+    at[:context] = False
     alerts = zip(
         rows["day"][at].tolist(), rows["spelling"][at].tolist(), np.where(is_spike[at], "spike", "drop").tolist()
     )

@@ -1,10 +1,15 @@
 """Arriving forecasts: held against arriving sales, and turned into reorder advice."""
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import ArrayType
 
-from shelfcast.operators.replenishment import current_plans, gather_plans, plan_orders, with_plan_totals
+from shelfcast.operators.replenishment import plan_orders, with_plan_totals
 from shelfcast.schemas import (
     DATE,
     FORECAST_UNITS,
@@ -21,7 +26,11 @@ from shelfcast.schemas import (
 )
 from shelfcast.settings import AnomalyRule, ReorderPolicy
 from shelfcast.sources.stored_table import StoredTable
-from shelfcast.streaming.runner import Feed, start, upsert_into
+from shelfcast.streaming.runner import Feed, fold_in_tasks, start, upsert_into
+
+# Dates travel through Python as day numbers, and units as text so that they stay exact.
+_PLAN_ROWS = schema(issues=ArrayType(INT), days=ArrayType(INT), units=ArrayType(TEXT))
+_CURRENT_PLAN = schema(SERIES_IDS, issue=INT, days=ArrayType(INT), units=ArrayType(TEXT))
 
 
 def monitor_table(spark: SparkSession, folder: str) -> StoredTable:
@@ -68,13 +77,39 @@ def advice_table(spark: SparkSession, folder: str) -> StoredTable:
 def keep_reorder_advice(
     feed: Feed, folder: str, interval: str | None = None, policy: ReorderPolicy = ReorderPolicy()
 ) -> StreamingQuery:
-    """Keep each series' order by its most recently issued plan, whose rows may come over many batches."""
-    advice = advice_table(feed.spark, folder)
+    """Keep each series' order by its most recently issued plan, whose rows may come over many batches.
+
+    A series' state is that plan, and any later ones that have no units yet. Older plans can never matter
+    again and are forgotten, and the advice table is only written, never read.
+    """
+    rows = feed.rows(ISSUED_FORECAST).select(
+        *SERIES,
+        F.unix_date("issue_date").alias("issue"),
+        F.unix_date("forecast_date").alias("day"),
+        F.col("forecast_units").cast("string").alias("units"),
+    )
+    changed = (
+        fold_in_tasks(rows)
+        .groupBy(*SERIES)
+        .applyInPandasWithState(_follow_plans, _CURRENT_PLAN, _PLAN_ROWS, "update", GroupStateTimeout.NoTimeout)
+    )
+    dates = F.transform("days", F.date_from_unix_date).alias("forecast_date")
+    steps = F.arrays_zip(dates, F.col("units").cast(ArrayType(FORECAST_UNITS)).alias("units"))
+    plans = changed.select(*SERIES, F.date_from_unix_date("issue").alias("issue_date"), steps.alias("steps"))
+    orders = plan_orders(with_plan_totals(plans), policy)
+    return start(orders, upsert_into(advice_table(feed.spark, folder)), folder, interval)
 
-    def newer_advice(changed_plans: DataFrame) -> DataFrame:
-        orders = plan_orders(current_plans(with_plan_totals(changed_plans)), policy)
-        advised = advice.read().select(*SERIES, F.col("issue_date").alias("advised_issue"))
-        is_outdated = (F.col("issue_date") < F.col("advised_issue")).eqNullSafe(True)
-        return advised.join(orders, list(SERIES), "right").where(~is_outdated)
 
-    return start(gather_plans(feed.rows(ISSUED_FORECAST)), upsert_into(advice, newer_advice), folder, interval)
+def _follow_plans(series: tuple[str, str], frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Add arrived forecast rows to a series, and give its current plan if they bear on it."""
+    before = {(issue, day): units for issue, day, units in zip(*(state.getOption or ()))}
+    rows = dict(before)
+    for frame in frames:
+        rows.update(zip(zip(frame["issue"].tolist(), frame["day"].tolist()), frame["units"].tolist()))
+    newest = max((issue for (issue, _), units in rows.items() if units is not None), default=None)
+    rows = {key: rows[key] for key in sorted(rows) if newest is None or key[0] >= newest}
+    if rows == before:
+        return
+    state.update((*map(list, zip(*rows)), list(rows.values())))
+    if plan := {day: units for (issue, day), units in rows.items() if issue == newest}:
+        yield pd.DataFrame([(*series, newest, list(plan), list(plan.values()))], columns=_CURRENT_PLAN.fieldNames())

@@ -19,6 +19,7 @@ from tests.support import (
     arrow_table,
     assert_same_rows,
     day,
+    plan,
     record,
     run_sql,
     sale,
@@ -120,6 +121,17 @@ def test_late_rows_raise_and_withdraw_each_alert_once(spark, tmp_path, stop_afte
     ]
 
 
+def test_advice_keeps_one_state_per_series_and_ignores_an_older_plan(spark, tmp_path):
+    weekly_plans = [row for issue in range(0, 70, 7) for row in plan([1] * 5, issue)]
+    for rows in weekly_plans + plan([None, 4], 70)[:1], plan([9] * 6, 63)[5:] + plan([None, 4], 70)[1:] + plan([7], 1):
+        land(tmp_path, "planner_forecasts", rows)
+        query = forecasts.keep_reorder_advice(Feed(spark, str(tmp_path / "planner_forecasts")), str(tmp_path))
+        query.awaitTermination()
+        assert query.lastProgress["stateOperators"][0]["numRowsUpdated"] == 1
+    advice = forecasts.advice_table(spark, str(tmp_path)).read()
+    assert values(advice, "issue_date", "plan_rows", "recommended_reorder_qty") == [(day(70), 2, 16)]
+
+
 def test_csv_files_are_ingested_once_as_they_land(spark, tmp_path, monkeypatch):
     landing, output = tmp_path / "landing", str(tmp_path / "out")
     landing.mkdir()
