@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.llm import tables
+from shelfcast.llm.chat import format_conversations
 from shelfcast.llm.decontamination import find_contamination
+from shelfcast.llm.fingerprints import fingerprint_documents, with_close_count
 from shelfcast.llm.html_text import fit_extractor, main_text
 from shelfcast.llm.license_templates import standard_templates
 from shelfcast.llm.licenses import scan_licenses
@@ -90,6 +92,17 @@ def token_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_token_files(spark, folder, with_ids=False)
 
 
+def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation in the standard template, with the spans of its turns and of its loss mask."""
+    return format_conversations(tables.conversations(spark, data_dir))
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's weighted SimHash, and how many other fingerprints lie within three bits of it."""
+    prints = with_close_count(stash(fingerprint_documents(tables.documents(spark, data_dir))))
+    return prints.select("doc_id", as_hex("fingerprint").alias("fingerprint"), "n_close")
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash and its group of near duplicates."""
     return near_duplicate_groups(tables.documents(spark, data_dir)).withColumn("fingerprint", as_hex("fingerprint"))
@@ -109,6 +122,20 @@ def curriculum_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     ).orderBy(F.asc_nulls_last("first_position"), "doc_id")
 
 
+QUERIES = (
+    toxicity_scores,
+    quality_scores,
+    page_texts,
+    license_scan,
+    benchmark_contamination,
+    token_records,
+    formatted_conversations,
+    document_fingerprints,
+    simhash_groups,
+    curriculum_mix,
+)
+
+
 def _judged(scores: DataFrame, held_out: Column) -> DataFrame:
     predicted = (F.col("score") >= THRESHOLD).cast("int")
     return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))

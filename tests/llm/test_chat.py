@@ -7,9 +7,10 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from shelfcast.llm.__main__ import main
 from shelfcast.llm.chat import format_conversations, render_turns
 from shelfcast.llm.chat_template import Turn, escape, parse, render, unescape
-from tests.llm.corpus import frame, prose, with_clashing_columns
+from tests.llm.corpus import frame, prose, table_rows, with_clashing_columns
 
 CONTROL_STRINGS = ["<|im_start|>", "<|im_end|>", "<s>", "</s>", "[INST]", "[/INST]", "<<SYS>>"]
 TEXTS = st.lists(st.sampled_from([*CONTROL_STRINGS, *"<[\\|\n01é", "/s>", "INST]"]), max_size=8).map("".join)
@@ -85,3 +86,11 @@ def test_a_rewriting_template_is_flagged_and_an_empty_table_is_fine(spark):
         "(oh) Bye"
     ]
     assert format_conversations(turn_table(spark, [])).collect() == []
+
+
+def test_the_command_formats_every_conversation_of_a_folder(spark, small_dir, tmp_path):
+    main(["formatted_conversations", small_dir, str(tmp_path / "chats.parquet")])
+    found = {part["conv_id"]: parse(part["text"]) for part in table_rows(tmp_path, "chats")}
+    rows = table_rows(small_dir, "conversations")
+    assert sum(map(len, found.values())) == len(rows)
+    assert all(found[row["conv_id"]][row["turn"]] == (row["role"], row["text"]) for row in rows)

@@ -125,6 +125,12 @@ def test_the_corpus_is_grouped_as_by_brute_force(spark, medium_dir):
     assert len({first for *_, first in found}) < len({own for _, own, _ in found})
 
 
+def test_close_fingerprints_of_the_corpus_are_counted_as_by_brute_force(spark, medium_dir):
+    found = [(int(own, 16), count) for _, own, count in queries.document_fingerprints(spark, medium_dir).collect()]
+    assert all(count == sum(0 < apart(own, other) <= 3 for other in dict(found)) for own, count in found)
+    assert len(found) == len(table_rows(medium_dir, "documents")) and any(count for _, count in found)
+
+
 def test_an_empty_table_gives_empty_results(spark):
     docs = documents(spark, [])
     assert drop_near_duplicates(docs).count() == with_close_count(fingerprint_documents(docs)).count() == 0
