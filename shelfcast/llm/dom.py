@@ -38,6 +38,7 @@ _WORD_HINTS = {word: HINT_BIT[hint] for hint, (_, words) in HINTS.items() for wo
 _ATTRIBUTE_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _STATE_CLASS = re.compile(r"\b(?:has|no|with|without|category|tag)[-_]\S+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_MARKUP_START = re.compile("<[A-Za-z/!?]")
 _UNPARSABLE = re.compile(r"<!\[(?!CDATA)|&#(?=[0-9]{100})[0-9]+;?")
 
 _UNSEEN_TAGS = set("audio button canvas iframe noscript object select svg template textarea title video".split())
@@ -62,7 +63,9 @@ class Page(HTMLParser):
         self._pieces, self._linked_chars, self._in_link = [], 0, False
         self._skipped_tag, self._skipped_depth = None, 0
         self.feed(_UNPARSABLE.sub(lambda found: "<!" if found[0] == "<![" else "\ufffd", html or ""))
-        self.close()
+        # A tag or comment that the page's end cuts off is markup all the same.
+        if not _MARKUP_START.match(self.rawdata):
+            self.close()
         self._end_block()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:

@@ -74,7 +74,8 @@ def license_matches(
     shingles = F.collect_set("shingle").alias("shingles")
     pieces = wordings.groupBy("template", piece.alias("piece")).agg(shingles)
     windows = known.withColumn("window", F.explode(F.array(piece - 1, piece)))
-    windows = windows.repartition(spark.sparkContext.defaultParallelism, *_DOCUMENT, "window")
+    # Adaptive execution would merge these partitions by size, but signatures are slow for the few bytes they read.
+    windows = windows.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), *_DOCUMENT, "window")
     windows = windows.groupBy(*_DOCUMENT, "window").agg(shingles)
 
     rows_by_size = [settings.band_rows(size) for size in range(1, settings.piece_shingles + 1)]

@@ -61,6 +61,7 @@ def test_every_kind_of_block_in_an_article_is_kept(model):
         ("<p>un<b>bro</b>ken<br>line<p>next<div>box</div>tail", ["unbroken line", "next", "box", "tail"]),
         ('<title>t</title><script>s="</p>"</script><style>p{}</style><!-- <p>c -->x', ["x"]),
         ("<div hidden><p>a</div><p style='display: none'>b<p>c<span hidden>d</span><svg><text>e</text></svg>", ["c"]),
+        ("<p>1 < 2 &amp<p>cut<a href='/un", ["1 < 2 &", "cut"]),
         ("</div></p><p>a<![endif]><![odd b]>c</p><p>&#" + "9" * 5000 + ";", ["ac", "�"]),
     ],
 )
