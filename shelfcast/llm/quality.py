@@ -27,6 +27,9 @@ _EMBEDDING, _FILTERS, _HIDDEN = 8, 32, 16
 _PADDING = 256
 _CHUNKS_AT_ONCE = 24
 _DOCS_PER_STEP, _LEARNING_RATE = 16, 0.02
+# Fitted weights are multiples of this, which makes the matrix products exact. A text then gets the very
+# same score whichever others share its batch, so a task that runs again keeps the same rows.
+_GRID = 2.0**-7
 
 
 class ByteNetwork(NamedTuple):
@@ -72,12 +75,13 @@ class ByteNetwork(NamedTuple):
                 momentum += 0.1 * (slope - momentum)
                 energy += 0.01 * (slope**2 - energy)
                 weights -= rate * momentum / (np.sqrt(energy) + 1e-6)
+        network = cls(*(np.round(part / _GRID) * _GRID for part in network))
         return network._replace(output_bias=network.output_bias + prior_log_odds(labels))
 
     def __call__(self, texts: pa.Array) -> np.ndarray:
         chunks, bounds = chunks_of(texts)
         pooled = np.vstack([self._responses(some).max(axis=0) for some in _in_groups(chunks)])
-        return self._probability(_summary(self._judge(pooled), bounds))
+        return self._probability(_summary(self._judge(pooled.astype(float)), bounds))
 
     def gradient(self, texts: pa.Array, labels: np.ndarray) -> "ByteNetwork":
         """The slope of the mean logistic loss in every weight."""
@@ -120,7 +124,7 @@ class ByteNetwork(NamedTuple):
         return np.tanh(pooled @ self.hidden + self.hidden_bias)
 
     def _probability(self, summary: np.ndarray) -> np.ndarray:
-        return sigmoid(summary @ self.output + self.output_bias)
+        return sigmoid((summary * self.output).sum(axis=1) + self.output_bias)
 
 
 def chunks_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

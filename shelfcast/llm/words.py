@@ -1,6 +1,5 @@
 """Words, shingles and the identity of a document, in Spark's own expressions."""
 
-from collections.abc import Sequence
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame

@@ -68,6 +68,15 @@ def test_the_gradient_equals_finite_differences():
         assert (up - down) / 2 == pytest.approx((slope * step).sum(), rel=1e-4)
 
 
+def test_junk_counts_wherever_it_stands_and_a_score_ignores_its_batch():
+    labels = np.arange(60) % 2
+    texts = [prose(seed, 5 + 3 * seed).replace(" ", " " if label else "$$$ ") for seed, label in enumerate(labels)]
+    network, good = ByteNetwork.fit(pa.array(texts), labels, steps=60), prose(0, 20_000)
+    clean, spoiled = network(pa.array([good, good + texts[0] * 9000]))
+    assert spoiled < 0.3 and clean > 0.7
+    assert network(pa.array(texts)).tolist() == [network(pa.array([text]))[0] for text in texts]
+
+
 def test_disguised_words_are_read_as_meant():
     # The insults in this file are made up for the tests.
     assert Words(pa.array(["1D10T “stuuupid” $cum$$$ good ÉTÉ"])).forms.to_pylist()[::3] == ["idiot", "good"]
