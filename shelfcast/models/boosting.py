@@ -10,7 +10,6 @@ that is not worth splitting has an infinite threshold, which sends every row to
 """
 
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 

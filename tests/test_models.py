@@ -87,6 +87,12 @@ def test_forecasts_do_not_depend_on_row_order_or_partitioning(spark, session_set
     assert_same_rows(forecaster.demand_forecast(model_input(daily_demand(frame(spark, rows[::-1])))), first)
 
 
+def test_one_call_gives_all_three_results_for_the_eligible_series(spark):
+    sales = frame(spark, series([10] * 74) + series([10] * 73, product="young"))
+    results = forecaster.forecast_results(model_input(daily_demand(sales)))
+    assert [values(result, "product_id") for result in results] == [["P1"] * 14, ["P1"], ["P1"]]
+
+
 def test_a_held_out_rows_units_do_not_reach_its_prediction(spark):
     rows = weekly_sales(100)
     plain, changed = (
