@@ -162,7 +162,7 @@ class Forest:
         self.levels = np.split(by_depth, np.cumsum(np.bincount(self.depths))[:-1])[1:]
 
         # An element with the headline and most of the text frames the page, even if it is a form or says "sidebar".
-        chars, has_title = self.gathered(self.own_chars), self.gathered(self.hints & HINT_BIT["title"]) > 0
+        chars, has_title = self.gathered(self.own_chars), self.gathered(self._hinted("title"), np.logical_or)
         self.hints[has_title & (2 * chars > chars[self.roots])] &= ~CLUTTER
 
     def gathered(self, amounts: np.ndarray, combine: np.ufunc = np.add) -> np.ndarray:
@@ -180,30 +180,56 @@ class Forest:
         return totals
 
     def features(self) -> np.ndarray:
-        """A row for each node: its subtree's densities, its hints and its ancestors', its depth and its siblings."""
-        parents, is_leaf = self.parents, self.own_chars > 0
+        """A row for each node: its own and inherited hints, its subtree's densities, its depth and its siblings."""
+        is_leaf, above = self.own_chars > 0, self.inherited(self.hints, np.bitwise_or)
         chars, links, blocks = map(self.gathered, (self.own_chars, self._link_chars, 1 * is_leaf))
-        prose, nodes = chars - links, self.gathered(np.ones_like(chars))
-        link_density, page_share = _share(links, chars), _share(prose, prose[self.roots])
-        above, below = self.inherited(self.hints, np.bitwise_or), self.gathered(self.hints, np.bitwise_or)
-
-        siblings = np.bincount(parents, self.depths > 0, len(parents))[parents]
-        paragraphs = np.bincount(parents, self.hints & HINT_BIT["paragraph"] > 0, len(parents))
-        largest = np.zeros_like(prose)
-        np.maximum.at(largest, parents, prose * (self.depths > 0))
+        prose, is_paragraph, is_title = chars - links, self._hinted("paragraph"), self._hinted("title")
+        chars_before, titles_so_far = np.cumsum(self.own_chars) - self.own_chars, np.cumsum(is_title)
+        subtree = {
+            "link density": _share(links, chars),
+            "share of the page's prose": _share(prose, prose[self.roots]),
+            "characters per block": _magnitude(chars / np.maximum(blocks, 1)),
+            "paragraphs as children": _magnitude(self._of_children(1 * is_paragraph, np.add)),
+            "has controls": self.gathered(self._controls) > 0,
+            "has a headline": self.gathered(is_title, np.logical_or),
+            "depth": self.depths,
+        }
+        own = {
+            "is text": is_leaf,
+            "characters": _magnitude(chars),
+            "blocks": _magnitude(blocks),
+            "characters per node": _magnitude(chars / self.gathered(np.ones_like(chars))),
+            "place in the page": _share(chars_before - chars_before[self.roots], chars[self.roots]),
+            "follows a headline": titles_so_far > titles_so_far[self.roots],
+            "siblings": _magnitude(self._of_children(np.ones_like(chars), np.add)[self.parents]),
+            "share of the largest sibling": _share(prose, self._of_children(prose, np.maximum)[self.parents]),
+            **self._containers(prose * is_paragraph, is_clear=above & CLUTTER == 0),
+        }
         # A node's group is the nearest element above it that holds other text as well.
-        groups = self.inherited(np.where(chars[parents] > chars, parents, self.roots), np.maximum)
-        before = np.cumsum(self.own_chars) - self.own_chars
-        titles = np.cumsum(self.hints & HINT_BIT["title"] > 0)
-
-        own = [is_leaf, self.depths, link_density, page_share, _share(before - before[self.roots], chars[self.roots])]
-        own += [_magnitude(size) for size in (chars, blocks, chars / nodes, paragraphs, siblings)]
-        own += [_share(prose, largest[parents]), titles > titles[self.roots], below & HINT_BIT["main"] > 0]
-        subtree = [link_density, page_share, _magnitude(paragraphs), _magnitude(chars / np.maximum(blocks, 1))]
-        subtree += [self.gathered(self._controls) > 0, below & HINT_BIT["title"] > 0]
-        around = [feature[groups] for feature in subtree] + [page_share[groups[groups]], self.depths[groups]]
+        groups = self.inherited(np.where(chars[self.parents] > chars, self.parents, self.roots), np.maximum)
         hinted = [above & bits > 0 for bits in (CLUTTER, *HINT_BIT.values())]
-        return np.column_stack([*hinted, *own, *subtree[-2:], *around, below[self.roots] & HINT_BIT["main"] > 0])
+        around = [feature[groups] for feature in subtree.values()]
+        return np.column_stack([*hinted, *own.values(), *subtree.values(), *around])
+
+    def _containers(self, paragraph_prose: np.ndarray, is_clear: np.ndarray) -> dict[str, np.ndarray]:
+        """Where a node stands to the likeliest containers of the article, among those that are clear of clutter."""
+        is_main = self._hinted("main") & is_clear
+        mains, direct_prose = self.gathered(1 * is_main), self._of_children(paragraph_prose * is_clear, np.add)
+        is_richest = direct_prose == self.gathered(direct_prose, np.maximum)[self.roots]
+        return {
+            "the page has a main element": mains[self.roots] > 0,
+            "holds a main element": mains > 0,
+            "in an innermost main element": self.inherited(is_main & (mains == 1), np.logical_or),
+            "in the parent of most prose": self.inherited(is_richest & (direct_prose > 0), np.logical_or),
+        }
+
+    def _hinted(self, hint: str) -> np.ndarray:
+        return self.hints & HINT_BIT[hint] > 0
+
+    def _of_children(self, amounts: np.ndarray, combine: np.ufunc) -> np.ndarray:
+        combined = np.zeros_like(amounts)
+        combine.at(combined, self.parents, amounts * (self.depths > 0))
+        return combined
 
 
 def _share(part: np.ndarray, whole: np.ndarray) -> np.ndarray:

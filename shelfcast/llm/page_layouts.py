@@ -48,14 +48,20 @@ class _Composer:
     def _article(self) -> str:
         dice = self._dice
         title = dice.choice(["<h1>{}</h1>"] * 5 + ["<h2>{}</h2>", "<header><h1>{}</h1></header>", ""])
-        kinds = [self._paragraph] * 14 + [self._subheading, self._list, self._quote, self._table, self._intruder]
+        kinds = [self._paragraph] * 14
+        kinds += [self._subheading, self._list, self._quote, self._table, self._source, self._intruder]
         body = self._paragraph() + "".join(dice.choice(kinds)() for _ in range(dice.choice([0, 1, 2, 4, 8, 14])))
+        if self._named and dice.random() < 0.25:
+            body = f'{self._some(0.5, self._paragraph)}<div class="body">{body}</div>'
         return self._part("article", title.format(self._words(1, 12)) + self._nested(body), is_main=True)
 
     def _paragraph(self) -> str:
         link = self._link() if self._dice.random() < 0.25 else ""
         return f"<p>{self._words(1, self._dice.choice([4, 30, 80, 80, 200]))}{link}</p>"
 
+    def _source(self) -> str:
+        return f"<p>{self._link()}</p>"
+
     def _subheading(self) -> str:
         return f"<h2>{self._words(1, 8)}</h2>"
 
@@ -63,9 +69,8 @@ class _Composer:
         return f"<ul>{self._several(lambda: f'<li>{self._words(1, 15)}</li>')}</ul>"
 
     def _quote(self) -> str:
-        return self._dice.choice(["<blockquote><p>{}</p></blockquote>", "<pre>{}</pre>", "<div>{}</div>", "{}"]).format(
-            self._words(2, 90)
-        )
+        frame = self._dice.choice(["<blockquote><p>{}</p></blockquote>", "<pre>{}</pre>", "<div>{}</div>", "{}"])
+        return frame.format(self._words(2, 90))
 
     def _table(self) -> str:
         return f"<table>{self._several(lambda: f'<tr><td>{self._words(1, 4)}<td>{self._words(1, 6)}')}</table>"
