@@ -2,7 +2,8 @@
 
 Patterns are centred and scaled to length 1, which makes their dot product Pearson's correlation.
 They are grouped around k-means centres, and crowded groups are cut into blocks of bounded size. A
-product is compared with the blocks nearest to it, and a block hands back only its best few.
+product is compared with the blocks nearest to it, and a block hands back only its best few. Groups
+that lie too far away to hold a neighbour are never asked.
 
 How many blocks are enough is measured rather than assumed: a sample of products is compared with
 every block, and all products then search as deep as the sample needed for the wanted recall.
@@ -10,6 +11,7 @@ every block, and all products then search as deep as the sample needed for the w
 
 import math
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -31,11 +33,29 @@ NEIGHBOURS = schema(product_id=TEXT, position=INT, neighbour_id=TEXT, correlatio
 
 
 @dataclass(frozen=True)
-class _Index:
-    """The centres, how many blocks each one's group is cut into, and every pattern with its ``block``."""
+class _Groups:
+    """Each group's centre, its number of blocks, and the radii that hold all its members and enough for an answer."""
 
     centres: np.ndarray
     block_counts: np.ndarray
+    outer_radii: np.ndarray
+    inner_radii: np.ndarray
+
+    def route(self, pattern: np.ndarray, scatter: int, depth: int) -> np.ndarray:
+        """The ``depth`` nearest blocks, without those that the triangle inequality rules out."""
+        distances = np.linalg.norm(self.centres - pattern, axis=1)
+        groups = np.flatnonzero(distances - self.outer_radii <= (distances + self.inner_radii).min() + 1e-9)
+        groups = groups[np.argsort(distances[groups], kind="stable")[:depth]]
+        groups = groups.repeat(np.clip(depth - _starts(self.block_counts[groups]), 0, self.block_counts[groups]))
+        # Each product enters a crowded group at another block, which spreads the load over them.
+        return _starts(self.block_counts)[groups] + (scatter + np.arange(len(groups))) % self.block_counts[groups]
+
+
+@dataclass(frozen=True)
+class _Index:
+    """The groups, and every pattern with its ``block``."""
+
+    groups: _Groups
     members: DataFrame
     block_size: int
 
@@ -70,15 +90,15 @@ def similar_products(
     """The ``count`` best correlated other products of each, of which about ``recall`` are the true best.
 
     Every product is indexed and searched in the same way. At most ``calibration_products`` serve to
-    measure the depth. A ``recall`` of 1 searches every block, which is exact.
+    measure the depth. A ``recall`` of 1 searches every block that could matter, which is exact.
     """
     patterns = materialize(patterns)
     products = patterns.count()
     if products < 2:
         return patterns.sparkSession.createDataFrame([], NEIGHBOURS)
     count = min(count, products - 1)
-    index = _build_index(patterns, products, block_size)
-    all_blocks = int(index.block_counts.sum())
+    index = _build_index(patterns, products, count, block_size)
+    all_blocks = int(index.groups.block_counts.sum())
 
     sample = materialize(patterns.orderBy(F.xxhash64("product_id"), "product_id").limit(calibration_products))
     true_neighbours = _search(use_all_cores(sample), index, all_blocks, count)
@@ -96,7 +116,7 @@ def _scatter() -> Column:
     return F.abs(F.hash("product_id").cast("long"))
 
 
-def _build_index(patterns: DataFrame, products: int, block_size: int) -> _Index:
+def _build_index(patterns: DataFrame, products: int, count: int, block_size: int) -> _Index:
     vectors = patterns.withColumn("features", array_to_vector("pattern"))
     groups = max(2, math.isqrt(products))
     model = KMeans(k=groups, predictionCol="group", initMode="random", maxIter=5, seed=42).fit(vectors)
@@ -105,10 +125,19 @@ def _build_index(patterns: DataFrame, products: int, block_size: int) -> _Index:
     first_block, blocks = (
         array_literal(by_group.tolist(), "int")[F.col("group")] for by_group in (_starts(block_counts), block_counts)
     )
-    members = model.transform(vectors).select(
-        "product_id", "pattern", (first_block + _scatter() % blocks).cast("int").alias("block")
-    )
-    return _Index(centres, block_counts, materialize(members), block_size)
+    centre = array_literal(centres.tolist(), "array<double>")[F.col("group")]
+    squares = F.zip_with("pattern", centre, lambda own, central: (own - central) * (own - central))
+    radius = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)).alias("radius")
+    block = (first_block + _scatter() % blocks).cast("int").alias("block")
+    members = materialize(model.transform(vectors).select("product_id", "pattern", block, "group", radius))
+
+    # One more than wanted, because a product may be among them itself.
+    innermost = top_rows(members, ["group"], ["radius"], count + 1).where(F.col("position") == count + 1)
+    outer, inner = np.full(len(centres), -np.inf), np.full(len(centres), np.inf)
+    for radii, rows in (outer, members), (inner, innermost):
+        for group, largest in rows.groupBy("group").max("radius").collect():
+            radii[group] = largest
+    return _Index(_Groups(centres, block_counts, outer, inner), members.drop("group", "radius"), block_size)
 
 
 def _starts(counts: np.ndarray) -> np.ndarray:
@@ -117,20 +146,10 @@ def _starts(counts: np.ndarray) -> np.ndarray:
 
 def _search(queries: DataFrame, index: _Index, depth: int, count: int) -> DataFrame:
     """The best neighbours within each query's ``depth`` nearest blocks, for the queries that find ``count``."""
-    centres, block_counts = index.centres, index.block_counts
+    route = partial(index.groups.route, depth=depth)
 
     @F.pandas_udf("array<int>")
     def nearest_blocks(patterns: pd.Series, scatters: pd.Series) -> pd.Series:
-        first_blocks, used = _starts(block_counts), np.flatnonzero(block_counts)
-        reach, half_lengths = centres[used], (centres[used] ** 2).sum(axis=1) / 2
-
-        def route(pattern: np.ndarray, scatter: int) -> np.ndarray:
-            groups = used[np.argsort(half_lengths - reach @ pattern, kind="stable")[:depth]]
-            taken = np.clip(depth - _starts(block_counts[groups]), 0, block_counts[groups])
-            groups = groups.repeat(taken)
-            # Each product enters a crowded group at another block, which spreads the load over them.
-            return first_blocks[groups] + (scatter + np.arange(len(groups))) % block_counts[groups]
-
         return pd.Series(list(map(route, patterns, scatters)))
 
     def best_in_block(asking: pd.DataFrame, members: pd.DataFrame) -> pd.DataFrame:

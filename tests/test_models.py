@@ -268,3 +268,16 @@ def test_the_neighbour_search_keeps_its_recall_with_many_products_and_a_crowd_of
     assert len(found.drop_duplicates(["product_id", "neighbour_id"])) == len(found) == 5 * 1500
     np.testing.assert_allclose(found["correlation"], correlations[found["product_id"], found["neighbour_id"]])
     assert (found["correlation"] >= np.sort(correlations)[found["product_id"], -5] - 1e-9).mean() >= 0.95
+
+
+def test_groups_too_far_away_are_not_asked_and_no_neighbour_is_lost(spark):
+    dice = np.random.default_rng(7)
+    patterns = dice.normal(size=(4, 52)).repeat(100, axis=0) + 0.1 * dice.normal(size=(400, 52))
+    patterns /= np.linalg.norm(patterns, axis=1, keepdims=True)
+    rows = [{"product_id": str(index), "pattern": list(pattern)} for index, pattern in enumerate(patterns)]
+    rows = frame(spark, rows, schema(product_id=TEXT, pattern=ArrayType(DOUBLE)))
+    groups = neighbours._build_index(rows, 400, 5, 100).groups
+    asked = [len(groups.route(pattern, 0, depth=400)) for pattern in patterns]
+    assert np.mean(asked) < 0.3 * groups.block_counts.sum()
+    best = np.sort(patterns @ patterns.T - 9 * np.eye(400))[:, -5:]
+    assert values(neighbours.similar_products(rows, recall=1), "correlation") == pytest.approx(sorted(best.ravel()))
