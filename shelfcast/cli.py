@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 from shelfcast import queries
 from shelfcast.operators.demand import daily_demand
 from shelfcast.operators.reports import series_slice
-from shelfcast.plans import current_forecasts, retrain, sales_table, saved_models, weekly_refresh
-from shelfcast.plans.dashboard import refresh_dashboard
+from shelfcast.plans import current_forecasts, header_load, retrain, sales_table, saved_models, weekly_refresh
+from shelfcast.plans.dashboard import refresh_dashboard, series_chart
 from shelfcast.plans.end_to_end import run_end_to_end
 from shelfcast.plans.exports import export_sales
 from shelfcast.plans.forecast_run import run_forecast
+from shelfcast.plans.nightly import NightlyState
 from shelfcast.plans.quarantine import load_with_quarantine
 from shelfcast.schemas import CORRECTIONS, ISSUED_FORECAST, SALES
 from shelfcast.session import start_session
@@ -50,6 +51,11 @@ def load(spark: SparkSession, args: Arguments) -> None:
     report.refused_files.show(SHOWN_ROWS, truncate=False)
 
 
+def load_by_header(spark: SparkSession, args: Arguments) -> None:
+    """Replace the sales table with the good records of CSV files, whose headers may name the columns in any order."""
+    _hand_over(header_load.load_by_header(read_deliveries(spark, args.input), args.table, args.folder), args)
+
+
 def load_forgiving(spark: SparkSession, args: Arguments) -> None:
     """Load the good records of delivered CSV files, set the bad ones aside, and reconcile the counts per file."""
     _hand_over(load_with_quarantine(read_deliveries(spark, args.input), args.folder), args)
@@ -99,6 +105,21 @@ def run_all(spark: SparkSession, args: Arguments) -> None:
     run_end_to_end(spark, args.input, args.folder, args.table, *_forecast_rules(args)).headline().show(truncate=False)
 
 
+def nightly_start(spark: SparkSession, args: Arguments) -> None:
+    """Store sales with their forecast, metrics and recommendations, as the state that nightly runs keep current."""
+    NightlyState(spark, args.folder, args.table, *_forecast_rules(args)).start(_sales(spark, args))
+
+
+def nightly(spark: SparkSession, args: Arguments) -> None:
+    """Take new sales files and corrections into a stored state, refitting only the series that they change."""
+    NightlyState(spark, args.folder, args.table, *_forecast_rules(args)).refresh(args.input, args.corrections)
+
+
+def chart(spark: SparkSession, args: Arguments) -> None:
+    """Give one store and product's last 60 actual days and its forecast from a run's results."""
+    _hand_over(series_chart(_sales(spark, args), args.results, args.store, args.product), args)
+
+
 def show_series(spark: SparkSession, args: Arguments) -> None:
     """Fetch all sales rows of one store and product, with the planners' forecasts or those of a forecast run."""
     if args.results:
@@ -216,7 +237,8 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument(positional)
         return command
 
-    add(load, "input", "table").add_argument("--folder", help="where the table's files go; default: the warehouse")
+    for loader in add(load, "input", "table"), add(load_by_header, "input", "table", options=[output]):
+        loader.add_argument("--folder", help="where the table's files go; default: the warehouse")
     add(load_forgiving, "input", "folder", options=[output])
     add(merge_files, "input", "folder")
     add(correct, "corrections", "folder").add_argument("--weekly", help="the folder of a stored weekly demand table")
@@ -226,7 +248,13 @@ def build_parser() -> argparse.ArgumentParser:
         "--view", help="a daily demand view to read instead of sales, such as retail.vw_daily_demand"
     )
     add(dashboard, "results", "folder", options=[sales])
-    add(run_all, "input", "folder", options=[rules]).add_argument("--table", default="retail.sales")
+    for job in (
+        add(run_all, "input", "folder", options=[rules]),
+        add(nightly_start, "folder", options=[sales, rules]),
+        add(nightly, "input", "corrections", "folder", options=[rules]),
+    ):
+        job.add_argument("--table", default="retail.sales")
+    add(chart, "results", "store", "product", options=[sales, output])
     add(show_series, "data_dir", "store", "product", options=[output]).add_argument(
         "--results", help="the folder of a forecast run, to show the model's forecast instead of the planners'"
     )

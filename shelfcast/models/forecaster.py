@@ -59,10 +59,14 @@ def _as_forecast(predictions: DataFrame) -> DataFrame:
         *SERIES,
         *(name for name in LABELS if name in predictions.columns),
         F.col("sale_date").alias("forecast_date"),
-        F.bround("prediction", 1).alias("forecast_units"),
+        F.col("prediction").alias("forecast_units"),
     )
 
 
+def _rounded(forecast: DataFrame) -> DataFrame:
+    return forecast.withColumn("forecast_units", F.bround("forecast_units", 1))
+
+
 def holdout_predictions(history: DataFrame, settings: ForecastSettings = ForecastSettings()) -> DataFrame:
     """Each series' last complete rows with a ``prediction`` from true lags, neither floored nor rounded."""
     return _predictions(history, settings, validate_batch).drop("split")
@@ -78,11 +82,16 @@ def validation_metrics(held_out: DataFrame) -> DataFrame:
     return forecast_accuracy(pairs).drop("pairs")
 
 
-def demand_forecast(history: DataFrame, settings: ForecastSettings = ForecastSettings()) -> DataFrame:
-    """Each series' ``forecast_units``, to one place, for the days after its own last date."""
+def unrounded_forecast(history: DataFrame, settings: ForecastSettings = ForecastSettings()) -> DataFrame:
+    """Each series' ``forecast_units`` for the days after its own last date."""
     return _as_forecast(_predictions(history, settings, forecast_batch))
 
 
+def demand_forecast(history: DataFrame, settings: ForecastSettings = ForecastSettings()) -> DataFrame:
+    """The forecast as it is published, to one place."""
+    return _rounded(unrounded_forecast(history, settings))
+
+
 def forecast_results(
     history: DataFrame, settings: ForecastSettings = ForecastSettings(), policy: ReorderPolicy = ReorderPolicy()
 ) -> ForecastResults:
@@ -107,7 +116,7 @@ def results_and_sizes(
 
     rows = with_split(feature_table(by_series(history)), settings)
     output = materialize(map_series(rows, count_and_fit, schema(_prediction_columns(history), daily_rows=LONG)))
-    forecast = _as_forecast(output).to(MODEL_FORECAST)
+    forecast = _rounded(_as_forecast(output)).to(MODEL_FORECAST)
     metrics = validation_metrics(output.where(F.col("split") == VALIDATION))
     sizes = output.where(F.col("split") == SIZE).select(*SERIES, "daily_rows")
     return ForecastResults(forecast, metrics, reorder_recommendations(forecast, policy)), sizes

@@ -1,5 +1,9 @@
-"""Forecasts that need no training. Each is a fold over one series' days, run by Spark itself."""
+"""Forecasts that need no training. Each is a fold over one series' days, run by Spark itself.
 
+A ``key`` may extend the series' ids, to forecast several histories of one series.
+"""
+
+from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
@@ -8,7 +12,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.calendar import dates_after
 from shelfcast.operators.features import LOOKBACKS
 from shelfcast.operators.ordering import top_rows
-from shelfcast.schemas import SERIES, SERIES_DAY
+from shelfcast.schemas import SERIES
 from shelfcast.settings import HORIZON_DAYS
 
 # Demand counts as intermittent above this mean number of days between sales (Syntetos and Boylan).
@@ -16,10 +20,10 @@ INTERMITTENT_GAP = Decimal("1.32")
 WARM_UP_DAYS = 14
 
 
-def _histories(days: DataFrame) -> DataFrame:
+def _histories(days: DataFrame, key: Sequence[str] = SERIES) -> DataFrame:
     """One row per series with its days in date order. The calendar bounds the list."""
     day = F.struct("sale_date", F.col("units").cast("double").alias("units"))
-    return days.groupBy(*SERIES).agg(
+    return days.groupBy(*key).agg(
         F.sort_array(F.collect_list(day)).alias("history"), F.max("sale_date").alias("last_date")
     )
 
@@ -28,7 +32,9 @@ def _mean(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value) / F.size(values)
 
 
-def recursive_baseline_forecast(days: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataFrame:
+def recursive_baseline_forecast(
+    days: DataFrame, horizon_days: int = HORIZON_DAYS, key: Sequence[str] = SERIES
+) -> DataFrame:
     """Predict the mean of the model's lags and rolling means, feeding each prediction back.
 
     Where a history is too short for one of them its whole mean stands in, so any series is served.
@@ -42,13 +48,13 @@ def recursive_baseline_forecast(days: DataFrame, horizon_days: int = HORIZON_DAY
             signals += [F.coalesce(F.try_element_at(units, F.lit(-size)), recent_mean), recent_mean]
         return F.array_append(units, F.greatest(sum(signals) / len(signals), F.lit(0.0)))
 
-    latest = top_rows(days.select(*SERIES_DAY, "units"), SERIES, [F.desc("sale_date")], max(LOOKBACKS))
+    latest = top_rows(days.select(*key, "sale_date", "units"), key, [F.desc("sale_date")], max(LOOKBACKS))
     extended = F.aggregate(F.sequence(F.lit(1), F.lit(horizon_days)), F.col("history.units"), extend)
     return (
-        _histories(latest)
-        .select(*SERIES, "last_date", F.posexplode(F.slice(extended, -horizon_days, horizon_days)).alias("at", "units"))
+        _histories(latest, key)
+        .select(*key, "last_date", F.posexplode(F.slice(extended, -horizon_days, horizon_days)).alias("at", "units"))
         .select(
-            *SERIES,
+            *key,
             (F.col("at") + 1).alias("step"),
             F.date_add("last_date", F.col("at") + 1).alias("forecast_date"),
             F.col("units").alias("forecast_units"),
@@ -57,7 +63,11 @@ def recursive_baseline_forecast(days: DataFrame, horizon_days: int = HORIZON_DAY
 
 
 def smoothing_forecast(
-    days: DataFrame, level_rate: float = 0.2, weekday_rate: float = 0.1, horizon_days: int = HORIZON_DAYS
+    days: DataFrame,
+    level_rate: float = 0.2,
+    weekday_rate: float = 0.1,
+    horizon_days: int = HORIZON_DAYS,
+    key: Sequence[str] = SERIES,
 ) -> DataFrame:
     """Exponential smoothing of a level and seven weekday offsets, started from the first 14 days' mean."""
 
@@ -73,11 +83,11 @@ def smoothing_forecast(
     final = F.aggregate(F.slice("history", F.lit(WARM_UP_DAYS + 1), F.size("history")), start, learn)
     forecast = F.greatest(F.col("level") + F.col("offsets")[F.weekday("forecast_date")], F.lit(0.0))
     return (
-        _histories(days)
+        _histories(days, key)
         .where(F.size("history") >= WARM_UP_DAYS)
-        .select(*SERIES, "last_date", F.inline(F.array(final)))
+        .select(*key, "last_date", F.inline(F.array(final)))
         .withColumn("forecast_date", F.explode(dates_after("last_date", horizon_days)))
-        .select(*SERIES, "forecast_date", "level", forecast.alias("forecast_units"))
+        .select(*key, "forecast_date", "level", forecast.alias("forecast_units"))
     )
 
 

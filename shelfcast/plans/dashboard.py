@@ -3,12 +3,13 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shelfcast.operators import reports
 from shelfcast.operators.accuracy import accuracy_ranking
 from shelfcast.operators.replenishment import reorder_ranking
 from shelfcast.schemas import LABELS, SERIES
-from shelfcast.sources.result_csv import ForecastResults
+from shelfcast.sources.result_csv import ForecastResults, read_results
 from shelfcast.sources.tables import save
 from shelfcast.workspace import materialize, run_together
 
@@ -31,3 +32,14 @@ def refresh_dashboard(sales: DataFrame, results: ForecastResults, folder: str) -
     }
     writes = (lambda name=name: save(data_sets[name](), f"{folder}/{name}") for name in data_sets)
     return dict(zip(data_sets, run_together(spark, *writes)))
+
+
+def forecast_chart(sales: DataFrame, results_folder: str) -> DataFrame:
+    """Every series' recent actual days, and its forecast from a run's published results. Nothing is trained."""
+    return reports.actual_vs_forecast(sales, read_results(sales.sparkSession, results_folder).forecast)
+
+
+def series_chart(sales: DataFrame, results_folder: str, store_id: str, product_id: str) -> DataFrame:
+    """The chart of one series. The choice is pushed down to both scans."""
+    is_chosen = (F.col("store_id") == store_id) & (F.col("product_id") == product_id)
+    return forecast_chart(sales, results_folder).where(is_chosen)

@@ -1,10 +1,12 @@
 """The model's inputs, step by step from daily demand to the validation split."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shelfcast.operators import features
-from shelfcast.operators.demand import daily_demand
+from shelfcast.operators import drift, features
+from shelfcast.operators.demand import daily_demand, last_sale_date
 from shelfcast.schemas import DAILY_KEY
+from shelfcast.settings import HORIZON_DAYS
 from shelfcast.sources import tables
 
 
@@ -66,3 +68,9 @@ def forecast_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
 def calendar_day_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build lags and rolling means by calendar day, so that gaps do not shift the weekday."""
     return features.calendar_day_features(tables.sales(spark, data_dir))
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how far each series' last 14 days have moved from its history, to show which models need retraining."""
+    cutoff = F.date_sub(last_sale_date(tables.sales(spark, data_dir)), HORIZON_DAYS)
+    return drift.feature_drift(feature_table(spark, data_dir), cutoff)

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.models import combined, diagnostics, forecaster, pooled_forecasts, smoothing
+from shelfcast.models import combined, diagnostics, forecaster, pooled_forecasts, reconciliation, selection, smoothing
 from shelfcast.operators import accuracy
 from shelfcast.operators.balance import use_all_cores
 from shelfcast.operators.demand import last_sale_date, series_days
 from shelfcast.operators.features import model_input
-from shelfcast.plans import retrain, saved_models
+from shelfcast.plans import nightly, retrain, saved_models
+from shelfcast.plans.dashboard import forecast_chart
 from shelfcast.plans.end_to_end import run_end_to_end
 from shelfcast.plans.forecast_run import run_forecast
 from shelfcast.queries.demand import daily_demand
@@ -44,6 +45,23 @@ def end_to_end_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.store_summary()
 
 
+def nightly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the sales and their results, take in the files and corrections, and show what became of each series."""
+    folder = new_run_folder(spark, "nightly")
+    state = nightly.NightlyState(spark, folder, new_table_name(), home=f"{folder}/catalog")
+    state.start(tables.sales(spark, data_dir))
+    before = state.series_summary()
+    state.refresh(tables.table_path(data_dir, "sales_csv_lines"), tables.table_path(data_dir, "sales_corrections"))
+    return nightly.series_changes(before, state.series_summary())
+
+
+def model_forecast_chart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish a forecast run, and chart each series' last 60 actual days against the forecast read back from it."""
+    folder = new_run_folder(spark, "forecast_run")
+    run_forecast(daily_demand(spark, data_dir), folder)
+    return forecast_chart(tables.sales(spark, data_dir), folder)
+
+
 def holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a boosted model per series, and predict its last 14 complete rows one step ahead."""
     return forecaster.holdout_predictions(_history(spark, data_dir))
@@ -136,6 +154,18 @@ def whole_range_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return combined.whole_range_orders(tables.sales(spark, data_dir))
 
 
+def best_model_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backtest the boosted model against its two cheap rivals, and write each series' forecast by the winner."""
+    forecast = materialize(selection.best_model_forecast(tables.sales(spark, data_dir)))
+    write_csv(forecast.select(*SERIES, "forecast_date", "method", "forecast_units"), new_run_folder(spark, "forecast"))
+    return forecast
+
+
+def reconciled_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Adjust the newest series forecasts toward store, product and chain forecasts, so that all levels add up."""
+    return reconciliation.reconciled_forecast(tables.planner_forecasts(spark, data_dir), tables.sales(spark, data_dir))
+
+
 def recursive_baseline_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast 14 days for any series without training, feeding each prediction back."""
     return smoothing.recursive_baseline_forecast(_days(spark, data_dir))

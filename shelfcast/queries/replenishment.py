@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.operators import accuracy, order_review, replenishment
+from shelfcast.operators import accuracy, inventory, order_review, replenishment
+from shelfcast.operators.demand import series_days
 from shelfcast.plans import current_forecasts, exports
 from shelfcast.schemas import FORECAST, METRICS, PLAN_KEY, RECOMMENDATIONS, SERIES
 from shelfcast.sources import tables
@@ -126,3 +127,8 @@ def current_forecast_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     table = current_forecasts.issue_table(spark, new_run_folder(spark, "current_forecasts"))
     current_forecasts.merge_backlog(table, tables.planner_forecasts(spark, data_dir))
     return current_forecasts.current_forecasts(table)
+
+
+def inventory_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the reorder rule over all history, net of stock and open orders: the stock held and the sales lost."""
+    return inventory.inventory_replay(series_days(tables.sales(spark, data_dir)))

@@ -118,13 +118,13 @@ def run_sql(data_dir, sql):
 
 
 @contextmanager
-def query_results(spark, data_dir, upcoming):
+def query_results(spark, data_dir, upcoming, queries=by_name):
     """A function from a query's name to its Arrow table.
 
     On small tables a query is mostly planning, so the ``upcoming`` ones start now, several at once.
     """
     with ThreadPoolExecutor(5) as pool:
-        started = cache(lambda name: pool.submit(lambda: by_name()[name](spark, data_dir).toArrow()))
+        started = cache(lambda name: pool.submit(lambda: queries()[name](spark, data_dir).toArrow()))
         for name in upcoming:
             started(name)
         yield lambda name: started(name).result()

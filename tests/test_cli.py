@@ -44,6 +44,24 @@ def test_from_files_to_dashboard(run, result):
     assert sum(values(result("merged"), "units_sold")) == 897
 
 
+def test_a_nightly_state_is_started_from_files_in_any_column_order_and_charted(run, result, tmp_path):
+    (tmp_path / "files").mkdir()
+    lines = [row["line"].split(",") for row in delivery(1, [record(offset, units_sold="7") for offset in range(90)])]
+    (tmp_path / "files" / "reversed.csv").write_text("\n".join(",".join(fields[::-1]) for fields in lines))
+    (tmp_path / "files" / "unknown.csv").write_text(f"day,shop\n{record()}")
+    run(f"load-by-header @files {new_table_name()} --folder @sales --output @loaded")
+    files = values(result("loaded"), "header_status", "records", "total_units")
+    assert files == [("refused", 1, None), ("reordered", 90, 630)]
+
+    table = new_table_name()
+    run(f"nightly-start @state --sales-folder @sales --table {table}")
+    (first,) = (tmp_path / "state" / "runs").iterdir()
+    run(f"nightly @sales_csv_lines.parquet @sales_corrections.parquet @state --table {table}")
+    (second,) = set((tmp_path / "state" / "runs").iterdir()) - {first}
+    run(f"chart {second} S1 P1 --sales-table {table} --output @chart")
+    assert values(result("chart"), "day", "units") == [(day(offset), 7) for offset in range(31, 105)]
+
+
 def test_models_are_trained_scored_and_refitted(run, result):
     run(f"train @models --cutoff {day(87)} --sales-parquet @retail_sales.parquet")
     run("score @models --sales-parquet @retail_sales.parquet --output @scores")

@@ -11,7 +11,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from shelfcast.operators import corrections, demand
-from shelfcast.plans import current_forecasts, end_to_end, exports, quarantine, sales_table, weekly_refresh
+from shelfcast.plans import current_forecasts, end_to_end, exports, nightly, quarantine, sales_table, weekly_refresh
 from shelfcast.plans.dashboard import refresh_dashboard
 from shelfcast.plans.forecast_run import run_forecast
 from shelfcast.schemas import CORRECTIONS, CSV_LINES, INT, ISSUED_FORECAST, TEXT, schema
@@ -33,6 +33,7 @@ from tests.support import (
     series,
     stop,
     values,
+    write_tables,
 )
 
 
@@ -270,3 +271,35 @@ def test_a_run_does_not_resume_onto_a_file_that_was_edited_in_place(spark, tmp_p
         patch.setattr(end_to_end, "run_forecast", stop)
         run("1")
     assert values(run("9").store_summary(), "total_units") == [27]
+
+
+def test_a_nightly_refresh_resumes_refits_only_changed_series_and_then_rests(spark, tmp_path, monkeypatch, caplog):
+    lengths = {"grown": 73, "kept": 74, "shortened": 74}
+    state = nightly.NightlyState(spark, str(tmp_path / "state"), new_table_name())
+    state.start(frame(spark, [row for name, days in lengths.items() for row in series([2] * days, product=name)]))
+    # The correction of the new day is older than the file, and still beats it.
+    write_tables(
+        tmp_path,
+        sales_csv_lines=delivery(1, [record(73, product_id="grown", units_sold="50"), "trailer"], hour=9),
+        sales_corrections=[
+            correction(1, 0, sale(73, 2, product="grown")),
+            correction(2, 0, sale(5, product="shortened"), void=True),
+        ],
+    )
+    inputs = f"{tmp_path}/sales_csv_lines.parquet", f"{tmp_path}/sales_corrections.parquet"
+
+    def published():
+        return values(state.published_results().recommendations, "product_id", "recommended_reorder_qty")
+
+    with caplog.at_level(logging.INFO, "shelfcast"), monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(nightly, "write_results", stop)
+        state.refresh(*inputs)
+    assert "refitting 2 series" in caplog.text and "1 bad records" in caplog.text
+    assert published() == [("kept", 16), ("shortened", 16)]
+
+    for finished in "merge_files", "apply_corrections", "forecast_results":
+        monkeypatch.setattr(nightly, finished, stop)
+    state.refresh(*inputs)
+    monkeypatch.setattr(nightly, "write_results", stop)
+    state.refresh(*inputs)
+    assert published() == [("grown", 16), ("kept", 16)]

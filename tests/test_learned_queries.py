@@ -3,6 +3,8 @@
 Accuracy is only judged on the medium tables, because the awkward chain's sales are pure noise.
 """
 
+import math
+from fractions import Fraction
 from functools import cache
 
 import numpy as np
@@ -153,6 +155,97 @@ def test_end_to_end_run(chain):
         assert (found[name] >= 0).equals(found["forecast_series"] > 0)
 
 
+def test_nightly_refresh(chain):
+    found, merged = chain.query("nightly_refresh"), f"({statement('sales_file_merge')})"
+    final = f"({statement('sales_upsert').replace('retail_sales', merged)})"
+    expected = chain.sql(
+        f"""WITH final AS MATERIALIZED {final}
+            SELECT store_id, product_id, coalesce(sales_rows, 0) AS sales_rows, total_units, sold.last_date,
+                   ['ineligible', 'removed', 'added', 'continued'][
+                       1 + (old.is_eligible IS TRUE)::INT + 2 * (new.is_eligible IS TRUE)::INT] AS status,
+                   CASE WHEN new.is_eligible THEN sold.last_date + 5 END AS reorder_before
+            FROM (SELECT store_id, product_id, count(*) AS sales_rows, sum(units_sold) AS total_units,
+                         max(sale_date) AS last_date FROM final GROUP BY ALL) sold
+            JOIN ({statement("series_eligibility").replace("retail_sales", "final")}) new USING (store_id, product_id)
+            FULL JOIN ({statement("series_eligibility")}) old USING (store_id, product_id)"""
+    )
+    assert_same(found, expected, *expected.columns)
+    assert_usable(found.dropna(subset="reorder_before")[["mae_pct", "recommended_reorder_qty"]])
+
+
+def test_model_forecast_chart(chain):
+    found = chain.query("model_forecast_chart")
+    assert_same(found.query("type == 'Actual'"), chain.stated("recent_actuals"), *SERIES, "day", "units")
+    ahead = found.query("type == 'Forecast'")
+    ahead = ahead.assign(forecast_date=pd.to_datetime(ahead["day"]), forecast_units=ahead["units"].astype(float))
+    assert_same(ahead, chain.query("demand_forecast"), *SERIES, "forecast_date", "forecast_units")
+
+
+def test_best_model_forecast(chain):
+    found, scored = chain.query("best_model_forecast"), chain.query("recursive_backtest")
+    assert_same(found, next_fortnight(chain.days.query("74 <= number == total_days")), *SERIES, "forecast_date")
+    assert_usable(found["forecast_units"])
+    scored = scored.rename(columns={"sale_date": "forecast_date"})
+    replays = {"boosted": scored}
+    for method, name in ("baseline", "recursive_baseline_forecast"), ("smoothing", "smoothing_forecast"):
+        won = found[found["method"] == method]
+        assert_same(won, chain.stated(name).merge(won[SERIES].drop_duplicates()), *SERIES, "forecast_units")
+        past = statement(name).replace("retail_sales", "(FROM retail_sales WHERE sale_date <= DATE 'ORIGIN')")
+        origins = [chain.last_date - 14 * DAY, chain.last_date - 28 * DAY]
+        forecasts = pd.concat(chain.sql(past.replace("ORIGIN", f"{day:%F}")).assign(origin=day) for day in origins)
+        replays[method] = scored.drop(columns="forecast_units").merge(forecasts)
+    series = found.drop_duplicates(SERIES)
+    for method, rows in replays.items():
+        misses = rows.eval("miss = abs(forecast_units - actual_units)").groupby(SERIES, as_index=False)
+        expected = misses.agg(scored_days=("miss", "size"), **{f"{method}_mae": ("miss", "mean")})
+        assert_same(series.query("scored_days > 0"), expected, *expected.columns)
+    errors = series[["baseline_mae", "smoothing_mae", "boosted_mae"]].fillna({"boosted_mae": 0})
+    assert (errors.idxmin(axis=1) == series["method"] + "_mae").all()
+
+
+def test_reconciled_forecast(chain):
+    found = chain.query("reconciled_forecast").astype({"base_units": float, "weight": float})
+    found = found.eval("shift = (reconciled_units - base_units) / weight")
+    expected = chain.sql(
+        """SELECT DISTINCT forecast_date, store_id, product_id, forecast_units::DOUBLE AS base_units,
+                  greatest(base_units, 1) AS weight,
+                  (SELECT coalesce(sum(units_sold), 0) / 4 FROM retail_sales s
+                   WHERE s.store_id = f.store_id AND s.product_id = f.product_id
+                     AND isodow(sale_date) = isodow(forecast_date) AND issue_date - sale_date BETWEEN 0 AND 27) AS usual
+           FROM planner_forecasts f
+           WHERE forecast_units IS NOT NULL AND issue_date = (SELECT max(issue_date) FROM planner_forecasts)"""
+    )
+    series = found.query("level == 'series'")
+    assert_same(series, expected, *expected.columns.drop("usual"))
+    assert_usable(series["reconciled_units"])
+    series = series.merge(expected[["forecast_date", *SERIES, "usual"]]).eval("base_units = usual")
+    slope = series["shift"]
+    for level, ids in ("store", ["store_id"]), ("product", ["product_id"]), ("chain", []):
+        nodes, key = found[found["level"] == level], ["forecast_date", *ids]
+        sums = series.groupby(key, as_index=False)[["base_units", "weight", "reconciled_units"]].sum()
+        assert_same(nodes, sums, *sums.columns)
+        slope = slope + series[key].merge(nodes, how="left")["shift"]
+    assert (slope >= -1e-4).all() and (slope[series["reconciled_units"] > 0] <= 1e-4).all()
+
+
+def test_inventory_replay(chain):
+    expected = []
+    for ids, rows in chain.stated("series_days").groupby(SERIES):
+        units = rows.set_index("sale_date")["units"].sort_index().asfreq("D", fill_value=0)
+        demand = [Fraction(max(sold, 0)) for sold in units]
+        targets = [round(8 * sum(demand[end - 14 : end]) / 14) for end in range(14, len(demand) + 1)]
+        stocks, orders, losses = targets[:1], [0] * 5, []
+        for wanted, target in zip(demand[14:], targets[1:]):
+            losses.append(max(wanted - stocks[-1], 0))
+            stocks.append(max(stocks[-1] - wanted, 0) + orders[-5])
+            orders.append(max(math.ceil(target - stocks[-1] - sum(orders[-4:])), 0))
+        if losses:
+            totals = len(losses), sum(demand[14:]), sum(losses), sum(orders), np.count_nonzero(losses)
+            expected.append([*ids, *map(float, [*totals, sum(stocks[1:]) / len(losses), stocks[-1], sum(orders[-5:])])])
+    found = chain.query("inventory_replay").set_index(SERIES).astype(float).reset_index()
+    assert_same(found, pd.DataFrame(expected, columns=found.columns), *found.columns)
+
+
 def test_recursive_backtest(chain):
     found, days, frames = chain.query("recursive_backtest"), chain.days, []
     for origin in chain.last_date - 14 * DAY, chain.last_date - 28 * DAY:

@@ -66,6 +66,13 @@ CASES = {
         [sale(1, 6), sale(15, 4), sale(25, 9)],
         plan([1] * 5) + plan([1] * 5, 10) + plan([1, None, 1, 1, 1], 20) + plan([3, None, 5, 4, 4], 21),
     ),
+    # Of the two recent days, one equals every training day and one lies above them. Neither feeds a lag yet.
+    "feature_drift": case(
+        "feature training_rows recent_rows distance outside_rows",
+        [(name, 60, 2, 0, 0) for name in ("lag_14", "lag_7", "on_promotion", "roll_14_mean", "roll_7_mean")]
+        + [("units_sold", 60, 2, 0.5, 1)],
+        [*series([3] * 75), sale(87, 4), *series([3] * 80, 1, product="P2")],
+    ),
     # Day -11 is 25 December, day -5 the season's last, and day -39 the first of its base.
     "festive_uplift": case(
         "year season category series_count season_daily_units base_daily_units lift",
@@ -84,6 +91,13 @@ CASES = {
         [*(("P1", day(n)) for n in range(6, 20)), *(("P2", day(n)) for n in range(1, 15))],
         [sale(0), sale(5, None), sale(0, product="P2")],
     ),
+    # Stock starts at 8. Day 14 wants 10.5, loses 2.5 and orders its target of 13, which arrives on day 19 only
+    # after that day's demand is lost. The days between close without stock, and their targets are covered.
+    "inventory_replay": case(
+        "days demand_units lost_units ordered_units short_days avg_stock closing_stock open_units",
+        [(6, 11.5, 3.5, 13, 2, 13 / 6, 13, 0)],
+        [*series([1] * 14 + [10.5, -3]), sale(19), sale(25, None), *series([1] * 14, product="P2")],
+    ),
     "line_revenue": case(
         "units_sold revenue_inr",
         [(None, None), (-0.5, number("-0.02")), (0.5, number("0.02")), (1.5, number("0.08"))],
