@@ -54,7 +54,8 @@ def test_series_work_shuffles_once_to_sum_days_and_once_by_series(plan, name):
 def test_filters_and_columns_reach_the_scan(plan):
     assert "EqualTo(store_id," in plan("series_slice") and "Exchange" not in plan("series_slice")
     assert "ReadSchema: struct<category:string,revenue_inr:decimal(14,2)>" in plan("category_revenue")
-    assert any("sale_date" in line and ">=" in line for line in re.findall("DataFilters.*", plan("reorder_coverage")))
+    for name in "recent_sales", "product_velocity", "reorder_coverage":
+        assert re.search(r"PushedFilters: \[[^]]*GreaterThanOrEqual\(sale_date", plan(name))
 
 
 @pytest.fixture
