@@ -1,8 +1,8 @@
 """A corpus as token ids in length-delimited binary records, with an offset index for shuffled reads.
 
-A folder holds shards in the format of ``shelfcast.llm.records``, whose names sort in the order of the
-corpus, and the Parquet table ``manifest`` of ``shard, n_records, n_tokens, start``. The manifest is written
-last, so a folder without one is unfinished. A task that runs again writes the same bytes to the same names.
+A folder holds shards in the format of ``shelfcast.llm.records``, and the Parquet table ``manifest`` of
+``shard, n_records, n_tokens, start``, where ``start`` puts the shards in order. The manifest is written last,
+so a folder without one is unfinished. A task that runs again writes the same bytes to the same names.
 """
 
 import json
@@ -11,6 +11,8 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from hashlib import sha256
+from itertools import count, groupby
+from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
@@ -39,22 +41,18 @@ _SUMMARY = pa.schema(
 )
 
 
-def stored_order() -> list[Column]:
-    """An order for ``write_token_files`` that keeps rows just read from a sorted table as its files have them."""
-    file = F.input_file_name()
-    return [F.length(file), file, F.input_file_block_start(), F.monotonically_increasing_id()]
-
-
 def write_token_files(
     docs: DataFrame,
     folder: str,
     tokenizer_file: str,
     end_id: int,
-    order: Sequence[str | Column] = ("doc_id",),
+    order: Sequence[str | Column] | None = ("doc_id",),
     shard_bytes: int = SHARD_BYTES,
 ) -> None:
     """Encode every whole ``text``, append ``end_id``, and write one record per row, ascending by ``order``.
 
+    With ``order=None`` nothing is shuffled, and rows just read from a table keep the order of its files.
+
     Ids take two bytes if they all fit, and four otherwise. A null or empty text is the end id alone.
     Null ids are kept and sort last. Ties are ordered by a hash of the text, and repeated rows are all
     written. An empty table gives an empty manifest. A folder that was written to before is refused.
@@ -67,17 +65,11 @@ def write_token_files(
     identity = {"name": Path(tokenizer_file).name, "sha256": sha256(definition.encode()).hexdigest(), "end_id": end_id}
     target.create_text("tokenizer.json", json.dumps(identity))
 
-    keys = [f"key{place}" for place in range(len(order))]
-    rows = docs.select(F.col("doc_id").cast("long"), or_empty("text"), *order, F.spark_partition_id())
-    rows = rows.toDF("doc_id", "text", *keys, "origin").withColumn("digest", F.xxhash64("text"))
-    ascending = [F.asc_nulls_last(name) for name in (*keys, "doc_id", "digest")]
-    # The partition that a row came from lets a mass of equal rows span many tasks.
-    rows = rows.repartitionByRange(*ascending, "origin").sortWithinPartitions(*ascending)
-
+    rows = _as_stored(docs) if order is None else _sorted(docs, order)
     writer = _PartitionWriter(target.uri, spark.sparkContext.broadcast(definition), end_id, shard_bytes)
-    shards = stash(rows.select("doc_id", "text").mapInArrow(writer.write, _SHARDS))
-    totals = with_running_total(shards.withColumn("all", F.lit(0)), "all", ["shard"], F.col("n_tokens"), "stop")
-    manifest = totals.select(*shards.columns, (F.col("stop") - F.col("n_tokens")).alias("start"))
+    shards = stash(rows.mapInArrow(writer.write, f"split string, {_SHARDS}")).withColumn("all", F.lit(0))
+    totals = with_running_total(shards, "all", ["split", "shard"], F.col("n_tokens"), "stop")
+    manifest = totals.select("shard", "n_records", "n_tokens", (F.col("stop") - F.col("n_tokens")).alias("start"))
     manifest.hint("rebalance").write.parquet(f"{target.uri}/manifest")
 
 
@@ -94,22 +86,44 @@ def read_token_files(spark: SparkSession, folder: str, with_ids: bool = True) ->
     return shards.mapInArrow(partial(_read_shards, uri, columns), from_arrow_schema(columns))
 
 
+def _as_stored(docs: DataFrame) -> DataFrame:
+    """Spark deals file splits to tasks by size, so each row names its ``split`` in a form that sorts as files do."""
+    file = F.input_file_name()
+    split = F.format_string("%05d %s %019d", F.length(file), file, F.input_file_block_start())
+    return docs.select(F.col("doc_id").cast("long"), or_empty("text"), split).toDF("doc_id", "text", "split")
+
+
+def _sorted(docs: DataFrame, order: Sequence[str | Column]) -> DataFrame:
+    keys = [f"key{place}" for place in range(len(order))]
+    rows = docs.select(F.col("doc_id").cast("long"), or_empty("text"), *order, F.spark_partition_id())
+    rows = rows.toDF("doc_id", "text", *keys, "origin").withColumn("digest", F.xxhash64("text"))
+    ascending = [F.asc_nulls_last(name) for name in (*keys, "doc_id", "digest")]
+    # The partition that a row came from lets a mass of equal rows span many tasks.
+    rows = rows.repartitionByRange(*ascending, "origin").sortWithinPartitions(*ascending)
+    return rows.select("doc_id", "text", F.lit("").alias("split"))
+
+
 @dataclass(frozen=True)
 class _PartitionWriter:
+    """Writes a task's rows as shards, none of which spans two splits, and lists them."""
+
     uri: str
     definition: Broadcast
     end_id: int
     shard_bytes: int
 
     def write(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, (frames, n_tokens) in enumerate(self._shards(batches)):
-            name = f"{TaskContext.get().partitionId():08d}-{number:05d}"
-            write_shard(f"{self.uri}/{name}", frames)
-            yield pa.record_batch({"shard": [name], "n_records": [len(frames)], "n_tokens": [n_tokens]})
-
-    def _shards(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[bytes], int]]:
+        names = (f"{TaskContext.get().partitionId():08d}-{number:05d}" for number in count())
+        for split, records in groupby(self._records(batches), itemgetter(0)):
+            for frames, size in self._shards(map(itemgetter(1), records)):
+                name = next(names)
+                write_shard(f"{self.uri}/{name}", frames)
+                entry = {"split": split, "shard": name, "n_records": len(frames), "n_tokens": size}
+                yield pa.RecordBatch.from_pylist([entry])
+
+    def _shards(self, records: Iterator[Record]) -> Iterator[tuple[list[bytes], int]]:
         frames, n_bytes, n_tokens = [], 0, 0
-        for record in self._records(batches):
+        for record in records:
             frames.append(frame(record))
             n_bytes, n_tokens = n_bytes + len(frames[-1]), n_tokens + len(record.ids)
             if n_bytes >= self.shard_bytes:
@@ -119,7 +133,7 @@ class _PartitionWriter:
         if frames:
             yield frames, n_tokens
 
-    def _records(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Record]:
+    def _records(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Record]]:
         encoder = None
         for batch in batches:
             encoder = encoder or Encoder(self.definition.value)
@@ -129,7 +143,8 @@ class _PartitionWriter:
                 ends = encoded.offsets.to_numpy()[1:]
                 ids = np.insert(encoded.values.to_numpy().astype(id_type), ends, self.end_id)
                 sequences = np.split(ids, ends[:-1] + np.arange(1, len(ends)))
-                yield from map(Record, batch["doc_id"][rows].to_pylist(), sequences)
+                records = map(Record, batch["doc_id"][rows].to_pylist(), sequences)
+                yield from zip(batch["split"][rows].to_pylist(), records)
 
 
 def _read_shards(uri: str, columns: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 from shelfcast.llm import queries
 from shelfcast.llm.records import CorruptRecord, Record, ShardReader, frame, unframe, write_shard
-from shelfcast.llm.token_files import read_token_files, stored_order, write_token_files
+from shelfcast.llm.token_files import read_token_files, write_token_files
 from shelfcast.llm.tokenizing import Encoder
 from tests.llm.corpus import documents, odd_rows, prose, same_rows, table_rows, with_clashing_columns
 
@@ -84,7 +84,7 @@ def test_a_sorted_table_keeps_its_stored_order(spark, tmp_path):
     docs = documents(spark, [(n, prose(n, 300 - n)) for n in range(200)])
     docs.repartitionByRange(5, F.desc("doc_id")).sortWithinPartitions(F.desc("doc_id")).write.parquet(f"{tmp_path}/in")
     stored = spark.read.parquet(f"{tmp_path}/in")
-    write_token_files(stored, f"{tmp_path}/out", queries.tokenizer_file(), 2, stored_order())
+    write_token_files(stored, f"{tmp_path}/out", queries.tokenizer_file(), 2, order=None)
     back = read_token_files(spark, f"{tmp_path}/out", with_ids=False).orderBy("start").collect()
     assert [row.doc_id for row in back] == list(reversed(range(200)))
 
