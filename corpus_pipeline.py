@@ -11,7 +11,7 @@ from shelfcast.llm.decontamination import drop_contaminated
 from shelfcast.llm.mixing import mix_documents
 from shelfcast.llm.near_duplicates import drop_near_duplicates
 from shelfcast.llm.queries import CURRICULUM, END_ID, standard_toxicity_model, tokenizer_file
-from shelfcast.llm.token_files import read_token_files, stored_order, write_token_files
+from shelfcast.llm.token_files import read_token_files, write_token_files
 from shelfcast.llm.toxicity import drop_toxic
 from shelfcast.workspace import new_run_folder, stash
 
@@ -39,7 +39,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Write token records in the order in which ``docs`` is stored, and list what is read back from them."""
     folder = new_run_folder(spark, "tokens")
-    write_token_files(docs, folder, tokenizer_file(), END_ID, order=stored_order())
+    write_token_files(docs, folder, tokenizer_file(), END_ID, order=None)
     return read_token_files(spark, folder, with_ids=False)
 
 
