@@ -20,6 +20,7 @@ from shelfcast.llm.page_layouts import MARK, made_up_pages
 from shelfcast.llm.trees import BoostedTrees
 
 _HTML_BYTES_AT_ONCE = 1 << 20
+_OVERSAMPLING = 5
 
 
 def fit_extractor(
@@ -32,7 +33,9 @@ def fit_extractor(
     """
     html = F.col("html")
     labelled = (html.contains("<article") | html.contains(MARK)) & (F.octet_length(html) <= max_page_bytes)
-    sample = pages.select(html).where(labelled).orderBy(F.xxhash64(html)).take(max_pages)
+    # Thinned first, or every task would send in a whole sample of its own.
+    drawn = F.xxhash64(html) % (1 + pages.count() // (1 + _OVERSAMPLING * max_pages)) == 0
+    sample = pages.select(html).where(drawn & labelled).orderBy(F.xxhash64(html)).take(max_pages)
     return fit_on_pages([*made_up_pages(layouts), *dict.fromkeys(row[0] for row in sample)])
 
 
