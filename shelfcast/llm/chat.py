@@ -18,6 +18,7 @@ from shelfcast.llm import chat_template
 from shelfcast.llm.chat_template import Turn
 from shelfcast.llm.words import or_empty
 from shelfcast.operators.ordering import with_position_within
+from shelfcast.workspace import stash
 
 Template = Callable[[Sequence[Turn]], str]
 
@@ -121,17 +122,25 @@ def _render_part(template: Template, loss_roles: Sequence[str], rows: list[dict]
 
 
 def _parts(turns: DataFrame, part_turns: int, context_turns: int) -> DataFrame:
-    """Each part's ``turns`` in order, its context first."""
+    """Each part's ``turns`` in order, its context first. A conversation of one part is shuffled only once."""
     rows = turns.select(
+        or_empty(F.col("conv_id").cast("string")).alias("conversation"),
         "conv_id",
+        F.isnull("turn").alias("unnumbered"),
         "turn",
         or_empty("role").alias("role"),
         or_empty("text").alias("text"),
-        or_empty(F.col("conv_id").cast("string")).alias("conversation"),
-        F.spark_partition_id().alias("origin"),
     )
-    numbered = with_position_within(rows, "conversation", [F.asc_nulls_last("turn"), "role", "text", "origin"], "place")
+    order = ["unnumbered", "turn", "role", "text"]
+    long = stash(rows.groupBy("conversation").count().where(F.col("count") > part_turns))
+    whole = rows.join(long, "conversation", "left_anti").withColumns({"part": F.lit(0), "own": F.lit(True)})
+
+    # The partition that a row came from lets a mass of equal rows span many blocks.
+    to_cut = rows.withColumn("origin", F.spark_partition_id()).join(long, "conversation", "left_semi")
+    numbered = with_position_within(to_cut, "conversation", [*order, "origin"], "place")
     own, following = (F.floor((F.col("place") - 1 + ahead) / part_turns) for ahead in (0, context_turns))
-    dealt = numbered.withColumn("part", F.explode(F.sequence(own, following))).withColumn("own", F.col("part") == own)
-    listed = F.sort_array(F.collect_list(F.struct("place", "own", "role", "text")))
-    return dealt.groupBy("conv_id", "part").agg(listed.alias("turns")).where(F.array_contains("turns.own", True))
+    cut = numbered.withColumn("part", F.explode(F.sequence(own, following))).withColumn("own", F.col("part") == own)
+
+    listed = F.sort_array(F.collect_list(F.struct("own", *order))).alias("turns")
+    parts = whole.unionByName(cut.select(*whole.columns)).groupBy("conv_id", "part").agg(listed)
+    return parts.where(F.array_contains("turns.own", True))
