@@ -59,7 +59,8 @@ def format_conversations(
     The loss mask is the text, from ``text_start`` to ``text_stop``, of the ``loss_spans``. A conversation comes
     in parts of ``part_turns`` turns, numbered from 0, whose texts join into the whole. The template sees a
     part after the ``context_turns`` that precede it. That keeps the work linear, and spreads even an
-    endless conversation over the cluster.
+    endless conversation over the cluster. A last column, ``is_whole``, marks the parts that are an entire
+    conversation. A filter on it is applied before any turn is shuffled or rendered.
 
     Turns are ordered by ``turn``, null last, then by role and text. Repeated rows are all kept. A null role
     or text is empty, and rows without a ``conv_id`` form one conversation. Other columns are ignored, and an
@@ -76,7 +77,7 @@ def format_conversations(
                 yield pa.array([_render_part(template, loss_roles, part) for part in some], _PART)
 
     parts = _parts(turns, part_turns, context_turns)
-    return parts.select("conv_id", "part", render_parts("turns").alias("done")).select("conv_id", "part", "done.*")
+    return parts.withColumn("done", render_parts("turns")).select("conv_id", "part", "done.*", "is_whole")
 
 
 def render_turns(template: Template, turns: Sequence[Turn], context: Sequence[Turn] = ()) -> Rendering:
@@ -133,14 +134,16 @@ def _parts(turns: DataFrame, part_turns: int, context_turns: int) -> DataFrame:
     )
     order = ["unnumbered", "turn", "role", "text"]
     long = stash(rows.groupBy("conversation").count().where(F.col("count") > part_turns))
-    whole = rows.join(long, "conversation", "left_anti").withColumns({"part": F.lit(0), "own": F.lit(True)})
+    whole = rows.join(long, "conversation", "left_anti")
+    whole = whole.withColumns({"part": F.lit(0), "own": F.lit(True), "is_whole": F.lit(True)})
 
     # The partition that a row came from lets a mass of equal rows span many blocks.
     to_cut = rows.withColumn("origin", F.spark_partition_id()).join(long, "conversation", "left_semi")
     numbered = with_position_within(to_cut, "conversation", [*order, "origin"], "place")
     own, following = (F.floor((F.col("place") - 1 + ahead) / part_turns) for ahead in (0, context_turns))
-    cut = numbered.withColumn("part", F.explode(F.sequence(own, following))).withColumn("own", F.col("part") == own)
+    cut = numbered.withColumn("part", F.explode(F.sequence(own, following)))
+    cut = cut.withColumns({"own": F.col("part") == own, "is_whole": F.lit(False)})
 
     listed = F.sort_array(F.collect_list(F.struct("own", *order))).alias("turns")
-    parts = whole.unionByName(cut.select(*whole.columns)).groupBy("conv_id", "part").agg(listed)
+    parts = whole.unionByName(cut.select(*whole.columns)).groupBy("conv_id", "part", "is_whole").agg(listed)
     return parts.where(F.array_contains("turns.own", True))

@@ -76,9 +76,17 @@ def test_parts_join_into_whole_conversations(spark, part_turns):
         assert "".join(part.text for part in own) == render(expected)
         masked = [unescape(part.text[span.text_start : span.text_stop]) for part in own for span in part.loss_spans]
         assert masked == [turn.text for turn in expected if turn.role == "assistant"]
+        assert {part.is_whole for part in own} == {len(own) == 1}
     assert max(len(part.spans) for part in parts) == part_turns and not any(part.rewrites_history for part in parts)
 
 
+def test_asking_for_whole_conversations_leaves_the_cut_ones_out_of_the_plan(spark):
+    turns = turn_table(spark, [(1, 0, *CHAT[0]), *((2, number, *turn) for number, turn in enumerate(CHAT))])
+    whole = format_conversations(turns, part_turns=2).where("is_whole")
+    assert "Window" not in whole._jdf.queryExecution().optimizedPlan().toString()
+    assert [part.conv_id for part in whole.collect()] == [1]
+
+
 def test_a_rewriting_template_is_flagged_and_an_empty_table_is_fine(spark):
     turns = turn_table(spark, [(1, number, *turn) for number, turn in enumerate(CHAT)])
     part = format_conversations(turns, lambda turns: render(turns[-2:])).first()
