@@ -24,7 +24,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from shelfcast.llm.arrays import bounds_of, text_portions
 from shelfcast.llm.records import CorruptRecord, Record, ShardReader, frame, write_shard
-from shelfcast.llm.tokenizing import Encoder
+from shelfcast.llm.tokenizing import shared_encoder
 from shelfcast.llm.words import or_empty
 from shelfcast.operators.ordering import with_running_total
 from shelfcast.sources.files import Folder
@@ -134,9 +134,8 @@ class _PartitionWriter:
             yield frames, n_tokens
 
     def _records(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Record]]:
-        encoder = None
         for batch in batches:
-            encoder = encoder or Encoder(self.definition.value)
+            encoder = shared_encoder(self.definition.value)
             id_type = np.uint16 if max(encoder.largest_id, self.end_id) < 1 << 16 else np.uint32
             for rows in text_portions(batch["text"]):
                 encoded = encoder.encode(batch["text"][rows])

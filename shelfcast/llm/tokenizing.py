@@ -2,8 +2,8 @@
 
 import os
 import re
+from functools import lru_cache
 from itertools import chain
-from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -12,14 +12,12 @@ from tokenizers import Tokenizer
 from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
 
-from shelfcast.llm.arrays import Texts, bounds_of, byte_class, text_portions
+from shelfcast.llm.arrays import Texts, bounds_of, text_portions
 
-_REMEMBERED_BYTES = 16 << 20
+_REMEMBERED_BYTES = 24 << 20
 _CALL_BYTES = 1 << 16
 _WORDS_PER_LINE = 32
 
-_IS_LETTER = byte_class(ascii_letters)
-_MAY_END_WORD = byte_class(" \n.,")
 _ONE_RUN_OF_LETTERS = "^ ?[A-Za-zÀ-ÖØ-öø-ɏА-я]+$"
 
 # A byte-level vocabulary spells printable bytes as themselves, and the others as U+0100 and up.
@@ -45,7 +43,8 @@ class Encoder:
         vocabulary = self._tokenizer.get_vocab()
         self.largest_id = max(vocabulary.values())
         self._by_piece = _starts_afresh_after_words(self._tokenizer, vocabulary)
-        self._forget()
+        self._pieces, self._ids = pa.array([], pa.large_string()), pa.array([], pa.large_list(pa.uint32()))
+        self._reused = np.zeros(0, bool)
 
     def encode(self, texts: pa.Array) -> pa.LargeListArray:
         """The ids of each text. Null is empty."""
@@ -59,22 +58,28 @@ class Encoder:
         ids = self._encode_distinct(pieces.dictionary).take(pieces.indices)
         return pa.LargeListArray.from_arrays(ids.offsets.take(np.searchsorted(cuts, bounds)), ids.values)
 
-    def _forget(self) -> None:
-        self._pieces, self._ids = pa.array([], pa.large_string()), pa.array([], pa.large_list(pa.uint32()))
+    def _forget_rare(self) -> None:
+        """Keep only the pieces that came again since the last clearing."""
+        pieces, ids = self._pieces.filter(self._reused), self._ids.filter(self._reused)
+        self._pieces, self._ids, self._reused = pieces, ids, np.zeros(len(pieces), bool)
 
     def _encode_distinct(self, pieces: pa.Array) -> pa.LargeListArray:
-        if self._pieces.nbytes > _REMEMBERED_BYTES:
-            self._forget()
+        while self._pieces.nbytes > _REMEMBERED_BYTES:
+            self._forget_rare()
         places = np.full(len(pieces) + 1, -1)
         places[pc.index_in(self._pieces, pieces).fill_null(len(pieces)).to_numpy()] = np.arange(len(self._pieces))
         places = places[:-1]
+        self._reused[places[places >= 0]] = True
 
         new = np.flatnonzero(places < 0)
         is_word = pc.match_substring_regex(pieces.take(new), _ONE_RUN_OF_LETTERS).to_numpy(zero_copy_only=False)
-        for some, encode in ((new[is_word], self._encode_words), (new[~is_word], self._encode_any)):
-            places[some] = len(self._pieces) + np.arange(len(some))
-            self._pieces = pa.concat_arrays([self._pieces, pieces.take(some)])
-            self._ids = pa.concat_arrays([self._ids, encode(pieces.take(some))])
+        words, others = pieces.take(new[is_word]), pieces.take(new[~is_word])
+        places[np.concatenate([new[is_word], new[~is_word]])] = len(self._pieces) + np.arange(len(new))
+        self._pieces, self._ids, self._reused = (
+            pa.concat_arrays([self._pieces, words, others]),
+            pa.concat_arrays([self._ids, self._encode_words(words), self._encode_any(others)]),
+            np.pad(self._reused, (0, len(new))),
+        )
         return self._ids.take(places)
 
     def _encode_any(self, texts: pa.Array) -> pa.LargeListArray:
@@ -91,6 +96,12 @@ class Encoder:
         return pa.LargeListArray.from_arrays(np.append(0, np.flatnonzero(parts) - np.arange(len(words))), ids[~parts])
 
 
+@lru_cache(maxsize=1)
+def shared_encoder(definition: str) -> Encoder:
+    """The process's encoder, so that a worker's next task starts with the pieces that its last one learned."""
+    return Encoder(definition)
+
+
 def _encode(tokenizer: Tokenizer, texts: pa.Array) -> pa.LargeListArray:
     sizes, ids = [], [np.empty(0, np.uint32)]
     for rows in text_portions(texts, _CALL_BYTES):
@@ -102,11 +113,12 @@ def _encode(tokenizer: Tokenizer, texts: pa.Array) -> pa.LargeListArray:
 
 def _word_ends(data: np.ndarray) -> np.ndarray:
     """Places that no token spans: white space after a visible character, and a stop or comma after a letter."""
-    places = np.flatnonzero(_MAY_END_WORD.take(data))
+    places = np.flatnonzero((data == ord(" ")) | (data == ord("\n")) | (data == ord(".")) | (data == ord(",")))
     last, lead = data.take(places - 1, mode="clip"), data.take(places - 2, mode="clip")
     # C3 to DF lead U+00C0 to U+07FF, where no white space lies. After C3, all but two signs are letters.
     after_visible = (0x21 <= last) & (last <= 0x7E) | (0xC3 <= lead) & (lead <= 0xDF)
-    after_letter = _IS_LETTER.take(last) | (lead == 0xC3) & (last != 0x97) & (last != 0xB7)
+    lowered = last | 0x20
+    after_letter = (ord("a") <= lowered) & (lowered <= ord("z")) | (lead == 0xC3) & (last != 0x97) & (last != 0xB7)
     return places[np.where(data[places] <= ord(" "), after_visible, after_letter) & (places > 1)]
 
 

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from shelfcast.llm import queries
+from shelfcast.llm import queries, tokenizing
 from shelfcast.llm.records import CorruptRecord, Record, ShardReader, frame, unframe, write_shard
 from shelfcast.llm.token_files import read_token_files, write_token_files
 from shelfcast.llm.tokenizing import Encoder
@@ -43,6 +43,13 @@ def test_encoding_piece_by_piece_changes_no_id(encoders, texts):
     assert encoder.encode(pa.array(texts, pa.string())).to_pylist() == [ids_of(plain, text) for text in texts]
 
 
+def test_forgetting_rare_pieces_changes_no_id(tokenizer, monkeypatch):
+    monkeypatch.setattr(tokenizing, "_REMEMBERED_BYTES", 2000)
+    encoder = Encoder(tokenizer.to_str())
+    for text in (prose(seed % 7, 100) + f" {seed}!" for seed in range(30)):
+        assert encoder.encode(pa.array([text])).to_pylist() == [ids_of(tokenizer, text)]
+
+
 def test_every_damaged_or_missing_byte_is_noticed():
     framed = frame(Record(5, np.array([1, 2, 60_000], np.uint16)))
     assert len(framed) == 8 + 4 + 10 + 6 + 4 and unframe(framed).ids.tolist() == [1, 2, 60_000]
