@@ -16,7 +16,7 @@ from shelfcast.llm.mixing import Curriculum, plan_mix
 from shelfcast.llm.near_duplicates import near_duplicate_groups
 from shelfcast.llm.quality import fit_quality, score_quality
 from shelfcast.llm.simhash import as_hex
-from shelfcast.llm.token_files import read_token_files, write_token_files
+from shelfcast.llm.token_files import is_stored_by_id, read_token_files, write_token_files
 from shelfcast.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from shelfcast.llm.training import THRESHOLD, in_fold
 from shelfcast.workspace import new_run_folder, stash
@@ -87,8 +87,8 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the corpus as token records by id, and read back where each document lies and its checksum."""
-    folder = new_run_folder(spark, "tokens")
-    write_token_files(tables.documents(spark, data_dir), folder, tokenizer_file(), END_ID)
+    docs, folder = tables.documents(spark, data_dir), new_run_folder(spark, "tokens")
+    write_token_files(docs, folder, tokenizer_file(), END_ID, order=None if is_stored_by_id(docs) else ["doc_id"])
     return read_token_files(spark, folder, with_ids=False)
 
 

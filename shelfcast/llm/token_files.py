@@ -11,7 +11,7 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from hashlib import sha256
-from itertools import count, groupby
+from itertools import count, groupby, pairwise
 from operator import itemgetter
 from pathlib import Path
 
@@ -35,6 +35,7 @@ SHARD_BYTES = 64 << 20
 _SHARDS = "shard string, n_records long, n_tokens long"
 _MANIFEST = f"{_SHARDS}, start long"
 _RECORDS_AT_ONCE = 512
+_ID_RANGE = pa.schema({"split": pa.string(), "first": pa.int64(), "last": pa.int64(), "rises": pa.bool_()})
 _SUMMARY = pa.schema(
     dict.fromkeys(["doc_id", "start", "n_tokens", "ids_crc32"], pa.int64())
     | {"shard": pa.string(), "record": pa.int64()}
@@ -73,6 +74,17 @@ def write_token_files(
     manifest.hint("rebalance").write.parquet(f"{target.uri}/manifest")
 
 
+def is_stored_by_id(docs: DataFrame) -> bool:
+    """Whether rows just read from a table lie in its files by ascending ``doc_id``, so that no sort is needed.
+
+    Only the ids are read, and each file split reports one row. A null or repeated id makes the answer no.
+    """
+    ranges = _as_stored(docs).drop("text").mapInArrow(_id_ranges, from_arrow_schema(_ID_RANGE))
+    splits = ranges.toArrow().sort_by("split")
+    first, last, rises = (splits[name].to_numpy() for name in ("first", "last", "rises"))
+    return bool(rises.all() and (last[:-1] < first[1:]).all())
+
+
 def read_token_files(spark: SparkSession, folder: str, with_ids: bool = True) -> DataFrame:
     """Read every record back through the index. Damage raises ``CorruptRecord``.
 
@@ -93,6 +105,13 @@ def _as_stored(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), or_empty("text"), split).toDF("doc_id", "text", "split")
 
 
+def _id_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for split, rows in groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("split")):
+        ids = [row["doc_id"] for row in rows]
+        rises = None not in ids and all(earlier < later for earlier, later in pairwise(ids))
+        yield pa.record_batch([[split], ids[:1], ids[-1:], [rises]], _ID_RANGE)
+
+
 def _sorted(docs: DataFrame, order: Sequence[str | Column]) -> DataFrame:
     keys = [f"key{place}" for place in range(len(order))]
     rows = docs.select(F.col("doc_id").cast("long"), or_empty("text"), *order, F.spark_partition_id())

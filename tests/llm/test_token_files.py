@@ -6,6 +6,7 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -14,9 +15,9 @@ from tokenizers import Tokenizer
 
 from shelfcast.llm import queries, tokenizing
 from shelfcast.llm.records import CorruptRecord, Record, ShardReader, frame, unframe, write_shard
-from shelfcast.llm.token_files import read_token_files, write_token_files
+from shelfcast.llm.token_files import is_stored_by_id, read_token_files, write_token_files
 from shelfcast.llm.tokenizing import Encoder
-from tests.llm.corpus import documents, odd_rows, prose, same_rows, table_rows, with_clashing_columns
+from tests.llm.corpus import DOCUMENTS, documents, odd_rows, prose, same_rows, table_rows, with_clashing_columns
 
 AWKWARD_PIECES = [*" \n\t.,!'a1é×ßя中😀\x00\x85\xa0　", " ", "the", "'s", "<|endoftext|>"]
 
@@ -96,6 +97,27 @@ def test_a_sorted_table_keeps_its_stored_order(spark, tmp_path):
     assert [row.doc_id for row in back] == list(reversed(range(200)))
 
 
+@pytest.mark.parametrize(
+    ("files", "in_order"),
+    [
+        ([[1, 2], [], [3, 5, 9]], True),
+        ([[]], True),
+        ([[1, 4], [3, 5]], False),
+        ([[1, 3, 2, 4]], False),
+        ([[1, 2], [2, 3]], False),
+        ([[None], [1]], False),
+    ],
+)
+def test_the_sort_is_spared_only_for_a_table_in_id_order(spark, tmp_path, files, in_order):
+    (table := tmp_path / "documents.parquet").mkdir()
+    for number, ids in enumerate(files):
+        rows = [{"doc_id": doc_id, "text": prose(number, 9)} for doc_id in ids]
+        pq.write_table(pa.Table.from_pylist(rows, DOCUMENTS), table / f"{number}.parquet")
+    assert is_stored_by_id(spark.read.parquet(str(table))) == in_order
+    found = sorted(queries.token_records(spark, str(tmp_path)).select("start", "doc_id").collect())
+    assert [row.doc_id for row in found] == sorted(sum(files, []), key=lambda doc_id: (doc_id is None, doc_id))
+
+
 def test_an_empty_table_gives_no_records_and_a_used_folder_is_refused(spark, tmp_path):
     write_token_files(documents(spark, []), str(tmp_path), queries.tokenizer_file(), 2)
     assert read_token_files(spark, str(tmp_path)).collect() == []
