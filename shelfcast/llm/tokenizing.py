@@ -14,7 +14,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from shelfcast.llm.arrays import Texts, bounds_of, text_portions
 
-_REMEMBERED_BYTES = 24 << 20
+_REMEMBERED_BYTES = 12 << 20
 _CALL_BYTES = 1 << 16
 _WORDS_PER_LINE = 32
 
