@@ -1,7 +1,7 @@
 """Least-squares gradient boosting (Friedman, 2001) for many small series at once.
 
 MLlib fits one model per Spark job, and a chain has millions of series of a few hundred rows each.
-Spark therefore spreads the series over tasks, and a task grows the same tree of all its series in
+Spark therefore spreads the series over tasks, and a task grows the same tree of many series in
 one NumPy step. Nothing is random and no sum mixes two series, so a series gets the same model
 whichever others share its task. Splits are exact: every midpoint between two values is tried.
 
@@ -9,6 +9,7 @@ Trees are complete and stored as heaps: node ``i`` has the children ``2i + 1`` a
 that is not worth splitting has an infinite threshold, which sends every row to the left.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,6 +22,12 @@ _COUNT_BITS = 25
 _COUNT_MASK = 2**_COUNT_BITS - 1
 _SUM_BITS = 62 - _COUNT_BITS
 
+# The elements of one NumPy step: enough to outweigh the call, and few enough to stay in a core's cache.
+_STEP_CELLS = 40_000
+# The 8-byte numbers in a cache line. Vector instructions take twice as long where they straddle two lines.
+_LINE_CELLS = 8
+_BUFFER_CELLS = 128
+
 
 @dataclass(frozen=True)
 class BoostedTrees:
@@ -33,12 +40,17 @@ class BoostedTrees:
 
     def predict(self, features: np.ndarray, series: np.ndarray, trees: int | None = None) -> np.ndarray:
         """Score each row with the model of its ``series``, or only with that model's first ``trees``."""
+        trees = trees or self.thresholds.shape[1]
+        parts = np.array_split(np.arange(len(series)), 1 + len(series) * trees // _STEP_CELLS)
+        return np.concatenate([self._predict(features[part], series[part], trees) for part in parts])
+
+    def _predict(self, features: np.ndarray, series: np.ndarray, trees: int) -> np.ndarray:
         _, all_trees, splits = self.thresholds.shape
-        tree = series[:, None] * all_trees + np.arange(trees or all_trees)
-        node = np.zeros_like(tree)
+        tree = series[:, None] * all_trees + np.arange(trees)
+        node, row_starts = np.zeros_like(tree), np.arange(len(series))[:, None] * features.shape[1]
         for _ in range(splits.bit_length()):
             split = tree * splits + node
-            values = np.take_along_axis(features, self.split_features.take(split), axis=1)
+            values = features.take(row_starts + self.split_features.take(split))
             node = 2 * node + 1 + (values > self.thresholds.take(split))
         return self.base[series] + self.leaf_values.take(tree * (splits + 1) + node - splits).sum(axis=1)
 
@@ -46,24 +58,99 @@ class BoostedTrees:
 class _SortedRows:
     """Every distinct value of every feature, sorted once: by series, then feature, then value.
 
-    A *cut* is a position in that list, and sends the rows up to its value to the left. ``cuts`` has
-    each row's own position for every feature. A *run* is the stretch of one series and feature.
+    A *cut* is a position in a series' part of that list, and sends the rows up to its value to the left.
+    ``cuts`` has each row's own position for every feature. A *run* is the stretch of one series and feature.
     """
 
-    def __init__(self, features: np.ndarray, series: np.ndarray):
-        count, width = series[-1] + 1, features.shape[1]
-        values, runs = features.ravel(), (series[:, None] * width + np.arange(width)).ravel()
-        order = np.lexsort([values, runs])
-        is_new = np.append(True, (np.diff(values[order]) != 0) | (np.diff(runs[order]) != 0))
-        self.cuts = np.empty(features.shape, np.intp)
-        self.cuts.put(order, np.cumsum(is_new) - 1)
-        self.values, runs = values[order[is_new]], runs[order[is_new]]
-        self.features, self.run_starts = runs % width, np.searchsorted(runs, np.arange(count * width + 1))
-        self.series, self.width, self.row_starts = series, width, np.arange(len(series)) * width
-        self.series_starts, self.series_cuts = self.run_starts[:-1:width], np.diff(self.run_starts[::width])
+    def __init__(self, features: np.ndarray, sizes: np.ndarray):
+        self.sizes, self.first_rows = sizes, np.cumsum(sizes) - sizes
+        self.cuts, values, run_lengths = np.empty(features.shape[::-1], np.int32), [], []
+        for first, end in zip(self.first_rows, self.first_rows + sizes):
+            order = features[first:end].T.argsort(axis=1)
+            ordered, is_new = np.take_along_axis(features[first:end].T, order, axis=1), np.ones(order.shape, bool)
+            is_new[:, 1:] = ordered[:, 1:] != ordered[:, :-1]
+            np.put_along_axis(self.cuts[:, first:end], order, is_new.cumsum().reshape(order.shape) - 1, axis=1)
+            values.append(ordered[is_new])
+            run_lengths.append(is_new.sum(axis=1))
+        self.values, self.run_ends = np.concatenate(values), np.cumsum(run_lengths, axis=1)
+        self.series_cuts = self.run_ends[:, -1]
+        self.first_cuts = np.cumsum(self.series_cuts) - self.series_cuts
+
+    def alike(self, members: np.ndarray) -> Iterator[np.ndarray]:
+        """Divide series into groups that fill about one step and have similar numbers of rows and of cuts."""
+        extents = self.series_cuts[members], self.sizes[members]
+        if len(members) == 1 or len(members) * max(extent.max() for extent in extents) <= _STEP_CELLS:
+            yield members
+            return
+        most_padded = max(extents, key=lambda extent: extent.max() - extent.mean())
+        for half in np.array_split(members[most_padded.argsort()], 2):
+            yield from self.alike(half)
+
+
+class _Block:
+    """Some series, padded to equally many rows and cuts, so that a node's figures broadcast over its cuts.
+
+    An added row has an empty tally and lies in no node. An added cut has the whole node to its left.
+    """
 
-    def by_cut(self, by_series: np.ndarray) -> np.ndarray:
-        return by_series.repeat(self.series_cuts)
+    def __init__(self, rows: _SortedRows, members: np.ndarray, settings: BoostingSettings):
+        sizes, run_ends = rows.sizes[members, None], rows.run_ends[members]
+        row, cut = np.arange(sizes.max()), np.arange(run_ends.max() + -run_ends.max() % _LINE_CELLS)
+        self.settings, self.series, self.is_row = settings, np.arange(len(members)), row < sizes
+        self.rows = rows.first_rows[members, None] + row % sizes
+        self.cuts = rows.cuts.take(self.rows, axis=1).astype(np.min_scalar_type(len(cut)))
+        self.values = rows.values.take(rows.first_cuts[members, None] + cut, mode="clip")
+        self.features, self.last_cuts = (cut >= run_ends[:, :-1, None]).sum(axis=1), run_ends[:, -1] - 1
+        # By slot, series and cut. ``starts``, ``cells`` and ``later_runs`` are flat positions in it.
+        self.totals = _aligned(2 ** (settings.depth - 1), len(members), len(cut)).view(np.int64)
+        self.starts = np.arange(0, self.totals.size, len(cut)).reshape(self.totals.shape[:2])
+        self.cells = (self.cuts + self.starts[0, :, None]).reshape(len(self.cuts), -1).T.astype(np.int32, order="C")
+        self.real_rows = np.flatnonzero(self.is_row)
+        self.real_cells = self.cells[self.real_rows].T.astype(np.intp, order="C")
+        self.later_runs = self.starts[:, :, None] + run_ends[:, :-1]
+        self._scratch, self._root_sides = _aligned(3, *self.values.shape), None
+        self._bits = _aligned(*self.values.shape).view(np.int64)
+
+    def count(self, slots: slice, cells: np.ndarray, tallies: np.ndarray, wholes: np.ndarray) -> None:
+        """Fill some slots of ``totals`` with the tally to the left of every cut."""
+        totals, flat = self.totals[slots], self.totals.reshape(-1)
+        totals.fill(0)
+        for of_feature in cells:
+            np.add.at(totals.reshape(-1), of_feature, tallies)
+        # Every run adds up to its node's whole, so taking that off starts the next run from nothing.
+        flat[self.later_runs[slots]] -= wholes[:, :, None]
+        totals.cumsum(axis=2, out=totals)
+
+    def best_cuts(self, wholes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """By slot and series: the cut that removes the most squared error, and that gain.
+
+        Of equally good cuts the first feature wins, then the lowest value. Without a gain, all rows go left.
+        """
+        (sums, counts), (scores, left_rows, balance) = _unpack(wholes[:, :, None]), self._scratch
+        means, cut, best = sums / np.maximum(counts, 1), np.empty(wholes.shape, np.intp), np.empty(wholes.shape)
+        if self._root_sides is None:
+            self._root_sides = np.array(self._sides(self.totals[0], counts[0]))
+        # The hottest lines of a fit, so they work in place: (left sum - its share of the mean)² / balance.
+        for slot, totals in enumerate(self.totals[: len(wholes)]):
+            sides = self._root_sides if len(wholes) == 1 else self._sides(totals, counts[slot])
+            scores[:] = np.right_shift(totals, _COUNT_BITS, out=self._bits)
+            scores -= np.multiply(sides[0], means[slot], out=left_rows)
+            scores *= scores
+            scores /= sides[1]
+            best[slot] = scores.take(scores.argmax(axis=1, out=cut[slot]) + self.starts[0])
+        return np.where(best > 0, cut, self.last_cuts), counts[:, :, 0] * np.maximum(best, 0)
+
+    def _sides(self, totals: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each cut's rows to the left, and its *balance*: left rows times right rows, or negative if too few."""
+        (_, left_rows, balance), fewest = self._scratch, self.settings.min_leaf_rows
+        left_rows[:] = np.bitwise_and(totals, _COUNT_MASK, out=self._bits)
+        np.subtract(counts, left_rows, out=balance)
+        balance *= left_rows
+        if fewest > 1:
+            balance *= balance >= fewest * np.maximum(counts - fewest, fewest)
+        # Too little to change any whole number but 0.
+        balance -= 1e-30
+        return left_rows, balance
 
 
 def fit(
@@ -73,112 +160,107 @@ def fit(
 
     Also returns, by series and feature, the squared error that the feature's splits removed.
     """
-    sizes, rows = np.bincount(series), _SortedRows(features, series)
+    sizes = np.bincount(series)
     if sizes.max() >> _COUNT_BITS:
         raise ValueError(f"a series of {sizes.max()} rows is too long to be daily data")
+    rows = _SortedRows(features, sizes)
 
     # Averaging differences from the first label gives a constant series exactly its constant.
-    first_rows = np.cumsum(sizes) - sizes
-    first = labels[first_rows]
+    first = labels[rows.first_rows]
     base = first + np.bincount(series, labels - first[series]) / sizes
     residuals = labels - base[series]
     # Boosting never raises the squared error, so no sum of residuals outgrows this scale.
     unit = np.sqrt(sizes * np.bincount(series, residuals**2)) / 2**_SUM_BITS
     tallies = (np.rint(residuals / np.where(unit > 0, unit, 1)[series]).astype(np.int64) << _COUNT_BITS) + 1
 
-    trees = []
+    nodes = len(sizes), settings.trees, 2**settings.depth - 1
+    model = BoostedTrees(base, np.empty(nodes, np.intp), np.empty(nodes), np.empty((*nodes[:2], 2**settings.depth)))
+    removed = np.zeros((len(sizes), features.shape[1]))
+    for members in rows.alike(np.arange(len(sizes))):
+        block, owner = _Block(rows, members, settings), members[:, None, None]
+        with np.errstate():
+            # With its usual buffer NumPy first copies a broadcast value to every cell. ``errstate`` restores it.
+            np.setbufsize(_BUFFER_CELLS)
+            split_features, thresholds, gains, steps = _boost(block, tallies[block.rows] * block.is_row)
+        model.split_features[members], model.thresholds[members] = split_features, thresholds
+        model.leaf_values[members] = steps * unit[owner]
+        np.add.at(removed, (owner, split_features), gains * unit[owner] ** 2)
+    return model, removed
+
+
+def _boost(block: _Block, tallies: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """All trees of a block, by series and tree: the splits' features, thresholds and gains, and the leaves' steps."""
+    settings, series, trees = block.settings, block.series[:, None, None], []
+    inner = 2**settings.depth - 1
+    # By series and slot. The last slot holds the added rows, which never change.
+    changes = np.zeros((len(series), inner + 2), np.int64)
     for _ in range(settings.trees):
-        splits, leaf, leaf_tallies = _grow_tree(rows, tallies, np.add.reduceat(tallies, first_rows), settings)
+        splits, heap, slot, leaf_tallies = _grow_tree(block, tallies)
         sums, counts = _unpack(leaf_tallies)
         step = np.rint(settings.learning_rate * sums / np.maximum(counts, 1)).astype(np.int64)
-        tallies -= (step << _COUNT_BITS).take(leaf)
-        trees.append((*splits, step))
+        changes[:, :-1] = step.T << _COUNT_BITS
+        tallies -= _pick(changes, slot.astype(np.intp) + series[:, 0] * (inner + 2))
+        trees.append((*splits, heap, step))
 
-    split_features, thresholds, gains, steps = (np.stack(part, axis=1) for part in zip(*trees))
-    split_features = split_features.astype(np.intp)
-    owner, removed = np.arange(len(sizes))[:, None, None], np.zeros((len(sizes), features.shape[1]))
-    np.add.at(removed, (owner, split_features), gains * unit[owner] ** 2)
-    return BoostedTrees(base, split_features, thresholds, steps * unit[owner]), removed
+    nodes, *splits, leaves, steps = (np.stack(part).transpose(2, 0, 1) for part in zip(*trees))
+    in_heap_order = nodes.argsort(axis=2)
+    low, high, gains = (np.take_along_axis(part, in_heap_order, axis=2) for part in splits)
+    thresholds = np.where(gains > 0, (block.values[series, low] + block.values[series, high]) / 2, np.inf)
+    return block.features[series, low], thresholds, gains, np.take_along_axis(steps, leaves.argsort(axis=2), axis=2)
 
 
-def _grow_tree(
-    rows: _SortedRows, tallies: np.ndarray, root: np.ndarray, settings: BoostingSettings
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _grow_tree(block: _Block, tallies: np.ndarray) -> tuple[list[np.ndarray], np.ndarray, np.ndarray, np.ndarray]:
     """One tree for every series, level by level.
 
     A level's nodes sit in *slots*. The larger child keeps its parent's slot, so only the rows of the
     smaller one are counted again, and ``heap`` remembers which node a slot holds in each series.
-    Returns the splits' features, thresholds and gains; each row's leaf; and each leaf's tally.
+    Returns the splits' nodes, cuts, next cuts and gains; the leaves' nodes; each row's slot; and each leaf's tally.
     """
-    series, inner = np.arange(len(root)), 2**settings.depth - 1
-    splits, totals = np.empty((3, len(root), inner)), np.zeros((inner // 2 + 1, len(rows.values)), np.int64)
-    node, wholes, heap = rows.series.copy(), root[None], np.zeros((1, len(root)), np.intp)
-    _count(rows, totals[:1], rows.cuts, tallies, wholes)
-    for level in range(1, settings.depth + 1):
-        slots = len(wholes)
-        best = [_best_splits(rows, *slot, settings.min_leaf_rows) for slot in zip(totals, wholes)]
-        cut, threshold, gain = map(np.array, zip(*best))
-        feature, left = rows.features[cut], totals[np.arange(slots)[:, None], cut]
-        splits[:, series, heap] = feature, threshold, gain
-
+    depth, levels = block.settings.depth, []
+    slot = ~block.is_row * np.min_scalar_type(2**depth).type(2**depth)
+    wholes, heap = tallies.sum(axis=1)[None], np.zeros((1, len(tallies)), np.intp)
+    block.count(slice(1), block.real_cells, _pick(tallies, block.real_rows), wholes)
+    for level in range(1, depth + 1):
+        slots, (cut, gain) = len(wholes), block.best_cuts(wholes)
+        left = block.totals.take(block.starts[:slots] + cut)
         right_is_smaller = 2 * (left & _COUNT_MASK) > wholes & _COUNT_MASK
         smaller = np.where(right_is_smaller, wholes - left, left)
-        goes_right = rows.cuts.take(rows.row_starts + feature.take(node)) > cut.take(node)
-        moved = np.flatnonzero(goes_right == right_is_smaller.take(node))
-        if level < settings.depth:
-            cells = rows.cuts.take(moved, axis=0)
-            cells += (node.take(moved) // len(root) * len(rows.values))[:, None]
-            _count(rows, totals[slots : 2 * slots], cells, tallies.take(moved), smaller)
-            totals[:slots] -= totals[slots : 2 * slots]
-        node[moved] += wholes.size
+
+        # By slot, series and row.
+        own_cuts = block.cuts[block.features.take(block.starts[0] + cut), block.series]
+        is_inside = slot == np.arange(slots, dtype=slot.dtype)[:, None, None]
+        goes_right = own_cuts > cut.astype(own_cuts.dtype)[:, :, None]
+        moves = (goes_right == right_is_smaller[:, :, None]) & is_inside
+        # The threshold lies midway to the next value that the node holds. Other rows wrap around to the top.
+        own_cuts *= (goes_right & is_inside).astype(own_cuts.dtype)
+        own_cuts -= 1
+        levels.append((heap, cut, own_cuts.min(axis=2) + 1, gain))
+
+        is_moved = moves.any(axis=0)
+        if level < depth:
+            moved = np.flatnonzero(is_moved)
+            cells = block.cells.take(moved, axis=0).T.astype(np.intp, order="C")
+            if slots > 1:
+                cells += _pick(slot, moved).astype(np.intp) * block.totals[0].size
+            block.count(slice(slots, 2 * slots), cells, _pick(tallies, moved), smaller)
+            block.totals[:slots] -= block.totals[slots : 2 * slots]
+        slot += is_moved.astype(slot.dtype) * slots
         wholes = np.concatenate([wholes - smaller, smaller])
         heap = np.concatenate([2 * heap + 2 - right_is_smaller, 2 * heap + 1 + right_is_smaller])
-
-    leaves, leaf_tallies = series * (inner + 1) + heap - inner, np.empty((len(root), inner + 1), np.int64)
-    leaf_tallies.put(leaves, wholes)
-    return splits, leaves.take(node), leaf_tallies
+    return [np.concatenate(part) for part in zip(*levels)], heap, slot, wholes
 
 
 def _unpack(tallies: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The sums and the row counts."""
-    return (tallies >> _COUNT_BITS).astype(float), (tallies.astype(np.int32) & _COUNT_MASK).astype(float)
+    return (tallies >> _COUNT_BITS).astype(float), (tallies & _COUNT_MASK).astype(float)
 
 
-def _count(rows: _SortedRows, totals: np.ndarray, cells: np.ndarray, tallies: np.ndarray, wholes: np.ndarray) -> None:
-    """Fill the empty ``totals`` with the tally to the left of every cut, by slot. ``cells`` are flat positions."""
-    np.add.at(totals.reshape(-1), cells.ravel(), tallies.repeat(rows.width))
-    # Every run adds up to its node's whole, so taking that off starts the next run from nothing.
-    totals[:, rows.run_starts[1:-1]] -= wholes.repeat(rows.width, axis=1)[:, :-1]
-    np.cumsum(totals, axis=1, out=totals)
+def _pick(values: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    """The values at flat positions that are known to exist, which is twice as fast as checking them."""
+    return values.take(positions, mode="wrap")
 
 
-def _best_splits(
-    rows: _SortedRows, totals: np.ndarray, whole: np.ndarray, min_leaf_rows: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For one node of every series: the cut that removes the most squared error, its threshold, and that gain.
-
-    Of equally good cuts the first feature wins, then the lowest value.
-    """
-    (scores, left_rows), (sums, counts) = _unpack(totals), _unpack(whole)
-    # The hottest lines of a fit, so they work in place: (left sum - its share of the mean)² / balance.
-    balance = rows.by_cut(counts)
-    balance -= left_rows
-    balance *= left_rows
-    left_rows *= rows.by_cut(sums / np.maximum(counts, 1))
-    scores -= left_rows
-    scores *= scores
-    if min_leaf_rows > 1:
-        scores *= balance >= rows.by_cut(min_leaf_rows * np.maximum(counts - min_leaf_rows, min_leaf_rows))
-    np.putmask(balance, balance == 0, np.inf)
-    scores /= balance
-
-    best = np.maximum.reduceat(scores, rows.series_starts)
-    is_split = best > 0
-    winners = np.flatnonzero(scores == rows.by_cut(np.where(is_split, best, -1)))
-    low = winners[winners.searchsorted(rows.series_starts[is_split])]
-    # Values that the node does not hold tie with the one below them. The threshold lies midway to the next it holds.
-    last_ties = winners[totals[winners] != totals[winners + 1]]
-    high = last_ties[last_ties.searchsorted(low)] + 1
-    cut, threshold = rows.series_starts + rows.series_cuts - 1, np.full(len(whole), np.inf)
-    cut[is_split], threshold[is_split] = low, (rows.values[low] + rows.values[high]) / 2
-    return cut, threshold, counts * best
+def _aligned(*shape: int) -> np.ndarray:
+    """An unfilled array that starts on a cache line."""
+    room = np.empty(np.prod(shape) + _LINE_CELLS)
+    return room[-(room.ctypes.data // room.itemsize) % _LINE_CELLS :][: np.prod(shape)].reshape(shape)

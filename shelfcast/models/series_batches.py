@@ -14,7 +14,8 @@ from pyspark.sql.types import StructType
 from shelfcast.operators.features import history_order
 from shelfcast.schemas import SERIES
 
-BATCH_ROWS = 60_000
+# Several hundred series, among which the booster finds groups of similar size.
+BATCH_ROWS = 240_000
 
 
 def by_series(history: DataFrame) -> DataFrame:

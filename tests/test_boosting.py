@@ -1,9 +1,12 @@
 """The batched booster against a plain one that tries every split."""
 
+import tracemalloc
+
 import numpy as np
 import pandas as pd
 import pytest
 
+from shelfcast.models import boosting
 from shelfcast.models.boosting import fit
 from shelfcast.models.series_batches import whole_series
 from shelfcast.settings import BoostingSettings
@@ -83,3 +86,34 @@ def test_batches_never_cut_a_series(batch_rows):
     assert list(pd.concat(batches)["key"]) == list(rows["key"])
     assert [key for batch in batches for key in batch["key"].unique()] == list("abcde")
     assert all(list(batch["series"]) == list(pd.factorize(batch["key"])[0]) for batch in batches)
+
+
+def test_many_series_are_fitted_in_small_steps_and_keep_their_own_models(monkeypatch):
+    parts, settings = [noisy_rows(seed, 1 + seed * 37 % 500) for seed in range(400)], BoostingSettings(trees=3)
+    series = np.arange(len(parts)).repeat([len(labels) for _, labels in parts])
+    grow_tree, steps = boosting._grow_tree, []
+
+    def record(rows, tallies, *others):
+        steps.append(tallies.size)
+        return grow_tree(rows, tallies, *others)
+
+    monkeypatch.setattr(boosting, "_grow_tree", record)
+    together, removed = fit(*map(np.concatenate, zip(*parts)), series, settings)
+    assert max(steps) <= 40_000 and sum(steps) < 1.4 * settings.trees * len(series)
+    for number, (features, labels) in enumerate(parts):
+        alone, removed_alone = fit(features, labels, one_series(labels), settings)
+        assert np.array_equal(removed_alone[0], removed[number])
+        for name in "split_features", "thresholds", "leaf_values":
+            assert np.array_equal(getattr(alone, name)[0], getattr(together, name)[number])
+
+
+def test_scoring_does_not_hold_every_tree_for_every_row():
+    features, labels = noisy_rows(0, 100)
+    model, _ = fit(features, labels, one_series(labels), BoostingSettings())
+    many = np.tile(features, (200, 1))
+    tracemalloc.start()
+    predictions = model.predict(many, one_series(many))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert np.array_equal(predictions, np.tile(model.predict(features, one_series(labels)), 200))
+    assert peak < 10_000_000
