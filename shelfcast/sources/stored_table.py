@@ -15,8 +15,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfcast.operators.balance import as_lookup, clustered_by, same_key
+from shelfcast.operators.balance import as_lookup, clustered_by, same_key, split_by_keys
 from shelfcast.schemas import DATE, FLAG, schema
+from shelfcast.session import default_setting
 from shelfcast.sources.files import Folder, Journal
 
 # Optional flags on a batch's rows. A deleted row only marks that its key is gone. A new row promises
@@ -24,6 +25,9 @@ from shelfcast.sources.files import Folder, Journal
 DELETED, NEW = "is_deleted", "is_new"
 MONTH = "stored_month"
 
+# A task writes to this many months side by side. Only rows of further months are sorted first, which may spill.
+OPEN_MONTHS = 64
+
 # Each part's name, which is the first day of its month, and its folder within the table's.
 Parts = dict[str, str]
 
@@ -134,9 +138,15 @@ class StoredTable:
 
     def _with_changes(self, base: Parts, changes: list[dict], where: Column | None = None) -> DataFrame:
         layers = [self._scan(change["parts"], self.change_columns, where) for change in changes]
-        if base or not layers:
-            layers.insert(0, self._flagged(self._scan(base, self.columns, where)))
-        return self._newest(layers)
+        if layers and not base:
+            return self._newest(layers)
+        stored = self._flagged(self._scan(base, self.columns, where))
+        if not (layers and self.month_of):
+            return self._newest([stored, *layers])
+        # Changes reach most months of a history but few of its rows, so the others stay out of the join.
+        restated = reduce(DataFrame.unionByName, layers).where(~F.col(NEW))
+        doubtful, standing = split_by_keys(stored, restated, self.keys)
+        return standing.unionByName(self._newest([doubtful, *layers]))
 
     def _newest(self, layers: list[DataFrame]) -> DataFrame:
         """The rows whose key no later layer restates. The last layer needs no check, and the first checks nothing."""
@@ -173,7 +183,8 @@ class StoredTable:
             rows.to(columns).write.parquet(f"{self.folder}/{name}")
             return {"all": name}
         rows = self._with_month(rows).to(schema(columns, **{MONTH: DATE}))
-        rows.write.partitionBy(MONTH).parquet(f"{self.folder}/{name}")
+        with default_setting(self.spark, "spark.sql.maxConcurrentOutputFileWriters", str(OPEN_MONTHS)):
+            rows.write.partitionBy(MONTH).parquet(f"{self.folder}/{name}")
         written = Folder(self.spark, f"{self.folder}/{name}").names(f"{MONTH}=*")
         return {child.removeprefix(f"{MONTH}="): f"{name}/{child}" for child in written}
 

@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from shelfcast.operators import balance
+from shelfcast.plans import sales_table
 from shelfcast.queries import by_name
 from shelfcast.schemas import SALES, SERIES
 from shelfcast.sources import tables
@@ -41,3 +42,21 @@ def test_tasks_follow_the_size_of_all_files(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(balance, "TASK_FILE_BYTES", 2 * (tmp_path / "0.parquet").stat().st_size)
     assert shuffles(balance.spread(tables.read(spark, str(tmp_path), SALES), SERIES)) == [64]
     assert shuffles(balance.spread(spark.range(10), ["id"])) == [8]
+
+
+def test_a_correction_sends_only_the_rows_it_may_restate_into_the_join(spark, tmp_path, large_dir, monkeypatch):
+    table = sales_table.sales_table(spark, str(tmp_path / "table"))
+    sales_table.replace_sales(table, tables.sales(spark, large_dir))
+    table.upsert(tables.sales(spark, large_dir).where("units_sold in (0, 40, 79)").replace("Tea", "Chai"))
+    newest, joined = table._newest, []
+    monkeypatch.setattr(table, "_newest", lambda layers: joined.append(layers[0].count()) or newest(layers))
+    assert dict(table.read().groupBy("product_name").count().collect()) == {"Tea": 231, "Chai": 9}
+    assert joined == [9]
+
+
+def test_sales_are_stored_by_month_without_sorting_them(spark, tmp_path, large_dir):
+    sales_table.replace_sales(sales_table.sales_table(spark, str(tmp_path / "table")), tables.sales(spark, large_dir))
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    plan = spark._jsparkSession.sharedState().statusStore().executionsList().last().physicalPlanDescription()
+    assert "stored_month" in plan and "Sort" not in plan
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
