@@ -13,6 +13,7 @@ from shelfcast.operators.features import day_history
 from shelfcast.schemas import DATE, DOUBLE, LONG, SERIES, SERIES_IDS, schema
 from shelfcast.settings import ForecastSettings
 from shelfcast.sources import tables
+from shelfcast.sources.files import Folder
 from shelfcast.sources.stored_table import DELETED, StoredTable
 from shelfcast.workspace import scratch_folder, stash
 
@@ -81,9 +82,14 @@ def _refit(
         # The sales are read once. If few series are pending, Spark moves this filter ahead of the daily sums.
         history = day_history(days.join(pending, list(SERIES), "left_semi")).withColumn("wave", wave)
         history.write.partitionBy("wave").parquet(f"{scratch}/history")
-        history = tables.read(table.spark, f"{scratch}/history", history.schema)
+        written, columns = Folder(table.spark, f"{scratch}/history"), history.drop("wave").schema
         for number in range(waves):
-            forecast = demand_forecast(history.where(F.col("wave") == number).drop("wave"), settings)
+            # Read by its own folder, a wave gets as many tasks as its own size calls for.
+            if written.has(name := f"wave={number}"):
+                rows = tables.read(table.spark, f"{scratch}/history/{name}", columns)
+            else:
+                rows = table.spark.createDataFrame([], columns)
+            forecast = demand_forecast(rows, settings)
             # A series without a forecast is not eligible, and its mark records that it was looked at.
             refitted = join_facts(pending.where(wave == number), forecast, SERIES, "left")
             table.upsert(refitted.withColumn(DELETED, F.col("forecast_date").isNull()))

@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from shelfcast.operators import balance
-from shelfcast.plans import sales_table
+from shelfcast.plans import retrain, sales_table
 from shelfcast.queries import by_name
 from shelfcast.schemas import SALES, SERIES
 from shelfcast.sources import tables
@@ -60,3 +60,17 @@ def test_sales_are_stored_by_month_without_sorting_them(spark, tmp_path, large_d
     plan = spark._jsparkSession.sharedState().statusStore().executionsList().last().physicalPlanDescription()
     assert "stored_month" in plan and "Sort" not in plan
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+def test_a_wave_is_sized_by_its_own_files(spark, tmp_path, large_dir, monkeypatch):
+    forecast, files = retrain.demand_forecast, []
+
+    def record(history, settings):
+        files.extend(history.inputFiles())
+        return forecast(history, settings)
+
+    monkeypatch.setattr(retrain, "demand_forecast", record)
+    table = retrain.forecast_table(spark, str(tmp_path / "forecasts"))
+    retrain.forecast_new_sales(table, tables.sales(spark, large_dir), wave_size=1)
+    assert files and len(files) == len(set(files))
+    assert table.read().count() == 3 * 14
