@@ -15,7 +15,7 @@ from pyspark.sql.types import ArrayType
 from shelfcast.models.boosting import BoostedTrees
 from shelfcast.models.forecaster import modelled_rows
 from shelfcast.models.recursion import fit_rows
-from shelfcast.models.series_batches import map_series, repeat_series
+from shelfcast.models.series_batches import by_series, map_series, repeat_series
 from shelfcast.operators.balance import join_facts
 from shelfcast.operators.features import FEATURES, complete_feature_rows, day_history, feature_table
 from shelfcast.schemas import DATE, DOUBLE, INT, LONG, SERIES, SERIES_DAY, SERIES_IDS, schema
@@ -59,7 +59,7 @@ def score_new_days(days: DataFrame, models: DataFrame) -> DataFrame:
 
     # A series' new days travel as one row, so that its model is not copied for every day.
     new_days = (
-        complete_feature_rows(feature_table(day_history(days)))
+        complete_feature_rows(feature_table(by_series(day_history(days))))
         .where(F.col("sale_date") > models.agg(F.min("cutoff")).scalar())
         .groupBy(*SERIES)
         .agg(F.collect_list(F.struct("sale_date", "units_sold", F.array(*FEATURES).alias("features"))).alias("days"))

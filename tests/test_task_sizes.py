@@ -74,3 +74,7 @@ def test_a_wave_is_sized_by_its_own_files(spark, tmp_path, large_dir, monkeypatc
     retrain.forecast_new_sales(table, tables.sales(spark, large_dir), wave_size=1)
     assert files and len(files) == len(set(files))
     assert table.read().count() == 3 * 14
+
+
+def test_scoring_builds_its_features_in_tasks_that_multiply_with_the_sales(spark, large_dir):
+    assert 32 in shuffles(by_name()["saved_model_scoring"](spark, large_dir))
