@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.operators import drift, features
+from shelfcast.operators.balance import spread
 from shelfcast.operators.demand import daily_demand, last_sale_date
-from shelfcast.schemas import DAILY_KEY
+from shelfcast.schemas import DAILY_KEY, SERIES, SERIES_DAY
 from shelfcast.settings import HORIZON_DAYS
 from shelfcast.sources import tables
 
@@ -52,7 +53,9 @@ def eligible_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split each eligible series into training rows and its last 14 rows for validation."""
-    return features.holdout_split(feature_table(spark, data_dir)).select(*DAILY_KEY, "units_sold", "split")
+    history = features.model_input(daily_demand(spread(tables.sales(spark, data_dir), SERIES_DAY)))
+    rows = features.feature_table(spread(history, SERIES))
+    return features.holdout_split(rows).select(*DAILY_KEY, "units_sold", "split")
 
 
 def next_step_features(spark: SparkSession, data_dir: str) -> DataFrame:

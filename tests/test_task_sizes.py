@@ -78,3 +78,9 @@ def test_a_wave_is_sized_by_its_own_files(spark, tmp_path, large_dir, monkeypatc
 
 def test_scoring_builds_its_features_in_tasks_that_multiply_with_the_sales(spark, large_dir):
     assert 32 in shuffles(by_name()["saved_model_scoring"](spark, large_dir))
+
+
+def test_the_holdout_split_sums_and_sorts_in_tasks_that_multiply_with_the_sales(spark, large_dir):
+    rows = by_name()["holdout_split"](spark, large_dir)
+    assert shuffles(rows) == [32, 32]
+    assert dict(rows.groupBy("split").count().collect()) == {"train": 3 * 52, "validation": 3 * 14}
