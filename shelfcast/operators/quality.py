@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from shelfcast.functions.exact import or_zero
+from shelfcast.operators.balance import spread
 from shelfcast.operators.demand import last_sale_date
 from shelfcast.operators.ordering import top_rows
 from shelfcast.schemas import LABELS, SALES_COLUMNS, SERIES_DAY
@@ -34,8 +35,10 @@ def revenue_audit(sales: DataFrame) -> DataFrame:
 def sales_consolidate(sales: DataFrame) -> DataFrame:
     """One row per series and date: exact copies count once and the remaining rows are summed."""
     labels = F.struct("store_name", "region", *LABELS)
+    # Nearly every row is alone on its day, so summing ahead of a shuffle saves nothing. One shuffle serves both sums.
     return (
-        sales.groupBy(*SALES_COLUMNS)
+        spread(sales, SERIES_DAY)
+        .groupBy(*SALES_COLUMNS)
         .agg(F.count("*").alias("copies"))
         .groupBy(*SERIES_DAY)
         .agg(

@@ -5,7 +5,7 @@ import re
 import pyarrow.parquet as pq
 import pytest
 
-from shelfcast.operators import balance
+from shelfcast.operators import balance, quality
 from shelfcast.plans import retrain, sales_table
 from shelfcast.queries import by_name
 from shelfcast.schemas import SALES, SERIES
@@ -84,3 +84,7 @@ def test_the_holdout_split_sums_and_sorts_in_tasks_that_multiply_with_the_sales(
     rows = by_name()["holdout_split"](spark, large_dir)
     assert shuffles(rows) == [32, 32]
     assert dict(rows.groupBy("split").count().collect()) == {"train": 3 * 52, "validation": 3 * 14}
+
+
+def test_consolidating_shuffles_the_sales_once(spark, large_dir):
+    assert shuffles(quality.sales_consolidate(tables.sales(spark, large_dir))) == [32]
