@@ -87,9 +87,10 @@ def _mismatches(sales: DataFrame, master: DataFrame, entity: str, labels: Sequen
 def reporting_gaps(sales: DataFrame) -> DataFrame:
     """The runs of dates on which a store sent no rows at all, which must not pass for zero demand."""
     next_report = F.lead("sale_date").over(Window.partitionBy("store_id").orderBy("sale_date"))
+    store_day = "store_id", "sale_date"
+    reports = spread(sales, store_day).groupBy(*store_day).agg(F.count_distinct("product_id").alias("products_before"))
     return (
-        sales.groupBy("store_id", "sale_date")
-        .agg(F.count_distinct("product_id").alias("products_before"))
+        spread(reports, ["store_id"])
         .withColumn("next_report", next_report)
         .withColumn("gap_end", F.coalesce(F.date_sub("next_report", 1), last_sale_date(sales)))
         .where(F.col("gap_end") > F.col("sale_date"))

@@ -88,3 +88,9 @@ def test_the_holdout_split_sums_and_sorts_in_tasks_that_multiply_with_the_sales(
 
 def test_consolidating_shuffles_the_sales_once(spark, large_dir):
     assert shuffles(quality.sales_consolidate(tables.sales(spark, large_dir))) == [32]
+
+
+def test_gaps_are_found_in_tasks_that_multiply_with_the_sales(spark, large_dir):
+    gaps = by_name()["reporting_gaps"](spark, large_dir)
+    assert shuffles(gaps) == [32, 32]
+    assert dict(gaps.select("store_id", "gap_days").collect()) == {"S0": 2, "S1": 1}
