@@ -72,8 +72,9 @@ def demand_factors(days: DataFrame, tolerance: float = 0.00095, max_sweeps: int
     sale = F.struct(F.unix_date("sale_date").alias("day"), "units")
     totals = F.count("*").alias("days"), F.sum("units").alias("units")
     with scratch_folder(days.sparkSession) as scratch:
-        sold = days.where(F.col("units") > 0).groupBy(*SERIES).agg(*totals, F.collect_list(sale).alias("sold"))
-        series = stash(sold, scratch)
+        # A series' days meet first, so that its list is built once and not in pieces that are shuffled and merged.
+        sold = by_series(days.where(F.col("units") > 0)).groupBy(*SERIES)
+        series = stash(sold.agg(*totals, F.collect_list(sale).alias("sold")), scratch)
         dates = stash(series.select(F.inline("sold")).groupBy("day").agg(*totals), scratch)
         calendar = _Calendar(dict(dates.select("day", F.col("units").cast("double")).collect()))
         if not calendar.days:
@@ -132,7 +133,7 @@ def _sweep(series: DataFrame, calendar: _Calendar, scratch: str, fit: _Sweeps) -
     store_start, date_start = _starting_point(fit)
     started = fit.stores.select("store_id", "logs", "steps", store_start.alias("start"))
     exposure = F.aggregate("sold", F.lit(0.0), lambda total, day: total + calendar.look_up(np.exp(date_start), day))
-    totals = series.select(*SERIES, "days", "units", exposure.alias("exposure"))
+    totals = stash(series.select(*SERIES, "days", "units", exposure.alias("exposure")), scratch)
 
     def scaled(others: DataFrame, other_id: str, other_factor: Column, own_id: str) -> DataFrame:
         """Per member, the factor that makes its fitted units add up, given the other two factors."""
@@ -187,4 +188,6 @@ def _rest_by_day(series: DataFrame, stores: DataFrame, products: DataFrame) -> D
         .join(products.select("product_id", "factor"), "product_id")
         .select(*SERIES, (F.col("store_factor") * F.col("factor")).alias("weight"))
     )
-    return series.join(weights, list(SERIES)).withColumn("day", F.explode("sold")).groupBy("day").agg(F.sum("weight"))
+    # A merge join would sort the day lists again in every sweep.
+    weighted = series.join(weights.hint("shuffle_hash"), list(SERIES))
+    return weighted.withColumn("day", F.explode("sold")).groupBy("day").agg(F.sum("weight"))

@@ -5,12 +5,13 @@ import re
 import pyarrow.parquet as pq
 import pytest
 
+from shelfcast.models import factors
 from shelfcast.operators import balance, quality
 from shelfcast.plans import retrain, sales_table
 from shelfcast.queries import by_name
 from shelfcast.schemas import SALES, SERIES
 from shelfcast.sources import tables
-from tests.support import arrow_table, series, write_tables
+from tests.support import Stopped, arrow_table, series, stop, write_tables
 
 
 @pytest.fixture
@@ -94,3 +95,17 @@ def test_gaps_are_found_in_tasks_that_multiply_with_the_sales(spark, large_dir):
     gaps = by_name()["reporting_gaps"](spark, large_dir)
     assert shuffles(gaps) == [32, 32]
     assert dict(gaps.select("store_id", "gap_days").collect()) == {"S0": 2, "S1": 1}
+
+
+def test_a_sweep_of_the_demand_factors_walks_the_day_lists_once_for_stores_and_products(spark, large_dir, monkeypatch):
+    stash, plans = factors.stash, []
+
+    def record(rows, within):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return stash(rows, within)
+
+    monkeypatch.setattr(factors, "stash", record)
+    monkeypatch.setattr(factors, "_rest_by_day", stop)
+    with pytest.raises(Stopped):
+        by_name()["demand_factors"](spark, large_dir)
+    assert sum("aggregate(sold" in plan for plan in plans) == 1
