@@ -18,6 +18,8 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
+            # Tests add up the metrics of their stages, which Spark would forget during a long session.
+            "spark.ui.retainedStages": "100000",
             "spark.checkpoint.dir": str(scratch / "shared"),
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
         },
