@@ -14,7 +14,7 @@ from shelfcast.functions.calendar import dates_after, is_weekend
 from shelfcast.functions.exact import or_zero, ratio
 from shelfcast.functions.windows import series_window, so_far, trailing_count, trailing_sum, whole
 from shelfcast.operators.demand import fill_gaps, last_sale_date
-from shelfcast.schemas import DAILY_KEY, DAILY_ORDER, SERIES, SERIES_DAY
+from shelfcast.schemas import DAILY_KEY, DAILY_ORDER, LONG, SERIES, SERIES_DAY, UNITS_TOTAL
 from shelfcast.settings import HORIZON_DAYS, ForecastSettings
 
 # How many rows the lags and rolling means look back, and the model's features in order.
@@ -54,19 +54,25 @@ def calendar_features(rows: DataFrame, date_column: str = "sale_date") -> DataFr
 
 def lag_features(history: DataFrame, lags: Sequence[int] = LOOKBACKS) -> DataFrame:
     """Add ``lag_N``, the units N rows earlier."""
-    window = series_window(history_order(history))
-    return history.withColumns({f"lag_{n}": F.lag("units_sold", n).over(window).cast("double") for n in lags})
+    window, units = series_window(history_order(history)), F.col("units_sold").cast("double")
+    return history.withColumns({f"lag_{n}": F.lag(units, n).over(window) for n in lags})
 
 
 def rolling_features(history: DataFrame, sizes: Sequence[int] = LOOKBACKS) -> DataFrame:
     """Add ``roll_N_mean``, the mean of the N previous rows; null unless all of them have units."""
-    window, units = series_window(history_order(history)), F.col("units_sold")
+    window, units, scale = series_window(history_order(history)), F.col("units_sold"), 1
+    if history.schema["units_sold"].dataType == UNITS_TOTAL:
+        # Whole hundredths add up as exactly as these wide decimals, and need no big-number arithmetic.
+        scale = 10**UNITS_TOTAL.scale
+        units = (units * scale).cast(LONG)
 
     def mean(size: int) -> Column:
-        is_full = trailing_count(units, window, size) == size
-        return F.when(is_full, ratio(trailing_sum(units, window, size), F.lit(size)))
+        is_full = trailing_count(F.col("_units"), window, size) == size
+        total = ratio(trailing_sum(F.col("_units"), window, size), F.lit(scale))
+        return F.when(is_full, total / size)
 
-    return history.withColumns({f"roll_{size}_mean": mean(size) for size in sizes})
+    means = {f"roll_{size}_mean": mean(size) for size in sizes}
+    return history.withColumn("_units", units).withColumns(means).drop("_units")
 
 
 def feature_table(history: DataFrame) -> DataFrame:

@@ -109,3 +109,10 @@ def test_a_sweep_of_the_demand_factors_walks_the_day_lists_once_for_stores_and_p
     with pytest.raises(Stopped):
         by_name()["demand_factors"](spark, large_dir)
     assert sum("aggregate(sold" in plan for plan in plans) == 1
+
+
+def test_rolling_means_add_up_whole_numbers(spark, large_dir):
+    rows = by_name()["rolling_features"](spark, large_dir)
+    sums = re.findall(r"sum\(\w+#\d+(L?)\) windowspec", rows._jdf.queryExecution().optimizedPlan().toString())
+    assert set(sums) == {"L"}
+    assert {(row.roll_7_mean, row.roll_14_mean) for row in rows.where("units_sold = 14").collect()} == {(10.0, 6.5)}
