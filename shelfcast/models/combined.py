@@ -9,6 +9,7 @@ from shelfcast.models.diagnostics import replay
 from shelfcast.models.forecaster import demand_forecast, modelled_rows
 from shelfcast.models.pooled_forecasts import cold_start_forecast
 from shelfcast.models.series_batches import by_series
+from shelfcast.models.series_models import pack_series
 from shelfcast.operators.balance import join_facts
 from shelfcast.operators.demand import last_sale_date, series_days
 from shelfcast.operators.features import day_history
@@ -35,10 +36,9 @@ def forecast_value_added(
     )
     spans = planned.groupBy(*SERIES, "origin").agg(F.max("sale_date").alias("plan_end"))
     spans = spans.groupBy(*SERIES).agg(F.collect_list(F.struct("origin", "plan_end")).alias("spans"))
-    # The history is shuffled by series once, and only then copied for each issue.
-    rows = join_facts(modelled_rows(day_history(series_days(sales)), settings), spans, SERIES)
-    rows = rows.select("*", F.inline("spans")).where(F.col("sale_date") <= F.col("plan_end"))
-    replayed = replay(rows.drop("spans", "plan_end"), settings)
+    # The history is shuffled and sorted once, and only then copied for each issue.
+    series = join_facts(pack_series(modelled_rows(day_history(series_days(sales)), settings)), spans, SERIES)
+    replayed = replay(series.select(*SERIES, "rows", F.inline("spans")), F.col("plan_end"), settings)
     return (
         join_facts(replayed, planned, ["origin", *SERIES_DAY])
         .groupBy(*SERIES)

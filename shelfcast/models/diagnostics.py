@@ -8,16 +8,17 @@ from dataclasses import replace
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.calendar import is_festive
 from shelfcast.functions.exact import ratio
 from shelfcast.functions.windows import series_window, whole
-from shelfcast.models.forecaster import VALIDATION, forecast_batch, modelled_rows
+from shelfcast.models.forecaster import VALIDATION, forecast_batch, has_split, is_training, modelled_rows
 from shelfcast.models.recursion import feature_matrix, fit_rows, predict_rows, walk_forward
 from shelfcast.models.series_batches import map_series, repeat_series
-from shelfcast.operators.features import FEATURES, complete_feature_rows, day_history, is_complete
+from shelfcast.models.series_models import Fit, Fitted, map_models, pack_series
+from shelfcast.operators.features import FEATURES, complete_feature_rows, day_history
 from shelfcast.schemas import DATE, DOUBLE, INT, LONG, SERIES, SERIES_DAY, SERIES_IDS, TEXT, UNITS_TOTAL, schema
 from shelfcast.settings import BoostingSettings, ForecastSettings
 
@@ -33,37 +34,39 @@ def recursive_backtest(
     One-step validation is given true lags and so flatters the model; this shows the error that a
     planner really gets. A series takes part where it has a day on the origin and enough history.
     """
-    horizon, day, origin = settings.horizon_days, F.col("sale_date"), F.col("origin")
-    rows = (
-        modelled_rows(day_history(days), settings)
+    horizon, origin = settings.horizon_days, F.col("origin")
+    series = (
+        pack_series(modelled_rows(day_history(days), settings))
         .withColumn("periods_back", F.explode(F.sequence(F.lit(1), F.lit(origins))))
         .withColumn("origin", F.date_sub(last_date, F.col("periods_back") * horizon))
-        .where(day <= F.date_add(origin, horizon))
-        .withColumn("sold_on_origin", F.bool_or(day == origin).over(_replay_window()))
-        .where("sold_on_origin")
+        .where(F.array_contains("rows.sale_date", origin))
     )
-    return replay(rows.drop("periods_back", "sold_on_origin"), settings)
+    return replay(series.drop("periods_back"), F.date_add(origin, horizon), settings)
 
 
-def _replay_window() -> WindowSpec:
-    return whole(Window.partitionBy(*SERIES, "origin").orderBy("sale_date"))
+def replay(series: DataFrame, end: Column, settings: ForecastSettings) -> DataFrame:
+    """For packed series with an ``origin``: fit on the rows up to it, if they are enough, and forecast to ``end``."""
+    origin = F.col("origin")
 
+    def is_known(row: Column) -> Column:
+        return has_split(row) & (row["sale_date"] <= origin)
 
-def replay(rows: DataFrame, settings: ForecastSettings) -> DataFrame:
-    """For modelled rows with an ``origin``: fit on those up to it, if they are enough, and forecast all after it."""
-    is_past = F.col("sale_date") <= F.col("origin")
-    trained, scored = (F.count_if(kind).over(_replay_window()) for kind in (is_complete() & is_past, ~is_past))
-    rows = rows.withColumns({"is_past": is_past, "takes_part": (trained >= settings.min_complete_rows) & (scored > 0)})
+    taking_part = (
+        series.where(F.size(F.filter("rows", is_known)) >= settings.min_complete_rows)
+        .where(F.exists("rows.sale_date", lambda day: (day > origin) & (day <= end)))
+        .select(*SERIES, "origin", F.filter("rows", lambda row: row["sale_date"] <= end).alias("rows"))
+    )
 
-    def replay_batch(batch: pd.DataFrame) -> pd.DataFrame:
-        past, future = batch[batch["is_past"]], batch[~batch["is_past"]]
+    def replay_batch(batch: pd.DataFrame, fitted: Fitted) -> pd.DataFrame:
+        is_past = batch["sale_date"] <= batch["origin"]
+        past, future = batch[is_past], batch[~is_past]
         starts, ends = (part.groupby("series")["sale_date"].last().to_numpy("datetime64[D]") for part in (past, future))
-        forecast = forecast_batch(past, replace(settings, horizon_days=(ends - starts).max().item().days))
+        forecast = forecast_batch(past, fitted, (ends - starts).max().item().days)
         matched = future.merge(forecast[["series", "sale_date", "prediction"]], on=["series", "sale_date"])
         return matched.rename(columns={"units_sold": "actual_units", "prediction": "forecast_units"})
 
     columns = schema(schema(origin=DATE), SERIES_IDS, sale_date=DATE, actual_units=DOUBLE, forecast_units=DOUBLE)
-    return map_series(rows.where("takes_part"), replay_batch, columns, [*SERIES, "origin"])
+    return map_models(taking_part, [Fit(is_known, settings.boosting)], replay_batch, columns)
 
 
 def model_tuning(
@@ -103,8 +106,8 @@ def model_tuning(
 def feature_importance(days: DataFrame, settings: ForecastSettings = ForecastSettings()) -> DataFrame:
     """Each feature's share of the squared error that a series' model removes; all 0 if there is none."""
 
-    def explain(batch: pd.DataFrame) -> pd.DataFrame:
-        _, removed = fit_rows(batch, settings.boosting)
+    def explain(batch: pd.DataFrame, fitted: Fitted) -> pd.DataFrame:
+        removed = fitted.removed
         total = removed.sum(axis=1, keepdims=True)
         return repeat_series(batch, len(FEATURES)).assign(
             feature=np.tile(FEATURES, len(removed)),
@@ -113,7 +116,8 @@ def feature_importance(days: DataFrame, settings: ForecastSettings = ForecastSet
         )
 
     rows = complete_feature_rows(modelled_rows(day_history(days), settings))
-    return map_series(rows, explain, schema(SERIES_IDS, feature=TEXT, training_rows=LONG, importance=DOUBLE))
+    columns = schema(SERIES_IDS, feature=TEXT, training_rows=LONG, importance=DOUBLE)
+    return map_models(pack_series(rows), [Fit(has_split, settings.boosting)], explain, columns)
 
 
 def promotion_timing(

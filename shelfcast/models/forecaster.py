@@ -1,18 +1,20 @@
 """One boosted model per store and product: its validation, its forecast and the orders that follow.
 
-Spark builds the features, gates and splits the series, and scores the result. Only the fitting and
-the day-by-day walk happen in Python, inside the task that holds the series.
+Spark builds the features, gates and splits the series, fits the models and scores the result. Only the
+predictions and the day-by-day walk happen in Python, inside the task that holds the series.
 """
 
 from collections.abc import Callable
+from functools import partial
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfcast.models.recursion import fit_rows, predict_rows, walk_forward
-from shelfcast.models.series_batches import by_series, map_series, repeat_series
+from shelfcast.models.recursion import predict_rows, walk_forward
+from shelfcast.models.series_batches import by_series, repeat_series
+from shelfcast.models.series_models import Fit, Fitted, map_models, pack_series
 from shelfcast.operators.accuracy import forecast_accuracy
 from shelfcast.operators.features import eligible_series, feature_table, with_split
 from shelfcast.operators.replenishment import reorder_recommendations
@@ -29,18 +31,25 @@ def modelled_rows(history: DataFrame, settings: ForecastSettings) -> DataFrame:
     return eligible_series(feature_table(by_series(history)), settings)
 
 
-def validate_batch(batch: pd.DataFrame, settings: ForecastSettings) -> pd.DataFrame:
-    """Fit on the training rows, and predict the validation rows one step ahead."""
-    model, _ = fit_rows(batch[batch["split"] == "train"], settings.boosting)
+def is_training(row: Column) -> Column:
+    return row["split"] == "train"
+
+
+def has_split(row: Column) -> Column:
+    """Whether a packed row is complete, be it for training or for validation."""
+    return row["split"].isNotNull()
+
+
+def validate_batch(batch: pd.DataFrame, fitted: Fitted) -> pd.DataFrame:
+    """With models of the training rows, predict the validation rows one step ahead."""
     held_out = batch[batch["split"] == VALIDATION]
-    return held_out.assign(prediction=predict_rows(model, held_out))
+    return held_out.assign(prediction=predict_rows(fitted.model, held_out))
 
 
-def forecast_batch(batch: pd.DataFrame, settings: ForecastSettings) -> pd.DataFrame:
-    """Fit on all complete rows, and predict the horizon under the labels of each series' first row."""
-    model, _ = fit_rows(batch[batch["split"].notna()], settings.boosting)
-    walk = walk_forward(model, batch, settings.horizon_days)
-    ahead = repeat_series(batch, settings.horizon_days)
+def forecast_batch(batch: pd.DataFrame, fitted: Fitted, horizon_days: int) -> pd.DataFrame:
+    """With models of all complete rows, predict the horizon under the labels of each series' first row."""
+    walk = walk_forward(fitted.model, batch, horizon_days)
+    ahead = repeat_series(batch, horizon_days)
     return ahead.assign(split=FORECAST, sale_date=walk.dates, units_sold=float("nan"), prediction=walk.units)
 
 
@@ -49,9 +58,14 @@ def _prediction_columns(history: DataFrame) -> StructType:
     return schema(keys, split=TEXT, units_sold=DOUBLE, prediction=DOUBLE)
 
 
-def _predictions(history: DataFrame, settings: ForecastSettings, step: Callable[..., pd.DataFrame]) -> DataFrame:
-    rows = modelled_rows(history, settings)
-    return map_series(rows, lambda batch: step(batch, settings), _prediction_columns(history))
+def _predictions(
+    history: DataFrame,
+    settings: ForecastSettings,
+    learns_from: Callable[[Column], Column],
+    step: Callable[[pd.DataFrame, Fitted], pd.DataFrame],
+) -> DataFrame:
+    series = pack_series(modelled_rows(history, settings))
+    return map_models(series, [Fit(learns_from, settings.boosting)], step, _prediction_columns(history))
 
 
 def _as_forecast(predictions: DataFrame) -> DataFrame:
@@ -69,7 +83,7 @@ def _rounded(forecast: DataFrame) -> DataFrame:
 
 def holdout_predictions(history: DataFrame, settings: ForecastSettings = ForecastSettings()) -> DataFrame:
     """Each series' last complete rows with a ``prediction`` from true lags, neither floored nor rounded."""
-    return _predictions(history, settings, validate_batch).drop("split")
+    return _predictions(history, settings, is_training, validate_batch).drop("split")
 
 
 def validation_metrics(held_out: DataFrame) -> DataFrame:
@@ -84,7 +98,8 @@ def validation_metrics(held_out: DataFrame) -> DataFrame:
 
 def unrounded_forecast(history: DataFrame, settings: ForecastSettings = ForecastSettings()) -> DataFrame:
     """Each series' ``forecast_units`` for the days after its own last date."""
-    return _as_forecast(_predictions(history, settings, forecast_batch))
+    walk = partial(forecast_batch, horizon_days=settings.horizon_days)
+    return _as_forecast(_predictions(history, settings, has_split, walk))
 
 
 def demand_forecast(history: DataFrame, settings: ForecastSettings = ForecastSettings()) -> DataFrame:
@@ -106,16 +121,21 @@ def results_and_sizes(
     if policy.lead_days > settings.horizon_days:
         raise ValueError(f"{policy.lead_days} lead days do not fit a forecast of {settings.horizon_days} days")
 
-    def count_and_fit(batch: pd.DataFrame) -> pd.DataFrame:
+    def count_and_predict(batch: pd.DataFrame, validating: Fitted, final: Fitted) -> pd.DataFrame:
         sizes = batch.groupby("series").size().to_numpy()
         parts = [repeat_series(batch, 1).assign(split=SIZE, prediction=float("nan"), daily_rows=sizes)]
         if len(batch := batch[batch["is_eligible"]]):
             batch = batch.assign(series=batch.groupby("series").ngroup())
-            parts += [validate_batch(batch, settings), forecast_batch(batch, settings)]
+            parts += [validate_batch(batch, validating), forecast_batch(batch, final, settings.horizon_days)]
         return pd.concat(parts)
 
-    rows = with_split(feature_table(by_series(history)), settings)
-    output = materialize(map_series(rows, count_and_fit, schema(_prediction_columns(history), daily_rows=LONG)))
+    series = pack_series(with_split(feature_table(by_series(history)), settings))
+    fits = [
+        Fit(lambda row: row["is_eligible"] & is_training(row), settings.boosting),
+        Fit(lambda row: row["is_eligible"] & has_split(row), settings.boosting),
+    ]
+    columns = schema(_prediction_columns(history), daily_rows=LONG)
+    output = materialize(map_models(series, fits, count_and_predict, columns))
     forecast = _rounded(_as_forecast(output)).to(MODEL_FORECAST)
     metrics = validation_metrics(output.where(F.col("split") == VALIDATION))
     sizes = output.where(F.col("split") == SIZE).select(*SERIES, "daily_rows")

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from shelfcast.models.boosting import BoostedTrees
-from shelfcast.models.forecaster import modelled_rows
-from shelfcast.models.recursion import fit_rows
-from shelfcast.models.series_batches import by_series, map_series, repeat_series
+from shelfcast.models.forecaster import has_split, modelled_rows
+from shelfcast.models.series_batches import by_series, repeat_series
+from shelfcast.models.series_models import Fit, Fitted, map_models, pack_series
 from shelfcast.operators.balance import join_facts
 from shelfcast.operators.features import FEATURES, complete_feature_rows, day_history, feature_table
 from shelfcast.schemas import DATE, DOUBLE, INT, LONG, SERIES, SERIES_DAY, SERIES_IDS, schema
@@ -31,14 +31,15 @@ def train_models(days: DataFrame, cutoff: Column, settings: ForecastSettings = F
     """One model per series with enough days up to ``cutoff``, fitted on those days only."""
     parts = _TREES.fieldNames()
 
-    def train(batch: pd.DataFrame) -> pd.DataFrame:
-        model, _ = fit_rows(batch, settings.boosting)
+    def train(batch: pd.DataFrame, fitted: Fitted) -> pd.DataFrame:
+        model = fitted.model
         trees = {name: list(getattr(model, name).reshape(len(model.base), -1)) for name in parts}
         return repeat_series(batch, 1).assign(base=model.base, training_rows=np.bincount(batch["series"]), **trees)
 
     rows = complete_feature_rows(modelled_rows(day_history(days.where(F.col("sale_date") <= cutoff)), settings))
     described = {name: F.lit(value) for name, value in asdict(settings.boosting).items()}
-    return map_series(rows, train, _FITTED).withColumns({**described, "cutoff": cutoff}).to(MODELS)
+    models = map_models(pack_series(rows), [Fit(has_split, settings.boosting)], train, _FITTED)
+    return models.withColumns({**described, "cutoff": cutoff}).to(MODELS)
 
 
 def score_new_days(days: DataFrame, models: DataFrame) -> DataFrame:
