@@ -78,3 +78,8 @@ def test_planner_issues_are_replayed_without_sorting_a_copy_of_the_history_for_e
     rows = steady_query("forecast_value_added")
     assert operators(rows, "Window") == operators(steady_query("holdout_predictions"), "Window")
     assert [(row.days, row.model_mae, row.planner_mae) for row in rows.collect()] == [(21, 0, 49 / 21)]
+
+
+def test_a_nightly_refresh_grows_no_tree_in_python(steady_query):
+    rows = steady_query("nightly_refresh").select("sales_rows", "status", "recommended_reorder_qty", "reorder_before")
+    assert sorted(rows.collect()) == [(20, "ineligible", None, None), (121, "continued", 80, day(125))]
