@@ -83,3 +83,8 @@ def test_planner_issues_are_replayed_without_sorting_a_copy_of_the_history_for_e
 def test_a_nightly_refresh_grows_no_tree_in_python(steady_query):
     rows = steady_query("nightly_refresh").select("sales_rows", "status", "recommended_reorder_qty", "reorder_before")
     assert sorted(rows.collect()) == [(20, "ineligible", None, None), (121, "continued", 80, day(125))]
+
+
+def test_choosing_the_best_model_grows_no_tree_in_python(steady_query):
+    rows = steady_query("best_model_forecast").select("scored_days", "boosted_mae", "method", "forecast_units")
+    assert rows.collect() == [(28, 0, "baseline", 10)] * 14
