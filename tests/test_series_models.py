@@ -88,3 +88,8 @@ def test_a_nightly_refresh_grows_no_tree_in_python(steady_query):
 def test_choosing_the_best_model_grows_no_tree_in_python(steady_query):
     rows = steady_query("best_model_forecast").select("scored_days", "boosted_mae", "method", "forecast_units")
     assert rows.collect() == [(28, 0, "baseline", 10)] * 14
+
+
+def test_a_run_from_end_to_end_grows_no_tree_in_python(steady_query):
+    rows = steady_query("end_to_end_run").select("sales_rows", "forecast_rows", "avg_mae_pct", "reorder_qty")
+    assert rows.collect() == [(140, 14, 0, 80)]
