@@ -80,19 +80,19 @@ def model_tuning(
     A model with fewer trees is the start of one with more, so each depth is fitted only once.
     """
 
-    def try_settings(batch: pd.DataFrame) -> pd.DataFrame:
-        training, held_out = batch[batch["split"] == "train"], batch[batch["split"] == VALIDATION]
-        trials = []
-        for depth in depths:
-            model, _ = fit_rows(training, replace(settings.boosting, depth=depth, trees=max(tree_counts)))
+    def try_settings(batch: pd.DataFrame, *by_depth: Fitted) -> pd.DataFrame:
+        held_out, trials = batch[batch["split"] == VALIDATION], []
+        for depth, (model, _) in zip(depths, by_depth):
             for trees in tree_counts:
                 miss = predict_rows(model, held_out, trees=trees) - held_out["units_sold"]
                 scored = held_out.assign(mae=miss.abs()).groupby(list(SERIES), as_index=False)
                 trials.append(scored.agg({"mae": "mean", "units_sold": "sum"}).assign(depth=depth, trees=trees))
         return pd.concat(trials)
 
-    rows = complete_feature_rows(modelled_rows(day_history(days), settings))
-    trials = map_series(rows, try_settings, schema(SERIES_IDS, depth=INT, trees=INT, units_sold=DOUBLE, mae=DOUBLE))
+    series = pack_series(complete_feature_rows(modelled_rows(day_history(days), settings)))
+    fits = [Fit(is_training, replace(settings.boosting, depth=depth, trees=max(tree_counts))) for depth in depths]
+    columns = schema(SERIES_IDS, depth=INT, trees=INT, units_sold=DOUBLE, mae=DOUBLE)
+    trials = map_models(series, fits, try_settings, columns)
     return trials.select(
         *SERIES,
         "depth",

@@ -93,3 +93,9 @@ def test_choosing_the_best_model_grows_no_tree_in_python(steady_query):
 def test_a_run_from_end_to_end_grows_no_tree_in_python(steady_query):
     rows = steady_query("end_to_end_run").select("sales_rows", "forecast_rows", "avg_mae_pct", "reorder_qty")
     assert rows.collect() == [(140, 14, 0, 80)]
+
+
+def test_tuning_grows_no_tree_in_python(steady_query):
+    rows = steady_query("model_tuning").select("depth", "trees", "mae", "is_best")
+    sizes = [(depth, trees) for depth in (2, 3) for trees in (50, 100, 200)]
+    assert sorted(rows.collect()) == [(*size, 0, size == (2, 50)) for size in sizes]
