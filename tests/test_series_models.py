@@ -99,3 +99,9 @@ def test_tuning_grows_no_tree_in_python(steady_query):
     rows = steady_query("model_tuning").select("depth", "trees", "mae", "is_best")
     sizes = [(depth, trees) for depth in (2, 3) for trees in (50, 100, 200)]
     assert sorted(rows.collect()) == [(*size, 0, size == (2, 50)) for size in sizes]
+
+
+def test_a_backtest_sorts_the_history_once_for_all_origins(steady_query):
+    rows = steady_query("recursive_backtest")
+    assert operators(rows, "Sort") == 1
+    assert sorted(rows.select("sale_date", "forecast_units").collect()) == [(day(n), 10) for n in range(92, 120)]
