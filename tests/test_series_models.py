@@ -105,3 +105,7 @@ def test_a_backtest_sorts_the_history_once_for_all_origins(steady_query):
     rows = steady_query("recursive_backtest")
     assert operators(rows, "Sort") == 1
     assert sorted(rows.select("sale_date", "forecast_units").collect()) == [(day(n), 10) for n in range(92, 120)]
+
+
+def test_ranking_by_accuracy_grows_no_tree_in_python(steady_query):
+    assert steady_query("accuracy_ranking").select("product_id", "mae_pct").collect() == [("P1", 0)]
