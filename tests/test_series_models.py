@@ -109,3 +109,8 @@ def test_a_backtest_sorts_the_history_once_for_all_origins(steady_query):
 
 def test_ranking_by_accuracy_grows_no_tree_in_python(steady_query):
     assert steady_query("accuracy_ranking").select("product_id", "mae_pct").collect() == [("P1", 0)]
+
+
+def test_ordering_for_the_whole_range_grows_no_tree_in_python(steady_query):
+    established, young = sorted(steady_query("whole_range_orders").collect())
+    assert (established.method, established.recommended_reorder_qty, young.method) == ("boosted", 80, "cold_start")
