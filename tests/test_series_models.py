@@ -114,3 +114,8 @@ def test_ranking_by_accuracy_grows_no_tree_in_python(steady_query):
 def test_ordering_for_the_whole_range_grows_no_tree_in_python(steady_query):
     established, young = sorted(steady_query("whole_range_orders").collect())
     assert (established.method, established.recommended_reorder_qty, young.method) == ("boosted", 80, "cold_start")
+
+
+def test_forecasting_true_demand_grows_no_tree_in_python(steady_query):
+    rows = steady_query("unconstrained_forecast").select("forecast_date", "forecast_units")
+    assert sorted(rows.collect()) == [(day(n), 10) for n in range(120, 134)]
