@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.calendar import is_festive
 from shelfcast.functions.exact import ratio
-from shelfcast.functions.windows import series_window, whole
+from shelfcast.functions.windows import series_window
 from shelfcast.models.forecaster import VALIDATION, forecast_batch, has_split, is_training, modelled_rows
 from shelfcast.models.recursion import feature_matrix, fit_rows, predict_rows, walk_forward
 from shelfcast.models.series_batches import map_series, repeat_series
@@ -129,8 +129,8 @@ def promotion_timing(
     model too little and are left out.
     """
 
-    def ask_model(batch: pd.DataFrame) -> pd.DataFrame:
-        model, _ = fit_rows(batch[batch["split"].notna()], settings.boosting)
+    def ask_model(batch: pd.DataFrame, fitted: Fitted) -> pd.DataFrame:
+        model = fitted.model
         walk = walk_forward(model, batch, settings.horizon_days)
         promoted = walk.features.copy()
         promoted[:, FEATURES.index("on_promotion")] = 1
@@ -140,14 +140,10 @@ def promotion_timing(
             promoted_units=np.maximum(model.predict(promoted, walk.series), 0),
         )
 
-    rows = (
-        modelled_rows(day_history(days), settings)
-        .withColumn("promoted_days", F.sum("on_promotion").over(whole(series_window())))
-        .where(F.col("promoted_days") >= min_promoted_days)
-    )
-    options = map_series(
-        rows, ask_model, schema(SERIES_IDS, forecast_date=DATE, base_units=DOUBLE, promoted_units=DOUBLE)
-    )
+    promoted_days = F.size(F.filter("rows.on_promotion", lambda flag: flag == 1))
+    series = pack_series(modelled_rows(day_history(days), settings)).where(promoted_days >= min_promoted_days)
+    columns = schema(SERIES_IDS, forecast_date=DATE, base_units=DOUBLE, promoted_units=DOUBLE)
+    options = map_models(series, [Fit(has_split, settings.boosting)], ask_model, columns)
     best_first = series_window([(F.col("promoted_units") - F.col("base_units")).desc(), "forecast_date"])
     return options.withColumn("is_best", F.row_number().over(best_first) == 1)
 

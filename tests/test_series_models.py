@@ -119,3 +119,8 @@ def test_ordering_for_the_whole_range_grows_no_tree_in_python(steady_query):
 def test_forecasting_true_demand_grows_no_tree_in_python(steady_query):
     rows = steady_query("unconstrained_forecast").select("forecast_date", "forecast_units")
     assert sorted(rows.collect()) == [(day(n), 10) for n in range(120, 134)]
+
+
+def test_timing_promotions_grows_no_tree_in_python(steady_query):
+    rows = steady_query("promotion_timing").select("forecast_date", "base_units", "promoted_units", "is_best")
+    assert sorted(rows.collect()) == [(day(n), 10, 10, n == 120) for n in range(120, 134)]
