@@ -9,7 +9,7 @@ from shelfcast.functions.exact import or_zero
 from shelfcast.models.diagnostics import recursive_backtest
 from shelfcast.models.forecaster import unrounded_forecast
 from shelfcast.models.pooled_forecasts import OWN_MODEL_DAYS
-from shelfcast.models.smoothing import recursive_baseline_forecast, smoothing_forecast
+from shelfcast.models.smoothing import histories, histories_until, recursive_baseline_forecast, smoothing_forecast
 from shelfcast.operators.balance import join_facts
 from shelfcast.operators.demand import last_sale_date, series_days
 from shelfcast.operators.features import day_history
@@ -27,17 +27,19 @@ def best_model_forecast(sales: DataFrame) -> DataFrame:
     A series that the backtest could not score keeps the boosted model. Only the winner makes the live forecast.
     """
     days = stash(series_days(sales).select(*SERIES_DAY, "units", "promoted"))
-    errors = _backtest_errors(days, stash(recursive_backtest(days, last_sale_date(sales))))
+    gathered = stash(histories(days))
+    errors = _backtest_errors(gathered, stash(recursive_backtest(days, last_sale_date(sales))))
     maes = {method: F.col(f"{method}_mae") for method in METHODS}
     winners = (F.when(mae == F.least(*maes.values()), method) for method, mae in maes.items())
-    established = days.groupBy(*SERIES).count().where(F.col("count") >= OWN_MODEL_DAYS)
+    established = gathered.where(F.size("history") >= OWN_MODEL_DAYS).select(*SERIES)
     chosen = stash(
         join_facts(established, errors, SERIES, "left").withColumns(
             {"scored_days": or_zero("scored_days"), "method": F.coalesce(*winners, F.lit("boosted"))}
         )
     )
+    inputs = dict.fromkeys(RIVALS, gathered) | {"boosted": days}
     forecasts = [
-        forecast(join_facts(days, chosen.where(F.col("method") == method), SERIES, "left_semi"))
+        forecast(join_facts(inputs[method], chosen.where(F.col("method") == method), SERIES, "left_semi"))
         for method, forecast in METHODS.items()
     ]
     live = reduce(DataFrame.union, (rows.select(*SERIES, "forecast_date", "forecast_units") for rows in forecasts))
@@ -46,10 +48,10 @@ def best_model_forecast(sales: DataFrame) -> DataFrame:
     )
 
 
-def _backtest_errors(days: DataFrame, replayed: DataFrame) -> DataFrame:
+def _backtest_errors(gathered: DataFrame, replayed: DataFrame) -> DataFrame:
     """Each method's mean absolute error on the origins and days of the boosted model's backtest."""
     key = [*SERIES, "origin"]
-    past = join_facts(days, replayed.select(*key).distinct(), SERIES).where(F.col("sale_date") <= F.col("origin"))
+    past = histories_until(join_facts(gathered, replayed.select(*key).distinct(), SERIES), F.col("origin"))
     scored = replayed.withColumnsRenamed({"sale_date": "forecast_date", "forecast_units": "boosted"})
     for method, forecast in RIVALS.items():
         predicted = forecast(past, key=key).select(*key, "forecast_date", F.col("forecast_units").alias(method))

@@ -1,15 +1,20 @@
-"""Forecasts that need no training. Each is a fold over one series' days, run by Spark itself.
+"""Forecasts that need no training. Each is a fold over one series' days.
 
-A ``key`` may extend the series' ids, to forecast several histories of one series.
+A ``key`` may extend the series' ids, to forecast several histories of one series. Days that several
+forecasts share may be given as their ``histories``, so that they are gathered and sorted only once.
 """
 
 from collections.abc import Sequence
 from decimal import Decimal
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.calendar import dates_after
+from shelfcast.operators.balance import spread
 from shelfcast.operators.features import LOOKBACKS
 from shelfcast.operators.ordering import top_rows
 from shelfcast.schemas import SERIES
@@ -20,14 +25,25 @@ INTERMITTENT_GAP = Decimal("1.32")
 WARM_UP_DAYS = 14
 
 
-def _histories(days: DataFrame, key: Sequence[str] = SERIES) -> DataFrame:
+def histories(days: DataFrame, key: Sequence[str] = SERIES) -> DataFrame:
     """One row per series with its days in date order. The calendar bounds the list."""
+    if "history" in days.columns:
+        return days
     day = F.struct("sale_date", F.col("units").cast("double").alias("units"))
-    return days.groupBy(*key).agg(
-        F.sort_array(F.collect_list(day)).alias("history"), F.max("sale_date").alias("last_date")
+    return (
+        spread(days.select(*key, day.alias("day")), key)
+        .groupBy(*key)
+        .agg(F.sort_array(F.collect_list("day")).alias("history"), F.max("day.sale_date").alias("last_date"))
     )
 
 
+def histories_until(whole: DataFrame, end: Column) -> DataFrame:
+    """``histories`` without the days after ``end``. Those that had not begun by then are left out."""
+    begun = whole.where(F.col("history")[0]["sale_date"] <= end)
+    known = begun.withColumn("history", F.filter("history", lambda day: day["sale_date"] <= end))
+    return known.withColumn("last_date", F.element_at("history", -1)["sale_date"])
+
+
 def _mean(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value) / F.size(values)
 
@@ -48,10 +64,12 @@ def recursive_baseline_forecast(
             signals += [F.coalesce(F.try_element_at(units, F.lit(-size)), recent_mean), recent_mean]
         return F.array_append(units, F.greatest(sum(signals) / len(signals), F.lit(0.0)))
 
-    latest = top_rows(days.select(*key, "sale_date", "units"), key, [F.desc("sale_date")], max(LOOKBACKS))
-    extended = F.aggregate(F.sequence(F.lit(1), F.lit(horizon_days)), F.col("history.units"), extend)
+    if "history" not in days.columns:
+        days = top_rows(days.select(*key, "sale_date", "units"), key, [F.desc("sale_date")], max(LOOKBACKS))
+    latest = F.least(F.size("history"), F.lit(max(LOOKBACKS)))
+    extended = F.aggregate(F.sequence(F.lit(1), F.lit(horizon_days)), F.slice("history.units", -latest, latest), extend)
     return (
-        _histories(latest, key)
+        histories(days, key)
         .select(*key, "last_date", F.posexplode(F.slice(extended, -horizon_days, horizon_days)).alias("at", "units"))
         .select(
             *key,
@@ -71,19 +89,26 @@ def smoothing_forecast(
 ) -> DataFrame:
     """Exponential smoothing of a level and seven weekday offsets, started from the first 14 days' mean."""
 
-    def learn(state: Column, day: Column) -> Column:
-        weekday, level, offsets = F.weekday(day["sale_date"]), state["level"], state["offsets"]
-        error = day["units"] - level - offsets[weekday]
-        moved = F.transform(offsets, lambda old, at: F.when(at == weekday, old + weekday_rate * error).otherwise(old))
-        return F.struct((level + level_rate * error).alias("level"), moved.alias("offsets"))
-
-    start = F.struct(
-        _mean(F.slice("history.units", 1, WARM_UP_DAYS)).alias("level"), F.array_repeat(F.lit(0.0), 7).alias("offsets")
-    )
-    final = F.aggregate(F.slice("history", F.lit(WARM_UP_DAYS + 1), F.size("history")), start, learn)
+    @F.arrow_udf("level double, offsets array<double>")
+    def learn(start: pa.Array, dates: pa.Array, sold: pa.Array) -> pa.Array:
+        """Spark would interpret this fold day by day. Here one step serves every series of a batch."""
+        level, offsets = np.array(start, float), np.zeros((len(start), 7))
+        weekdays, units = np.array(pc.day_of_week(dates.flatten())), np.array(sold.flatten())
+        sizes = np.array(dates.value_lengths())
+        firsts = sizes.cumsum() - sizes
+        for step in range(WARM_UP_DAYS, sizes.max(initial=0)):
+            series = np.flatnonzero(sizes > step)
+            day = firsts[series] + step
+            error = units[day] - level[series] - offsets[series, weekdays[day]]
+            level[series] += level_rate * error
+            offsets[series, weekdays[day]] += weekday_rate * error
+        state = pa.array(level, from_pandas=True), pa.array(list(offsets), pa.list_(pa.float64()))
+        return pa.StructArray.from_arrays(state, ["level", "offsets"])
+
+    final = learn(_mean(F.slice("history.units", 1, WARM_UP_DAYS)), "history.sale_date", "history.units")
     forecast = F.greatest(F.col("level") + F.col("offsets")[F.weekday("forecast_date")], F.lit(0.0))
     return (
-        _histories(days, key)
+        histories(days, key)
         .where(F.size("history") >= WARM_UP_DAYS)
         .select(*key, "last_date", F.inline(F.array(final)))
         .withColumn("forecast_date", F.explode(dates_after("last_date", horizon_days)))
@@ -103,7 +128,7 @@ def intermittent_forecast(days: DataFrame, rate: float = 0.1) -> DataFrame:
     )
     span = F.datediff("last_date", history[0]["sale_date"])
     return (
-        _histories(days.where(F.col("units") > 0))
+        histories(days.where(F.col("units") > 0))
         .where((count >= 2) & (span > (count - 1) * INTERMITTENT_GAP))
         .select(
             *SERIES,

@@ -1,10 +1,12 @@
 """Work that the forecasts must not do for every day of every series."""
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shelfcast.models import series_models
+from shelfcast.models import selection, series_models, smoothing
 from shelfcast.models.forecaster import outer_rows
+from shelfcast.operators.demand import series_days
 from shelfcast.queries import by_name
 from shelfcast.sources import tables
 from tests.support import correction, day, sale, series, write_tables
@@ -56,3 +58,25 @@ def test_a_history_that_is_short_or_ends_with_gaps_keeps_all_its_rows(spark, cou
     rows = [(number, None if number == gap else "train") for number in range(count)]
     packed = spark.createDataFrame([(rows,)], "rows array<struct<number: int, split: string>>")
     assert packed.select(outer_rows(F.col("rows"), latest)["number"]).first()[0] == list(kept)
+
+
+def test_the_rivals_are_backtested_without_gathering_or_sorting_the_days_again(lean_query, monkeypatch):
+    backtest_errors, plans = selection._backtest_errors, []
+
+    def record(*inputs):
+        plans.append(plan_of(errors := backtest_errors(*inputs)))
+        return errors
+
+    monkeypatch.setattr(selection, "_backtest_errors", record)
+    rows = lean_query("best_model_forecast", 200).select("baseline_mae", "smoothing_mae", "forecast_units")
+    assert rows.collect() == [(0, 0, 10)] * 14
+    assert "collect_list" not in plans[0] and "Window" not in plans[0]
+
+
+@pytest.mark.parametrize("forecast", selection.RIVALS.values())
+def test_shortened_histories_give_the_forecast_of_their_days(stored_sales, forecast):
+    dice, starts = np.random.default_rng(0), {"P1": 0, "P2": 20, "P3": 27, "P4": 38, "P5": 41}
+    rows = [row for product, start in starts.items() for row in series(dice.poisson(9, 50), start, product=product)]
+    days = series_days(stored_sales(rows))
+    found = forecast(smoothing.histories_until(smoothing.histories(days), F.lit(day(40)))).collect()
+    assert found and sorted(found) == sorted(forecast(days.where(F.col("sale_date") <= day(40))).collect())
