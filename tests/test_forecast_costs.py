@@ -4,10 +4,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from shelfcast.functions.csv_text import CSV_OPTIONS, has_fields
 from shelfcast.models import selection, series_models, smoothing
 from shelfcast.models.forecaster import outer_rows
 from shelfcast.operators.demand import series_days
+from shelfcast.operators.validation import parse_records
 from shelfcast.queries import by_name
+from shelfcast.schemas import SALES_AS_TEXT, SALES_COLUMNS
 from shelfcast.sources import tables
 from tests.support import correction, day, sale, series, write_tables
 
@@ -80,3 +83,16 @@ def test_shortened_histories_give_the_forecast_of_their_days(stored_sales, forec
     days = series_days(stored_sales(rows))
     found = forecast(smoothing.histories_until(smoothing.histories(days), F.lit(day(40)))).collect()
     assert found and sorted(found) == sorted(forecast(days.where(F.col("sale_date") <= day(40))).collect())
+
+
+def test_lines_without_quotes_are_split_as_the_csv_parser_would_but_without_it(spark, monkeypatch):
+    # Made up for the test: odd and deliberately broken records.
+    odd = ["", " ", " x\t", "#x", "x\\", "null", "मूंग🎁", '"a,""b"', '""', 'a"b', "a\rb", '"a\nb"']
+    texts = [",".join(field if at == place else "x" for at in range(12)) for field in odd for place in (0, 5, 11)]
+    lines = spark.createDataFrame([(text,) for text in [*texts, *("," * n for n in range(10, 15))]], "line string")
+    line, from_csv = F.col("line"), F.from_csv
+    fields = from_csv(F.when(has_fields(line, 12), line), SALES_AS_TEXT.simpleString(), CSV_OPTIONS)
+    expected = lines.select(line, has_fields(line, 12), F.inline(F.array(fields))).collect()
+
+    monkeypatch.setattr(F, "from_csv", lambda text, *rest: from_csv(F.when(text.contains('"'), text), *rest))
+    assert parse_records(lines).select(line, "is_well_formed", *SALES_COLUMNS).collect() == expected
