@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.calendar import is_festive
 from shelfcast.functions.exact import ratio
 from shelfcast.functions.windows import series_window
-from shelfcast.models.forecaster import VALIDATION, forecast_batch, has_split, is_training, modelled_rows
+from shelfcast.models.forecaster import VALIDATION, forecast_batch, has_split, is_training, modelled_rows, outer_rows
 from shelfcast.models.recursion import feature_matrix, fit_rows, predict_rows, walk_forward
 from shelfcast.models.series_batches import map_series, repeat_series
 from shelfcast.models.series_models import Fit, Fitted, map_models, pack_series
@@ -51,11 +51,17 @@ def replay(series: DataFrame, end: Column, settings: ForecastSettings) -> DataFr
     def is_known(row: Column) -> Column:
         return has_split(row) & (row["sale_date"] <= origin)
 
+    def is_ahead(row: Column) -> Column:
+        return (row["sale_date"] > origin) & (row["sale_date"] <= F.col("end"))
+
     taking_part = (
-        series.where(F.size(F.filter("rows", is_known)) >= settings.min_complete_rows)
-        .where(F.exists("rows.sale_date", lambda day: (day > origin) & (day <= end)))
-        .select(*SERIES, "origin", F.filter("rows", lambda row: row["sale_date"] <= end).alias("rows"))
+        series.select(*SERIES, "origin", end.alias("end"), "rows")
+        .where(F.size(F.filter("rows", is_known)) >= settings.min_complete_rows)
+        .where(F.exists("rows", is_ahead))
     )
+    # As a lambda's argument the past rows are picked once, however often they are read.
+    past = F.filter("rows", lambda row: row["sale_date"] <= origin)
+    needed = F.concat(F.transform(F.array(past), lambda rows: outer_rows(rows))[0], F.filter("rows", is_ahead))
 
     def replay_batch(batch: pd.DataFrame, fitted: Fitted) -> pd.DataFrame:
         is_past = batch["sale_date"] <= batch["origin"]
@@ -66,7 +72,7 @@ def replay(series: DataFrame, end: Column, settings: ForecastSettings) -> DataFr
         return matched.rename(columns={"units_sold": "actual_units", "prediction": "forecast_units"})
 
     columns = schema(schema(origin=DATE), SERIES_IDS, sale_date=DATE, actual_units=DOUBLE, forecast_units=DOUBLE)
-    return map_models(taking_part, [Fit(is_known, settings.boosting)], replay_batch, columns)
+    return map_models(taking_part, [Fit(is_known, settings.boosting)], replay_batch, columns, needed)
 
 
 def model_tuning(

@@ -96,3 +96,8 @@ def test_lines_without_quotes_are_split_as_the_csv_parser_would_but_without_it(s
 
     monkeypatch.setattr(F, "from_csv", lambda text, *rest: from_csv(F.when(text.contains('"'), text), *rest))
     assert parse_records(lines).select(line, "is_well_formed", *SALES_COLUMNS).collect() == expected
+
+
+def test_a_backtest_sends_python_only_the_days_around_an_origin(lean_query):
+    rows = lean_query("recursive_backtest", 1 + 14 + 14).select("sale_date", "forecast_units")
+    assert sorted(rows.collect()) == [(day(n), 10) for n in range(172, 200)]
