@@ -11,10 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.calendar import dates_after, is_weekend
-from shelfcast.functions.exact import or_zero, ratio
+from shelfcast.functions.exact import or_zero, ratio, summable_units
 from shelfcast.functions.windows import series_window, so_far, trailing_count, trailing_sum, whole
 from shelfcast.operators.demand import fill_gaps, last_sale_date
-from shelfcast.schemas import DAILY_KEY, DAILY_ORDER, LONG, SERIES, SERIES_DAY, UNITS_TOTAL
+from shelfcast.schemas import DAILY_KEY, DAILY_ORDER, DOUBLE, SERIES, SERIES_DAY
 from shelfcast.settings import HORIZON_DAYS, ForecastSettings
 
 # How many rows the lags and rolling means look back, and the model's features in order.
@@ -54,17 +54,20 @@ def calendar_features(rows: DataFrame, date_column: str = "sale_date") -> DataFr
 
 def lag_features(history: DataFrame, lags: Sequence[int] = LOOKBACKS) -> DataFrame:
     """Add ``lag_N``, the units N rows earlier."""
-    window, units = series_window(history_order(history)), F.col("units_sold").cast("double")
+    window, units = series_window(history_order(history)), F.col("units_sold")
+    if history.schema["units_sold"].dataType != DOUBLE:
+        # Even a cast that changes nothing keeps Spark from merging this window with the one before.
+        units = units.cast(DOUBLE)
     return history.withColumns({f"lag_{n}": F.lag(units, n).over(window) for n in lags})
 
 
-def rolling_features(history: DataFrame, sizes: Sequence[int] = LOOKBACKS) -> DataFrame:
-    """Add ``roll_N_mean``, the mean of the N previous rows; null unless all of them have units."""
-    window, units, scale = series_window(history_order(history)), F.col("units_sold"), 1
-    if history.schema["units_sold"].dataType == UNITS_TOTAL:
-        # Whole hundredths add up as exactly as these wide decimals, and need no big-number arithmetic.
-        scale = 10**UNITS_TOTAL.scale
-        units = (units * scale).cast(LONG)
+def rolling_features(history: DataFrame, sizes: Sequence[int] = LOOKBACKS, double_units: bool = False) -> DataFrame:
+    """Add ``roll_N_mean``, the mean of the N previous rows; null unless all of them have units.
+
+    ``double_units`` makes ``units_sold`` a double before the rows are sorted. The means are as exact either way.
+    """
+    window, sold = series_window(history_order(history)), F.col("units_sold")
+    units, scale = summable_units(sold, history.schema["units_sold"].dataType)
 
     def mean(size: int) -> Column:
         is_full = trailing_count(F.col("_units"), window, size) == size
@@ -72,15 +75,15 @@ def rolling_features(history: DataFrame, sizes: Sequence[int] = LOOKBACKS) -> Da
         return F.when(is_full, total / size)
 
     means = {f"roll_{size}_mean": mean(size) for size in sizes}
-    return history.withColumn("_units", units).withColumns(means).drop("_units")
+    prepared = history.withColumns({"_units": units, "units_sold": sold.cast(DOUBLE) if double_units else sold})
+    return prepared.withColumns(means).drop("_units")
 
 
 def feature_table(history: DataFrame) -> DataFrame:
     """Every row of a history with its label ``units_sold`` and the eight features."""
     keys = [name for name in DAILY_KEY if name in history.columns]
-    return calendar_features(rolling_features(lag_features(history))).select(
-        *keys, F.col("units_sold").cast("double"), *FEATURES
-    )
+    features = calendar_features(lag_features(rolling_features(history, double_units=True)))
+    return features.select(*keys, "units_sold", *FEATURES)
 
 
 def is_complete() -> Column:

@@ -101,3 +101,9 @@ def test_lines_without_quotes_are_split_as_the_csv_parser_would_but_without_it(s
 def test_a_backtest_sends_python_only_the_days_around_an_origin(lean_query):
     rows = lean_query("recursive_backtest", 1 + 14 + 14).select("sale_date", "forecast_units")
     assert sorted(rows.collect()) == [(day(n), 10) for n in range(172, 200)]
+
+
+def test_validation_builds_all_features_in_one_window_and_sends_python_only_the_holdout(lean_query):
+    # The other window is that of the split.
+    assert plan_of(lean_query("holdout_predictions", 14)).count("- Window ") == 2
+    assert lean_query("accuracy_ranking", 14).select("product_id", "mae_pct").collect() == [("P1", 0)]
