@@ -76,12 +76,8 @@ def whole_range_orders(sales: DataFrame, policy: ReorderPolicy = ReorderPolicy()
         .where(F.datediff(day, today).between(1, HORIZON_DAYS))
         .withColumn("method", F.lit("boosted"))
     )
-    young = (
-        cold_start_forecast(sales)
-        .where(F.col("origin") == today)
-        .select(
-            *SERIES, day, F.bround("forecast_units", 1).alias("forecast_units"), F.lit("cold_start").alias("method")
-        )
+    young = cold_start_forecast(sales, live_only=True).select(
+        *SERIES, day, F.bround("forecast_units", 1).alias("forecast_units"), F.lit("cold_start").alias("method")
     )
     plans = forecast_plans(established.unionByName(young), carry=["method"])
     return with_reorder_point(plans, policy).select(

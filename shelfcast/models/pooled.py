@@ -75,9 +75,13 @@ class PooledFit:
         return dates.withColumn("pattern", F.col("pattern") * F.coalesce("own_effect", F.lit(1.0))).drop("own_effect")
 
 
-def fit_pooled(sales: DataFrame, origins: int, horizon_days: int = HORIZON_DAYS) -> PooledFit:
-    """Fit the shared model as of the latest date and the ``origins - 1`` horizons before it."""
-    cells = materialize(_cells(sales, origins, horizon_days))
+def fit_pooled(sales: DataFrame, origins: int, horizon_days: int = HORIZON_DAYS, live_only: bool = False) -> PooledFit:
+    """Fit the shared model as of the latest date and the ``origins - 1`` horizons before it.
+
+    No origin's fit depends on another's, so ``live_only`` gives the very same fit of the latest date on its own.
+    """
+    cells = _cells(sales, origins, horizon_days)
+    cells = materialize(cells.where(F.col("periods_back") == 0) if live_only else cells)
     weekday_effects, occasion_effects = run_together(
         sales.sparkSession,
         lambda: materialize(_effects(cells.where(F.col("occasion") == ORDINARY), "store_id", "weekday")),
@@ -128,7 +132,7 @@ def _cells(sales: DataFrame, origins: int, horizon_days: int) -> DataFrame:
     )
     units, trust = F.col("units"), F.col("trust")
     weights = {name: trust * F.pow(0.5, F.datediff("origin", day) / days) for name, days in HALF_LIVES.items()}
-    series, is_ordinary = Window.partitionBy(*SERIES_AT_ORIGIN), F.col("occasion") == ORDINARY
+    series, is_ordinary = Window.partitionBy(*SERIES_AT_ORIGIN, "periods_back"), F.col("occasion") == ORDINARY
     usual = ratio(*(F.sum(F.when(is_ordinary, F.col(name))).over(series) for name in ("moved", "trust")))
     return (
         # Days are shuffled by series here, once, and only then copied for each origin.

@@ -136,15 +136,19 @@ def forecast_intervals(
 
 
 def cold_start_forecast(
-    sales: DataFrame, max_days: int = OWN_MODEL_DAYS - 1, peer_days: float = 0.25, horizon_days: int = HORIZON_DAYS
+    sales: DataFrame,
+    max_days: int = OWN_MODEL_DAYS - 1,
+    peer_days: float = 0.25,
+    horizon_days: int = HORIZON_DAYS,
+    live_only: bool = False,
 ) -> DataFrame:
     """Forecast the series that are too young for a model of their own.
 
     The weekday pattern is the store's. The level blends the series' own with what its peers
     suggest, which counts as ``peer_days`` days of sales: the product's level in established series,
-    times the store's strength in its established products.
+    times the store's strength in its established products. ``live_only`` keeps the latest origin's rows.
     """
-    fit = fit_pooled(sales, SERVED_ORIGINS, horizon_days)
+    fit = fit_pooled(sales, SERVED_ORIGINS, horizon_days, live_only)
     own = _signed_log(F.col("level_middle"))
     established = fit.levels.where(F.col("history_days") > max_days).withColumn("size", own)
     products = established.groupBy("origin", "product_id").agg(F.avg("size").alias("product_size"))

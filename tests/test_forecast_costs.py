@@ -5,9 +5,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.functions.csv_text import CSV_OPTIONS, has_fields
-from shelfcast.models import selection, series_models, smoothing
+from shelfcast.models import pooled, selection, series_models, smoothing
 from shelfcast.models.forecaster import outer_rows
-from shelfcast.operators.demand import series_days
+from shelfcast.models.pooled_forecasts import cold_start_forecast
+from shelfcast.operators.demand import last_sale_date, series_days
 from shelfcast.operators.validation import parse_records
 from shelfcast.queries import by_name
 from shelfcast.schemas import SALES_AS_TEXT, SALES_COLUMNS
@@ -107,3 +108,24 @@ def test_validation_builds_all_features_in_one_window_and_sends_python_only_the_
     # The other window is that of the split.
     assert plan_of(lean_query("holdout_predictions", 14)).count("- Window ") == 2
     assert lean_query("accuracy_ranking", 14).select("product_id", "mae_pct").collect() == [("P1", 0)]
+
+
+def test_orders_fit_the_shared_model_only_as_of_today(lean_query, monkeypatch):
+    levels, origins = pooled._levels, set()
+
+    def record(cells):
+        origins.update(row.origin for row in cells.collect())
+        return levels(cells)
+
+    monkeypatch.setattr(pooled, "_levels", record)
+    assert lean_query("whole_range_orders", 1 + 14).select("recommended_reorder_qty").collect() == [(80,)]
+    assert origins == {day(199)}
+
+
+def test_the_live_cold_start_forecast_is_the_same_on_its_own(stored_sales):
+    dice = np.random.default_rng(1)
+    sales = stored_sales(series(dice.poisson(20, 100)) + series([*dice.poisson(5, 18), 90, 4], 80, product="P2"))
+    live = sorted(cold_start_forecast(sales, live_only=True).collect())
+    among_all = sorted(cold_start_forecast(sales).where(F.col("origin") == last_sale_date(sales)).collect())
+    assert len(live) == 14 and [row[:-1] for row in live] == [row[:-1] for row in among_all]
+    assert [row[-1] for row in live] == pytest.approx([row[-1] for row in among_all], rel=1e-12)
