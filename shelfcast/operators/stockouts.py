@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.functions.exact import ratio
+from shelfcast.functions.exact import ratio, summable_units
 from shelfcast.functions.windows import series_window, so_far, trailing_count, trailing_sum, whole
 from shelfcast.operators.demand import series_dates
 from shelfcast.schemas import SERIES, SERIES_DAY
@@ -11,7 +11,7 @@ from shelfcast.schemas import SERIES, SERIES_DAY
 
 def with_lost_units(dates: DataFrame, rows: int = 14) -> DataFrame:
     """Give stockout days ``expected_units``, the mean of the last ``rows`` days with stock, and ``lost_units``."""
-    units = F.col("units")
+    units, (summable, scale) = F.col("_units"), summable_units(F.col("units"), dates.schema["units"].dataType)
     among_alike = Window.partitionBy(*SERIES, "in_stock").orderBy("sale_date")
     usual_demand = F.struct(
         (units + trailing_sum(units, among_alike, rows - 1)).alias("total"),
@@ -20,13 +20,13 @@ def with_lost_units(dates: DataFrame, rows: int = 14) -> DataFrame:
     last_usual = F.last("usual", ignorenulls=True).over(so_far(series_window()))
     total, days = F.col("usual.total"), F.col("usual.days")
     return (
-        dates.withColumn("in_stock", units.isNotNull() & ~F.col("stockout"))
+        dates.withColumns({"_units": summable, "in_stock": F.col("units").isNotNull() & ~F.col("stockout")})
         .withColumn("usual", F.when(F.col("in_stock"), usual_demand))
         .withColumn("usual", F.when(F.col("stockout"), last_usual))
         .select(
             *dates.columns,
-            ratio(total, days).alias("expected_units"),
-            ratio(F.greatest(total - units * days, F.lit(0)), days).alias("lost_units"),
+            ratio(ratio(total, F.lit(scale)), days).alias("expected_units"),
+            ratio(ratio(F.greatest(total - units * days, F.lit(0)), F.lit(scale)), days).alias("lost_units"),
         )
     )
 

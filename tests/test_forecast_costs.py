@@ -1,5 +1,7 @@
 """Work that the forecasts must not do for every day of every series."""
 
+import re
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +11,7 @@ from shelfcast.models import pooled, selection, series_models, smoothing
 from shelfcast.models.forecaster import outer_rows
 from shelfcast.models.pooled_forecasts import cold_start_forecast
 from shelfcast.operators.demand import last_sale_date, series_days
+from shelfcast.operators.stockouts import with_lost_units
 from shelfcast.operators.validation import parse_records
 from shelfcast.queries import by_name
 from shelfcast.schemas import SALES_AS_TEXT, SALES_COLUMNS
@@ -129,3 +132,10 @@ def test_the_live_cold_start_forecast_is_the_same_on_its_own(stored_sales):
     among_all = sorted(cold_start_forecast(sales).where(F.col("origin") == last_sale_date(sales)).collect())
     assert len(live) == 14 and [row[:-1] for row in live] == [row[:-1] for row in among_all]
     assert [row[-1] for row in live] == pytest.approx([row[-1] for row in among_all], rel=1e-12)
+
+
+def test_lost_units_are_added_up_as_whole_hundredths(stored_sales):
+    rows = with_lost_units(series_days(stored_sales([sale(0, 0.1), sale(1, 0.2), sale(2, 0.05, stockout_flag=True)])))
+    # A plan marks long integers with an L.
+    assert set(re.findall(r"sum\(\w+#\d+(L?)\) windowspec", plan_of(rows))) == {"L"}
+    assert rows.where("stockout").select("expected_units", "lost_units").collect() == [(0.15, 0.1)]
